@@ -38,6 +38,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "query": run_query,
     "ingest-files": ingest.ingest_rating_files,
     "ingest-archives": ingest.ingest_archives,
+    "extract-lines": ingest.extract_lines,
     "quarantine-lines": ingest.quarantine_rating_lines,
     "validate": datasets.validate_ratings,
     "split-validation": datasets.split_for_validation,

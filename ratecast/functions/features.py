@@ -25,6 +25,11 @@ def on_scale(rating: Column) -> Column:
     return rating.between(MIN_RATING, MAX_RATING)
 
 
+def clip_to_scale(stars: Column) -> Column:
+    """The nearest value on the star scale. Null stays null."""
+    return F.when(stars < MIN_RATING, MIN_RATING).when(stars > MAX_RATING, MAX_RATING).otherwise(stars)
+
+
 def release_year(title: Column) -> Column:
     """The first bracketed year of a title, or null: ``A (1984) (2001)`` gives 1984."""
     return F.regexp_extract(title, RELEASE_YEAR_PATTERN, 1).try_cast("int")

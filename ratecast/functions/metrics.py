@@ -41,9 +41,9 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) < 10.0**-EFFECT_DECIMALS, 0.0).otherwise(value)
 
 
-def total(count: Column | str) -> Column:
-    """Aggregate: the sum of counts, which is 0 rather than null without rows."""
-    return F.coalesce(F.sum(count), F.lit(0))
+def total(value: Column | str) -> Column:
+    """Aggregate: a sum that is 0 rather than null without rows."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
 def double(value: float | None) -> Column:

@@ -15,7 +15,8 @@ MAX_TICKET = 2**63 - 1
 
 def ticket(purpose: str, seed: int, *identity: Column | str) -> Column:
     """A uniform integer from 0 to ``MAX_TICKET``."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *identity), 1)
+    stream = F.xxhash64(F.lit(f"{purpose}:{seed}"))
+    return F.shiftrightunsigned(F.xxhash64(stream, *identity), 1)
 
 
 def bucket(purpose: str, seed: int, buckets: int, *identity: Column | str) -> Column:

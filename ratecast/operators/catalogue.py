@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.features import movie_age, rating_year, release_year
 from ratecast.operators.joins import Lookup, attach, measure_lookup
-from ratecast.scratch import materialize
+from ratecast.scratch import checkpoint
 
 
 def movie_traits(movies: DataFrame, *columns: str) -> DataFrame:
@@ -36,6 +36,6 @@ def with_year_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def describe_top_list(top: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
     """Add catalogue columns to a list of fixed length, which bounds both broadcasts, without a shuffle."""
-    top = materialize(top)
+    top = checkpoint(top)
     listed = movie_traits(movies, *columns).join(F.broadcast(top), "movie_id", "left_semi")
     return top.join(F.broadcast(listed), "movie_id", "left")

@@ -8,21 +8,35 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.joins import HotKeys, attach, distinct_keys
+from ratecast.operators.joins import HotKeys, Lookup, attach, store_lookup
+from ratecast.scratch import materialize, store_and_measure
 from ratecast.session import concurrently
-from ratecast.schemas import PAIR_COLUMNS
-from ratecast.scratch import materialize_and_measure
 
-FLAGS = ("new_user", "new_movie")
+# Each flag, and the key that it is about.
+FLAGS = {"new_user": "user_id", "new_movie": "movie_id"}
 
 
 def flag_new_keys(holdout: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``new_user`` and ``new_movie``. Each key is looked up alone: the pair need not occur in training."""
+    trained = train.select(*FLAGS.values(), F.lit(False).alias("_held_out"))
+    together = holdout.withColumn("_held_out", F.lit(True)).unionByName(trained, allowMissingColumns=True)
+    return flag_held_out_rows(together, "_held_out").drop("_held_out")
+
+
+def flag_held_out_rows(rows: DataFrame, held_out: str) -> DataFrame:
+    """:func:`flag_new_keys` of the rows that a boolean column marks, against all other rows.
+
+    What is joined is the set of new keys, which is far smaller than the set of known ones.
+    """
+
+    def new_keys(flag: str, key: str) -> Lookup:
+        return store_lookup(rows.groupBy(key).agg(F.bool_and(held_out).alias(flag)).where(flag), key)
+
+    holdout = rows.where(held_out)
     hot = HotKeys(holdout)
-    known = concurrently(train.sparkSession, [partial(distinct_keys, train, key) for key in PAIR_COLUMNS])
-    for keys, flag in zip(known, FLAGS):
-        holdout = attach(holdout, keys.select(F.lit(False).alias(flag)), hot=hot)
-    return holdout.fillna(True, list(FLAGS))
+    for keys in concurrently(rows.sparkSession, [partial(new_keys, *item) for item in FLAGS.items()]):
+        holdout = attach(holdout, keys, hot=hot)
+    return holdout.fillna(False, list(FLAGS))
 
 
 def is_cold() -> Column:
@@ -42,23 +56,24 @@ def cold_rows(holdout: DataFrame, train: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DevelopmentSets:
-    """All rows divided into those to learn from, marked ``restored`` or not, and those for the final score."""
+    """All rows, divided into those to learn from and those for the final score."""
 
-    development: DataFrame
+    marked_development: DataFrame
     validation: DataFrame
     n_restored: int
     n_validation: int
 
     @property
-    def ratings(self) -> DataFrame:
-        """The development rows without their mark."""
-        return self.development.drop("restored")
+    def development(self) -> DataFrame:
+        """The development rows without the mark ``restored``."""
+        return self.marked_development.drop("restored")
 
 
 def restore_cold_rows(train: DataFrame, holdout: DataFrame) -> DevelopmentSets:
     """Move cold holdout rows to training, so that no rating is lost and the rest can all be predicted."""
     restored = F.col("restored")
-    marked, counts = materialize_and_measure(
+    marked, counts = store_and_measure(
+        materialize,
         flag_new_keys(holdout, train).withColumn("restored", is_cold()).drop(*FLAGS),
         n_restored=F.count_if(restored),
         n_validation=F.count_if(~restored),

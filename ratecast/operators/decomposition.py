@@ -20,7 +20,7 @@ from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, fit
 from ratecast.operators.joins import HotKeys, Lookup, store_lookup
 from ratecast.operators.matrix import SparseMatrix, inner_products, sum_each, times
 from ratecast.schemas import PAIR_COLUMNS
-from ratecast.scratch import materialize, small_table
+from ratecast.scratch import checkpoint, materialize, small_table
 
 SINGULAR_VALUES = 10
 PRINCIPAL_AXES = 5
@@ -76,10 +76,11 @@ def singular_vectors(
     The user vector of a singular value 0 is arbitrary, and is given as zeros.
     """
     count = min(count, residuals.n_users, residuals.n_movies)
-    squares, movies = _leading_eigenvectors(residuals, count, 2 * tolerance, seed, centred=False)
-    values = np.sqrt(squares).tolist()
-    scaled = [f"value * vector[{j}] * {1 / value if value else 0.0}D" for j, value in enumerate(values)]
-    users = residuals.matrix.gather(movies.select("vector"), vector=sum_each(scaled).cast("array<double>"))
+    with residuals.matrix as matrix:
+        squares, movies = _leading_eigenvectors(residuals, count, tolerance * (2 - tolerance), seed, centred=False)
+        values = np.sqrt(squares).tolist()
+        scaled = sum_each([f"value * vector[{j}] * {1 / value if value else 0.0}D" for j, value in enumerate(values)])
+        users = checkpoint(matrix.gather(movies.select("vector"), vector=scaled.cast("array<double>")))
     listed = small_table(users.sparkSession, enumerate(values, start=1), "component int, singular_value double")
     return SingularVectors(listed, users, movies.select("vector").rows)
 
@@ -88,7 +89,9 @@ def principal_axes(
     residuals: ResidualMatrix, count: int = PRINCIPAL_AXES, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED
 ) -> PrincipalAxes:
     """The ``count`` axes along which users differ most. Columns are centred without making them dense."""
-    squares, movies = _leading_eigenvectors(residuals, min(count, residuals.n_movies), tolerance, seed, centred=True)
+    count = min(count, residuals.n_movies)
+    with residuals.matrix:
+        squares, movies = _leading_eigenvectors(residuals, count, tolerance, seed, centred=True)
     n_users = max(residuals.n_users, 1)
     spread = F.sum(F.col("squares") - F.col("sum") ** 2 / n_users)
     overall = movies.rows.agg(spread).first()[0]

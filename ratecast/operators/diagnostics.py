@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecast.functions.features import RATING_STEP, clip_to_scale
 from ratecast.functions.metrics import comparable, double, rmse, round_metric, strict_rmse
 from ratecast.functions.randomness import DEFAULT_SEED, bucket
 from ratecast.operators.catalogue import describe_top_list, movie_traits
@@ -25,7 +26,7 @@ from ratecast.operators.effects import (
     shrunk_mean,
 )
 from ratecast.operators.ranking import LIST_LENGTH, both_ends, top_rows
-from ratecast.scratch import materialize, materialize_and_measure, small_table
+from ratecast.scratch import checkpoint, materialize, small_table, store_and_measure
 
 BOOTSTRAP_GROUPS = 4096
 BOOTSTRAP_RESAMPLES = 1000
@@ -55,6 +56,35 @@ def score_with_coverage(predicted: DataFrame) -> DataFrame:
     )
 
 
+def score_with_fallback(model: AdditiveModel, holdout: DataFrame, movies: DataFrame) -> DataFrame:
+    """Score every row, cold ones too, by taking an unknown effect as 0. One row per ``new_user`` and ``new_movie``.
+
+    ``mean_only_rmse`` is what predicting the mean would score on the same rows.
+    """
+    mu, rating = double(model.mu), F.col("rating")
+    fallback = sum((F.coalesce(factor.effect, F.lit(0.0)) for factor in model.tables), mu)
+    flags = [F.isnull(USER.effect).alias("new_user"), F.isnull(MOVIE.effect).alias("new_movie")]
+    return model.predict(holdout, movies).groupBy(*flags).agg(
+        F.count("*").alias("n"), rmse(fallback, rating).alias("rmse"), rmse(mu, rating).alias("mean_only_rmse")
+    )
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Whether rows get the rating that they are predicted to get. One row per half star of prediction.
+
+    ``clipped_rmse`` is the error after moving predictions onto the star scale, which only helps at its ends.
+    """
+    prediction, rating = F.col("prediction"), F.col("rating")
+    band = F.floor(comparable(prediction) / RATING_STEP) * RATING_STEP
+    return scored.groupBy(band.alias("lower_edge")).agg(
+        F.count("*").alias("n"),
+        F.avg(prediction).alias("mean_prediction"),
+        F.avg(rating).alias("mean_rating"),
+        rmse(prediction, rating).alias("rmse"),
+        rmse(clip_to_scale(prediction), rating).alias("clipped_rmse"),
+    )
+
+
 def top_residuals(model: AdditiveModel, test: DataFrame, movies: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The test ratings that lie furthest above their prediction."""
     order = [comparable(F.col("residual")).desc(), F.col("user_id"), F.col("movie_id")]
@@ -134,9 +164,8 @@ def bootstrap_gains(
     columns = list(dict.fromkeys(name for pair in comparisons.values() for name in pair))
     squares = [F.sum((F.col("rating") - F.col(name)) ** 2).alias(name) for name in columns]
     sums = scored.groupBy("group").agg(F.count("*").alias("n"), *squares)
-    groups, measured = materialize_and_measure(
-        sums.withColumn("slot", F.expr("row_number() OVER (ORDER BY `group`) - 1")), n_groups=F.count("*")
-    )
+    numbered = sums.withColumn("slot", F.row_number().over(Window.orderBy("group")) - 1)
+    groups, measured = store_and_measure(checkpoint, numbered, n_groups=F.count("*"))
 
     # Resample 0 takes every group once, and so gives the gain itself.
     n_groups, draw = max(measured["n_groups"], 1), F.col("id")

@@ -21,7 +21,7 @@ from ratecast.functions.features import movie_age, rating_year
 from ratecast.functions.metrics import double, total
 from ratecast.operators.catalogue import movie_traits, trait_lookup
 from ratecast.operators.joins import HotKeys, Lookup, attach, store_lookup
-from ratecast.scratch import materialize
+from ratecast.scratch import checkpoint
 
 # The penalties that tuning settled on: for the three-effect model, and for the movie effect alone.
 DEFAULT_PENALTY = 4.75
@@ -161,7 +161,7 @@ def fit_each(
         for coming in pending:
             left = _with_key(left, coming)
         if len(pending) > 1 and all(coming.bounded for coming in pending):
-            left = materialize(left.groupBy(*[coming.key for coming in pending]).agg(*sums))
+            left = checkpoint(left.groupBy(*[coming.key for coming in pending]).agg(*sums))
         shrunk = [shrunk_mean(F.col(residuals[slot]) / n, n, penalties[slot]).alias(effects[slot]) for slot in slots]
         table = left.groupBy(factor.key).agg(*sums).select(factor.key, "n", *shrunk)
         tables[factor] = store_lookup(table, factor.key, factor.bounded)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions.features import MAX_RATING, MIN_RATING
-from ratecast.scratch import materialize_and_measure
+from ratecast.scratch import materialize, store_and_measure
 
 COUNT_BINS = 30
 EFFECT_BINS = 10
@@ -89,6 +89,6 @@ def title_popularity_histogram(ratings: DataFrame, movies: DataFrame, count: int
 
 def _log_count_histogram(groups: DataFrame, count: int) -> DataFrame:
     position = F.log10("count")
-    sizes, extent = materialize_and_measure(groups.select("count"), low=F.min(position), high=F.max(position))
+    sizes, extent = store_and_measure(materialize, groups.select("count"), low=F.min(position), high=F.max(position))
     bins = Bins.spanning(extent["low"], extent["high"], count)
     return histogram(sizes, position, bins, F.col("count")).withColumnRenamed("mean", "mean_count")

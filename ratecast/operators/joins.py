@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
+from ratecast.scratch import checkpoint, store_and_measure
 from ratecast.session import broadcast_limit, shuffle_partitions
-from ratecast.scratch import materialize_and_measure
 
 FIELD_BYTES = 8
 ROW_OVERHEAD_BYTES = 16
+# Up to this share of a table per task, it is joined by hashing, which spares the sort of the large side.
+MAX_HASHED_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class Lookup:
 
 def store_lookup(rows: DataFrame, key: str, bounded: bool = False, **measures: Column) -> Lookup:
     """Compute a lookup table once. Its size and any further ``measures`` are taken while it is written."""
-    written, values = materialize_and_measure(rows, **_size_measures(rows, key), **measures)
+    written, values = store_and_measure(checkpoint, rows, **_size_measures(rows, key), **measures)
     return Lookup(written, key, values, bounded)
 
 
@@ -128,6 +130,10 @@ class HotKeys:
         """Shuffle so that each key's rows share a partition, except that hot keys stay spread."""
         return self.salted(rows, key).repartition(key, "_salt").drop("_salt")
 
+    def partition_for_joins(self, rows: DataFrame, key: str) -> DataFrame:
+        """Salt and shuffle as :func:`attach` would. If the result is cached, joins on ``key`` leave it in place."""
+        return self.salted(rows, key).repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
+
     def _find(self, key: str) -> dict[int, int]:
         sample = self.rows.sample(self.SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("key_hash"))
         counts = sample.rollup("key_hash").count().where(F.col("count") >= self.MIN_SAMPLED_ROWS)
@@ -153,7 +159,10 @@ def attach(rows: DataFrame, table: Lookup, how: str = "left", hot: HotKeys | Non
         hot = HotKeys(rows)
     salts = F.explode(F.sequence(F.lit(0), hot.salt_count(table.key) - 1))
     values = table.rows.withColumn("_key_salt", salts).withColumnRenamed(table.key, "_key")
-    joined = hot.salted(rows, table.key).join(values, matches & (F.col("_salt") == F.col("_key_salt")), how)
+    if table.size_bytes <= MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession):
+        values = values.hint("shuffle_hash")
+    salted = rows if "_salt" in rows.columns else hot.salted(rows, table.key)
+    joined = salted.join(values, matches & (F.col("_salt") == F.col("_key_salt")), how)
     return joined.drop("_key", "_salt", "_key_salt")
 
 

@@ -16,7 +16,7 @@ from ratecast.functions.metrics import double
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, AdditiveModel, fit
 from ratecast.operators.joins import Lookup, store_lookup
 from ratecast.operators.matrix import SparseMatrix
-from ratecast.scratch import materialize_and_measure
+from ratecast.scratch import materialize, store_and_measure
 
 TOLERANCE = 5e-6
 MAX_STEPS = 200
@@ -29,41 +29,44 @@ def fit_jointly(
     if penalty <= 0:
         raise ValueError("the joint fit is unique only with a positive penalty")
     start = fit(ratings, factors=[MOVIE], penalty=penalty)
-    matrix = SparseMatrix(ratings.withColumn("value", F.col("rating") - double(start.mu)))
-    weight, value = F.col("n") + penalty, F.col("value")
+    with SparseMatrix(ratings.withColumn("value", F.col("rating") - double(start.mu))) as matrix:
+        movies = _settle_movies(matrix, start.tables[MOVIE], penalty, tolerance, max_steps)
+        users = _best_users(matrix, movies.select("b_i"), F.col("value") - F.col("b_i"), penalty)
+    return AdditiveModel(start.mu, start.n_rows, float(penalty), {MOVIE: movies, USER: users})
+
+
+def _best_users(matrix: SparseMatrix, movies: Lookup, residual: Column, penalty: float) -> Lookup:
+    n = F.count("*")
+    return store_lookup(matrix.gather(movies, b_u=F.sum(residual) / (n + penalty), n=n), "user_id")
+
+
+def _settle_movies(matrix: SparseMatrix, start: Lookup, penalty: float, tolerance: float, max_steps: int) -> Lookup:
+    """Per movie, ``slope`` is how fast the loss falls with its effect, and ``bend`` how a step changes that."""
+    weight, value, user_effect = F.col("n") + penalty, F.col("value"), F.col("b_u")
     effect, slope, direction, bend = (F.col(name) for name in ("b_i", "slope", "direction", "bend"))
     # How far a refit of the movies alone would move an effect. It doubles as the preconditioned gradient.
     move = slope / weight
 
-    def user_effects(movies: Lookup, residual: Column) -> Lookup:
-        n = F.count("*")
-        return store_lookup(matrix.gather(movies, b_u=F.sum(residual) / (n + penalty), n=n), "user_id")
-
-    def with_sum_over_users(movies: DataFrame, users: Lookup, term: Column) -> DataFrame:
-        return movies.join(matrix.gather(users.select("b_u"), sum=F.sum(term)), "movie_id")
+    def there_and_back(movies: Lookup, sent: str, to_users: Column, to_movies: Column) -> DataFrame:
+        users = _best_users(matrix, movies.select(sent), to_users, penalty)
+        return movies.rows.join(matrix.gather(users.select(user_effect), sum=F.sum(to_movies)), "movie_id")
 
     def store(movies: DataFrame, **columns: Column) -> Lookup:
         rows = movies.withColumns(columns).select("movie_id", "n", effect, slope, direction)
         return store_lookup(rows, "movie_id", energy=F.sum(slope * move), largest_move=F.max(F.abs(move)))
 
-    users = user_effects(start.tables[MOVIE].select(effect), value - effect)
-    summed = with_sum_over_users(start.effects(MOVIE), users, value - F.col("b_u"))
-    state, momentum = store(summed, slope=F.col("sum") - weight * effect, direction=F.lit(0.0)), 0.0
-
-    steps = 0
+    summed = there_and_back(start, "b_i", value - effect, value - user_effect)
+    state = store(summed, slope=F.col("sum") - weight * effect, direction=F.lit(0.0))
+    steps, momentum = 0, 0.0
     while (largest_move := state.measures["largest_move"] or 0.0) > tolerance:
         if steps == max_steps:
             raise NotConvergedError(f"an effect still moves by {largest_move:.3g} after {steps} steps")
-        steps += 1
         aimed = state.select("n", effect, slope, (move + momentum * direction).alias("direction"))
-        summed = with_sum_over_users(aimed.rows, user_effects(aimed.select(direction), direction), F.col("b_u"))
-        bent, measured = materialize_and_measure(
-            summed.withColumn("bend", weight * direction - F.col("sum")), curvature=F.sum(direction * bend)
-        )
+        bent = there_and_back(aimed, "direction", direction, user_effect)
+        bent = bent.withColumn("bend", weight * direction - F.col("sum"))
+        bent, measured = store_and_measure(materialize, bent, curvature=F.sum(direction * bend))
         energy = state.measures["energy"]
         length = energy / measured["curvature"]
         state = store(bent, b_i=effect + length * direction, slope=slope - length * bend)
-        momentum = state.measures["energy"] / energy
-
-    tables = {MOVIE: state.select(effect, "n"), USER: user_effects(state.select(effect), value - effect)}
-    return AdditiveModel(start.mu, start.n_rows, float(penalty), tables)
+        steps, momentum = steps + 1, state.measures["energy"] / energy
+    return state.select(effect, "n")

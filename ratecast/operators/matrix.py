@@ -22,19 +22,37 @@ class SparseMatrix:
     """Cells of ``user_id``, ``movie_id`` and ``value``, stored once and multiplied many times.
 
     They are stored clustered by user, hot users excepted, so that sums per user are nearly complete before
-    they are shuffled. ``hot`` may be that of a cheaper table with the same keys.
+    they are shuffled. For vectors that are too large to broadcast, a copy of the cells is cached that is
+    partitioned for the join, so that each step moves only the vectors. Leaving the ``with`` block drops those
+    copies; a lost partition of one is rebuilt from the stored cells.
+
+    ``hot`` may be that of a cheaper table with the same keys.
     """
 
     def __init__(self, cells: DataFrame, hot: HotKeys | None = None):
         self._hot = hot or HotKeys(cells)
+        self._copies: dict[str, DataFrame] = {}
         self.cells = materialize(self._hot.cluster(cells.select(*PAIR_COLUMNS, "value"), "user_id"))
 
+    def __enter__(self) -> SparseMatrix:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._copies:
+            self._copies.popitem()[1].unpersist()
+
     def gather(self, table: Lookup, **sums: Column) -> DataFrame:
         """Join the cells with a table of movies and aggregate per user, or the other way round."""
+        cells = self.cells if table.fits_broadcast else self._partitioned_by(table.key)
         other = "user_id" if table.key == "movie_id" else "movie_id"
-        joined = attach(self.cells, table, "inner", self._hot)
+        joined = attach(cells, table, "inner", self._hot)
         return joined.groupBy(other).agg(*[value.alias(name) for name, value in sums.items()])
 
+    def _partitioned_by(self, key: str) -> DataFrame:
+        if key not in self._copies:
+            self._copies[key] = self._hot.partition_for_joins(self.cells, key).persist()
+        return self._copies[key]
+
 
 def sum_each(terms: list[str]) -> Column:
     """Aggregate: an array with the sum of each SQL term. Every element is an ordinary partial sum."""

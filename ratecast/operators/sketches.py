@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.metrics import total
 from ratecast.operators.catalogue import trait_lookup
 from ratecast.operators.joins import attach
-from ratecast.scratch import materialize_and_measure, small_table
+from ratecast.scratch import checkpoint, small_table, store_and_measure
 
 DISTINCT_COUNT_ERROR = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -46,9 +46,8 @@ def popular_movies(ratings: DataFrame, share: float = POPULAR_SHARE) -> DataFram
     tracked, most_reported = math.ceil(12 / share), math.ceil(2 / share)
     sketch = F.expr(f"approx_top_k_accumulate(movie_id, {tracked})").alias("sketch")
     merge_task = (F.spark_partition_id() % SKETCH_MERGE_TASKS).alias("merge_task")
-    sketches, counted = materialize_and_measure(
-        ratings.select("movie_id", merge_task).groupBy("merge_task").agg(sketch, F.count("*").alias("n")), n=total("n")
-    )
+    merged = ratings.select("movie_id", merge_task).groupBy("merge_task").agg(sketch, F.count("*").alias("n"))
+    sketches, counted = store_and_measure(checkpoint, merged, n=total("n"))
     if not counted["n"]:
         return small_table(ratings.sparkSession, [], "movie_id bigint, approx_n bigint, n_total bigint")
     items = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratecast.errors import IntegrityError
 from ratecast.functions.features import MAX_RATING, MIN_RATING
 from ratecast.functions.randomness import DEFAULT_SEED, MAX_TICKET, bucket, ticket
-from ratecast.operators.cold_start import FLAGS, flag_new_keys, is_cold
+from ratecast.operators.cold_start import FLAGS, flag_held_out_rows, is_cold
 from ratecast.operators.copies import number_copies
 from ratecast.operators.selection import Span, locate, subdivide
 from ratecast.schemas import PAIR_COLUMNS
@@ -153,6 +153,6 @@ def _per_stratum(strata: Sequence[Stratum], values: Sequence[int]) -> Column:
 
 def _name_subsets(rows: DataFrame, undrawn: str, known: str, cold: str) -> DataFrame:
     """Only the drawn rows are joined; the others go straight through."""
-    kept = rows.where(~F.col("drawn"))
-    drawn = flag_new_keys(rows.where("drawn"), kept).withColumn("subset", F.when(is_cold(), cold).otherwise(known))
-    return kept.withColumn("subset", F.lit(undrawn)).unionByName(drawn.drop(*FLAGS))
+    kept = rows.where(~F.col("drawn")).withColumn("subset", F.lit(undrawn))
+    drawn = flag_held_out_rows(rows, "drawn").withColumn("subset", F.when(is_cold(), cold).otherwise(known))
+    return kept.unionByName(drawn.drop(*FLAGS))

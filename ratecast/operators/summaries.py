@@ -88,5 +88,6 @@ def mean_rating_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def rated_movies(ratings: DataFrame, movies: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Each movie that occurs in ``ratings``, with its title, release year and years since release."""
-    listed = ratings.select("movie_id").distinct().join(movie_traits(movies, "title", "year_released"), "movie_id", "left")
+    rated = ratings.select("movie_id").distinct()
+    listed = rated.join(movie_traits(movies, "title", "year_released"), "movie_id", "left")
     return listed.withColumn("years_since_release", years_since_release(F.col("year_released"), as_of_year))

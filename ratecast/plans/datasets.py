@@ -7,15 +7,16 @@ table of its own, and all are published together.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecast.errors import IntegrityError
 from ratecast.functions.randomness import DEFAULT_SEED
 from ratecast.operators import splits
 from ratecast.operators.catalogue import with_year_features
-from ratecast.operators.cold_start import cold_rows, restore_cold_rows
+from ratecast.operators.cold_start import restore_cold_rows
 from ratecast.operators.quality import count_faults, unusable_ratings
-from ratecast.operators.splits import HOLDOUT_SHARE, subset
-from ratecast.schemas import RATING_COLUMNS
+from ratecast.operators.splits import HOLDOUT_SHARE
+from ratecast.schemas import PAIR_COLUMNS, RATING_COLUMNS
 from ratecast.session import concurrently
 from ratecast.sources.inputs import Inputs
 from ratecast.sources.outputs import Table
@@ -56,20 +57,12 @@ def prepare_datasets(
     quarantined = quarantine_ratings(inputs, "ratings", output_dir)
 
     def check(written: DataFrame) -> None:
-        n_input, n_rejected, n_written, *n_cold = concurrently(
-            spark,
-            [
-                inputs.table("ratings").count,
-                quarantined.count,
-                written.count,
-                lambda: cold_rows(subset(written, "test"), subset(written, "train")).count(),
-                lambda: cold_rows(subset(written, "validation"), subset(written, *splits.DEVELOPMENT)).count(),
-            ],
-        )
+        counted = [inputs.table("ratings"), quarantined, written, *[_unsupported(written, key) for key in PAIR_COLUMNS]]
+        n_input, n_rejected, n_written, *n_cold = concurrently(spark, [rows.count for rows in counted])
         if n_written + n_rejected != n_input:
             raise IntegrityError(f"{n_written} divided and {n_rejected} rejected rows do not add up to {n_input}")
         if any(n_cold):
-            raise IntegrityError(f"{sum(n_cold)} rows to be scored have a user or movie that training lacks")
+            raise IntegrityError(f"{sum(n_cold)} users and movies would be scored without occurring in training")
 
     rows = with_year_features(splits.nested_split(inputs.valid("ratings"), share, seed), inputs.table("movies"))
     rows = rows.select(*RATING_COLUMNS, "year_released", "year_rated", "restored", "subset")
@@ -80,9 +73,16 @@ def build_development(spark: SparkSession, input_dir: str, output_dir: str) -> D
     """Write ``development``: the stored ratings, and the holdout ratings that they could not predict."""
     inputs = Inputs(spark, input_dir).check("ratings", "holdout_ratings")
     sets = restore_cold_rows(inputs.valid("ratings"), inputs.valid("holdout_ratings"))
-    return Table(spark, f"{output_dir}/development").replace(sets.development, {"n_restored": sets.n_restored})
+    return Table(spark, f"{output_dir}/development").replace(sets.marked_development, {"n_restored": sets.n_restored})
 
 
 def quarantine_ratings(inputs: Inputs, table: str, output_dir: str) -> DataFrame:
     """Write the rows of a table whose rating is missing or off the scale to ``rejected_<table>``."""
     return Table(inputs.spark, f"{output_dir}/rejected_{table}").replace(unusable_ratings(inputs.table(table)))
+
+
+def _unsupported(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that occur in test but not in train, or in validation but in no other subset."""
+    name = F.col("subset")
+    cold = (F.bool_or(name == "test") & ~F.bool_or(name == "train")) | F.bool_and(name == "validation")
+    return rows.groupBy(key).agg(cold.alias("cold")).where("cold")

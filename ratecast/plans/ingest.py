@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import partial
 
@@ -17,8 +18,7 @@ from ratecast.plans.stages import Stages
 from ratecast.schemas import RATING_COLUMNS
 from ratecast.scratch import materialize
 from ratecast.session import concurrently
-from ratecast.sources.archives import read_archive_folder, unpack
-from ratecast.sources.inputs import Inputs
+from ratecast.sources.archives import read_archives, unpack
 from ratecast.sources.outputs import Table
 from ratecast.sources.text import (
     MOVIES_FILE,
@@ -27,11 +27,15 @@ from ratecast.sources.text import (
     accepted,
     parse_movie_lines,
     parse_rating_lines,
-    read_numbered_lines,
+    read_export,
     rejected,
 )
 
+log = logging.getLogger(__name__)
+
 ARCHIVES_PER_LOAD = 1_000_000
+# Each load scans the archive ids again, so very many archives make larger loads rather than more of them.
+MAX_LOADS_PER_RUN = 32
 
 
 def quarantine_rating_lines(
@@ -50,11 +54,9 @@ def ingest_rating_files(spark: SparkSession, input_dir: str, output_dir: str, se
     The new table replaces the old one only if its rows and the rejected lines add up to the input.
     """
     lines = read_export(spark, input_dir, "rating_lines", RATINGS_FILE)
-    parsed = parse_rating_lines(lines, separator).withColumn("line_text", _if_rejected("line_text"))
-    parsed, movies, n_lines = concurrently(
-        spark,
-        [partial(materialize, parsed), partial(load_catalogue_export, spark, input_dir, output_dir, separator), lines.count],
-    )
+    parse = partial(materialize, parse_rating_lines(lines, separator).withColumn("line_text", _rejected_text()))
+    load_catalogue = partial(load_catalogue_export, spark, input_dir, output_dir, separator)
+    parsed, movies, n_lines = concurrently(spark, [parse, load_catalogue, lines.count])
     n_rejected = _quarantine_rating_lines(parsed, output_dir).count()
 
     def check_nothing_is_lost(written: DataFrame) -> None:
@@ -67,6 +69,28 @@ def ingest_rating_files(spark: SparkSession, input_dir: str, output_dir: str, se
     return Table(spark, f"{output_dir}/ratings").replace(ratings, verify=check_nothing_is_lost)
 
 
+def load_catalogue_export(spark: SparkSession, input_dir: str, output_dir: str, separator: str) -> DataFrame:
+    """The last entry of each movie in a catalogue export. Lines without an id go to ``rejected_movie_lines``."""
+    parsed = parse_movie_lines(read_export(spark, input_dir, "movie_lines", MOVIES_FILE), separator)
+    faults = rejected(parsed).select("line_id", "line_text", "reason")
+    Table(spark, f"{output_dir}/rejected_movie_lines").replace(faults)
+    return materialize(latest_movies(accepted(parsed)))
+
+
+def extract_lines(spark: SparkSession, input_dir: str, output_dir: str, member: str = RATINGS_FILE) -> DataFrame:
+    """Write the text lines of one named member of every intact archive to ``archive_lines``.
+
+    ``input_dir`` holds zip files, or the table ``rating_archives``. The archives that gave no lines are
+    counted in the log, and listed with the reason in the table's folder ``kind=skipped``.
+    """
+    kind = F.when(F.isnull("reason"), "line").otherwise("skipped")
+    unpacked = unpack(read_archives(spark, input_dir), [member]).withColumn("kind", kind)
+    written = Table(spark, f"{output_dir}/archive_lines").replace(unpacked, {"member": member}, partition_by="kind")
+    if skipped := dict(_of_kind(written, "skipped").groupBy("reason").count().collect()):
+        log.warning("archives without lines of %s: %s", member, skipped)
+    return _of_kind(written, "line").select("archive_id", "member", "line_no", "line_text")
+
+
 def ingest_archives(
     spark: SparkSession, input_dir: str, output_dir: str, archives_per_load: int = ARCHIVES_PER_LOAD
 ) -> DataFrame:
@@ -78,51 +102,30 @@ def ingest_archives(
     """
     parsed = Table(spark, f"{output_dir}/parsed_lines")
     loaded = _of_kind(parsed.read(), "archive").select("archive_id", "file_name") if parsed.latest() else None
-    pending = _pending_archives(Inputs(spark, input_dir), loaded)
-    n_loads = max(math.ceil(pending.count() / archives_per_load), 1 if loaded is None else 0)
-    for load in _cut_by_id(pending, n_loads):
-        parsed.append(_parse_archives(load), partition_by="kind")
+    pending = read_archives(spark, input_dir, loaded)
+    n_pending = pending.count()
+    if n_pending or loaded is None:
+        for load in _cut_by_id(pending, min(math.ceil(n_pending / archives_per_load), MAX_LOADS_PER_RUN)):
+            parsed.append(_parse_archives(load), partition_by="kind")
 
     lines = parsed.read()
     stages = Stages(spark, output_dir, {"parsed_lines": parsed.require().version})
     faults = _of_kind(lines, "rejected").select("archive_id", "file_name", "member", "line_no", "line_text", "reason")
     catalogue = latest_movies(_of_kind(lines, "movie"), order=["archive_id", "member_no", "line_no"])
-    _, movies = concurrently(
-        spark, [partial(stages.table, "quarantine", lambda: faults), partial(stages.table, "movies", lambda: catalogue)]
-    )
+    movies = stages.tables({"quarantine": lambda: faults, "movies": lambda: catalogue})["movies"]
     ratings = _of_kind(lines, "rating").select("archive_id", *RATING_COLUMNS)
     return stages.table("ratings", partial(enrich, ratings, movies))
 
 
-def read_export(spark: SparkSession, input_dir: str, table: str, file_name: str) -> DataFrame:
-    """The numbered lines of an export: from its table if the folder has one, else from its text files."""
-    inputs = Inputs(spark, input_dir)
-    return inputs.check(table).table(table) if inputs.has(table) else read_numbered_lines(spark, input_dir, file_name)
-
-
-def load_catalogue_export(spark: SparkSession, input_dir: str, output_dir: str, separator: str) -> DataFrame:
-    """The last entry of each movie in a catalogue export. Lines without an id go to ``rejected_movie_lines``."""
-    parsed = parse_movie_lines(read_export(spark, input_dir, "movie_lines", MOVIES_FILE), separator)
-    Table(spark, f"{output_dir}/rejected_movie_lines").replace(rejected(parsed).select("line_id", "line_text", "reason"))
-    return materialize(latest_movies(accepted(parsed)))
-
-
 def _quarantine_rating_lines(parsed: DataFrame, output_dir: str) -> DataFrame:
     faults = rejected(parsed).select("line_id", "file_name", "line_text", "reason")
     return Table(parsed.sparkSession, f"{output_dir}/rejected_rating_lines").replace(faults)
 
 
-def _pending_archives(inputs: Inputs, loaded: DataFrame | None) -> DataFrame:
-    if not inputs.has("rating_archives"):
-        return read_archive_folder(inputs.spark, inputs.folder, loaded)
-    archives = inputs.check("rating_archives").table("rating_archives")
-    return archives if loaded is None else archives.join(loaded, "archive_id", "left_anti")
-
-
 def _cut_by_id(archives: DataFrame, n_loads: int) -> list[DataFrame]:
     """About equally large ranges of ``archive_id``, which let the scan skip the other archives."""
     if n_loads <= 1:
-        return [archives] * n_loads
+        return [archives]
     archive_id = F.col("archive_id")
     cuts = archives.agg(F.percentile_approx(archive_id, [load / n_loads for load in range(1, n_loads)])).first()[0]
     starts = [F.lit(True), *[archive_id > cut for cut in cuts]]
@@ -135,19 +138,19 @@ def _parse_archives(archives: DataFrame) -> DataFrame:
 
     Each archive also gets at least one row of the kind ``archive``, as the record that it has been loaded.
     """
-    name, text = F.substring_index("member", "/", -1), F.col("line_text")
+    is_entry, text = F.substring_index("member", "/", -1) == MOVIES_FILE, F.col("line_text")
     lines = unpack(archives, [RATINGS_FILE, MOVIES_FILE]).withColumnRenamed("reason", "archive_fault")
-    lines = lines.withColumns({"as_movie": F.when(name == MOVIES_FILE, text), "as_rating": F.when(name == RATINGS_FILE, text)})
-    lines = parse_movie_lines(lines, column="as_movie").withColumnsRenamed({"movie_id": "entry_id", "reason": "entry_fault"})
-    lines = parse_rating_lines(lines, column="as_rating")
+    lines = lines.withColumns({"entry_text": F.when(is_entry, text), "rating_text": F.when(~is_entry, text)})
+    lines = parse_movie_lines(lines, column="entry_text")
+    lines = lines.withColumnsRenamed({"movie_id": "entry_id", "reason": "entry_fault"})
+    lines = parse_rating_lines(lines, column="rating_text")
 
-    is_entry = name == MOVIES_FILE
     fault = F.coalesce("archive_fault", F.when(is_entry, F.col("entry_fault")).otherwise(F.col("reason")))
     lines = lines.withColumns({"reason": fault, "movie_id": F.coalesce("entry_id", "movie_id")})
     kind = F.when(F.isnotnull("reason"), "rejected").when(is_entry, "movie").otherwise("rating")
     kinds = F.when(F.col("line_no") > 1, F.array(kind)).otherwise(F.array(kind, F.lit("archive")))
     origin = ["archive_id", "file_name", "member", "member_no", "line_no"]
-    fields = [*RATING_COLUMNS, "title", "genres", _if_rejected("line_text").alias("line_text"), "reason"]
+    fields = [*RATING_COLUMNS, "title", "genres", _rejected_text().alias("line_text"), "reason"]
     return lines.select(*origin, *fields, F.explode(kinds).alias("kind"))
 
 
@@ -155,5 +158,6 @@ def _of_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(F.col("kind") == kind)
 
 
-def _if_rejected(column: str) -> Column:
-    return F.when(F.isnotnull("reason"), F.col(column))
+def _rejected_text() -> Column:
+    """The text of a good line is not needed once its fields are typed."""
+    return F.when(F.isnotnull("reason"), F.col("line_text"))

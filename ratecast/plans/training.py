@@ -70,7 +70,7 @@ def final_rmse(spark: SparkSession, input_dir: str, output_dir: str, penalty: fl
     """Fit on all development rows, score the untouched validation rows, and write the result to ``score``."""
     inputs = Inputs(spark, input_dir).check(*STUDY_TABLES)
     sets = development_sets(inputs)
-    model = fit(sets.ratings, inputs.table("movies"), penalty=penalty)
+    model = fit(sets.development, inputs.table("movies"), penalty=penalty)
     row = (model.n_rows, sets.n_restored, sets.n_validation, model.mu, validation_rmse(model, sets.validation))
     schema = "n_development bigint, n_restored bigint, n_validation bigint, mu double, rmse double"
     return Table(spark, f"{output_dir}/score").replace(small_table(spark, [row], schema), {"penalty": penalty})
@@ -91,7 +91,7 @@ def tune_and_refit(
     splitting = Stages.reading(inputs, STUDY_TABLES, output_dir).having(seed=seed)
     stages, movies = splitting.having(grid=list(grid)), inputs.table("movies")
     sets = development_sets(inputs)
-    rows = splitting.table("subsets", lambda: train_test_split(sets.ratings, seed=seed), partition_by="subset")
+    rows = splitting.table("subsets", lambda: train_test_split(sets.development, seed=seed), partition_by="subset")
 
     def trace_curve() -> DataFrame:
         evaluator = Evaluator.on_holdout(subset(rows, "train"), subset(rows, "test"), movies)
@@ -99,7 +99,7 @@ def tune_and_refit(
 
     def score() -> DataFrame:
         best = tuning.best_point(stages.table("penalty_curve", trace_curve))
-        model = stages.model("model", lambda: fit(sets.ratings, movies, penalty=best.penalty))
+        model = stages.model("model", lambda: fit(sets.development, movies, penalty=best.penalty))
         row = (model.n_rows, sets.n_validation, best.penalty, best.rmse, validation_rmse(model, sets.validation))
         schema = "n_development bigint, n_validation bigint, penalty double, test_rmse double, rmse double"
         return small_table(spark, [row], schema)

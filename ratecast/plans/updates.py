@@ -22,13 +22,13 @@ DELIVERY_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
 
 
 def upsert_ratings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Merge the feed into ``current_ratings``, which holds one rating per user and movie.
+    """Merge the feed into ``merged_ratings``, which holds one rating per user and movie.
 
     The first run creates the table from the stored ratings, and ``outcome`` says how a row differs from
     those. Merging an event again changes nothing. Unusable events go to ``rejected_rating_feed``.
     """
     inputs = Inputs(spark, input_dir).check("ratings", "rating_feed")
-    current = KeyedTable(spark, f"{output_dir}/current_ratings", PAIR_COLUMNS, latest_with_outcome)
+    current = merged_ratings(spark, output_dir)
     if not current.latest():
         current.upsert(inputs.valid("ratings").withColumn("outcome", F.lit(UNCHANGED)))
     quarantine_ratings(inputs, "rating_feed", output_dir)
@@ -61,7 +61,7 @@ def refresh_model(spark: SparkSession, input_dir: str, output_dir: str, delivery
         raise ValueError(f"a delivery is one of {', '.join(DELIVERY_FORMATS)}, got {delivery!r}")
     inputs = Inputs(spark, input_dir).check("ratings", "rating_feed")
     stages = Stages.reading(inputs, ("movies",), output_dir)
-    current = KeyedTable(spark, f"{output_dir}/current_ratings", PAIR_COLUMNS, latest_ratings)
+    current = current_ratings(spark, output_dir)
     saved = Table(spark, f"{output_dir}/model")
 
     def refit_if_stale() -> None:
@@ -86,5 +86,15 @@ def refresh_model(spark: SparkSession, input_dir: str, output_dir: str, delivery
     return model_rows(saved)
 
 
+def merged_ratings(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that :func:`upsert_ratings` keeps."""
+    return KeyedTable(spark, f"{output_dir}/merged_ratings", PAIR_COLUMNS, latest_with_outcome)
+
+
+def current_ratings(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """A table of each user's current rating of each movie, as :func:`refresh_model` or a stream keeps it."""
+    return KeyedTable(spark, f"{output_dir}/current_ratings", PAIR_COLUMNS, latest_ratings)
+
+
 def _delivery_name(delivery: str) -> Column:
     return F.date_format(utc_day(F.col("received_at")), DELIVERY_FORMATS[delivery])

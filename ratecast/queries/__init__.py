@@ -14,7 +14,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecast.queries import datasets, diagnostics, effects, exploration, loading, scoring, streams, studies, taste, tuning
+from ratecast.queries import (
+    datasets,
+    diagnostics,
+    effects,
+    exploration,
+    loading,
+    scoring,
+    streams,
+    studies,
+    taste,
+    tuning,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

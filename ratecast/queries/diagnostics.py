@@ -43,7 +43,8 @@ def extreme_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTREME_MOVIES_SQL = f"""
-SELECT side, place, movie_id, title, b_i, n FROM ({_extremes_sql(["movie"], "b_i")}) LEFT JOIN movies USING (movie_id)"""
+SELECT side, place, movie_id, title, b_i, n
+FROM ({_extremes_sql(["movie"], "b_i")}) LEFT JOIN movies USING (movie_id)"""
 
 
 def extreme_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,11 @@ def top_regularized_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_REGULARIZED_MOVIES_SQL = f"""
 WITH {sql.TRAIN},
 per_movie AS (
-    SELECT title, count(*) AS n, sum(rating - (SELECT avg(rating) FROM train)) AS excess FROM train GROUP BY movie_id, title),
+    SELECT title, count(*) AS n, sum(rating - (SELECT avg(rating) FROM train)) AS excess
+    FROM train GROUP BY movie_id, title),
 lines AS (
-    SELECT DISTINCT ON (title, n, round(b_i_reg, 9), round(b_i, 9)) title, excess / (n + 1.5) AS b_i_reg, excess / n AS b_i, n
+    SELECT DISTINCT ON (title, n, round(b_i_reg, 9), round(b_i, 9))
+           title, excess / (n + 1.5) AS b_i_reg, excess / n AS b_i, n
     FROM per_movie)
 SELECT row_number() OVER (ORDER BY round(b_i_reg, 9) DESC, title NULLS LAST, n)::INTEGER AS place, *
 FROM lines QUALIFY place <= 10"""
@@ -91,7 +94,8 @@ FROM lines QUALIFY place <= 10"""
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether errors concentrate on rarely rated movies and inactive users, and how much a penalty helps there."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.error_by_support(inputs.valid("ratings"), inputs.valid("holdout_ratings"), inputs.table("movies"))
+    train, test = inputs.valid("ratings"), inputs.valid("holdout_ratings")
+    return diagnostics.error_by_support(train, test, inputs.table("movies"))
 
 
 ERROR_BY_SUPPORT_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecast.operators import histograms, sketches, summaries
-from ratecast.operators.sampling import sparsity_grid
+from ratecast.operators.sampling import pivot_grid, sparsity_grid
 from ratecast.queries import sql
 from ratecast.sources.inputs import Inputs
 
@@ -54,6 +54,11 @@ def sparsity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparsity_grid(Inputs(spark, data_dir).valid("ratings"))
 
 
+def sparsity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same grid as a matrix to plot: a row per drawn movie and a column per drawn user."""
+    return pivot_grid(sparsity_matrix(spark, data_dir))
+
+
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ratings per title, movie, user, release year and movie age."""
     inputs = Inputs(spark, data_dir)

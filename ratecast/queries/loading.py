@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ratecast.operators import catalogue
 from ratecast.plans import datasets, ingest, updates
 from ratecast.queries import sql
-from ratecast.schemas import RATING_COLUMNS
 from ratecast.scratch import new_folder
 from ratecast.sources import archives, text
 from ratecast.sources.inputs import Inputs
@@ -13,8 +12,7 @@ from ratecast.sources.inputs import Inputs
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the rating export, as typed rows."""
-    parsed = text.parse_rating_lines(Inputs(spark, data_dir).table("rating_lines"))
-    return text.accepted(parsed).select(*RATING_COLUMNS)
+    return text.read_ratings(spark, data_dir, name_pattern=text.RATINGS_FILE)
 
 
 READ_RATINGS_SQL = f"""
@@ -34,21 +32,21 @@ SELECT line_id, file_name, line_text, reason FROM parsed_rating_lines WHERE reas
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the catalogue export as id, title and genres."""
-    parsed = text.parse_movie_lines(Inputs(spark, data_dir).table("movie_lines"))
-    return parsed.select("line_id", "movie_id", "title", "genres")
+    return text.read_movies(spark, data_dir, name_pattern=text.MOVIES_FILE)
 
 
 READ_MOVIES_SQL = f"WITH {sql.PARSED_MOVIE_LINES} SELECT * FROM parsed_movie_lines"
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of ``ratings.dat`` in every intact archive."""
-    return archives.read_archive_lines(Inputs(spark, data_dir).table("rating_archives"))
+    """The lines of ``ratings.dat`` in every intact archive. Skipped archives are reported."""
+    return ingest.extract_lines(spark, data_dir, new_folder(spark, "read_archive_lines"))
 
 
 def skipped_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that hold no readable rating lines, each with the reason, to be asked for again."""
-    return archives.skipped_archives(Inputs(spark, data_dir).table("rating_archives"))
+    unpacked = archives.unpack(archives.read_archives(spark, data_dir), [text.RATINGS_FILE])
+    return text.rejected(unpacked).select("archive_id", "file_name", "reason")
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction and error of the plain three-effect model for every test rating."""
     inputs = Inputs(spark, data_dir)
     scored = fit_stored_ratings(inputs, penalty=0).scored(inputs.valid("holdout_ratings"))
-    return scored.select(*RATING_COLUMNS, *[snap_to_zero(F.col(name)).alias(name) for name in ("prediction", "residual")])
+    figures = [snap_to_zero(F.col(name)).alias(name) for name in ("prediction", "residual")]
+    return scored.select(*RATING_COLUMNS, *figures)
 
 
 HOLDOUT_RESIDUALS_SQL = f"""
@@ -95,6 +96,37 @@ SELECT count(*) AS n_rows, count(*) - count(prediction) AS n_unscored, {sql.RMSE
 FROM fit_scored"""
 
 
+def cold_start_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the regularized model does on new users and movies if their unknown effects are taken as 0."""
+    inputs = Inputs(spark, data_dir)
+    model = fit_stored_ratings(inputs)
+    return diagnostics.score_with_fallback(model, inputs.valid("holdout_ratings"), inputs.table("movies"))
+
+
+COLD_START_RMSE_SQL = f"""
+WITH {sql.TRAIN_AND_TEST}, {sql.scored_model(sql.THREE_FACTORS, [4.75], rows="holdout")}
+SELECT new_user, new_movie, count(*) AS n, {sql.RMSE} AS rmse, sqrt(avg(pow(rating - mu, 2))) AS mean_only_rmse
+FROM (
+    SELECT user_n IS NULL AS new_user, movie_n IS NULL AS new_movie, rating, (SELECT mu FROM fit_mean) AS mu,
+           (SELECT mu FROM fit_mean) + list_sum([0, movie_effect, user_effect, year_effect]) AS prediction
+    FROM fit_scored)
+GROUP BY new_user, new_movie"""
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regularized model's predictions beside the true ratings, by half star, and what clipping would gain."""
+    inputs = Inputs(spark, data_dir)
+    return diagnostics.calibration(fit_stored_ratings(inputs).scored(inputs.valid("holdout_ratings")))
+
+
+PREDICTION_CALIBRATION_SQL = f"""
+WITH {sql.TRAIN_AND_TEST}, {sql.scored_model(sql.THREE_FACTORS, [4.75])}
+SELECT floor(round(prediction, 9) * 2) / 2 AS lower_edge, count(*) AS n, avg(prediction) AS mean_prediction,
+       avg(rating) AS mean_rating, {sql.RMSE} AS rmse,
+       sqrt(avg(pow(rating - least(5, greatest(0.5, prediction)), 2))) AS clipped_rmse
+FROM fit_scored GROUP BY lower_edge"""
+
+
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread and the tails of the regularized model's test errors."""
     inputs = Inputs(spark, data_dir)

@@ -135,7 +135,8 @@ PARSED_RATING_LINES = rf"""parsed_rating_lines AS (
     SELECT line_id, file_name, line_text,
            {_integer("fields[1]")} AS user_id,
            {_integer("fields[2]")} AS movie_id,
-           CASE WHEN regexp_full_match(fields[3], ' *[0-9]+(\.[0-9]+)? *') THEN trim(fields[3], ' ')::DOUBLE END AS rating,
+           CASE WHEN regexp_full_match(fields[3], ' *[0-9]+(\.[0-9]+)? *')
+                THEN trim(fields[3], ' ')::DOUBLE END AS rating,
            {_integer("fields[4]")} AS rated_at,
            CASE WHEN trim(coalesce(line_text, ''), ' ') = '' THEN 'blank'
                 WHEN len(fields) <> 4 THEN 'field_count'

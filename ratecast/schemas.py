@@ -1,6 +1,15 @@
 """The declared schema of every input table."""
 
-from pyspark.sql.types import BinaryType, DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from ratecast.errors import SchemaMismatchError
 

@@ -1,7 +1,6 @@
-"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+"""Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
 
-A result that is read more than once is written there as Parquet. That cuts its lineage, outlives any
-executor, lets later scans prune columns, and gives the optimizer the table's true size.
+A result that is read more than once is stored there, which cuts its lineage and outlives any executor.
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 from typing import Any
 
 import pyarrow as pa
@@ -25,12 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RatecastError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratecast-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RatecastError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="ratecast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -39,7 +39,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, valid until the application ends."""
+    """Write ``rows`` as Parquet and return a scan of them, valid until the application ends.
+
+    This suits large tables: later scans prune columns, and the optimizer learns the true size.
+    """
     spark = rows.sparkSession
     created = new_folder(spark, "scratch")
     rows.write.parquet(created, mode="errorifexists")
@@ -47,18 +50,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(created)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and take aggregates of the rows while they are written.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as a reliable checkpoint, which is cheaper for tables that are always read whole.
+
+    A checkpoint keeps the size estimate of its plan, and joins multiply estimates. A loop that joins a table
+    with something derived from it must therefore :func:`materialize` once per step.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def store_and_measure(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Apply :func:`materialize` or :func:`checkpoint`, and take aggregates of the rows while they are stored.
 
     The aggregates sit in the job's last stage, where Spark counts each partition once even if its task
     is retried.
     """
     observation = Observation()
-    written = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return written, observation.get
+    stored = store(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+    return stored, observation.get
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Iterable[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a parameter grid, that is scanned without a Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

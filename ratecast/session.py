@@ -13,6 +13,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Fixed when the application starts: checkpoints go once they are unreachable, and the many small plans of an
+# iterative fit stay compiled.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,10 +30,10 @@ MAX_CONCURRENT_ACTIONS = 6
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("ratecast").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("ratecast").config(map=STARTUP_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -19,16 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ratecast.operators.joins import attach, measure_lookup
-from ratecast.operators.ranking import with_position
 from ratecast.files import list_files
-from ratecast.sources.text import RATINGS_FILE, accepted, rejected
+from ratecast.operators.joins import attach, distinct_keys, measure_lookup
+from ratecast.operators.ranking import with_position
+from ratecast.sources.inputs import Inputs
 
 BLOCK_BYTES = 1 << 20
 
 # Everything that the standard library raises for damaged, encrypted or unsupported zip data.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, OverflowError,
-               RuntimeError, ValueError)
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 _BLOCK_SCHEMA = pa.schema(
     {
@@ -72,30 +81,35 @@ def unpack(archives: DataFrame, members: Sequence[str]) -> DataFrame:
     return lines.select("archive_id", "file_name", "member", "member_no", line_no, "line_text", "reason")
 
 
-def read_archive_lines(archives: DataFrame, member: str = RATINGS_FILE) -> DataFrame:
-    """The lines of one named member of every intact archive."""
-    return accepted(unpack(archives, [member])).select("archive_id", "member", "line_no", "line_text")
-
-
-def skipped_archives(archives: DataFrame, member: str = RATINGS_FILE) -> DataFrame:
-    """The archives from which :func:`read_archive_lines` gets nothing, each with the reason."""
-    return rejected(unpack(archives, [member])).select("archive_id", "file_name", "reason")
-
-
-def read_archive_folder(spark: SparkSession, folder: str, loaded: DataFrame | None = None) -> DataFrame:
-    """The zip files below a folder as archive rows, numbered from 1 in the order of their paths.
+def read_archives(spark: SparkSession, folder: str, loaded: DataFrame | None = None) -> DataFrame:
+    """The archives of a folder: its table ``rating_archives`` if it has one, else its zip files at any depth.
 
-    ``loaded`` holds ``archive_id`` and ``file_name`` of the files that an earlier run took. They are left
-    out, and the numbers continue after theirs.
+    ``loaded`` holds ``archive_id`` and ``file_name`` of the archives that an earlier run took. They are left
+    out, and those that were delivered before the first missing one are not even read.
     """
+    inputs = Inputs(spark, folder)
+    if not inputs.has("rating_archives"):
+        return _read_zip_files(spark, folder, loaded)
+    archives = inputs.check("rating_archives").table("rating_archives")
+    if loaded is None:
+        return archives
+    first_missing = archives.join(loaded, "archive_id", "left_anti").agg(F.min("archive_id")).first()[0]
+    recent = F.col("archive_id") >= F.lit(first_missing)
+    return attach(archives.where(recent), distinct_keys(loaded.where(recent), "archive_id"), "left_anti")
+
+
+def _read_zip_files(spark: SparkSession, folder: str, loaded: DataFrame | None) -> DataFrame:
+    """Files are numbered in the order of their paths, from 1 or after those that are loaded."""
+    delivered = F.unix_micros(F.col("_metadata.file_modification_time")).alias("delivered")
     files = list_files(spark, folder, name_pattern="*.[zZ][iI][pP]")
-    files = files.select(F.col("path").alias("file_name"), F.col("content").alias("zip_bytes"))
-    names, last_id = files.select("file_name"), 0
+    files = files.select(F.col("path").alias("file_name"), F.col("content").alias("zip_bytes"), delivered)
+    missing, last_id = files, 0
     if loaded is not None:
-        names = names.join(loaded, "file_name", "left_anti")
+        missing = files.join(loaded, "file_name", "left_anti")
         last_id = loaded.agg(F.max("archive_id")).first()[0] or 0
+        files = files.where(F.col("delivered") >= F.lit(missing.agg(F.min("delivered")).first()[0]))
     archive_id = (F.col("position") + last_id + 1).alias("archive_id")
-    numbered = with_position(names, [F.col("file_name")]).select("file_name", archive_id)
+    numbered = with_position(missing.select("file_name"), [F.col("file_name")]).select("file_name", archive_id)
     return attach(files, measure_lookup(numbered, "file_name"), "inner").select("archive_id", "file_name", "zip_bytes")
 
 

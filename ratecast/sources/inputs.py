@@ -40,7 +40,9 @@ class Inputs:
         return self.table(name).where(on_scale(F.col("rating")))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream: the files that it has now, then those that arrive later."""
+        """A table as a stream: the files that it has now, whose schema is checked, then those that arrive later."""
+        if self.table(name).inputFiles():
+            self.check(name)
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -43,8 +43,8 @@ def load_model(table: Table) -> AdditiveModel:
     def load(saved: dict) -> tuple[Factor, Lookup]:
         factor = factor_named(saved["name"])
         effects = rows.where(F.col("factor") == factor.name).withColumnRenamed("effect", factor.effect)
-        usable = F.count_if(F.abs(factor.effect) < float("inf"))
-        lookup = measure_lookup(effects.select(saved["columns"]), factor.key, factor.bounded, n=total("n"), usable=usable)
+        counts = {"n": total("n"), "usable": F.count_if(F.abs(factor.effect) < float("inf"))}
+        lookup = measure_lookup(effects.select(saved["columns"]), factor.key, factor.bounded, **counts)
         found = (lookup.n_keys, lookup.measures["usable"], lookup.measures["n"])
         expected = (saved["n_keys"], saved["n_keys"], settings["n_rows"])
         if found != expected:

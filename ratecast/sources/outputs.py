@@ -99,8 +99,10 @@ class Table:
         """Add ``rows`` to the table without touching what it holds."""
         previous = self.latest()
         version, size = self._write(rows, partition_by)
-        extent = (previous.base, previous.base_bytes, previous.appended_bytes + size) if previous else (version, size, 0)
-        commit = Commit(version, *extent, rows.schema.jsonValue(), dict(note or {}))
+        commit = Commit(version, version, size, 0, rows.schema.jsonValue(), dict(note or {}))
+        if previous:
+            appended = previous.appended_bytes + size
+            commit = Commit(version, previous.base, previous.base_bytes, appended, commit.schema, commit.note)
         self._publish(commit)
         return commit
 

@@ -13,6 +13,7 @@ from ratecast.functions.features import on_scale
 from ratecast.functions.fields import decimal_field, integer_field, split_fields, text_field
 from ratecast.schemas import RATING_COLUMNS
 from ratecast.scratch import materialize
+from ratecast.sources.inputs import Inputs
 
 SEPARATOR = "::"
 
@@ -72,17 +73,26 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason"))
 
 
-def read_ratings(spark: SparkSession, path: str, separator: str = SEPARATOR, name_pattern: str = "*") -> DataFrame:
-    """The good lines of the text files below ``path``, as typed ratings."""
-    return accepted(parse_rating_lines(read_lines(spark, path, name_pattern), separator)).select(*RATING_COLUMNS)
+def read_ratings(spark: SparkSession, folder: str, separator: str = SEPARATOR, name_pattern: str = "*") -> DataFrame:
+    """The good lines of a rating export, as typed ratings."""
+    lines = read_export(spark, folder, "rating_lines", name_pattern, numbered=False)
+    return accepted(parse_rating_lines(lines, separator)).select(*RATING_COLUMNS)
 
 
-def read_movies(spark: SparkSession, path: str, separator: str = SEPARATOR, name_pattern: str = "*") -> DataFrame:
-    """Every line of the catalogue files below ``path``, as ``line_id`` and three typed fields."""
-    lines = read_numbered_lines(spark, path, name_pattern)
+def read_movies(spark: SparkSession, folder: str, separator: str = SEPARATOR, name_pattern: str = "*") -> DataFrame:
+    """Every line of a catalogue export, as ``line_id`` and three typed fields."""
+    lines = read_export(spark, folder, "movie_lines", name_pattern)
     return parse_movie_lines(lines, separator).select("line_id", "movie_id", "title", "genres")
 
 
+def read_export(spark: SparkSession, folder: str, table: str, name_pattern: str, numbered: bool = True) -> DataFrame:
+    """The lines of an export: those of its table if the folder has one, else those of the matching text files."""
+    inputs = Inputs(spark, folder)
+    if inputs.has(table):
+        return inputs.check(table).table(table)
+    return (read_numbered_lines if numbered else read_lines)(spark, folder, name_pattern)
+
+
 def read_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
     """``file_name`` and ``line_text`` of the UTF-8 files below ``path``. Lines end in LF or CRLF."""
     return _scan_text(spark, path, name_pattern).drop("split_start")

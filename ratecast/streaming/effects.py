@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.metrics import double, total
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, fit, shrunk_mean
-from ratecast.operators.joins import attach
+from ratecast.operators.joins import HotKeys, attach
 from ratecast.plans.stages import Stages
 from ratecast.sources.inputs import Inputs
 from ratecast.sources.outputs import KeyedTable, Table
@@ -60,13 +60,12 @@ def track_user_effects(
     stored_sum = F.col(USER.effect) * (F.col("n") + frozen.penalty)
 
     def take(batch: MicroBatch) -> None:
-        tables = frozen.narrowed_to(batch.rows, batch.n_rows).tables
+        tables, hot = frozen.narrowed_to(batch.rows, batch.n_rows).tables, HotKeys(batch.rows)
         residual = F.col("rating") - double(frozen.mu) - F.col(MOVIE.effect)
-        changed = attach(batch.rows, tables[MOVIE].select(MOVIE.effect), "inner").groupBy("user_id").agg(
-            F.count("*").alias("n_events"), F.sum(residual).alias("event_sum")
-        )
+        known = attach(batch.rows, tables[MOVIE].select(MOVIE.effect), "inner", hot)
+        changed = known.groupBy("user_id").agg(F.count("*").alias("n_events"), F.sum(residual).alias("event_sum"))
         stored = tables[USER].select(F.col("n").alias("n_stored"), stored_sum.alias("stored_sum"))
-        batch.upsert(effects, attach(changed, stored).fillna(0))
+        batch.upsert(effects, attach(changed, stored, hot=hot).fillna(0))
 
     run_stream(distinct_events(inputs, pace), output_dir, pace, take)
     return effects.read().select("user_id", "n_stored", "n_events", USER.effect)

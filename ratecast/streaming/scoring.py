@@ -14,7 +14,9 @@ from ratecast.sources.outputs import KeyedTable, Table
 from ratecast.streaming.runner import MicroBatch, Pace, distinct_events, run_stream
 
 
-def score_ratings(spark: SparkSession, model_dir: str, input_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
+def score_ratings(
+    spark: SparkSession, model_dir: str, input_dir: str, output_dir: str, pace: Pace = Pace()
+) -> DataFrame:
     """Append each event once to ``scored_events``, with its prediction and residual; both null if it is cold."""
     model = load_model(Table(spark, model_dir))
     scored = Table(spark, f"{output_dir}/scored_events")

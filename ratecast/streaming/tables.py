@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators.catalogue import trait_lookup
 from ratecast.operators.joins import attach
-from ratecast.operators.merges import latest_ratings
-from ratecast.schemas import PAIR_COLUMNS, RATING_COLUMNS
+from ratecast.plans.updates import current_ratings
+from ratecast.schemas import RATING_COLUMNS
 from ratecast.sources.inputs import Inputs
-from ratecast.sources.outputs import KeyedTable, Table
+from ratecast.sources.outputs import Table
 from ratecast.sources.text import SEPARATOR, accepted, parse_rating_lines, rejected
 from ratecast.streaming.runner import MicroBatch, Pace, run_stream, valid_events
 
@@ -27,7 +27,8 @@ def ingest_lines(
         batch.append(quarantine, rejected(batch.rows).select("line_id", "file_name", "line_text", "reason"))
         batch.append(ratings, attach(good, catalogue.narrowed_to(good, batch.n_rows)))
 
-    run_stream(parse_rating_lines(inputs.stream("rating_lines", pace.files_per_batch), separator), output_dir, pace, take)
+    lines = inputs.stream("rating_lines", pace.files_per_batch)
+    run_stream(parse_rating_lines(lines, separator), output_dir, pace, take)
     return ratings.read()
 
 
@@ -37,10 +38,6 @@ def track_latest_ratings(spark: SparkSession, input_dir: str, output_dir: str, p
     The winner is a maximum, so late and redelivered events need no special care.
     """
     current = current_ratings(spark, output_dir)
-    run_stream(valid_events(Inputs(spark, input_dir), pace), output_dir, pace, lambda batch: batch.upsert(current, batch.rows))
+    events = valid_events(Inputs(spark, input_dir), pace)
+    run_stream(events, output_dir, pace, lambda batch: batch.upsert(current, batch.rows))
     return current.read()
-
-
-def current_ratings(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that :func:`track_latest_ratings` keeps. It can be read while the stream runs."""
-    return KeyedTable(spark, f"{output_dir}/current_ratings", PAIR_COLUMNS, latest_ratings)

@@ -9,6 +9,9 @@ from datetime import datetime, timedelta
 
 import numpy as np
 
+INTEGER = r" *([0-9]{1,18}) *"
+DECIMAL = r" *([0-9]+(?:\.[0-9]+)?) *"
+
 
 def valid(rows):
     return [row for row in rows if row[2] is not None and 0.5 <= row[2] <= 5]
@@ -25,7 +28,8 @@ def development_and_validation(ratings, holdout):
 
 
 def release_years(movies):
-    return {movie: int(found[1]) for movie, title, _ in movies if (found := re.search(r"\s\(([0-9]{4})\)", title or ""))}
+    matches = {movie: re.search(r"\s\(([0-9]{4})\)", title or "") for movie, title, _ in movies}
+    return {movie: int(found[1]) for movie, found in matches.items() if found}
 
 
 def year_of(seconds):
@@ -114,10 +118,10 @@ def ingested_archives(archives):
     catalogue, ratings = {}, []
     for *_, line in archive_lines(archives, "movies.dat"):
         movie, title, genres = (line.split("::", 2) + ["", ""])[:3]
-        if re.fullmatch(" *[0-9]{1,18} *", movie):
+        if re.fullmatch(INTEGER, movie):
             catalogue[int(movie)] = (title, genres)
     for archive_id, _, _, line in archive_lines(archives, "ratings.dat"):
-        found = re.fullmatch(r" *([0-9]{1,18}) *:: *([0-9]{1,18}) *:: *([0-9]+(?:\.[0-9]+)?) *:: *([0-9]{1,18}) *", line)
+        found = re.fullmatch("::".join([INTEGER, INTEGER, DECIMAL, INTEGER]), line)
         if found and 0.5 <= float(found[3]) <= 5:
             entry = catalogue.get(int(found[2]), (None, None))
             ratings.append((archive_id, int(found[1]), int(found[2]), float(found[3]), int(found[4]), *entry))

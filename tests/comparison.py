@@ -26,7 +26,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order. Doubles may differ by ``tolerance``; null is not NaN."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name, found, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
         if pa.types.is_floating(found.type):

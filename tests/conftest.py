@@ -1,7 +1,12 @@
+import io
 import os
+import re
+import threading
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratecast.session import build_session
 from tests import samples
@@ -41,9 +46,20 @@ def configure(spark):
 
 
 @pytest.fixture
-def without_broadcast(configure):
-    """Treat every table as too large to broadcast, as on a large cluster."""
+def as_if_large(spark, configure, monkeypatch):
+    """Treat every table as too large to broadcast, and refuse plans that only small data survives."""
+
+    def check(rows):
+        with redirect_lock, redirect_stdout(io.StringIO()) as plan:
+            rows.explain()
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan.getvalue())
+        return rows
+
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame_class, redirect_lock = type(spark.range(0)), threading.Lock()
+    for name in ("checkpoint", "collect", "count", "toArrow"):
+        monkeypatch.setattr(frame_class, name, lambda rows, action=getattr(frame_class, name): action(check(rows)))
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: DataFrameWriter(check(rows))))
 
 
 @pytest.fixture(scope="session")

@@ -68,7 +68,8 @@ def random_ratings(count, users, movies, seed=0):
 
 
 def random_movies(count):
-    return [(movie, f"Film {movie} ({1985 + movie % 11})", ["Drama", "Quest", "Drama|Quest"][movie % 3]) for movie in range(1, count + 1)]
+    genres = ["Drama", "Quest", "Drama|Quest"]
+    return [(movie, f"Film {movie} ({1985 + movie % 11})", genres[movie % 3]) for movie in range(1, count + 1)]
 
 
 def random_events(count, users, movies, seed=0):
@@ -77,66 +78,85 @@ def random_events(count, users, movies, seed=0):
     return [(number, *row, start + timedelta(hours=5 * number)) for number, row in enumerate(ratings)]
 
 
+ODD_TITLES = [
+    *["Twice (1984) (2001)", "NoSpace(1999)", "Range (1999-2001)", None, ""],
+    *["Shared (1990)", "Shared (1990)", "shared (1990)"],
+    *["No break\N{NO-BREAK SPACE}(1971)", "Wide\N{IDEOGRAPHIC SPACE}(1964)", "Tab\t(2031)"],
+    *["Full （1980）", "Digits (１９８０)", "Zero\N{ZERO WIDTH SPACE}(1950)"],
+    *["Ancient (0000)", "Line\n(9999)", "\N{CLAPPER BOARD} Clapper (1990)", "Ａ Wide (1990)"],
+]
+UNUSABLE_RATINGS = [
+    *[(1, 1, None, 1), (1, 2, NAN, 2), (1, 2, NAN, 2)],
+    *[(2, 2, 0.0, 3), (2, 3, 10.0, None), (2, 3, float("inf"), 4)],
+]
+TIED_RATINGS = [(3, 4, 3.25, None), (3, 4, 3.25, None), (3, 4, 4.0, None), (4, 5, 0.5, -1), (4, 5, 5.0, -1)]
+EXTREME_TIMES = [
+    *[(4, 6, 2.0, 0), (5, 7, 4.0, 253402300799), (5, 8, 4.0, 253402300800)],
+    *[(5, 9, 1.0, -62135596800), (5, 10, 1.0, -62135596801), (6, 11, 3.0, 2**63 - 1), (6, 12, 3.0, -(2**63))],
+]
+ODD_KEYS = [
+    *[(HUGE_ID, HUGE_ID, 4.5, 946684799), (HUGE_ID + 1, HUGE_ID, 1.5, 946684800), (-7, -7, 2.5, 5), (0, 0, 3.5, 6)],
+    *[(800, 801, None, 7), (810, 811, 5.0, 8), (810, 812, 5.0, 8)],
+]
+ODD_RATINGS = UNUSABLE_RATINGS + TIED_RATINGS + EXTREME_TIMES + ODD_KEYS
+ODD_RATING_LINES = [
+    *[None, "", "   ", "\t", "user::movie::rating::time", "1::2::3", "1::2::3::4::5", "1,2,3,4"],
+    *[" 1 :: 2 :: 3.50 :: 004 ", "1:::2::3::4", "1::x::3::4", "+1::2::3::4", '"1"::2::3::4', "\t1::2::3::4"],
+    *["1::2::NaN::4", "1::2::.5::4", "1::2::3.::4", "1::2::1e0::4", "1::2::-3::4", "1::2::３::4"],
+    *["1::2::0.5::0", "1::2::0.49::4", "1::2::5.01::x", "1::2::3::", "1::2::3::-4", "1::2::3::4\n", "1::2::3::4\r"],
+    *["9" * 18 + "::2::5::" + "9" * 18, "9" * 19 + "::2::3::4", "1::2::" + "9" * 400 + "::4"],
+]
+ODD_MOVIE_LINES = [
+    *[None, "", "id::title::genres", "-1::negative::x", "1.0::decimal::x"],
+    *['1::"Great" Show: A, B (1998)::Drama', "2::a::b::c", "3::short", "4", "50:::colon (2000)::"],
+    *[" 5 :: padded :: x ", "5::::", "51::First (1991)::A", "051::Second (1992)::B"],
+]
+
+
 def awkward_tables():
     """Every input table, with nulls, copies, ties, extreme values and malformed text."""
-    titles = [
-        "Twice (1984) (2001)", "NoSpace(1999)", "Range (1999-2001)", None, "", "Shared (1990)", "Shared (1990)",
-        "shared (1990)", "No break (1971)", "Wide　(1964)", "Tab\t(2031)", "Full （1980）", "Digits (１９８０)",
-        "Zero​(1950)", "Ancient (0000)", "Line\n(9999)", "\U0001f3ac Clapper (1990)", "Ａ Wide (1990)",
-    ]
     genres = ["Drama", "drama", "", None, "Drama ", "Drama|Quest"]
-    movies = [(movie, title, genres[movie % 6]) for movie, title in enumerate(titles, start=1)]
-    movies += random_movies(45)[len(titles) :] + [(HUGE_ID, "Huge (2002)", "Quest"), (900, "Never rated (1933)", "Drama")]
-
-    odd_ratings = [
-        (1, 1, None, 1), (1, 2, NAN, 2), (1, 2, NAN, 2), (2, 2, 0.0, 3), (2, 3, 10.0, None), (2, 3, float("inf"), 4),
-        (3, 4, 3.25, None), (3, 4, 3.25, None), (3, 4, 4.0, None), (4, 5, 0.5, -1), (4, 5, 5.0, -1), (4, 6, 2.0, 0),
-        (5, 7, 4.0, 253402300799), (5, 8, 4.0, 253402300800), (5, 9, 1.0, -62135596800), (5, 10, 1.0, -62135596801),
-        (6, 11, 3.0, 2**63 - 1), (6, 12, 3.0, -(2**63)), (HUGE_ID, HUGE_ID, 4.5, 946684799), (HUGE_ID + 1, HUGE_ID, 1.5, 946684800),
-        (-7, -7, 2.5, 5), (0, 0, 3.5, 6), (800, 801, None, 7), (810, 811, 5.0, 8), (810, 812, 5.0, 8),
-    ]
-    ratings = random_ratings(500, 70, 50, seed=1) + odd_ratings
+    movies = [(movie, title, genres[movie % 6]) for movie, title in enumerate(ODD_TITLES, start=1)]
+    movies += random_movies(45)[len(ODD_TITLES) :]
+    movies += [(HUGE_ID, "Huge (2002)", "Quest"), (900, "Never rated (1933)", "Drama")]
+
+    ratings = random_ratings(500, 70, 50, seed=1) + ODD_RATINGS
     ratings += ratings[:25]
-    holdout = random_ratings(120, 80, 58, seed=2) + ratings[20:30] + odd_ratings[:8] + [(1, 900, 3.0, 9), (800, 1, 3.0, 9)]
-    holdout += holdout[:5]
+    holdout = random_ratings(120, 80, 58, seed=2) + ratings[20:30] + ODD_RATINGS[:8]
+    holdout += [(1, 900, 3.0, 9), (800, 1, 3.0, 9), *holdout[:5]]
 
     events = random_events(200, 80, 58, seed=3)
-    events += [(1000 + number, *row, events[number][5]) for number, row in enumerate(odd_ratings + ratings[:10])]
+    events += [(1000 + number, *row, events[number][5]) for number, row in enumerate(ODD_RATINGS + ratings[:10])]
     events += events[::9]
 
-    odd_lines = [
-        None, "", "   ", "\t", "user::movie::rating::time", "1::2::3", "1::2::3::4::5", "1,2,3,4", " 1 :: 2 :: 3.50 :: 004 ",
-        "1:::2::3::4", "1::x::3::4", "1::2::NaN::4", "1::2::.5::4", "1::2::3.::4", "1::2::1e0::4", "+1::2::3::4", "1::2::-3::4",
-        "1::2::0.49::4", "1::2::5.01::x", "1::2::3::", "1::2::3::-4", "1::2::３::4", "1::2::3::4\n", "1::2::3::4\r", "\t1::2::3::4",
-        "9" * 18 + "::2::5::" + "9" * 18, "9" * 19 + "::2::3::4", "1::2::" + "9" * 400 + "::4", '"1"::2::3::4', "1::2::0.5::0",
-    ]
     good_lines = ["::".join(map(str, row)) for row in random_ratings(400, 50, 52, seed=4)]
-    rating_lines = odd_lines + good_lines[:60] + good_lines[:3]
+    rating_lines = ODD_RATING_LINES + good_lines[:60] + good_lines[:3]
     movie_lines = [f"{movie}::{title}::{genre}" for movie, title, genre in movies[5:40] if "\n" not in title]
-    movie_lines += [
-        None, "", "id::title::genres", '1::"Great" Show: A, B (1998)::Drama', "2::a::b::c", "3::short", "4", " 5 :: padded :: x ",
-        "5::::", "50:::colon (2000)::", "51::First (1991)::A", "051::Second (1992)::B", "-1::negative::x", "1.0::decimal::x",
-    ]
+    movie_lines += ODD_MOVIE_LINES
+    return {
+        "ratings": ratings,
+        "holdout_ratings": holdout,
+        "rating_feed": events,
+        "movies": movies,
+        "rating_lines": [(number, f"export-{number % 2}", line) for number, line in enumerate(rating_lines)],
+        "movie_lines": list(enumerate(movie_lines)),
+        "rating_archives": _awkward_archives(good_lines, movie_lines),
+    }
 
+
+def _awkward_archives(good_lines, movie_lines):
     def text(lines, end="\n"):
         return end.join(line for line in lines if line is not None)
 
-    first = zip_of({"export/ratings.dat": text(odd_lines + good_lines[:150]), "export/movies.dat": text(movie_lines)})
-    archives = [
+    first = zip_of({"x/ratings.dat": text(ODD_RATING_LINES + good_lines[:150]), "x/movies.dat": text(movie_lines)})
+    wrong_names = dict.fromkeys(["old_ratings.dat", "Ratings.dat"], "1::1::1::1")
+    contents = [
         first,
         zip_of({"ratings.dat": text(good_lines[150:], "\r\n") + "\r\n", "movies.dat": "7::Newer (2003)::Quest\n"}),
-        zip_of({"old_ratings.dat": "1::1::1::1", "Ratings.dat": "1::1::1::1", "b/movies.dat": "8::B::", "a/movies.dat": "8::A::"}),
+        zip_of(wrong_names | {"b/movies.dat": "8::B::", "a/movies.dat": "8::A::"}),
         first[:-30],
         None,
         b"<html>503</html>",
         zip_of({"ratings.dat": text(good_lines[:20])}, zipfile.ZIP_STORED),
     ]
-    return {
-        "ratings": ratings,
-        "holdout_ratings": holdout,
-        "rating_feed": events,
-        "movies": movies,
-        "rating_lines": [(number, f"export-{number % 2}", line) for number, line in enumerate(rating_lines)],
-        "movie_lines": list(enumerate(movie_lines)),
-        "rating_archives": [(10 * number, f"drop-{number}.zip", content) for number, content in enumerate(archives, start=1)],
-    }
+    return [(10 * number, f"drop-{number}.zip", content) for number, content in enumerate(contents, start=1)]

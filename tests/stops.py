@@ -38,7 +38,8 @@ def stopped_at(table_name, after=0):
 
 def commits(folder):
     """The commit files of every table below a folder, by the table's name."""
-    return {found.parent.name: sorted(path.name for path in found.glob("*.json")) for found in Path(folder).rglob("_commits")}
+    logs = Path(folder).rglob("_commits")
+    return {log.parent.name: sorted(path.name for path in log.glob("*.json")) for log in logs}
 
 
 def rewritten_since(before, folder):

@@ -28,5 +28,6 @@ def test_a_query_is_written_whole(spark, awkward_dir, tmp_path):
 
 
 def test_a_reported_failure_sets_the_exit_status(spark, awkward_dir, tmp_path, caplog):
-    assert main(["predict", "--model-dir", str(tmp_path), "--input-dir", awkward_dir, "--output-dir", str(tmp_path)]) == 1
+    folders = ["--model-dir", str(tmp_path), "--input-dir", awkward_dir, "--output-dir", str(tmp_path)]
+    assert main(["predict", *folders]) == 1
     assert "holds no finished table" in caplog.text

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ratecast.operators.effects import AGE, ALL_FACTORS, MOVIE, USER, YEAR, factor_named, fit, fit_each
 from ratecast.queries import sql
@@ -43,7 +42,8 @@ def test_predictions_are_not_clipped_and_new_keys_have_none(spark):
 
 def test_several_penalties_equal_separate_fits(spark):
     train, movies = random_ratings(400, 40, 30), random_movies(27)
-    models = fit_each(frame(spark, "ratings", train).repartition(5), frame(spark, "movies", movies), ALL_FACTORS, [0, 3])
+    ratings = frame(spark, "ratings", train).repartition(5)
+    models = fit_each(ratings, frame(spark, "movies", movies), ALL_FACTORS, [0, 3])
     for model in models:
         expected = brute_force.Model(train, [model.penalty] * 4, movies)
         for factor, by_key in zip(ALL_FACTORS, expected.effects):
@@ -51,11 +51,11 @@ def test_several_penalties_equal_separate_fits(spark):
     plain, shrunk = (effects(model, MOVIE) for model in models)
     assert all(0 <= shrunk[movie] / plain[movie] < 1 for movie in plain)
     for factor in ALL_FACTORS:
-        assert models[0].effects(factor).agg(F.sum(F.col("n") * F.col(factor.effect))).first()[0] == pytest.approx(0, abs=1e-9)
+        assert sum(n * effect for _, effect, n in rows_of(models[0].effects(factor))) == pytest.approx(0, abs=1e-9)
 
 
 @pytest.mark.parametrize("names", [("user", "movie"), ("age", "genres", "user"), ("year", "movie", "age")])
-def test_factors_can_come_in_any_order(spark, without_broadcast, awkward_dir, names):
+def test_factors_can_come_in_any_order(spark, as_if_large, awkward_dir, names):
     inputs = Inputs(spark, awkward_dir)
     model = fit(inputs.valid("ratings"), inputs.table("movies"), [*map(factor_named, names)], penalty=2)
     predicted = model.predict(inputs.valid("holdout_ratings"), inputs.table("movies"))

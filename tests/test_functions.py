@@ -16,13 +16,13 @@ def test_release_year_is_the_first_bracketed_year_after_white_space(spark):
         "A (1984) (2001)": 1984,
         "2010: Far Away (Loin) (1968)": 1968,
         "B(1999) (2005) again": 2005,
-        "No break (1971)": 1971,
-        "Wide　(1964)": 1964,
+        "No\N{NO-BREAK SPACE}break\N{NO-BREAK SPACE}(1971)": 1971,
+        "Wide\N{IDEOGRAPHIC SPACE}(1964)": 1964,
         "NoSpace(1999)": None,
         "(1999)": None,
         "Range (1999-2001)": None,
         "Digits (１９８０)": None,
-        "Zero width​(1950)": None,
+        "Zero width\N{ZERO WIDTH SPACE}(1950)": None,
         None: None,
     }
     assert evaluate(spark, release_year, "string", cases) == list(cases.values())
@@ -51,7 +51,8 @@ def test_ages_may_be_negative(spark):
 
 
 def test_the_scale_includes_its_ends_but_not_nan(spark):
-    assert evaluate(spark, on_scale, "double", [0.5, 5.0, 3.25, 0.49, NAN, None]) == [True, True, True, False, False, None]
+    cases = {0.5: True, 5.0: True, 3.25: True, 0.49: False, NAN: False, None: None}
+    assert evaluate(spark, on_scale, "double", cases) == list(cases.values())
 
 
 def test_halves_round_to_even(spark):

@@ -41,10 +41,10 @@ def test_joint_effects_are_settled_and_equal_the_ridge_solution(spark, awkward_d
         assert (n, effect) == pytest.approx((len(left), sum(left) / (n + 4.75)), abs=1e-5)
 
 
-def test_the_joint_fit_does_not_stall_on_a_pair_with_a_third_of_the_rows(spark, without_broadcast):
+def test_the_joint_fit_does_not_stall_on_a_pair_with_a_third_of_the_rows(spark, as_if_large):
     train = random_ratings(4000, 30, 20) + [(99, 99, 5.0, 0)] * 2000
     model = fit_jointly(frame(spark, "ratings", train), max_steps=10)
-    effects = {(factor.name, key): effect for factor in (MOVIE, USER) for key, effect, _ in rows_of(model.effects(factor))}
+    effects = {(side.name, key): effect for side in (MOVIE, USER) for key, effect, _ in rows_of(model.effects(side))}
     assert effects == pytest.approx(ridge_solution(train), abs=2e-3)
 
 
@@ -65,7 +65,7 @@ def test_singular_values_and_written_vectors_match_a_dense_svd(spark, given_dir,
     np.testing.assert_allclose(left.T @ matrix @ right, np.diag(values), atol=1e-6)
 
 
-def test_principal_axes_match_a_dense_pca(spark, without_broadcast, awkward_dir, tmp_path):
+def test_principal_axes_match_a_dense_pca(spark, as_if_large, awkward_dir, tmp_path):
     train = brute_force.valid(read_input(awkward_dir, "ratings"))
     matrix, _, movies = brute_force.residual_matrix(train)
     loadings = taste.residual_pca(spark, awkward_dir, str(tmp_path))
@@ -77,7 +77,7 @@ def test_principal_axes_match_a_dense_pca(spark, without_broadcast, awkward_dir,
     assert list(variances) == sorted(variances, reverse=True)
     assert variances.sum() >= 0.99 * spectrum[-5:].sum()
     written = sorted(rows_of(Table(spark, f"{tmp_path}/explained_variance").read()))
-    assert written == [pytest.approx((no, value, value / spectrum.sum())) for no, value in enumerate(variances, start=1)]
+    assert written == [pytest.approx((no, size, size / spectrum.sum())) for no, size in enumerate(variances, start=1)]
 
 
 @pytest.mark.parametrize(
@@ -86,7 +86,7 @@ def test_principal_axes_match_a_dense_pca(spark, without_broadcast, awkward_dir,
         pytest.param(random_ratings(60, 30, 3), id="three movies"),
         pytest.param(random_ratings(90, 2, 60), id="two users"),
         pytest.param([(user, movie, 3.0, 0) for user in range(4) for movie in range(30)], id="nothing left"),
-        pytest.param([(user, movie, 1.0 + 3 * ((user + movie) % 2), 0) for user in range(12) for movie in range(30)], id="rank one"),
+        pytest.param([(u, m, 1.0 + 3 * ((u + m) % 2), 0) for u in range(12) for m in range(30)], id="rank one"),
     ],
 )
 def test_small_and_degenerate_matrices(spark, train):
@@ -102,14 +102,16 @@ def test_latent_factors_beat_the_baseline_on_held_out_ratings(spark, tmp_path):
     data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
     train = brute_force.valid(read_input(data_dir, "ratings"))
     test = brute_force.known(brute_force.valid(read_input(data_dir, "holdout_ratings")), train)
-    rows, baseline = rows_of(taste.predict_with_factors(spark, data_dir, str(tmp_path))), brute_force.Model(train, [4.75] * 2)
+    rows = rows_of(taste.predict_with_factors(spark, data_dir, str(tmp_path)))
+    baseline = brute_force.Model(train, [4.75] * 2)
     assert len(rows) == len({row[:2] for row in test})
     assert {row[:2]: row[2] for row in rows} == pytest.approx({row[:2]: baseline.predict(row) for row in test})
 
     predicted = {row[:2]: row[3] for row in rows}
     score = brute_force.root_mean_square([row[2] - predicted[row[:2]] for row in test])
     assert score < 0.95 * baseline.rmse(test)
-    assert rows_of(Table(spark, f"{tmp_path}/scores").read()) == [pytest.approx((len(test), baseline.rmse(test), score))]
+    [reported] = rows_of(Table(spark, f"{tmp_path}/scores").read())
+    assert reported == pytest.approx((len(test), baseline.rmse(test), score))
     assert Table(spark, f"{tmp_path}/user_factors").read().count() == len(baseline.effects[1])
 
 

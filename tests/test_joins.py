@@ -42,14 +42,14 @@ def fixed_partitions(configure):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot_key, with_null_key", [(42, False), (43, False), (None, True), (None, False)])
-def test_a_salted_join_equals_a_plain_one(spark, without_broadcast, how, hot_key, with_null_key):
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, hot_key, with_null_key):
     rows, table = skewed(spark, hot_key), table_of(spark, with_null_key)
-    plain = rows.join(table.withColumnRenamed("key", "other"), F.col("key").eqNullSafe(F.col("other")), how).drop("other")
+    plain = rows.join(table.toDF("other", "value"), F.col("key").eqNullSafe(F.col("other")), how).drop("other")
     assert Counter(rows_of(attach(rows, measure_lookup(table, "key"), how))) == Counter(rows_of(plain))
 
 
 @pytest.mark.parametrize("hot_key", [42, None])
-def test_a_hot_key_does_not_end_up_in_one_task(spark, without_broadcast, fixed_partitions, hot_key):
+def test_a_hot_key_does_not_end_up_in_one_task(spark, as_if_large, fixed_partitions, hot_key):
     rows = skewed(spark, hot_key)
     assert largest_partition(rows.repartition("key")) > ROWS / 3
     assert largest_partition(attach(rows, measure_lookup(table_of(spark, True), "key"))) < ROWS / 6

@@ -25,7 +25,7 @@ def test_archives_are_ingested_as_a_plain_unzip_would(spark, request, folder):
     assert Counter(rows_of(loading.ingest_archives(spark, data_dir))) == Counter(expected)
 
 
-def test_a_stopped_ingest_loads_no_archive_twice(spark, without_broadcast, awkward_dir, tmp_path):
+def test_a_stopped_ingest_loads_no_archive_twice(spark, as_if_large, awkward_dir, tmp_path):
     with stopped_at("parsed_lines", after=2):
         ingest.ingest_archives(spark, awkward_dir, str(tmp_path), archives_per_load=2)
     resumed = ingest.ingest_archives(spark, awkward_dir, str(tmp_path), archives_per_load=2)
@@ -40,7 +40,8 @@ def test_a_stopped_ingest_loads_no_archive_twice(spark, without_broadcast, awkwa
         (60, None, "unreadable"),
         (70, "movies.dat", "missing_member"),
     }
-    assert {("1,2,3,4", "field_count"), ("id::title::genres", "bad_movie")} <= set(rows_of(quarantine, "line_text", "reason"))
+    reasons = dict(rows_of(quarantine, "line_text", "reason"))
+    assert (reasons["1,2,3,4"], reasons["id::title::genres"]) == ("field_count", "bad_movie")
 
     before = commits(tmp_path)
     assert ingest.ingest_archives(spark, awkward_dir, str(tmp_path)).count() == len(expected)
@@ -103,7 +104,7 @@ def test_merged_ratings_do_not_depend_on_deliveries_repeats_or_stops(spark, awkw
     inputs = write_inputs(tmp_path / "in", ratings=tables["ratings"], rating_feed=tables["rating_feed"][1::2])
     updates.upsert_ratings(spark, inputs, out)
     deliver(inputs, "rating_feed", tables["rating_feed"][::2])
-    with stopped_at("current_ratings"):
+    with stopped_at("merged_ratings"):
         updates.upsert_ratings(spark, inputs, out)
     for _ in range(2):
         assert_same_rows(updates.upsert_ratings(spark, inputs, out), run_sql(loading.UPSERT_RATINGS_SQL, awkward_dir))

@@ -25,7 +25,8 @@ def written_subset(spark, folder, *names):
 
 
 def development_and_validation(data_dir):
-    return brute_force.development_and_validation(read_input(data_dir, "ratings"), read_input(data_dir, "holdout_ratings"))
+    ratings, holdout = read_input(data_dir, "ratings"), read_input(data_dir, "holdout_ratings")
+    return brute_force.development_and_validation(ratings, holdout)
 
 
 def test_a_saved_model_with_any_factors_predicts_as_the_fitted_one(spark, awkward_dir, tmp_path):
@@ -105,9 +106,11 @@ def test_the_archive_study_can_be_recomputed_from_its_subsets(spark, given_dir,
         for count, method in enumerate(["mean", "movie", "movie_user", "movie_user_year"])
     ]
     expected.append(("tuned", tuned, len(test), tuned_rmse))
-    expected.append(("final", 4.75, len(validation), brute_force.Model(development, [4.75] * 3, movies).rmse(validation)))
+    final = brute_force.Model(development, [4.75] * 3, movies)
+    expected.append(("final", 4.75, len(validation), final.rmse(validation)))
     assert board == [
-        pytest.approx((step, method, len(ratings), *rest), abs=1e-10) for step, (method, *rest) in enumerate(expected, start=1)
+        pytest.approx((step, method, len(ratings), *rest), abs=1e-10)
+        for step, (method, *rest) in enumerate(expected, start=1)
     ]
     assert [Table(spark, f"{tmp_path}/{name}_curve").read().count() for name in ("movie", "full")] == [21, 41]
 
@@ -116,7 +119,7 @@ def test_the_archive_study_can_be_recomputed_from_its_subsets(spark, given_dir,
     assert rewritten_since(before, tmp_path) == {"final_model", "final_score"}
 
 
-def test_the_age_study_can_be_recomputed_from_its_subsets(spark, without_broadcast, awkward_dir, tmp_path):
+def test_the_age_study_can_be_recomputed_from_its_subsets(spark, as_if_large, awkward_dir, tmp_path):
     board = sorted(rows_of(studies.age_study(spark, awkward_dir, str(tmp_path))))
     (development, validation), movies = development_and_validation(awkward_dir), read_input(awkward_dir, "movies")
     train, test = (written_subset(spark, tmp_path, name) for name in ("train", "test"))

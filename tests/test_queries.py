@@ -19,7 +19,7 @@ def test_query_matches_its_sql(spark, given_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_rows_with_shuffled_joins_in_another_time_zone(spark, configure, without_broadcast, awkward_dir, name):
+def test_awkward_rows_with_shuffled_joins_in_another_time_zone(spark, configure, as_if_large, awkward_dir, name):
     configure("spark.sql.session.timeZone", "Pacific/Kiritimati")
     check(spark, name, awkward_dir)
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from ratecast.operators import splits
 from ratecast.operators.sampling import pivot_grid, sample_keys, sparsity_grid
+from ratecast.schemas import RATING_COLUMNS
 from tests import brute_force
 from tests.samples import frame, random_ratings, rows_of
 
@@ -65,22 +66,24 @@ def test_the_draw_depends_on_the_seed_but_not_on_order_or_partitions(spark):
 
 def test_copies_are_drawn_one_by_one_and_no_group_is_favoured(spark):
     copied = (5, 5, 4.0, 1)
-    rows = rows_of(splits.stratified_split(frame(spark, "ratings", random_ratings(30_000, 900, 200) + [copied] * 15_000)))
-    groups = [lambda row: row[:4] == copied, lambda row: row[0] % 2, lambda row: row[1] > 90, lambda row: row[3] > 10**9]
+    ratings = frame(spark, "ratings", random_ratings(30_000, 900, 200) + [copied] * 15_000)
+    rows = rows_of(splits.stratified_split(ratings))
+    groups = [lambda r: r[:4] == copied, lambda r: r[0] % 2, lambda r: r[1] > 90, lambda r: r[3] > 10**9]
     for belongs in groups:
         assert np.mean([row[5] for row in rows if belongs(row)]) == pytest.approx(0.1, abs=0.012)
 
 
 def test_the_validation_split_moves_cold_rows_back(spark):
     rows = rows_of(splits.validation_split(frame(spark, "ratings", SPARSE)))
-    drawn, undrawn, validation = rows_where(rows, 4, True), rows_where(rows, 4, False), rows_where(rows, 5, "validation")
+    drawn, undrawn = rows_where(rows, 4, True), rows_where(rows, 4, False)
+    validation = rows_where(rows, 5, "validation")
     assert Counter(rows_where(rows, 5, "development", "validation")) == Counter(SPARSE)
     assert_is_a_tenth_of_each_stratum(drawn, SPARSE)
     assert Counter(validation) == Counter(brute_force.known(drawn, undrawn))
     assert 0 < len(validation) < len(drawn)
 
 
-def test_the_test_split_drops_cold_rows(spark, without_broadcast):
+def test_the_test_split_drops_cold_rows(spark, as_if_large):
     rows = rows_of(splits.train_test_split(frame(spark, "ratings", SPARSE)))
     drawn, test = rows_where(rows, 4, "test", "dropped"), rows_where(rows, 4, "test")
     assert Counter(drawn + rows_where(rows, 4, "train")) == Counter(SPARSE)
@@ -90,7 +93,7 @@ def test_the_test_split_drops_cold_rows(spark, without_broadcast):
 
 
 def test_the_nested_split_makes_two_independent_draws(spark):
-    rows = rows_of(splits.nested_split(frame(spark, "ratings", SPARSE)), "user_id", "movie_id", "rating", "rated_at", "restored", "subset")
+    rows = rows_of(splits.nested_split(frame(spark, "ratings", SPARSE)), *RATING_COLUMNS, "restored", "subset")
     development, second_draw = rows_where(rows, 5, *splits.DEVELOPMENT), rows_where(rows, 5, "test", "dropped")
     restored, validation = rows_where(rows, 4, True), rows_where(rows, 5, "validation")
     assert Counter(development + validation) == Counter(SPARSE)
@@ -114,7 +117,8 @@ def test_users_are_sampled_regardless_of_their_activity(spark):
     sample = sorted(rows_of(sample_keys(ratings, "user_id")))
     assert [number for number, _, _ in sample] == list(range(1, 101))
     assert len({user for _, user, n in sample if counts[user] == n}) == 100
-    assert np.mean([n == 1 for _, _, n in sample]) == pytest.approx(np.mean([n == 1 for n in counts.values()]), abs=0.15)
+    share_with_one_rating = np.mean([n == 1 for n in counts.values()])
+    assert np.mean([n == 1 for _, _, n in sample]) == pytest.approx(share_with_one_rating, abs=0.15)
     assert sorted(rows_of(sample_keys(ratings.repartition(3), "user_id"))) == sample
     assert sorted(rows_of(sample_keys(ratings, "user_id", seed=2))) != sample
     assert sample_keys(ratings, "user_id", size=5000).count() == len(counts)

@@ -78,7 +78,8 @@ def test_restarts_lose_and_double_nothing(
 
 def test_a_table_refuses_batches_from_another_checkpoint(spark, awkward_dir, tmp_path):
     rows = tables.track_latest_ratings(spark, awkward_dir, f"{tmp_path}/first")
-    tables.current_ratings(spark, f"{tmp_path}/second").replace(rows, tables.current_ratings(spark, f"{tmp_path}/first").note())
+    first, second = (tables.current_ratings(spark, f"{tmp_path}/{name}") for name in ("first", "second"))
+    second.replace(rows, first.note())
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         tables.track_latest_ratings(spark, awkward_dir, f"{tmp_path}/second")
 
@@ -86,7 +87,8 @@ def test_a_table_refuses_batches_from_another_checkpoint(spark, awkward_dir, tmp
 def test_a_running_stream_republishes_the_movie_effects(spark, tmp_path):
     events, published = random_events(30, 5, 5), Table(spark, f"{tmp_path}/out/movie_effects")
     inputs = write_inputs(tmp_path / "in", rating_feed=events[:10])
-    follow = partial(effects.track_movie_effects, spark, inputs, f"{tmp_path}/out", publish_seconds=1, pace=Pace(follow_seconds=1))
+    timing = {"publish_seconds": 1, "pace": Pace(follow_seconds=1)}
+    follow = partial(effects.track_movie_effects, spark, inputs, f"{tmp_path}/out", **timing)
 
     def wait_for(n_events):
         deadline = time.monotonic() + 90

@@ -45,7 +45,8 @@ def test_folders_are_read_with_a_literal_separator(spark, tmp_path, separator):
     (tmp_path / "movies.dat").write_bytes(f"2{separator}Å (2000){separator}".encode() + b"\xff")
     ratings = text.read_ratings(spark, str(tmp_path), separator, "ratings*")
     assert sorted(rows_of(ratings)) == [(1, 2, 3.0, 4), (5, 6, 1.0, 8), (9, 9, 5.0, 4)]
-    assert rows_of(text.read_movies(spark, str(tmp_path), separator, "movies*")) == [(1, 2, "Å (2000)", "�")]
+    movies = text.read_movies(spark, str(tmp_path), separator, "movies*")
+    assert rows_of(movies) == [(1, 2, "Å (2000)", "\N{REPLACEMENT CHARACTER}")]
 
 
 def test_lines_are_numbered_through_files_and_splits(spark, configure, tmp_path):

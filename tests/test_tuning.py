@@ -1,6 +1,6 @@
 import pytest
 
-from ratecast.operators import evaluation, tuning
+from ratecast.operators import cells, tuning
 from ratecast.operators.evaluation import Candidate, Evaluator
 from ratecast.operators.joins import HotKeys
 from ratecast.plans.training import cross_validate
@@ -15,9 +15,10 @@ CANDIDATES = [(), (2.0,), (0.0, 7.0), (1.0, 0.0, 3.0), (0.0, 0.0, 0.0, 0.0), (4.
 
 
 def assert_scores_equal_separate_fits(spark, train, holdout, movies):
-    evaluator = Evaluator.on_holdout(*(frame(spark, "ratings", rows) for rows in (train, holdout)), frame(spark, "movies", movies))
-    scores = evaluator.scores([Candidate("any", penalties) for penalties in CANDIDATES])
-    found = {tuple(penalties): rest for penalties, *rest in rows_of(scores, "penalties", "n_scored", "n_unscored", "rmse")}
+    frames = frame(spark, "ratings", train), frame(spark, "ratings", holdout), frame(spark, "movies", movies)
+    scores = Evaluator.on_holdout(*frames).scores([Candidate("any", penalties) for penalties in CANDIDATES])
+    rows = rows_of(scores, "penalties", "n_scored", "n_unscored", "rmse")
+    found = {tuple(penalties): rest for penalties, *rest in rows}
     test = brute_force.known(holdout, train)
     for penalties in CANDIDATES:
         errors = brute_force.Model(train, penalties, movies).errors(test)
@@ -35,7 +36,7 @@ def test_every_candidate_scores_as_a_separate_fit(spark):
 
 
 @pytest.mark.parametrize("holdout_user", [HUGE_ID, HUGE_ID + 1])
-def test_a_user_with_a_third_of_the_rows_is_split_over_tasks(spark, without_broadcast, holdout_user):
+def test_a_user_with_a_third_of_the_rows_is_split_over_tasks(spark, as_if_large, holdout_user):
     train = with_bulk_user(random_ratings(12_000, 300, 80), HUGE_ID)
     holdout = with_bulk_user(random_ratings(9_000, 320, 85, seed=1), holdout_user)
     assert_scores_equal_separate_fits(spark, train, holdout, random_movies(75))
@@ -44,14 +45,15 @@ def test_a_user_with_a_third_of_the_rows_is_split_over_tasks(spark, without_broa
 def test_users_may_straddle_batches_or_outgrow_the_buffer(spark, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     monkeypatch.setattr(HotKeys, "MIN_SAMPLED_ROWS", 10**9)
-    monkeypatch.setattr(evaluation, "MAX_ROWS_HELD_PER_USER", 30)
-    monkeypatch.setattr(evaluation, "MAX_SUMS_HELD", 2000)
+    monkeypatch.setattr(cells, "MAX_ROWS_HELD_PER_USER", 30)
+    monkeypatch.setattr(cells, "MAX_SUMS_HELD", 2000)
     train = with_bulk_user(random_ratings(900, 25, 40), 0)
     assert_scores_equal_separate_fits(spark, train, random_ratings(300, 28, 44, seed=1), random_movies(38))
 
 
 def test_the_best_point_skips_missing_scores_and_takes_the_smallest_penalty(spark):
-    curve = small_table(spark, [(0.0, None), (2.0, 0.9), (1.0, 0.9 + 1e-15), (3.0, 0.95)], "penalty double, rmse double")
+    points = [(0.0, None), (2.0, 0.9), (1.0, 0.9 + 1e-15), (3.0, 0.95)]
+    curve = small_table(spark, points, "penalty double, rmse double")
     assert tuning.best_point(curve).penalty == 1.0
 
 
