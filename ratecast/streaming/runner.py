@@ -6,7 +6,7 @@ the same commit as that batch's rows, and ignores the replay.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -25,6 +25,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A small micro-batch is handled by few tasks, so that it does not leave a tiny file per state partition.
+MIN_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -93,18 +95,22 @@ def run_stream(
     ``publish_seconds`` while the stream runs, and once more when it ends.
     """
     spark = stream.sparkSession
+    # Spark turns adaptive execution off for a stateful stream, although the work on a cached batch is stateless.
+    adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
 
     def process(rows: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
         try:
-            take(MicroBatch(rows, rows.count(), stream_id, batch_id))
+            n_rows = rows.persist().count()
+            with _settings(rows.sparkSession, adaptive):
+                take(MicroBatch(rows.coalesce(n_rows // MIN_ROWS_PER_TASK + 1), n_rows, stream_id, batch_id))
         finally:
             rows.unpersist()
 
     trigger = {"processingTime": f"{pace.follow_seconds} seconds"} if pace.follow_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output_dir}/checkpoint")
-    with _state_defaults(spark):
+    # A stream copies the session's settings when it starts, so they are changed only for that moment.
+    with _settings(spark, {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}):
         query = writer.trigger(**trigger).start()
     try:
         while not query.awaitTermination(publish_seconds):
@@ -118,13 +124,15 @@ def run_stream(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are changed only for that moment."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
