@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,10 +127,11 @@ def fit_each(
 ) -> list[AdditiveModel]:
     """Fit one model for each of a few penalties, in the same passes over the ratings.
 
-    There is at most one pass per factor. The first also yields the mean, and trailing bounded factors share
-    a single pass, after which they are fitted on its small table of totals.
+    There is at most one pass per factor. The first also yields the mean. All factors after the movie and the
+    user share one pass, which sums the residuals per combination of their keys.
     """
-    check_settings(factors, penalties)
+    _check_factors(factors)
+    check_penalties(penalties)
     first, *later = factors
     hot = HotKeys(ratings)
     traits = _traits_needed(factors, ratings)
@@ -143,46 +145,60 @@ def fit_each(
     if traits:
         totals = totals.join(movie_traits(movies, *traits), "movie_id", "left")
     totals = store_lookup(totals, first.key, first.bounded, n=total("n"), mu=F.sum("_sum") / F.sum("n"))
-    mu, n = double(totals.measures["mu"]), F.col("n")
-
-    slots = range(len(penalties))
-    effects, residuals = [f"_effect_{slot}" for slot in slots], [f"_residual_{slot}" for slot in slots]
-    first_effects = [shrunk_mean(F.col("_sum") / n - mu, n, penalties[slot]).alias(effects[slot]) for slot in slots]
-    tables = {first: totals.select("n", *first_effects, *traits)}
-
-    # A row of `left` stands for `n` ratings and holds the sum of their residuals under each penalty.
-    left = ratings.withColumns({"n": F.lit(1), **dict.fromkeys(residuals, F.col("rating") - mu)})
-    sums = [F.sum(name).alias(name) for name in ("n", *residuals)]
-    fitted = tables[first].select(*effects, *traits)
-    for position, factor in enumerate(later):
-        explained = {residuals[slot]: F.col(residuals[slot]) - n * F.col(effects[slot]) for slot in slots}
-        left = attach(left, fitted, "inner", hot).withColumns(explained).drop(*effects)
-        pending = later[position:]
-        for coming in pending:
-            left = _with_key(left, coming)
-        if len(pending) > 1 and all(coming.bounded for coming in pending):
+    mu, n_rows = totals.measures["mu"], totals.measures["n"]
+
+    slots = [_Slot(float(penalty), f"_effect_{no}", f"_residual_{no}") for no, penalty in enumerate(penalties)]
+    first_table = totals.select("n", *[slot.shrink(F.col("_sum") / F.col("n") - double(mu)) for slot in slots], *traits)
+    centred = ratings.withColumns({"n": F.lit(1), **{slot.residual: F.col("rating") - double(mu) for slot in slots}})
+    tables = {first: first_table, **_fit_later_factors(centred, first_table, later, slots, hot)}
+
+    def only(slot: _Slot, factor: Factor) -> Lookup:
+        return tables[factor].select(F.col(slot.effect).alias(factor.effect), "n", *(traits if factor == first else []))
+
+    return [AdditiveModel(mu, n_rows, s.penalty, {factor: only(s, factor) for factor in factors}) for s in slots]
+
+
+@dataclass(frozen=True)
+class _Slot:
+    """One of the penalties that are fitted together, and the names of its working columns."""
+
+    penalty: float
+    effect: str
+    residual: str
+
+    def shrink(self, mean: Column) -> Column:
+        return shrunk_mean(mean, F.col("n"), self.penalty).alias(self.effect)
+
+
+def _fit_later_factors(
+    left: DataFrame, previous: Lookup, factors: Sequence[Factor], slots: Sequence[_Slot], hot: HotKeys
+) -> dict[Factor, Lookup]:
+    """A row of ``left`` stands for ``n`` ratings and holds the sum of their residuals under each penalty."""
+    n = F.col("n")
+    sums = [F.sum(name).alias(name) for name in ("n", *[slot.residual for slot in slots])]
+    unexplained = {slot.residual: F.col(slot.residual) - n * F.col(slot.effect) for slot in slots}
+    effects = [slot.shrink(F.col(slot.residual) / n) for slot in slots]
+    tables = {}
+    for position, factor in enumerate(factors):
+        left = attach(left, previous.drop("n"), "inner", hot).withColumns(unexplained)
+        pending = factors[position:]
+        left = reduce(_with_key, pending, left.drop(*[slot.effect for slot in slots]))
+        if len(pending) > 1 and not {MOVIE, USER} & set(pending):
             left = checkpoint(left.groupBy(*[coming.key for coming in pending]).agg(*sums))
-        shrunk = [shrunk_mean(F.col(residuals[slot]) / n, n, penalties[slot]).alias(effects[slot]) for slot in slots]
-        table = left.groupBy(factor.key).agg(*sums).select(factor.key, "n", *shrunk)
-        tables[factor] = store_lookup(table, factor.key, factor.bounded)
-        fitted = tables[factor].select(*effects)
+        fitted = left.groupBy(factor.key).agg(*sums).select(factor.key, n, *effects)
+        tables[factor] = previous = store_lookup(fitted, factor.key, factor.bounded)
+    return tables
 
-    def model(slot: int) -> AdditiveModel:
-        named = {
-            factor: table.select(F.col(effects[slot]).alias(factor.effect), "n", *(traits if factor == first else []))
-            for factor, table in tables.items()
-        }
-        return AdditiveModel(totals.measures["mu"], totals.measures["n"], float(penalties[slot]), named)
 
-    return [model(slot) for slot in slots]
+def check_penalties(penalties: Sequence[float]) -> None:
+    """Raise unless there are penalties and none is negative."""
+    if not penalties or not all(penalty >= 0 for penalty in penalties):
+        raise ValueError(f"penalties must be 0 or more, got {list(penalties)}")
 
 
-def check_settings(factors: Sequence[Factor], penalties: Sequence[float]) -> None:
-    """Raise unless there are distinct factors and no penalty is negative."""
+def _check_factors(factors: Sequence[Factor]) -> None:
     if not factors or len(set(factors)) < len(factors):
         raise ValueError("a model needs at least one factor, and none twice")
-    if not penalties or not all(penalty >= 0 for penalty in penalties):
-        raise ValueError(f"penalties must be 0 or more, got {list(penalties)}")
 
 
 def _traits_needed(factors: Sequence[Factor], rows: DataFrame) -> list[str]:

@@ -59,6 +59,9 @@ class Lookup:
         """The same keys with other values. Strings and arrays keep their names, to keep their measured size."""
         return replace(self, rows=self.rows.select(self.key, *columns))
 
+    def drop(self, *columns: str) -> Lookup:
+        return replace(self, rows=self.rows.drop(*columns))
+
     def narrowed_to(self, rows: DataFrame, n_rows: int) -> Lookup:
         """Only the keys that ``n_rows`` rows need, so that a few rows do not shuffle a large table."""
         few = n_rows * (ROW_OVERHEAD_BYTES + FIELD_BYTES) <= broadcast_limit(rows.sparkSession)

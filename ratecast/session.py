@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from threading import Lock
 from typing import TypeVar
 
@@ -40,6 +41,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def with_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in bytes, that the session allows to be broadcast; negative if none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -6,15 +6,17 @@ the same commit as that batch's rows, and ignores the replay.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratecast.errors import IntegrityError
 from ratecast.functions.features import on_scale
+from ratecast.session import with_settings
 from ratecast.sources.inputs import Inputs
 from ratecast.sources.outputs import KeyedTable, Table
 
@@ -28,6 +30,8 @@ STATE_DEFAULTS = {
 # A small micro-batch is handled by few tasks, so that it does not leave a tiny file per state partition.
 MIN_ROWS_PER_TASK = 50_000
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -102,16 +106,14 @@ def run_stream(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
             n_rows = rows.persist().count()
-            with _settings(rows.sparkSession, adaptive):
+            with with_settings(rows.sparkSession, adaptive):
                 take(MicroBatch(rows.coalesce(n_rows // MIN_ROWS_PER_TASK + 1), n_rows, stream_id, batch_id))
         finally:
             rows.unpersist()
 
     trigger = {"processingTime": f"{pace.follow_seconds} seconds"} if pace.follow_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output_dir}/checkpoint")
-    # A stream copies the session's settings when it starts, so they are changed only for that moment.
-    with _settings(spark, {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}):
-        query = writer.trigger(**trigger).start()
+    query = _start(spark, writer.trigger(**trigger))
     try:
         while not query.awaitTermination(publish_seconds):
             publish()
@@ -123,16 +125,7 @@ def run_stream(
     publish()
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream copies the session's settings when it starts, so they are changed only for that moment."""
+    with _STARTING, with_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}):
+        return writer.start()

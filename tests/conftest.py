@@ -1,15 +1,12 @@
-import io
 import os
-import re
-import threading
-from contextlib import redirect_stdout
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from ratecast.session import build_session
+from ratecast.session import build_session, with_settings
 from tests import samples
+from tests.large import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
     }
@@ -31,35 +30,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(with_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(spark, configure, monkeypatch):
-    """Treat every table as too large to broadcast, and refuse plans that only small data survives."""
-
-    def check(rows):
-        with redirect_lock, redirect_stdout(io.StringIO()) as plan:
-            rows.explain()
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan.getvalue())
-        return rows
-
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    frame_class, redirect_lock = type(spark.range(0)), threading.Lock()
-    for name in ("checkpoint", "collect", "count", "toArrow"):
-        monkeypatch.setattr(frame_class, name, lambda rows, action=getattr(frame_class, name): action(check(rows)))
-    monkeypatch.setattr(frame_class, "write", property(lambda rows: DataFrameWriter(check(rows))))
+def as_if_large(spark):
+    with treated_as_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,7 @@ from ratecast.operators.matrix import SparseMatrix
 from ratecast.operators.splits import validation_split
 from ratecast.scratch import checkpoint, materialize, shared_folder, store_and_measure
 from tests import brute_force
+from tests.large import plan_of
 from tests.samples import frame, random_ratings, rows_of
 
 RATINGS = random_ratings(3000, 200, 50)
@@ -46,19 +47,17 @@ def test_retried_tasks_change_neither_a_split_nor_a_fit(spark, as_if_large):
     assert dict(rows_of(effects, "user_id", "b_u")) == pytest.approx(brute_force.Model(RATINGS, [1, 1]).effects[1])
 
 
-def test_repeated_products_shuffle_the_vectors_but_not_the_cells(spark, as_if_large, capsys):
+def test_repeated_products_shuffle_the_vectors_but_not_the_cells(spark, as_if_large):
     ratings = frame(spark, "ratings", RATINGS).withColumnRenamed("rating", "value")
     vector = store_lookup(spark.range(51).select(F.col("id").alias("movie_id"), F.lit(2.0).alias("x")), "movie_id")
     with SparseMatrix(ratings) as matrix:
         for _ in range(2):
             product = matrix.gather(vector, y=F.sum(F.col("value") * F.col("x")))
-            product.explain()
-            above_the_cache, cache, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+            above_the_cache, cache, _ = plan_of(product).partition("InMemoryTableScan")
             assert sum(y for _, y in rows_of(product)) == 2 * sum(row[2] for row in RATINGS)
         assert cache and "ShuffledHashJoin" in above_the_cache
         assert "Exchange" not in above_the_cache.partition("ShuffledHashJoin")[2]
-    product.select("y").explain()
-    assert "InMemoryTableScan" not in capsys.readouterr().out
+    assert "InMemoryTableScan" not in plan_of(product.select("y"))
 
 
 def test_task_code_needs_no_copy_of_the_package(tmp_path):

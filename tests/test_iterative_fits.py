@@ -115,10 +115,12 @@ def test_latent_factors_beat_the_baseline_on_held_out_ratings(spark, tmp_path):
     assert Table(spark, f"{tmp_path}/user_factors").read().count() == len(baseline.effects[1])
 
 
-def test_latent_factors_do_little_harm_where_there_is_no_taste_to_learn(spark, tmp_path):
-    inputs = write_inputs(
-        tmp_path / "in", ratings=random_ratings(6000, 800, 200), holdout_ratings=random_ratings(3000, 800, 200, seed=1)
-    )
+@pytest.mark.parametrize("pure_noise", [False, True])
+def test_latent_factors_do_little_harm_where_there_is_no_taste_to_learn(spark, as_if_large, tmp_path, pure_noise):
+    rows, rng = random_ratings(9000, 800, 200), np.random.default_rng(0)
+    if pure_noise:
+        rows = [(user, movie, rng.integers(1, 11) / 2, time) for user, movie, _, time in rows]
+    inputs = write_inputs(tmp_path / "in", ratings=rows[:6000], holdout_ratings=rows[6000:])
     taste.predict_with_factors(spark, inputs, str(tmp_path))
     [(_, baseline_rmse, factor_rmse)] = rows_of(Table(spark, f"{tmp_path}/scores").read())
     assert factor_rmse <= 1.02 * baseline_rmse

@@ -8,6 +8,7 @@ from ratecast.operators.joins import HotKeys, attach, measure_lookup
 from ratecast.operators.ranking import both_ends, with_position
 from ratecast.scratch import small_table
 from ratecast.session import broadcast_limit
+from tests.large import plan_of
 from tests.samples import rows_of
 
 ROWS = 90_000
@@ -29,11 +30,6 @@ def largest_partition(rows):
     return max(n for _, n in rows_of(rows.groupBy(F.spark_partition_id()).count()))
 
 
-def plan_of(rows, capsys):
-    rows.explain()
-    return capsys.readouterr().out
-
-
 @pytest.fixture
 def fixed_partitions(configure):
     configure("spark.sql.shuffle.partitions", "16")
@@ -56,13 +52,13 @@ def test_a_hot_key_does_not_end_up_in_one_task(spark, as_if_large, fixed_partiti
     assert largest_partition(HotKeys(rows).cluster(rows, "key")) < ROWS / 6
 
 
-def test_a_table_is_broadcast_only_while_its_measured_size_fits(spark, configure, capsys):
+def test_a_table_is_broadcast_only_while_its_measured_size_fits(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1m")
     assert broadcast_limit(spark) == 2**20
     rows, keys = skewed(spark, 42), spark.range(2000).toDF("key")
     short, long = (measure_lookup(keys.withColumn("text", F.repeat(F.lit("x"), size)), "key") for size in (10, 1000))
-    assert "_salt" not in plan_of(attach(rows, short), capsys)
-    assert "_salt" in plan_of(attach(rows, long), capsys)
+    assert "_salt" not in plan_of(attach(rows, short))
+    assert "_salt" in plan_of(attach(rows, long))
     assert long.select(F.length("text").alias("length")).fits_broadcast
 
 

@@ -1,41 +1,68 @@
-"""Every query against its SQL, and every query on empty tables."""
+"""Every query against its SQL on sample, awkward and empty tables.
+
+On tables this small a query mostly waits for Spark to plan, so the queries of a test are run side by side first.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ratecast.queries import all_queries, sql_of
+from ratecast.session import with_settings
 from tests.comparison import assert_same_rows, run_sql
+from tests.large import treated_as_large
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
+# Queries without SQL that have rows even when the tables have none.
+FIXED_ROWS = {
+    "age_effect_loess": 80,
+    "age_model_study": 8,
+    "approx_residual_quantiles": 7,
+    "archive_to_final_rmse": 6,
+    "bootstrap_rmse_gain": 2,
+    "cross_validate_lambda": 41,
+    "tune_and_refit": 1,
+}
+
+
+def run_selected(request, spark, data_dir):
+    """The finished run of each query that a selected test wants from the calling fixture."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_given(request, spark, given_dir):
+    return run_selected(request, spark, given_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with treated_as_large(spark), with_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+        return run_selected(request, spark, awkward_dir)
+
 
-def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql_of(QUERIES[name]), data_dir))
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, given_dir, name):
-    check(spark, name, given_dir)
+def test_query_matches_its_sql(on_given, given_dir, name):
+    assert_same_rows(on_given[name].result(), run_sql(sql_of(QUERIES[name]), given_dir))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_rows_with_shuffled_joins_in_another_time_zone(spark, configure, as_if_large, awkward_dir, name):
-    configure("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    check(spark, name, awkward_dir)
+def test_awkward_rows_with_shuffled_joins_in_another_time_zone(on_awkward, awkward_dir, name):
+    assert_same_rows(on_awkward[name].result(), run_sql(sql_of(QUERIES[name]), awkward_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(on_empty, empty_dir, name):
     if name in WITH_SQL:
-        check(spark, name, empty_dir)
+        assert_same_rows(on_empty[name].result(), run_sql(sql_of(QUERIES[name]), empty_dir))
     else:
-        fixed_rows = {
-            "age_effect_loess": 80,
-            "age_model_study": 8,
-            "approx_residual_quantiles": 7,
-            "archive_to_final_rmse": 6,
-            "bootstrap_rmse_gain": 2,
-            "cross_validate_lambda": 41,
-            "tune_and_refit": 1,
-        }
-        assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+        assert on_empty[name].result().num_rows == FIXED_ROWS.get(name, 0)
