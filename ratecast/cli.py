@@ -92,7 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         text = inspect.getdoc(job).replace("``", "").replace(":func:", "")
-        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0].replace("%", "%%"),
+            description=text,
+            epilog=_query_list() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         types = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, types[parameter.name])
@@ -101,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_list() -> str:
+    lines = [f"  {name:28}{inspect.getdoc(query)}" for name, query in all_queries().items()]
+    return "\n".join(["queries:", *lines]).replace("``", "")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
     if kind is Pace:
         command.add_argument("--files-per-batch", type=int, help="the most files that a micro-batch takes")

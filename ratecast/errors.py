@@ -10,7 +10,7 @@ class SchemaMismatchError(RatecastError):
 
 
 class MissingTableError(RatecastError):
-    """A written table was asked for before any version of it was complete."""
+    """An input is not there, or a written table was asked for before any version of it was complete."""
 
 
 class IntegrityError(RatecastError):

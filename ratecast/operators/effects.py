@@ -150,7 +150,7 @@ def fit_each(
     slots = [_Slot(float(penalty), f"_effect_{no}", f"_residual_{no}") for no, penalty in enumerate(penalties)]
     first_table = totals.select("n", *[slot.shrink(F.col("_sum") / F.col("n") - double(mu)) for slot in slots], *traits)
     centred = ratings.withColumns({"n": F.lit(1), **{slot.residual: F.col("rating") - double(mu) for slot in slots}})
-    tables = {first: first_table, **_fit_later_factors(centred, first_table, later, slots, hot)}
+    tables = {first: first_table, **_fit_later_factors(centred, first_table, later, slots, hot, n_rows)}
 
     def only(slot: _Slot, factor: Factor) -> Lookup:
         return tables[factor].select(F.col(slot.effect).alias(factor.effect), "n", *(traits if factor == first else []))
@@ -171,7 +171,7 @@ class _Slot:
 
 
 def _fit_later_factors(
-    left: DataFrame, previous: Lookup, factors: Sequence[Factor], slots: Sequence[_Slot], hot: HotKeys
+    left: DataFrame, previous: Lookup, factors: Sequence[Factor], slots: Sequence[_Slot], hot: HotKeys, n_rows: int
 ) -> dict[Factor, Lookup]:
     """A row of ``left`` stands for ``n`` ratings and holds the sum of their residuals under each penalty."""
     n = F.col("n")
@@ -180,6 +180,7 @@ def _fit_later_factors(
     effects = [slot.shrink(F.col(slot.residual) / n) for slot in slots]
     tables = {}
     for position, factor in enumerate(factors):
+        hot.use_counts(previous, n_rows)
         left = attach(left, previous.drop("n"), "inner", hot).withColumns(unexplained)
         pending = factors[position:]
         left = reduce(_with_key, pending, left.drop(*[slot.effect for slot in slots]))

@@ -97,18 +97,25 @@ def _size_measures(rows: DataFrame, key: str) -> dict[str, Column]:
 class HotKeys:
     """Finds the key values of a large table that would overload one task, and remembers them.
 
-    They are found in a sample. The sample decides only how rows are spread over tasks, never a result.
+    They are read off exact counts where those exist anyway, and are otherwise found in a sample. This decides
+    only how rows are spread over tasks, never a result.
     """
 
     SAMPLE_FRACTION = 0.01
     MIN_SAMPLED_ROWS = 10
+    # Any further key has under a thousandth of the rows, and is left to Spark's own handling of skewed joins.
     MAX_KEYS = 1000
     SALTS_PER_PARTITION = 4
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
+        self._counted: dict[str, tuple[Lookup, int]] = {}
         self._salts: dict[str, dict[int, int]] = {}
 
+    def use_counts(self, counts: Lookup, n_rows: int) -> None:
+        """Spare the sample for a key whose rows ``counts`` has already counted in its column ``n``."""
+        self._counted[counts.key] = counts, n_rows
+
     def salt_count(self, key: str) -> Column:
         """Over how many salts a key value is spread: in proportion to its rows, and 1 unless it is hot."""
         if key not in self._salts:
@@ -138,12 +145,19 @@ class HotKeys:
         return self.salted(rows, key).repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
 
     def _find(self, key: str) -> dict[int, int]:
+        slots = shuffle_partitions(self.rows.sparkSession) * self.SALTS_PER_PARTITION
+        largest, n_rows = self._largest_counted(key) if key in self._counted else self._largest_sampled(key)
+        return {key_hash: math.ceil(slots * n / n_rows) for key_hash, n in largest.items() if slots * n > n_rows}
+
+    def _largest_counted(self, key: str) -> tuple[dict[int, int], int]:
+        counts, n_rows = self._counted[key]
+        return dict(counts.rows.select(F.xxhash64(key), "n").orderBy(F.desc("n")).take(self.MAX_KEYS)), n_rows
+
+    def _largest_sampled(self, key: str) -> tuple[dict[int, int], int]:
         sample = self.rows.sample(self.SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("key_hash"))
         counts = sample.rollup("key_hash").count().where(F.col("count") >= self.MIN_SAMPLED_ROWS)
         largest = dict(counts.orderBy(F.desc("count")).take(self.MAX_KEYS + 1))
-        sampled = largest.pop(None, 0)
-        slots = shuffle_partitions(self.rows.sparkSession) * self.SALTS_PER_PARTITION
-        return {key_hash: math.ceil(slots * n / sampled) for key_hash, n in largest.items() if slots * n > sampled}
+        return largest, largest.pop(None, 0)
 
 
 def attach(rows: DataFrame, table: Lookup, how: str = "left", hot: HotKeys | None = None) -> DataFrame:

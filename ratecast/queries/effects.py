@@ -59,6 +59,7 @@ USER_EFFECTS_SQL = _last_effects_sql(["movie", "user"], 0, "b_u")
 
 def year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of each release year after movies and users, ranked from the lowest."""
+    # This window holds one row per four-digit year.
     order = Window.orderBy(comparable(F.col(YEAR.effect)), F.asc_nulls_last(YEAR.key))
     return _last_effects(spark, data_dir, STANDARD_FACTORS, 0).withColumn("place", F.row_number().over(order))
 

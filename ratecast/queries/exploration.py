@@ -109,6 +109,7 @@ def sorted_distinct_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie ages at which ratings were given, numbered in ascending order."""
     inputs = Inputs(spark, data_dir)
     ages = summaries.count_by_movie_and_age(inputs.valid("ratings"), inputs.table("movies")).select("movie_age")
+    # Both years have four digits, which bounds the number of distinct ages in this window.
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("movie_age")))
     return ages.distinct().select(place.alias("place"), "movie_age")
 

@@ -2,6 +2,7 @@
 
 Archives are rows with ``archive_id``, ``file_name`` and ``zip_bytes``, so Spark spreads them over its
 tasks. Members are inflated block by block: a task holds an archive's compressed bytes, never its text.
+Inflating cannot be shared, but the blocks of a large archive are dealt out to many tasks for all further work.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratecast.files import list_files
 from ratecast.operators.joins import attach, distinct_keys, measure_lookup
 from ratecast.operators.ranking import with_position
+from ratecast.session import shuffle_partitions
 from ratecast.sources.inputs import Inputs
 
 BLOCK_BYTES = 1 << 20
+LARGE_ARCHIVE_BYTES = 1 << 19
 
 # Everything that the standard library raises for damaged, encrypted or unsupported zip data.
 _UNREADABLE = (
@@ -74,8 +77,13 @@ def unpack(archives: DataFrame, members: Sequence[str]) -> DataFrame:
                         pending, size = [], 0
             yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
 
-    blocks = archives.select("archive_id", "file_name", "zip_bytes")
-    blocks = blocks.mapInArrow(to_blocks, from_arrow_schema(_BLOCK_SCHEMA))
+    def inflate(condition: Column) -> DataFrame:
+        chosen = archives.where(condition).select("archive_id", "file_name", "zip_bytes")
+        return chosen.mapInArrow(to_blocks, from_arrow_schema(_BLOCK_SCHEMA))
+
+    is_large = (F.length("zip_bytes") > LARGE_ARCHIVE_BYTES).eqNullSafe(True)
+    tasks = shuffle_partitions(archives.sparkSession)
+    blocks = inflate(~is_large).union(inflate(is_large).repartition(tasks, "archive_id", "member_no", "first_line_no"))
     lines = blocks.select("*", F.posexplode_outer("lines").alias("offset", "line_text"))
     line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
     return lines.select("archive_id", "file_name", "member", "member_no", line_no, "line_text", "reason")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.files import SharedPath
+from ratecast.files import SharedPath, list_files
 from ratecast.functions.features import on_scale
 from ratecast.schemas import INPUT_SCHEMAS, check_schema
 
@@ -41,7 +41,7 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: the files that it has now, whose schema is checked, then those that arrive later."""
-        if self.table(name).inputFiles():
+        if not list_files(self.spark, self.path(name)).isEmpty():
             self.check(name)
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:

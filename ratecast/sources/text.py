@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratecast.errors import MissingTableError
 from ratecast.functions.features import on_scale
 from ratecast.functions.fields import decimal_field, integer_field, split_fields, text_field
 from ratecast.schemas import RATING_COLUMNS
@@ -115,6 +116,8 @@ def read_numbered_lines(spark: SparkSession, path: str, name_pattern: str = "*")
 
 def _scan_text(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
     text = spark.read.text(path, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    if text.isEmpty() and not text.inputFiles():
+        raise MissingTableError(f"{path} holds no file called {name_pattern}")
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),

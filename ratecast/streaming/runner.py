@@ -6,10 +6,12 @@ the same commit as that batch's rows, and ignores the replay.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -80,9 +82,17 @@ def distinct_events(inputs: Inputs, pace: Pace) -> DataFrame:
     """The same with each event once.
 
     A redelivery may come arbitrarily late, so there is no watermark: the state keeps every event id, and
-    nothing else, spread evenly over the shuffle partitions.
+    nothing else, spread evenly over the shuffle partitions. Spark would send every copy of an event to the
+    task that keeps its id, so each task first thins out the copies among its own rows.
     """
-    return valid_events(inputs, pace).dropDuplicates(["event_id"])
+    events = valid_events(inputs, pace)
+    return events.mapInArrow(_first_copies, events.schema).dropDuplicates(["event_id"])
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first = np.unique(batch["event_id"].to_numpy(), return_index=True)
+        yield batch.take(first)
 
 
 def run_stream(
