@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Sums of doubles depend on the order of their terms. Digits beyond these are treated as noise.
 EFFECT_DECIMALS = 9
 SCORE_DECIMALS = 12
+NOISE = 1e-9
 
 
 def rmse(prediction: Column, actual: Column) -> Column:
@@ -38,7 +39,7 @@ def comparable(value: Column, decimals: int = EFFECT_DECIMALS) -> Column:
 
 def snap_to_zero(value: Column) -> Column:
     """Report a value that is zero but for noise as exactly zero."""
-    return F.when(F.abs(value) < 10.0**-EFFECT_DECIMALS, 0.0).otherwise(value)
+    return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
 
 
 def total(value: Column | str) -> Column:

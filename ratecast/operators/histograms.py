@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions.features import MAX_RATING, MIN_RATING
+from ratecast.functions.metrics import NOISE
 from ratecast.scratch import materialize, store_and_measure
 
 COUNT_BINS = 30
@@ -41,7 +42,7 @@ class Bins:
             raise ValueError("a histogram needs at least two bins")
         if low is None:
             return cls(0.0, 0.0, 0)
-        return cls.of_width(low, high, (high - low) / (count - 1)) if low < high else cls(low, 0.0, 1)
+        return cls.of_width(low, high, (high - low) / (count - 1)) if high - low >= NOISE else cls(low, 0.0, 1)
 
     def number(self, value: Column) -> Column:
         if not self.width:

@@ -8,10 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions.metrics import total
 from ratecast.operators.catalogue import trait_lookup
 from ratecast.operators.joins import attach
-from ratecast.scratch import checkpoint, small_table, store_and_measure
 
 DISTINCT_COUNT_ERROR = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -47,10 +45,8 @@ def popular_movies(ratings: DataFrame, share: float = POPULAR_SHARE) -> DataFram
     sketch = F.expr(f"approx_top_k_accumulate(movie_id, {tracked})").alias("sketch")
     merge_task = (F.spark_partition_id() % SKETCH_MERGE_TASKS).alias("merge_task")
     merged = ratings.select("movie_id", merge_task).groupBy("merge_task").agg(sketch, F.count("*").alias("n"))
-    sketches, counted = store_and_measure(checkpoint, merged, n=total("n"))
-    if not counted["n"]:
-        return small_table(ratings.sparkSession, [], "movie_id bigint, approx_n bigint, n_total bigint")
     items = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})")
-    estimates = sketches.agg(items.alias("items")).select(F.inline("items").alias("movie_id", "approx_n"))
-    popular = estimates.where(F.col("approx_n") >= 0.75 * share * counted["n"])
-    return popular.withColumn("n_total", F.lit(counted["n"]).cast("bigint"))
+    # Grouped by a constant, because the ungrouped form of this aggregate fails on an empty partition.
+    overall = merged.groupBy(F.lit("all")).agg(items.alias("items"), F.sum("n").alias("n_total"))
+    estimates = overall.select(F.inline("items").alias("movie_id", "approx_n"), "n_total")
+    return estimates.where(F.col("approx_n") >= 0.75 * share * F.col("n_total"))

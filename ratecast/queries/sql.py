@@ -98,7 +98,8 @@ def latest(source: str) -> str:
 def histogram(bins: int) -> str:
     """A query for the histogram of the column ``x`` of a CTE called ``points``."""
     return f"""
-    WITH spaced AS (SELECT x, min(x) OVER () AS low, (max(x) OVER () - low) / {bins - 1} AS w FROM points),
+    WITH ranged AS (SELECT x, min(x) OVER () AS low, max(x) OVER () - low AS extent FROM points),
+    spaced AS (SELECT x, low, {snapped("extent")} / {bins - 1} AS w FROM ranged),
     binned AS (
         SELECT w, CASE WHEN w = 0 THEN low ELSE w / 2 + w * floor((low - w / 2) / w) END AS origin,
                CASE WHEN w = 0 THEN 0 ELSE greatest(0, ceil((x - origin) / w - 1e-8) - 1) END::INTEGER AS place
