@@ -81,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         job(build_session(master), **options).show(rows_shown, truncate=60)
-    except RatecastError as error:
+    except (RatecastError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

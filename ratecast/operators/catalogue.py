@@ -27,9 +27,9 @@ def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return attach(ratings, trait_lookup(movies, "title", "genres"))
 
 
-def with_year_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add ``year_released``, ``year_rated`` and ``movie_age``, each null where it is unknown."""
-    dated = attach(ratings, trait_lookup(movies, "year_released"))
+def with_year_features(ratings: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
+    """Add any catalogue ``columns``, then ``year_released``, ``year_rated`` and ``movie_age``; null if unknown."""
+    dated = attach(ratings, trait_lookup(movies, *columns, "year_released"))
     dated = dated.withColumn("year_rated", rating_year(F.col("rated_at")))
     return dated.withColumn("movie_age", movie_age(F.col("year_rated"), F.col("year_released")))
 

@@ -89,9 +89,10 @@ class AdditiveModel:
         if traits and movies is not None:
             rows = attach(rows, trait_lookup(movies, *traits), hot=hot)
         for factor, table in self.tables.items():
-            rows = _with_key(rows, factor)
+            support = f"n_{factor.name}"
+            rows = _with_key(rows, factor).drop(factor.effect, support)
             carried = [name for name in table.rows.columns if name != "n" and name not in rows.columns]
-            rows = attach(rows, table.select(*carried, F.col("n").alias(f"n_{factor.name}")), hot=hot)
+            rows = attach(rows, table.select(*carried, F.col("n").alias(support)), hot=hot)
         return rows.withColumn("prediction", sum((F.col(factor.effect) for factor in self.tables), double(self.mu)))
 
     def residuals(self, ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:

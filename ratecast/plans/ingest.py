@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.errors import IntegrityError
-from ratecast.functions.features import rating_year
-from ratecast.operators.catalogue import enrich, trait_lookup
-from ratecast.operators.joins import attach
+from ratecast.operators.catalogue import enrich, with_year_features
 from ratecast.operators.merges import latest_movies
 from ratecast.plans.stages import Stages
 from ratecast.schemas import RATING_COLUMNS
@@ -64,8 +62,7 @@ def ingest_rating_files(spark: SparkSession, input_dir: str, output_dir: str, se
             raise IntegrityError(f"{n_loaded} loaded and {n_rejected} rejected lines do not add up to {n_lines}")
 
     ratings = accepted(parsed).select("line_id", *RATING_COLUMNS)
-    ratings = attach(ratings, trait_lookup(movies, "title", "genres", "year_released"))
-    ratings = ratings.withColumn("year_rated", rating_year(F.col("rated_at")))
+    ratings = with_year_features(ratings, movies, "title", "genres").drop("movie_age")
     return Table(spark, f"{output_dir}/ratings").replace(ratings, verify=check_nothing_is_lost)
 
 

@@ -20,7 +20,7 @@ from ratecast.operators.splits import FOLDS, fold_of_pair, subset, train_test_sp
 from ratecast.plans.stages import Stages
 from ratecast.schemas import PAIR_COLUMNS
 from ratecast.scratch import small_table
-from ratecast.session import concurrently
+from ratecast.session import concurrently, once
 from ratecast.sources.inputs import Inputs
 from ratecast.sources.models import load_model, model_rows, save_model
 from ratecast.sources.outputs import Table, write_tables
@@ -90,17 +90,17 @@ def tune_and_refit(
     inputs = Inputs(spark, input_dir)
     splitting = Stages.reading(inputs, STUDY_TABLES, output_dir).having(seed=seed)
     stages, movies = splitting.having(grid=list(grid)), inputs.table("movies")
-    sets = development_sets(inputs)
-    rows = splitting.table("subsets", lambda: train_test_split(sets.development, seed=seed), partition_by="subset")
+    sets = once(partial(development_sets, inputs))
 
     def trace_curve() -> DataFrame:
+        rows = splitting.table("subsets", lambda: train_test_split(sets().development, seed=seed), "subset")
         evaluator = Evaluator.on_holdout(subset(rows, "train"), subset(rows, "test"), movies)
         return tuning.penalty_curve(evaluator.scores(tuning.sweep(STANDARD_FACTORS, grid)))
 
     def score() -> DataFrame:
         best = tuning.best_point(stages.table("penalty_curve", trace_curve))
-        model = stages.model("model", lambda: fit(sets.development, movies, penalty=best.penalty))
-        row = (model.n_rows, sets.n_validation, best.penalty, best.rmse, validation_rmse(model, sets.validation))
+        model = stages.model("model", lambda: fit(sets().development, movies, penalty=best.penalty))
+        row = (model.n_rows, sets().n_validation, best.penalty, best.rmse, validation_rmse(model, sets().validation))
         schema = "n_development bigint, n_validation bigint, penalty double, test_rmse double, rmse double"
         return small_table(spark, [row], schema)
 

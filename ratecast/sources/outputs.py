@@ -48,13 +48,16 @@ class Table:
         self.path = path
         self._folder = SharedPath(spark, path)
         self._created: list[int] = []
+        self._published: Commit | None = None
 
     def latest(self) -> Commit | None:
         """The newest commit, or ``None`` if no write has finished yet."""
+        if self._wrote_last():
+            return self._published
         versions = self._committed_versions()
         if not versions:
             return None
-        return Commit(**json.loads((self._folder / f"_commits/{versions[-1]}.json").read_text()))
+        return Commit(**json.loads(self._commit_file(versions[-1]).read_text()))
 
     def note(self) -> dict:
         """The note of the newest commit; empty without one."""
@@ -107,14 +110,23 @@ class Table:
         return commit
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[int, int]:
-        version = max(_numbers(self._folder, r"table_version=(\d+)"), default=0) + 1
+        taken = [self._published.version] if self._wrote_last() else _numbers(self._folder, r"table_version=(\d+)")
+        version = max(taken, default=0) + 1
         target = self._data(version)
         rows.write.parquet(target.location, mode="errorifexists", partitionBy=partition_by)
-        self._created.append(version)
         return version, target.size()
 
     def _publish(self, commit: Commit) -> None:
-        (self._folder / f"_commits/{commit.version}.json").create_text(json.dumps(asdict(commit), indent=1))
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit), indent=1))
+        self._created.append(commit.version)
+        self._published = commit
+
+    def _wrote_last(self) -> bool:
+        """Whether nothing was written after this object's last commit. It spares a stream from listing its past."""
+        if self._published is None:
+            return False
+        following = self._published.version + 1
+        return not (self._data(following).exists() or self._commit_file(following).exists())
 
     def _remove_own_versions_before(self, keep_from: int) -> None:
         """Keep a long-running writer from filling the disk.
@@ -123,13 +135,14 @@ class Table:
         stays for readers who are still on it.
         """
         while self._created and self._created[0] < keep_from:
-            version = self._created.pop(0)
-            (self._folder / f"_commits/{version}.json").remove()
-            self._data(version).remove()
+            self._data(self._created.pop(0)).remove()
 
     def _data(self, version: int) -> SharedPath:
         return self._folder / f"table_version={version}"
 
+    def _commit_file(self, version: int) -> SharedPath:
+        return self._folder / f"_commits/{version}.json"
+
     def _committed_versions(self) -> list[int]:
         return _numbers(self._folder / "_commits", r"(\d+)\.json")
 
@@ -164,11 +177,12 @@ class KeyedTable(Table):
         if not later:
             return base
         changes = self._scan(commit, later)
-        touched = base.join(changes, self._key, "left_semi").unionByName(changes)
-        return base.join(changes, self._key, "left_anti").unionByName(self._combine(touched))
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self._key]
+        touched = base.join(changes, same_key, "left_semi").unionByName(changes)
+        return base.join(changes, same_key, "left_anti").unionByName(self._combine(touched))
 
     def upsert(self, rows: DataFrame, note: Note | None = None) -> None:
-        """Insert new keys and update known ones. Keys must not be null; ``rows`` may repeat them."""
+        """Insert new keys and update known ones. ``rows`` may repeat a key."""
         commit = self.append(self._combine(rows), note)
         if commit.appended_bytes > commit.base_bytes and commit.version - commit.base >= self.MIN_CHANGES_TO_FOLD:
             self.compact()

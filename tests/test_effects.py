@@ -40,6 +40,13 @@ def test_predictions_are_not_clipped_and_new_keys_have_none(spark):
     assert dict(rows_of(model.predict(asked), "rated_at", "prediction")) == {0: 7.25, 1: None, 2: None}
 
 
+def test_a_second_model_replaces_the_effects_of_the_first(spark):
+    train, test = frame(spark, "ratings", TRAIN), frame(spark, "ratings", TEST)
+    plain, shrunk = fit_each(train, None, [MOVIE, USER], [0, 1])
+    expected = shrunk.predict(test)
+    assert_same_rows(shrunk.predict(plain.predict(test)).select(expected.columns), expected.toArrow())
+
+
 def test_several_penalties_equal_separate_fits(spark):
     train, movies = random_ratings(400, 40, 30), random_movies(27)
     ratings = frame(spark, "ratings", train).repartition(5)

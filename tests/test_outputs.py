@@ -29,6 +29,15 @@ def test_replace_and_append(spark, tmp_path):
     assert ids(Table(spark, str(tmp_path))) == [1, 5, 6]
 
 
+def test_writers_may_take_turns(spark, tmp_path):
+    first, second = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    first.replace(spark.range(1))
+    for start in (1, 2, 3):
+        second.replace(spark.range(start, start + 1))
+    first.append(spark.range(9, 10))
+    assert ids(first) == ids(second) == [3, 9]
+
+
 def test_unfinished_and_refused_writes_are_never_seen(spark, tmp_path):
     def refuse(written):
         raise IntegrityError(f"{written.count()} rows")
@@ -52,14 +61,14 @@ def test_a_partitioned_table_keeps_its_columns_even_when_empty(spark, tmp_path):
 
 
 def test_upserts_are_folded_in_and_only_own_versions_are_removed(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), ["id"], add_up).upsert(small_table(spark, [(0, 1), (0, 1)], "id int, n bigint"))
+    KeyedTable(spark, str(tmp_path), ["id"], add_up).upsert(small_table(spark, [(None, 1)] * 2, "id int, n bigint"))
     earlier_run = set(tmp_path.rglob("*"))
 
     table = KeyedTable(spark, str(tmp_path), ["id"], add_up)
     table.MIN_CHANGES_TO_FOLD = 2
     for step in range(1, 13):
-        table.upsert(small_table(spark, [(0, 1), (step % 3 + 1, 1)], "id int, n bigint"), {"step": step})
-    assert sorted(rows_of(table.read())) == [(0, 14), (1, 4), (2, 4), (3, 4)]
+        table.upsert(small_table(spark, [(None, 1), (step % 3 + 1, 1)], "id int, n bigint"), {"step": step})
+    assert rows_of(table.read().orderBy("id")) == [(None, 14), (1, 4), (2, 4), (3, 4)]
     assert table.note() == {"step": 12}
     assert len(list(tmp_path.glob("table_version=*"))) < 12
     assert earlier_run <= set(tmp_path.rglob("*"))
