@@ -146,9 +146,11 @@ def _parse_archives(archives: DataFrame) -> DataFrame:
     lines = lines.withColumns({"reason": fault, "movie_id": F.coalesce("entry_id", "movie_id")})
     kind = F.when(F.isnotnull("reason"), "rejected").when(is_entry, "movie").otherwise("rating")
     kinds = F.when(F.col("line_no") > 1, F.array(kind)).otherwise(F.array(kind, F.lit("archive")))
-    origin = ["archive_id", "file_name", "member", "member_no", "line_no"]
+    # Good rating lines are nearly all of the rows, and need no more of their origin than the archive.
+    place = ("file_name", "member", "member_no", "line_no")
+    origin = [F.when(F.col("kind") != "rating", F.col(name)).alias(name) for name in place]
     fields = [*RATING_COLUMNS, "title", "genres", _rejected_text().alias("line_text"), "reason"]
-    return lines.select(*origin, *fields, F.explode(kinds).alias("kind"))
+    return lines.withColumn("kind", F.explode(kinds)).select("archive_id", *origin, *fields, "kind")
 
 
 def _of_kind(lines: DataFrame, kind: str) -> DataFrame:
