@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,15 @@ def test_a_hot_key_does_not_end_up_in_one_task(spark, as_if_large, fixed_partiti
     assert largest_partition(HotKeys(rows).cluster(rows, "key")) < ROWS / 6
 
 
+def test_salted_joins_survive_the_loss_of_shuffle_output(spark, as_if_large, fixed_partitions):
+    rows, table = skewed(spark, 42), measure_lookup(table_of(spark, False), "key")
+    joined = attach(attach(rows, table), table.select(F.length("value"))).select(rows.columns).toLocalIterator()
+    before_the_loss = list(islice(joined, ROWS // 2))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(map(tuple, [*before_the_loss, *joined])) == Counter(rows_of(rows))
+
+
 def test_a_table_is_broadcast_only_while_its_measured_size_fits(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1m")
     assert broadcast_limit(spark) == 2**20

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratecast.errors import SchemaMismatchError
 from ratecast.plans.training import train_model
 from ratecast.queries import streams
 from ratecast.sources.outputs import KeyedTable, Table
@@ -84,6 +85,19 @@ def test_a_table_refuses_batches_from_another_checkpoint(spark, awkward_dir, tmp
         tables.track_latest_ratings(spark, awkward_dir, f"{tmp_path}/second")
 
 
+def test_an_event_that_is_redelivered_very_often_counts_once(spark, tmp_path):
+    events = random_events(50, 5, 5)
+    inputs = write_inputs(tmp_path / "in", rating_feed=events + events[:1] * 25_000, movies=[])
+    result = effects.track_movie_effects(spark, inputs, f"{tmp_path}/out")
+    assert_same_rows(result, run_sql(streams.STREAM_MOVIE_EFFECTS_SQL, inputs))
+
+
+def test_a_feed_with_other_columns_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/rating_feed.parquet")
+    with pytest.raises(SchemaMismatchError):
+        tables.track_latest_ratings(spark, str(tmp_path), f"{tmp_path}/out")
+
+
 def test_a_running_stream_republishes_the_movie_effects(spark, tmp_path):
     events, published = random_events(30, 5, 5), Table(spark, f"{tmp_path}/out/movie_effects")
     inputs = write_inputs(tmp_path / "in", rating_feed=events[:10])

@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from ratecast.errors import MissingTableError
 from ratecast.sources import text
 from tests.samples import frame, rows_of
 
@@ -49,6 +50,13 @@ def test_folders_are_read_with_a_literal_separator(spark, tmp_path, separator):
     assert rows_of(movies) == [(1, 2, "Å (2000)", "\N{REPLACEMENT CHARACTER}")]
 
 
+def test_a_missing_export_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "movies.dat").write_text("")
+    assert text.read_movies(spark, str(tmp_path), name_pattern="movies.dat").isEmpty()
+    with pytest.raises(MissingTableError):
+        text.read_ratings(spark, str(tmp_path), name_pattern="ratings.dat")
+
+
 def test_lines_are_numbered_through_files_and_splits(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "700")
     configure("spark.sql.files.openCostInBytes", "10")
