@@ -78,13 +78,20 @@ class AdditiveModel:
         """One row per key of a factor: the key, its effect and ``n``."""
         return self.tables[factor].rows.select(factor.key, factor.effect, "n")
 
-    def predict(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
+    def hot_keys(self, train: DataFrame) -> HotKeys:
+        """The hot keys of the rows that the model was fitted on, which its counts give without another scan."""
+        hot = HotKeys(train)
+        for table in self.tables.values():
+            hot.use_counts(table, self.n_rows)
+        return hot
+
+    def predict(self, rows: DataFrame, movies: DataFrame | None = None, hot: HotKeys | None = None) -> DataFrame:
         """Add each effect, its support ``n_<factor>``, and ``prediction``.
 
         An effect is null if training never saw the row's key, and then so is the prediction. With
         ``movies``, a row's release year is looked up even if its movie is new.
         """
-        hot = HotKeys(rows)
+        hot = hot or HotKeys(rows)
         traits = _traits_needed(list(self.tables), rows)
         if traits and movies is not None:
             rows = attach(rows, trait_lookup(movies, *traits), hot=hot)

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from ratecast.scratch import checkpoint, store_and_measure
 from ratecast.session import broadcast_limit, shuffle_partitions
@@ -130,11 +130,11 @@ class HotKeys:
     def salted(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``_salt``.
 
-        It comes from a row's integers and its partition: the partition separates exact copies, and neither
-        changes when a task is retried.
+        It comes from a row's ids and its partition: the partition separates exact copies, and neither changes
+        when a task is retried. Further columns would have to be read and shuffled just for this.
         """
-        integers = [field.name for field in rows.schema if isinstance(field.dataType, LongType)]
-        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *integers), self.salt_count(key)))
+        ids = [name for name in rows.columns if name.endswith("_id")]
+        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), self.salt_count(key)))
 
     def cluster(self, rows: DataFrame, key: str) -> DataFrame:
         """Shuffle so that each key's rows share a partition, except that hot keys stay spread."""

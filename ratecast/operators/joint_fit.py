@@ -29,7 +29,8 @@ def fit_jointly(
     if penalty <= 0:
         raise ValueError("the joint fit is unique only with a positive penalty")
     start = fit(ratings, factors=[MOVIE], penalty=penalty)
-    with SparseMatrix(ratings.withColumn("value", F.col("rating") - double(start.mu))) as matrix:
+    cells = ratings.withColumn("value", F.col("rating") - double(start.mu))
+    with SparseMatrix(cells, start.hot_keys(ratings)) as matrix:
         movies = _settle_movies(matrix, start.tables[MOVIE], penalty, tolerance, max_steps)
         users = _best_users(matrix, movies.select("b_i"), F.col("value") - F.col("b_i"), penalty)
     return AdditiveModel(start.mu, start.n_rows, float(penalty), {MOVIE: movies, USER: users})

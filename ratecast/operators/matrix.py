@@ -25,12 +25,10 @@ class SparseMatrix:
     they are shuffled. For vectors that are too large to broadcast, a copy of the cells is cached that is
     partitioned for the join, so that each step moves only the vectors. Leaving the ``with`` block drops those
     copies; a lost partition of one is rebuilt from the stored cells.
-
-    ``hot`` may be that of a cheaper table with the same keys.
     """
 
-    def __init__(self, cells: DataFrame, hot: HotKeys | None = None):
-        self._hot = hot or HotKeys(cells)
+    def __init__(self, cells: DataFrame, hot: HotKeys):
+        self._hot = hot
         self._copies: dict[str, DataFrame] = {}
         self.cells = materialize(self._hot.cluster(cells.select(*PAIR_COLUMNS, "value"), "user_id"))
 

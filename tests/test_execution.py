@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from ratecast.errors import RatecastError
 from ratecast.operators.cells import CellSummariser, Fold
 from ratecast.operators.effects import MOVIE, USER, fit
-from ratecast.operators.joins import store_lookup
+from ratecast.operators.joins import HotKeys, store_lookup
 from ratecast.operators.matrix import SparseMatrix
 from ratecast.operators.splits import validation_split
 from ratecast.scratch import checkpoint, materialize, shared_folder, store_and_measure
+from ratecast.sources.inputs import Inputs
 from tests import brute_force
 from tests.large import plan_of
 from tests.samples import frame, random_ratings, rows_of
@@ -50,7 +51,7 @@ def test_retried_tasks_change_neither_a_split_nor_a_fit(spark, as_if_large):
 def test_repeated_products_shuffle_the_vectors_but_not_the_cells(spark, as_if_large):
     ratings = frame(spark, "ratings", RATINGS).withColumnRenamed("rating", "value")
     vector = store_lookup(spark.range(51).select(F.col("id").alias("movie_id"), F.lit(2.0).alias("x")), "movie_id")
-    with SparseMatrix(ratings) as matrix:
+    with SparseMatrix(ratings, HotKeys(ratings)) as matrix:
         for _ in range(2):
             product = matrix.gather(vector, y=F.sum(F.col("value") * F.col("x")))
             above_the_cache, cache, _ = plan_of(product).partition("InMemoryTableScan")
@@ -60,6 +61,15 @@ def test_repeated_products_shuffle_the_vectors_but_not_the_cells(spark, as_if_la
     assert "InMemoryTableScan" not in plan_of(product.select("y"))
 
 
+def test_salted_joins_leave_filters_and_pruning_to_the_scan(spark, configure, as_if_large, awkward_dir):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    ratings = Inputs(spark, awkward_dir).valid("ratings")
+    plan = plan_of(fit(ratings, factors=[MOVIE, USER]).residuals(ratings).select("residual"))
+    assert "_salt" in plan
+    assert "GreaterThanOrEqual(rating,0.5)" in plan
+    assert "rated_at" not in plan
+
+
 def test_task_code_needs_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps(CellSummariser([Fold((0,), 1)], [3.0], [(0.0,) * 4]).reduce_partition)
     program = "import pickle, sys; sys.modules['ratecast'] = None; list(pickle.load(sys.stdin.buffer)(iter([])))"
