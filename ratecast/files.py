@@ -20,6 +20,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
 
+    def uri(self) -> str:
+        """The location with its scheme and host, as a program outside Spark needs it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -40,6 +44,9 @@ class SharedPath:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create_text(self, text: str) -> None:
         """Create a file under a draft name and then rename it, so that no reader sees it half written."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ratecast.scratch import checkpoint, store_and_measure
 from ratecast.session import broadcast_limit, shuffle_partitions
@@ -87,13 +87,20 @@ def measure_lookup(rows: DataFrame, key: str, bounded: bool = False, **measures:
 def _size_measures(rows: DataFrame, key: str) -> dict[str, Column]:
     measures = {"_n_keys": F.count("*"), "_n_null_keys": F.count_if(F.isnull(key))}
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             measures[f"_bytes_{field.name}"] = F.sum(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType):
-            measures[f"_bytes_{field.name}"] = F.sum(F.array_size(field.name)) * FIELD_BYTES
+            measures[f"_bytes_{field.name}"] = F.sum(F.array_size(field.name)) * _width(field.dataType.elementType)
+        elif isinstance(field.dataType, StructType):
+            measures[f"_bytes_{field.name}"] = F.count(field.name) * _width(field.dataType)
     return measures
 
 
+def _width(kind: DataType) -> int:
+    """The bytes of a number, or of a struct of numbers with its null flags and its pointer."""
+    return FIELD_BYTES * (len(kind) + 2 if isinstance(kind, StructType) else 1)
+
+
 class HotKeys:
     """Finds the key values of a large table that would overload one task, and remembers them.
 
@@ -103,8 +110,6 @@ class HotKeys:
 
     SAMPLE_FRACTION = 0.01
     MIN_SAMPLED_ROWS = 10
-    # Any further key has under a thousandth of the rows, and is left to Spark's own handling of skewed joins.
-    MAX_KEYS = 1000
     SALTS_PER_PARTITION = 4
 
     def __init__(self, rows: DataFrame):
@@ -112,9 +117,10 @@ class HotKeys:
         self._counted: dict[str, tuple[Lookup, int]] = {}
         self._salts: dict[str, dict[int, int]] = {}
 
-    def use_counts(self, counts: Lookup, n_rows: int) -> None:
+    def use_counts(self, counts: Lookup, n_rows: int) -> HotKeys:
         """Spare the sample for a key whose rows ``counts`` has already counted in its column ``n``."""
         self._counted[counts.key] = counts, n_rows
+        return self
 
     def salt_count(self, key: str) -> Column:
         """Over how many salts a key value is spread: in proportion to its rows, and 1 unless it is hot."""
@@ -145,18 +151,20 @@ class HotKeys:
         return self.salted(rows, key).repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
 
     def _find(self, key: str) -> dict[int, int]:
+        """A key is hot if it fills more than one of the slots, so there are fewer hot keys than slots."""
         slots = shuffle_partitions(self.rows.sparkSession) * self.SALTS_PER_PARTITION
-        largest, n_rows = self._largest_counted(key) if key in self._counted else self._largest_sampled(key)
+        largest, n_rows = (self._largest_counted if key in self._counted else self._largest_sampled)(key, slots)
         return {key_hash: math.ceil(slots * n / n_rows) for key_hash, n in largest.items() if slots * n > n_rows}
 
-    def _largest_counted(self, key: str) -> tuple[dict[int, int], int]:
+    def _largest_counted(self, key: str, slots: int) -> tuple[dict[int, int], int]:
         counts, n_rows = self._counted[key]
-        return dict(counts.rows.select(F.xxhash64(key), "n").orderBy(F.desc("n")).take(self.MAX_KEYS)), n_rows
+        hot = counts.rows.where(F.col("n") > n_rows / slots).select(F.xxhash64(key), "n")
+        return dict(hot.orderBy(F.desc("n")).take(slots)), n_rows
 
-    def _largest_sampled(self, key: str) -> tuple[dict[int, int], int]:
+    def _largest_sampled(self, key: str, slots: int) -> tuple[dict[int, int], int]:
         sample = self.rows.sample(self.SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("key_hash"))
         counts = sample.rollup("key_hash").count().where(F.col("count") >= self.MIN_SAMPLED_ROWS)
-        largest = dict(counts.orderBy(F.desc("count")).take(self.MAX_KEYS + 1))
+        largest = dict(counts.orderBy(F.desc("count")).take(slots + 1))
         return largest, largest.pop(None, 0)
 
 

@@ -38,16 +38,45 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ratecast/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    created = SharedPath(spark, new_folder(spark, label))
+    created.create_folder()
+    created.remove_at_exit()
+    return created.location
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and return a scan of them, valid until the application ends.
 
-    This suits large tables: later scans prune columns, and the optimizer learns the true size.
+    This suits large tables: later scans prune columns, and the optimizer learns the true size. A filter on
+    the column ``partition_by`` opens only the files of the values that it asks for.
+    """
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+class Generations:
+    """Stores the successive states of a loop as :func:`materialize` does, and frees the superseded ones.
+
+    Only the newest ``keep`` states can still be read.
     """
-    spark = rows.sparkSession
-    created = new_folder(spark, "scratch")
-    rows.write.parquet(created, mode="errorifexists")
-    SharedPath(spark, created).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(created)
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: list[SharedPath] = []
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession)))
+        stored = _write_and_scan(rows, self._folders[-1].location)
+        while len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return stored
+
+
+def _write_and_scan(rows: DataFrame, empty_folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(empty_folder, mode="append", partitionBy=partition_by)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
+    return scan.select(*rows.columns) if partition_by else scan
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
