@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,10 +33,26 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     Rows are numbered within the ranges of a distributed sort, and each range is then shifted by the number
     of rows before it. Only one row per range is collected.
     """
-    numbers = {"_range": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}
-    ordered = materialize(rows.orderBy(*order).withColumns(numbers))
+    ordered = _stored_in_order(rows, order)
     ranges = sorted(ordered.groupBy("_range").agg(F.min("_row_id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=0)
-    shifts = [(number, start - first_id) for (number, first_id, _), start in zip(ranges, starts)]
-    shifted = ordered.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift bigint")), "_range")
+    shifted = _shifted(ordered, [(number, start - first_id) for (number, first_id, _), start in zip(ranges, starts)])
     return shifted.select(*rows.columns, (F.col("_row_id") + F.col("_shift")).alias("position"))
+
+
+def with_total_before(rows: DataFrame, order: Sequence[Column], amount: Column) -> DataFrame:
+    """Add ``total_before``, the sum of an integer ``amount`` over all earlier rows, in the same way."""
+    ordered = _stored_in_order(rows, order)
+    totals = dict(sorted(ordered.groupBy("_range").agg(F.sum(amount)).collect()))
+    in_range = F.sum(amount).over(Window.partitionBy("_range").orderBy("_row_id")) - amount
+    shifted = _shifted(ordered, zip(totals, accumulate(totals.values(), initial=0)))
+    return shifted.select(*rows.columns, (in_range + F.col("_shift")).alias("total_before"))
+
+
+def _stored_in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    numbers = {"_range": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(numbers))
+
+
+def _shifted(ordered: DataFrame, shifts: Iterable[tuple[int, int]]) -> DataFrame:
+    return ordered.join(F.broadcast(small_table(ordered.sparkSession, shifts, "_range int, _shift bigint")), "_range")

@@ -6,12 +6,14 @@ batch or streaming, and never fail on a line: they say in ``reason`` why it cann
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.errors import MissingTableError
 from ratecast.functions.features import on_scale
 from ratecast.functions.fields import decimal_field, integer_field, split_fields, text_field
+from ratecast.operators.joins import attach, store_lookup
+from ratecast.operators.ranking import with_total_before
 from ratecast.schemas import RATING_COLUMNS
 from ratecast.scratch import materialize
 from ratecast.sources.inputs import Inputs
@@ -102,16 +104,17 @@ def read_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataF
 def read_numbered_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
     """Like :func:`read_lines`, with a ``line_id`` that counts from 1 through the files in name order.
 
-    A first scan counts the lines of each file split and a second adds the lines before it, so the text
-    itself is not sorted. The running total is taken over one row per split.
+    The files are scanned once, and their lines are stored with the split that each came from. Spark sizes
+    splits by the cores that it has at the moment, so a second scan might not cut the files in the same places.
+    Each split is then shifted by the lines before it, and the text itself is not sorted.
     """
-    lines = _scan_text(spark, path, name_pattern).withColumn("row_id", F.monotonically_increasing_id())
-    split = ["file_name", "split_start"]
-    splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("row_id").alias("last_row_id"))
-    last_line_id = F.sum("n").over(Window.orderBy(*split))
-    offsets = splits.select(*split, (last_line_id - F.col("last_row_id")).alias("offset"))
-    line_id = (F.col("row_id") + F.col("offset")).alias("line_id")
-    return lines.join(materialize(offsets), split).select(line_id, "file_name", "line_text")
+    split = F.concat_ws(":", "split_start", "file_name").alias("split")
+    lines = materialize(_scan_text(spark, path, name_pattern).withColumn("row_id", F.monotonically_increasing_id()))
+    splits = lines.groupBy("file_name", "split_start").agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"))
+    splits = with_total_before(splits, [F.col("file_name"), F.col("split_start")], F.col("n"))
+    offset = (F.col("total_before") + 1 - F.col("first_id")).alias("offset")
+    numbered = attach(lines.select("*", split), store_lookup(splits.select(split, offset), "split"))
+    return numbered.select((F.col("row_id") + F.col("offset")).alias("line_id"), "file_name", "line_text")
 
 
 def _scan_text(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:

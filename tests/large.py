@@ -4,8 +4,6 @@ import re
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameWriter
-
 from ratecast.session import with_settings
 
 # Operators that pair all rows, or that call Python row by row.
@@ -16,21 +14,35 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_read(spark):
+    """What all tasks of the local session have read from files so far."""
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(entry.getBytesRead() for entry in statistics)
+
+
 @contextmanager
-def treated_as_large(spark):
-    """Treat every table as too large to broadcast, and fail on a plan that only small data survives."""
+def watching_plans(spark, watch):
+    """Show ``watch`` the plan of every DataFrame that is run in the block."""
 
-    def checked(action):
+    def watched(action):
         def run(rows):
-            assert not re.search(REFUSED_OPERATORS, plan_of(rows))
+            watch(plan_of(rows))
             return action(rows)
 
         return run
 
     frame_class = type(spark.range(0))
-    actions = {name: checked(getattr(frame_class, name)) for name in ("checkpoint", "collect", "count", "toArrow")}
-    with (
-        with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-        patch.multiple(frame_class, write=property(checked(DataFrameWriter)), **actions),
-    ):
+    actions = {name: watched(getattr(frame_class, name)) for name in ("checkpoint", "collect", "count", "toArrow")}
+    with patch.multiple(frame_class, write=property(watched(frame_class.write.fget)), **actions):
+        yield
+
+
+@contextmanager
+def treated_as_large(spark):
+    """Treat every table as too large to broadcast, and fail on a plan that only small data survives."""
+
+    def check(plan):
+        assert not re.search(REFUSED_OPERATORS, plan)
+
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching_plans(spark, check):
         yield

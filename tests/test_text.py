@@ -1,12 +1,14 @@
 """Text exports. The malformed lines are made up for the tests."""
 
 import gzip
+import itertools
 
 import pytest
 
 from ratecast.errors import MissingTableError
+from ratecast.queries import loading
 from ratecast.sources import text
-from tests.samples import frame, rows_of
+from tests.samples import frame, rows_of, write_inputs
 
 
 def test_a_rating_line_gets_its_first_fault(spark):
@@ -65,3 +67,30 @@ def test_lines_are_numbered_through_files_and_splits(spark, configure, tmp_path)
     lines = text.read_numbered_lines(spark, str(tmp_path))
     assert sorted(rows_of(lines, "line_id", "line_text")) == [(number, str(number)) for number in range(1, 903)]
     assert rows_of(lines.where("file_name LIKE '%/c' AND line_text = '901'"), "line_id") == [(901,)]
+
+
+@pytest.mark.parametrize(
+    "query", ["ingest_rating_files", "rejected_rating_lines", "read_movies", "upsert_movie_catalog"]
+)
+def test_no_line_is_lost_if_the_split_size_changes_in_mid_job(spark, configure, monkeypatch, tmp_path, query):
+    numbers = range(1, 1501)
+    (tmp_path / "ratings.dat").write_text("".join(f"{no}::1::{3 if no % 3 else 'bad'}::0\n" for no in numbers))
+    (tmp_path / "movies.dat").write_text("".join(f"{no}::{no}::\n" for no in numbers))
+    write_inputs(tmp_path, movies=[])
+    configure("spark.sql.files.openCostInBytes", "10")
+    configure("spark.sql.leafNodeDefaultParallelism", "4")
+    cores, store = itertools.count(6), text.materialize
+
+    def store_and_gain_executors(rows):
+        stored = store(rows)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", next(cores))
+        return stored
+
+    monkeypatch.setattr(text, "materialize", store_and_gain_executors)
+    columns, expected = {
+        "ingest_rating_files": (["line_id", "user_id"], [(no, no) for no in numbers if no % 3]),
+        "rejected_rating_lines": (["line_id", "line_text"], [(no, f"{no}::1::bad::0") for no in numbers[2::3]]),
+        "read_movies": (["line_id", "movie_id"], [(no, no) for no in numbers]),
+        "upsert_movie_catalog": (["movie_id", "title"], [(no, str(no)) for no in numbers]),
+    }[query]
+    assert sorted(rows_of(getattr(loading, query)(spark, str(tmp_path)), *columns)) == expected
