@@ -34,8 +34,18 @@ def run_query(spark: SparkSession, name: str, input_dir: str, output_dir: str =
     return Table(spark, f"{output_dir}/{name}").replace(result) if output_dir else result
 
 
+def export_table(spark: SparkSession, output_dir: str, name: str, target_dir: str) -> DataFrame:
+    """Copy the current rows of a job's table to a new folder of plain Parquet, which any tool can read."""
+    keyed = (updates.merged_ratings, updates.current_ratings, effects.user_effects, effects.movie_totals)
+    readers = {reader.__name__: reader for reader in (*keyed, scoring.daily_scores)}
+    table = readers[name](spark, output_dir) if name in readers else Table(spark, f"{output_dir}/{name}")
+    table.read().write.parquet(target_dir, mode="errorifexists")
+    return spark.read.parquet(target_dir)
+
+
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "query": run_query,
+    "export": export_table,
     "ingest-files": ingest.ingest_rating_files,
     "ingest-archives": ingest.ingest_archives,
     "extract-lines": ingest.extract_lines,

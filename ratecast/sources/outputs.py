@@ -7,30 +7,43 @@ Every write goes to a new folder and then leaves a small commit file::
 
 Readers follow the newest commit. A stopped write is therefore never seen, a rerun cannot double rows,
 and a job may read the table that it is replacing. Each table takes one writer at a time.
+
+A plain Parquet reader knows nothing of commits, and would add up all the folders. Whenever those are not exactly
+the table's rows, a guard file that is not Parquet lies among them, so such a reader is either right or fails.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratecast.errors import MissingTableError
+from ratecast.errors import MissingTableError, RatecastError
 from ratecast.files import SharedPath
 from ratecast.session import concurrently
 
 Note = Mapping[str, Any]
 
+GUARD_NAME = "read-this-table-through-its-commits.parquet"
+GUARD_TEXT = """\
+This folder holds superseded, unfinished or unmerged rows, so it must not be read as plain Parquet.
+Read it with ratecast.sources.outputs.Table, or copy it with `ratecast export`.
+"""
+
 
 @dataclass(frozen=True)
 class Commit:
-    """A published state of a table: the committed versions from ``base`` up to ``version``."""
+    """A published state of a table: the committed versions from ``base`` up to ``version``.
+
+    ``merge`` has the ``key`` and the name of the ``rule`` by which the rows of several versions combine, if they do.
+    """
 
     version: int
     base: int
@@ -38,6 +51,7 @@ class Commit:
     appended_bytes: int
     schema: dict
     note: dict
+    merge: dict | None = None
 
 
 class Table:
@@ -49,6 +63,7 @@ class Table:
         self._folder = SharedPath(spark, path)
         self._created: list[int] = []
         self._published: Commit | None = None
+        self._merge: dict | None = None
 
     def latest(self) -> Commit | None:
         """The newest commit, or ``None`` if no write has finished yet."""
@@ -65,7 +80,7 @@ class Table:
         return commit.note if commit else {}
 
     def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows as of ``commit``, by default the newest."""
+        """The rows as of ``commit``, by default the newest. Changes that need merging are refused."""
         commit = commit or self.require()
         return self._scan(commit, self._versions(commit))
 
@@ -88,33 +103,49 @@ class Table:
         ``verify`` sees the written rows before anyone else does; if it raises, the table stays as it was.
         """
         previous = self.latest()
-        version, size = self._write(rows, partition_by)
-        commit = Commit(version, version, size, 0, rows.schema.jsonValue(), dict(note or {}))
-        written = self._scan(commit, [version])
-        if verify:
-            verify(written)
-        self._publish(commit)
+        with self._guarded(plain_afterwards=previous is None):
+            commit = self._write(rows, note, partition_by)
+            written = self._scan(commit, [commit.version])
+            if verify:
+                verify(written)
+            self._publish(commit)
         if previous:
             self._remove_own_versions_before(previous.base)
         return written
 
     def append(self, rows: DataFrame, note: Note | None = None, partition_by: str | None = None) -> Commit:
         """Add ``rows`` to the table without touching what it holds."""
-        previous = self.latest()
-        version, size = self._write(rows, partition_by)
-        commit = Commit(version, version, size, 0, rows.schema.jsonValue(), dict(note or {}))
-        if previous:
-            appended = previous.appended_bytes + size
-            commit = Commit(version, previous.base, previous.base_bytes, appended, commit.schema, commit.note)
-        self._publish(commit)
+        if previous := self.latest():
+            self._check_merge(previous)
+        with self._guarded(plain_afterwards=not (previous and self._merge)):
+            commit = self._write(rows, note, partition_by)
+            if previous:
+                appended = previous.appended_bytes + commit.base_bytes
+                commit = replace(commit, base=previous.base, base_bytes=previous.base_bytes, appended_bytes=appended)
+            self._publish(commit)
         return commit
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[int, int]:
+    @contextmanager
+    def _guarded(self, plain_afterwards: bool) -> Iterator[None]:
+        """Keep plain readers out during a write. The guard stays if it was there before or if the write fails."""
+        guard = self._data(0) / GUARD_NAME
+        if is_own := not guard.exists():
+            guard.create_text(GUARD_TEXT)
+        yield
+        if is_own and plain_afterwards:
+            guard.remove()
+
+    def _check_merge(self, commit: Commit) -> None:
+        if commit.merge != self._merge:
+            raise RatecastError(f"{self.path} merges its changes by {commit.merge}; open it as its job does")
+
+    def _write(self, rows: DataFrame, note: Note | None, partition_by: str | None) -> Commit:
+        """Write a new version, and return the commit that would make it the whole table."""
         taken = [self._published.version] if self._wrote_last() else _numbers(self._folder, r"table_version=(\d+)")
         version = max(taken, default=0) + 1
         target = self._data(version)
         rows.write.parquet(target.location, mode="errorifexists", partitionBy=partition_by)
-        return version, target.size()
+        return Commit(version, version, target.size(), 0, rows.schema.jsonValue(), dict(note or {}), self._merge)
 
     def _publish(self, commit: Commit) -> None:
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit), indent=1))
@@ -147,6 +178,9 @@ class Table:
         return _numbers(self._folder / "_commits", r"(\d+)\.json")
 
     def _versions(self, commit: Commit) -> list[int]:
+        if commit.base == commit.version:
+            return [commit.version]
+        self._check_merge(commit)
         return [version for version in self._committed_versions() if commit.base <= version <= commit.version]
 
     def _scan(self, commit: Commit, versions: Sequence[int]) -> DataFrame:
@@ -169,6 +203,7 @@ class KeyedTable(Table):
         super().__init__(spark, path)
         self._key = list(key)
         self._combine = combine
+        self._merge = {"key": self._key, "rule": combine.__name__.lstrip("_")}
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         commit = commit or self.require()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def track_movie_effects(
     those without new events, so the effect table is rewritten from the totals: every ``publish_seconds`` if
     they have changed, and when the stream ends.
     """
-    totals = KeyedTable(spark, f"{output_dir}/movie_totals", ["movie_id"], _add_movie_totals)
+    totals = movie_totals(spark, output_dir)
 
     def take(batch: MicroBatch) -> None:
         batch.upsert(totals, batch.rows.select("movie_id", F.lit(1).alias("n"), F.col("rating").alias("sum")))
@@ -40,7 +38,8 @@ def track_movie_effects(
             stage = Stages(spark, output_dir, {**commit.note, "penalty": penalty})
             stage.table("movie_effects", lambda: _movie_effects(totals.read(commit), penalty))
 
-    run_stream(distinct_events(Inputs(spark, input_dir), pace), output_dir, pace, take, publish, publish_seconds)
+    events = distinct_events(Inputs(spark, input_dir), pace, "movie_id", "rating")
+    run_stream(events, output_dir, pace, take, publish, publish_seconds)
     return Table(spark, f"{output_dir}/movie_effects").read()
 
 
@@ -56,7 +55,7 @@ def track_user_effects(
     frozen = Stages(spark, output_dir, {}).model(
         "frozen_model", lambda: fit(inputs.check("ratings").valid("ratings"), factors=[MOVIE, USER], penalty=penalty)
     )
-    effects = user_effects(spark, output_dir, frozen.penalty)
+    effects = user_effects(spark, output_dir)
     stored_sum = F.col(USER.effect) * (F.col("n") + frozen.penalty)
 
     def take(batch: MicroBatch) -> None:
@@ -65,15 +64,20 @@ def track_user_effects(
         known = attach(batch.rows, tables[MOVIE].select(MOVIE.effect), "inner", hot)
         changed = known.groupBy("user_id").agg(F.count("*").alias("n_events"), F.sum(residual).alias("event_sum"))
         stored = tables[USER].select(F.col("n").alias("n_stored"), stored_sum.alias("stored_sum"))
-        batch.upsert(effects, attach(changed, stored, hot=hot).fillna(0))
+        batch.upsert(effects, attach(changed, stored, hot=hot).fillna(0).withColumn("penalty", double(frozen.penalty)))
 
-    run_stream(distinct_events(inputs, pace), output_dir, pace, take)
+    run_stream(distinct_events(inputs, pace, "user_id", "movie_id", "rating"), output_dir, pace, take)
     return effects.read().select("user_id", "n_stored", "n_events", USER.effect)
 
 
-def user_effects(spark: SparkSession, output_dir: str, penalty: float = DEFAULT_PENALTY) -> KeyedTable:
-    """The table that :func:`track_user_effects` keeps. It can be read while the stream runs."""
-    return KeyedTable(spark, f"{output_dir}/user_effects", ["user_id"], partial(_add_user_events, penalty=penalty))
+def user_effects(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that :func:`track_user_effects` keeps, penalty included. It can be read while the stream runs."""
+    return KeyedTable(spark, f"{output_dir}/user_effects", ["user_id"], _add_user_events)
+
+
+def movie_totals(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The counts and sums that :func:`track_movie_effects` keeps."""
+    return KeyedTable(spark, f"{output_dir}/movie_totals", ["movie_id"], _add_movie_totals)
 
 
 def _add_movie_totals(rows: DataFrame) -> DataFrame:
@@ -86,9 +90,9 @@ def _movie_effects(totals: DataFrame, penalty: float) -> DataFrame:
     return totals.select("movie_id", n, mu.alias("mu"), effect.alias(MOVIE.effect))
 
 
-def _add_user_events(rows: DataFrame, penalty: float) -> DataFrame:
+def _add_user_events(rows: DataFrame) -> DataFrame:
     """Every row of a user repeats the same stored figures, while the figures of their events add up."""
-    stored = [F.max(name).alias(name) for name in ("n_stored", "stored_sum")]
+    stored = [F.max(name).alias(name) for name in ("n_stored", "stored_sum", "penalty")]
     events = [F.sum(name).alias(name) for name in ("n_events", "event_sum")]
-    effect = (F.col("stored_sum") + F.col("event_sum")) / (F.col("n_stored") + F.col("n_events") + penalty)
+    effect = (F.col("stored_sum") + F.col("event_sum")) / (F.col("n_stored") + F.col("n_events") + F.col("penalty"))
     return rows.groupBy("user_id").agg(*stored, *events).withColumn(USER.effect, effect)

@@ -78,14 +78,15 @@ def valid_events(inputs: Inputs, pace: Pace) -> DataFrame:
     return inputs.stream("rating_feed", pace.files_per_batch).where(on_scale(F.col("rating")))
 
 
-def distinct_events(inputs: Inputs, pace: Pace) -> DataFrame:
-    """The same with each event once.
+def distinct_events(inputs: Inputs, pace: Pace, *columns: str) -> DataFrame:
+    """The same with each event once, as ``event_id`` and only the ``columns`` that are asked for.
 
     A redelivery may come arbitrarily late, so there is no watermark: the state keeps every event id, and
     nothing else, spread evenly over the shuffle partitions. Spark would send every copy of an event to the
-    task that keeps its id, so each task first thins out the copies among its own rows.
+    task that keeps its id, so each task first thins out the copies among its own rows. That takes Arrow, because
+    a stream has no built-in way to do it without a second state as large as the first.
     """
-    events = valid_events(inputs, pace)
+    events = valid_events(inputs, pace).select("event_id", *columns)
     return events.mapInArrow(_first_copies, events.schema).dropDuplicates(["event_id"])
 
 

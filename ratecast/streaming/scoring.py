@@ -1,4 +1,8 @@
-"""Streams that hold arriving ratings against a saved model. The model is loaded once, when a run starts."""
+"""Streams that hold arriving ratings against a saved model.
+
+The first run copies the model to ``frozen_model`` in its output folder, and later runs use that copy. So a table
+never mixes two models, even if the saved one is replaced during a stop.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.features import utc_day
 from ratecast.functions.metrics import pooled_rmse
-from ratecast.operators.effects import AdditiveModel
+from ratecast.operators.effects import AGE, AdditiveModel
+from ratecast.schemas import INPUT_SCHEMAS
 from ratecast.sources.inputs import Inputs
-from ratecast.sources.models import load_model
+from ratecast.sources.models import load_model, save_model
 from ratecast.sources.outputs import KeyedTable, Table
 from ratecast.streaming.runner import MicroBatch, Pace, distinct_events, run_stream
 
@@ -18,14 +23,14 @@ def score_ratings(
     spark: SparkSession, model_dir: str, input_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each event once to ``scored_events``, with its prediction and residual; both null if it is cold."""
-    model = load_model(Table(spark, model_dir))
+    model = _frozen_model(spark, model_dir, output_dir)
     scored = Table(spark, f"{output_dir}/scored_events")
 
     def take(batch: MicroBatch) -> None:
         columns = ["event_id", "user_id", "movie_id", "rating", "prediction", "residual"]
         batch.append(scored, _residuals(model, batch).select(columns))
 
-    run_stream(distinct_events(Inputs(spark, input_dir), pace), output_dir, pace, take)
+    run_stream(_events_for(model, Inputs(spark, input_dir), pace), output_dir, pace, take)
     return scored.read()
 
 
@@ -36,7 +41,7 @@ def monitor_daily_rmse(
 
     No day is ever closed, so an event corrects its day however late it comes.
     """
-    model = load_model(Table(spark, model_dir))
+    model = _frozen_model(spark, model_dir, output_dir)
     days = daily_scores(spark, output_dir)
     residual = F.col("residual")
 
@@ -49,7 +54,7 @@ def monitor_daily_rmse(
         )
         batch.upsert(days, events)
 
-    run_stream(distinct_events(Inputs(spark, input_dir), pace), output_dir, pace, take)
+    run_stream(_events_for(model, Inputs(spark, input_dir), pace, "received_at"), output_dir, pace, take)
     return days.read().drop("squared_error")
 
 
@@ -58,6 +63,19 @@ def daily_scores(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/daily_scores", ["received_day"], _add_days)
 
 
+def _frozen_model(spark: SparkSession, model_dir: str, output_dir: str) -> AdditiveModel:
+    frozen = Table(spark, f"{output_dir}/frozen_model")
+    if not frozen.latest():
+        save_model(load_model(Table(spark, model_dir)), frozen)
+    return load_model(frozen)
+
+
+def _events_for(model: AdditiveModel, inputs: Inputs, pace: Pace, *columns: str) -> DataFrame:
+    keys = ["rated_at" if factor == AGE else factor.key for factor in model.tables]
+    needed = {"user_id", "movie_id", "rating", *keys, *columns}
+    return distinct_events(inputs, pace, *[name for name in INPUT_SCHEMAS["rating_feed"].names if name in needed])
+
+
 def _residuals(model: AdditiveModel, batch: MicroBatch) -> DataFrame:
     return model.narrowed_to(batch.rows, batch.n_rows).residuals(batch.rows)
 

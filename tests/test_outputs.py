@@ -1,13 +1,20 @@
+from contextlib import nullcontext
+from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.errors import IntegrityError, MissingTableError
-from ratecast.scratch import materialize, shared_folder, small_table
-from ratecast.sources.outputs import KeyedTable, Table
+from ratecast.errors import IntegrityError, MissingTableError, RatecastError
+from ratecast.scratch import Generations, materialize, shared_folder, small_table
+from ratecast.sources.outputs import GUARD_NAME, KeyedTable, Table
 from tests.samples import rows_of
+from tests.stops import stopped_at
 
 
 def ids(table):
@@ -74,6 +81,61 @@ def test_upserts_are_folded_in_and_only_own_versions_are_removed(spark, tmp_path
     assert earlier_run <= set(tmp_path.rglob("*"))
 
 
+def assert_plain_readers_fail(spark, folder):
+    readers = [
+        lambda: spark.read.parquet(folder).count(),
+        lambda: spark.read.schema("id bigint").parquet(folder).count(),
+        lambda: pq.read_table(folder),
+        lambda: duckdb.connect().sql(f"SELECT * FROM '{folder}/**/*.parquet'").fetchall(),
+    ]
+    for read in readers:
+        with pytest.raises(Exception, match=GUARD_NAME):
+            read()
+
+
+@pytest.mark.parametrize("event", ["rerun", "stopped write"])
+def test_a_plain_reader_gets_the_rows_or_fails(spark, tmp_path, event):
+    folder = str(tmp_path / "numbers")
+    Table(spark, folder).replace(spark.range(2))
+    Table(spark, folder).append(spark.range(2, 3))
+    assert sorted(rows_of(spark.read.parquet(folder), "id")) == [(0,), (1,), (2,)]
+    assert pq.read_table(folder).num_rows == 3
+
+    with stopped_at("numbers") if event == "stopped write" else nullcontext():
+        Table(spark, folder).replace(spark.range(3))
+    assert_plain_readers_fail(spark, folder)
+    Table(spark, folder).append(spark.range(3, 4))
+    assert_plain_readers_fail(spark, folder)
+    assert ids(Table(spark, folder)) == [0, 1, 2, 3]
+
+
+def test_unmerged_changes_are_read_only_by_their_own_rule(spark, tmp_path):
+    folder, change = str(tmp_path), small_table(spark, [(1, 1)], "id bigint, n bigint")
+    table = KeyedTable(spark, folder, ["id"], add_up)
+    table.upsert(spark.range(20_000).withColumn("n", F.xxhash64("id") % 1000))
+    assert Table(spark, folder).read().count() == spark.read.parquet(folder).count() == 20_000
+    for _ in range(3):
+        table.upsert(change)
+    assert table.require().appended_bytes < table.require().base_bytes / 20
+
+    assert_plain_readers_fail(spark, folder)
+    for other in (Table(spark, folder), KeyedTable(spark, folder, ["id"], DataFrame.distinct)):
+        for use in (other.read, partial(other.append, change)):
+            with pytest.raises(RatecastError, match="add_up"):
+                use()
+    table.compact()
+    assert Table(spark, folder).read().count() == 20_000
+
+
+def test_a_loop_keeps_only_its_newest_states(spark):
+    store, rows, folders = Generations(keep=2), spark.range(3), []
+    for _ in range(4):
+        rows = store(rows.selectExpr("id + 1 AS id"))
+        folders.append(Path(urlparse(rows.inputFiles()[0]).path).parent)
+    assert sorted(rows_of(rows)) == [(4,), (5,), (6,)]
+    assert [folder.exists() for folder in folders] == [False, False, True, True]
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     assert shared_folder(spark) == str(folder)

@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ratecast.errors import SchemaMismatchError
+from ratecast.cli import export_table
+from ratecast.errors import RatecastError, SchemaMismatchError
 from ratecast.plans.training import train_model
 from ratecast.queries import streams
-from ratecast.sources.outputs import KeyedTable, Table
+from ratecast.sources.outputs import GUARD_NAME, KeyedTable, Table
 from ratecast.streaming import effects, runner, scoring, tables
 from ratecast.streaming.runner import Pace
 from tests.comparison import assert_same_rows, run_sql
@@ -77,6 +78,33 @@ def test_restarts_lose_and_double_nothing(
     assert_same_rows(run(), run_sql(statement, awkward_dir))
 
 
+@pytest.mark.parametrize("job, statement", [(case[0], case[3]) for case in STREAMS[-2:]], ids=["events", "days"])
+def test_a_model_that_is_replaced_during_a_stop_is_not_used(spark, configure, awkward_dir, tmp_path, job, statement):
+    configure("spark.sql.shuffle.partitions", "2")
+    feed, saved = awkward_tables()["rating_feed"], f"{tmp_path}/model"
+    inputs = write_inputs(tmp_path / "in", rating_feed=feed[::2])
+    train_model(spark, awkward_dir, saved)
+    job(spark, saved, inputs, f"{tmp_path}/out")
+    train_model(spark, awkward_dir, saved, ["movie"], penalty=0)
+    deliver(inputs, "rating_feed", feed[1::2])
+    assert_same_rows(job(spark, saved, inputs, f"{tmp_path}/out"), run_sql(statement, awkward_dir))
+
+
+def test_every_way_to_read_the_user_effects_is_right_or_fails(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "2")
+    inputs, out = write_inputs(tmp_path / "in", ratings=awkward_tables()["ratings"]), f"{tmp_path}/out"
+    for part in range(3):
+        deliver(inputs, "rating_feed", random_events(60, 8, 8)[part::3])
+    returned = effects.track_user_effects(spark, inputs, out, penalty=2, pace=ONE_FILE_AT_A_TIME).toArrow()
+    exported = export_table(spark, out, "user_effects", f"{tmp_path}/plain")
+    for rows in (effects.user_effects(spark, out).read(), exported):
+        assert_same_rows(rows.select(returned.column_names), returned)
+    with pytest.raises(RatecastError, match="merges its changes"):
+        Table(spark, f"{out}/user_effects").read()
+    with pytest.raises(Exception, match=GUARD_NAME):
+        spark.read.parquet(f"{out}/user_effects").count()
+
+
 def test_a_table_refuses_batches_from_another_checkpoint(spark, awkward_dir, tmp_path):
     rows = tables.track_latest_ratings(spark, awkward_dir, f"{tmp_path}/first")
     first, second = (tables.current_ratings(spark, f"{tmp_path}/{name}") for name in ("first", "second"))
