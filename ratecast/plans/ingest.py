@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ratecast.errors import IntegrityError
 from ratecast.operators.catalogue import enrich, with_year_features
+from ratecast.operators.joins import attach, store_lookup
 from ratecast.operators.merges import latest_movies
 from ratecast.plans.stages import Stages
 from ratecast.schemas import RATING_COLUMNS
 from ratecast.scratch import materialize
 from ratecast.session import concurrently
-from ratecast.sources.archives import read_archives, unpack
+from ratecast.sources.archives import pending_loads, read_archives, unpack
 from ratecast.sources.outputs import Table
 from ratecast.sources.text import (
     MOVIES_FILE,
@@ -31,9 +31,7 @@ from ratecast.sources.text import (
 
 log = logging.getLogger(__name__)
 
-ARCHIVES_PER_LOAD = 1_000_000
-# Each load scans the archive ids again, so very many archives make larger loads rather than more of them.
-MAX_LOADS_PER_RUN = 32
+BYTES_PER_LOAD = 256 << 30
 
 
 def quarantine_rating_lines(
@@ -49,12 +47,14 @@ def ingest_rating_files(spark: SparkSession, input_dir: str, output_dir: str, se
 
     ``input_dir`` holds the tables ``rating_lines`` and ``movie_lines``, or else ``ratings.dat`` and
     ``movies.dat`` files at any depth. Bad lines go to ``rejected_rating_lines`` and ``rejected_movie_lines``.
-    The new table replaces the old one only if its rows and the rejected lines add up to the input.
+    The new table replaces the old one only if its rows and the rejected lines add up to a separate count
+    of the input.
     """
     lines = read_export(spark, input_dir, "rating_lines", RATINGS_FILE)
     parse = partial(materialize, parse_rating_lines(lines, separator).withColumn("line_text", _rejected_text()))
     load_catalogue = partial(load_catalogue_export, spark, input_dir, output_dir, separator)
-    parsed, movies, n_lines = concurrently(spark, [parse, load_catalogue, lines.count])
+    count_input = read_export(spark, input_dir, "rating_lines", RATINGS_FILE, numbered=False).count
+    parsed, movies, n_lines = concurrently(spark, [parse, load_catalogue, count_input])
     n_rejected = _quarantine_rating_lines(parsed, output_dir).count()
 
     def check_nothing_is_lost(written: DataFrame) -> None:
@@ -89,23 +89,21 @@ def extract_lines(spark: SparkSession, input_dir: str, output_dir: str, member:
 
 
 def ingest_archives(
-    spark: SparkSession, input_dir: str, output_dir: str, archives_per_load: int = ARCHIVES_PER_LOAD
+    spark: SparkSession, input_dir: str, output_dir: str, bytes_per_load: int = BYTES_PER_LOAD
 ) -> DataFrame:
     """Load zip archives into ``ratings`` with titles and genres, ``movies`` and ``quarantine``.
 
     ``input_dir`` holds zip files, or the table ``rating_archives``. Archives are unpacked into
     ``parsed_lines`` a load at a time. A load is committed together with the list of its archives, so a later
-    run takes only those that are missing, be they new or left over from a stop.
+    run takes only those that are missing, be they new or left over from a stop. A zip file that has changed
+    is loaded again, and what came of it before is retired from all three tables.
     """
     parsed = Table(spark, f"{output_dir}/parsed_lines")
-    loaded = _of_kind(parsed.read(), "archive").select("archive_id", "file_name") if parsed.latest() else None
-    pending = read_archives(spark, input_dir, loaded)
-    n_pending = pending.count()
-    if n_pending or loaded is None:
-        for load in _cut_by_id(pending, min(math.ceil(n_pending / archives_per_load), MAX_LOADS_PER_RUN)):
-            parsed.append(_parse_archives(load), partition_by="kind")
-
-    lines = parsed.read()
+    loaded = _of_kind(parsed.read(), "archive") if parsed.latest() else None
+    for load in pending_loads(spark, input_dir, loaded, bytes_per_load):
+        parsed.append(_parse_archives(load), partition_by="kind")
+
+    lines = parsed.read() if loaded is None else _last_attempts(parsed.read())
     stages = Stages(spark, output_dir, {"parsed_lines": parsed.require().version})
     faults = _of_kind(lines, "rejected").select("archive_id", "file_name", "member", "line_no", "line_text", "reason")
     catalogue = latest_movies(_of_kind(lines, "movie"), order=["archive_id", "member_no", "line_no"])
@@ -119,15 +117,10 @@ def _quarantine_rating_lines(parsed: DataFrame, output_dir: str) -> DataFrame:
     return Table(parsed.sparkSession, f"{output_dir}/rejected_rating_lines").replace(faults)
 
 
-def _cut_by_id(archives: DataFrame, n_loads: int) -> list[DataFrame]:
-    """About equally large ranges of ``archive_id``, which let the scan skip the other archives."""
-    if n_loads <= 1:
-        return [archives]
-    archive_id = F.col("archive_id")
-    cuts = archives.agg(F.percentile_approx(archive_id, [load / n_loads for load in range(1, n_loads)])).first()[0]
-    starts = [F.lit(True), *[archive_id > cut for cut in cuts]]
-    ends = [*[archive_id <= cut for cut in cuts], F.lit(True)]
-    return [archives.where(start & end) for start, end in zip(starts, ends)]
+def _last_attempts(lines: DataFrame) -> DataFrame:
+    retried = _of_kind(lines, "archive").where(F.col("attempt") > 1)
+    last = store_lookup(retried.groupBy("archive_id").agg(F.max("attempt").alias("last_attempt")), "archive_id")
+    return attach(lines, last).where(F.col("attempt") == F.coalesce("last_attempt", F.lit(1)))
 
 
 def _parse_archives(archives: DataFrame) -> DataFrame:
@@ -147,10 +140,10 @@ def _parse_archives(archives: DataFrame) -> DataFrame:
     kind = F.when(F.isnotnull("reason"), "rejected").when(is_entry, "movie").otherwise("rating")
     kinds = F.when(F.col("line_no") > 1, F.array(kind)).otherwise(F.array(kind, F.lit("archive")))
     # Good rating lines are nearly all of the rows, and need no more of their origin than the archive.
-    place = ("file_name", "member", "member_no", "line_no")
+    place = ("file_name", "stamp", "member", "member_no", "line_no")
     origin = [F.when(F.col("kind") != "rating", F.col(name)).alias(name) for name in place]
     fields = [*RATING_COLUMNS, "title", "genres", _rejected_text().alias("line_text"), "reason"]
-    return lines.withColumn("kind", F.explode(kinds)).select("archive_id", *origin, *fields, "kind")
+    return lines.withColumn("kind", F.explode(kinds)).select("archive_id", "attempt", *origin, *fields, "kind")
 
 
 def _of_kind(lines: DataFrame, kind: str) -> DataFrame:

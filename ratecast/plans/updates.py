@@ -11,7 +11,8 @@ from ratecast.operators.merges import INSERTED, UNCHANGED, latest_ratings, lates
 from ratecast.plans.datasets import quarantine_ratings
 from ratecast.plans.ingest import load_catalogue_export
 from ratecast.plans.stages import Stages
-from ratecast.schemas import PAIR_COLUMNS
+from ratecast.schemas import PAIR_COLUMNS, RATING_COLUMNS
+from ratecast.scratch import materialize
 from ratecast.sources.inputs import Inputs
 from ratecast.sources.models import model_recipe, model_rows
 from ratecast.sources.outputs import KeyedTable, Table
@@ -78,10 +79,14 @@ def refresh_model(spark: SparkSession, input_dir: str, output_dir: str, delivery
     feed = inputs.valid("rating_feed").withColumn("delivery", _delivery_name(delivery))
     checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("event_id")))
     applied = current.note()
-    for name, content in sorted(feed.groupBy("delivery").agg(checksum).collect()):
-        if applied.get(name) != content:
-            applied = applied | {name: content}
-            current.upsert(feed.where(F.col("delivery") == name), applied)
+    due = sorted(dict(feed.groupBy("delivery").agg(checksum).collect()).items() - applied.items())
+    if due:
+        # With a folder per delivery, each upsert reads its own events and no others.
+        wanted = feed.where(F.col("delivery").isin([name for name, _ in due])).select(*RATING_COLUMNS, "delivery")
+        feed = materialize(wanted, partition_by="delivery")
+    for name, content in due:
+        applied = applied | {name: content}
+        current.upsert(feed.where(F.col("delivery") == name), applied)
     refit_if_stale()
     return model_rows(saved)
 

@@ -45,8 +45,8 @@ def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that hold no readable rating lines, each with the reason, to be asked for again."""
-    unpacked = archives.unpack(archives.read_archives(spark, data_dir), [text.RATINGS_FILE])
-    return text.rejected(unpacked).select("archive_id", "file_name", "reason")
+    faults = archives.find_faults(archives.read_archives(spark, data_dir), [text.RATINGS_FILE])
+    return faults.select("archive_id", "file_name", "reason")
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

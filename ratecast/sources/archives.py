@@ -2,32 +2,35 @@
 
 Archives are rows with ``archive_id``, ``file_name`` and ``zip_bytes``, so Spark spreads them over its
 tasks. Members are inflated block by block: a task holds an archive's compressed bytes, never its text.
-Inflating cannot be shared, but the blocks of a large archive are dealt out to many tasks for all further work.
+Inflating cannot be shared, but the blocks are dealt out to many tasks, which split and parse their lines.
 """
 
 from __future__ import annotations
 
 import io
 import lzma
+import math
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratecast.files import list_files
 from ratecast.operators.joins import attach, distinct_keys, measure_lookup
-from ratecast.operators.ranking import with_position
+from ratecast.operators.ranking import with_position, with_total_before
 from ratecast.session import shuffle_partitions
 from ratecast.sources.inputs import Inputs
 
 BLOCK_BYTES = 1 << 20
-LARGE_ARCHIVE_BYTES = 1 << 19
+# A file counts at least this much towards a load, which bounds the list of a load's files too.
+MIN_FILE_BYTES = 1 << 20
 
 # Everything that the standard library raises for damaged, encrypted or unsupported zip data.
 _UNREADABLE = (
@@ -42,101 +45,143 @@ _UNREADABLE = (
     ValueError,
 )
 
-_BLOCK_SCHEMA = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "file_name": pa.string(),
-        "member": pa.string(),
-        "member_no": pa.int32(),
-        "first_line_no": pa.int64(),
-        "lines": pa.list_(pa.string()),
-        "reason": pa.string(),
-    }
-)
+_BLOCK_FIELDS = "member string, member_no int, first_line_no bigint, text string, reason string"
 
 
 def unpack(archives: DataFrame, members: Sequence[str]) -> DataFrame:
     """One row per line of the members that have one of these names, in any folder of the archive.
 
-    Columns: ``archive_id``, ``file_name``, ``member`` (its full name), ``member_no`` (its stored position),
+    Columns: those of the archive but its bytes, ``member`` (its full name), ``member_no`` (its stored position),
     ``line_no``, ``line_text`` and a null ``reason``. An archive that gives no lines for a name has one row
     without a line instead, whose ``reason`` is ``no_content``, ``unreadable``, ``missing_member`` or
     ``empty_member``. So every archive appears in the result.
     """
-    names = tuple(members)
+    blocks = _open_each(archives, partial(_archive_blocks, names=tuple(members)))
+    blocks = blocks.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "member_no", "first_line_no")
+    lines = blocks.select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text"))
+    line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
+    return lines.select(*archives.drop("zip_bytes").columns, "member", "member_no", line_no, "line_text", "reason")
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending, size = [], 0
-            for archive in batch.to_pylist():
-                for block, n_bytes in _archive_blocks(archive.pop("zip_bytes"), names):
-                    pending.append(archive | block)
-                    size += n_bytes
-                    if size >= BLOCK_BYTES:
-                        yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
-                        pending, size = [], 0
-            yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
 
-    def inflate(condition: Column) -> DataFrame:
-        chosen = archives.where(condition).select("archive_id", "file_name", "zip_bytes")
-        return chosen.mapInArrow(to_blocks, from_arrow_schema(_BLOCK_SCHEMA))
+def find_faults(archives: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Only the rows of :func:`unpack` that have a ``reason``, without decoding any line."""
+    faults = _open_each(archives, partial(_archive_blocks, names=tuple(members), with_lines=False))
+    return faults.drop("member_no", "first_line_no", "text")
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives of a folder: its table ``rating_archives`` if it has one, else its zip files at any depth."""
+    inputs = Inputs(spark, folder)
+    if inputs.has("rating_archives"):
+        return inputs.check("rating_archives").table("rating_archives")
+    return next(_zip_file_loads(spark, folder, None, math.inf)).drop("attempt", "stamp")
 
-    is_large = (F.length("zip_bytes") > LARGE_ARCHIVE_BYTES).eqNullSafe(True)
-    tasks = shuffle_partitions(archives.sparkSession)
-    blocks = inflate(~is_large).union(inflate(is_large).repartition(tasks, "archive_id", "member_no", "first_line_no"))
-    lines = blocks.select("*", F.posexplode_outer("lines").alias("offset", "line_text"))
-    line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
-    return lines.select("archive_id", "file_name", "member", "member_no", line_no, "line_text", "reason")
 
+def pending_loads(spark: SparkSession, folder: str, loaded: DataFrame | None, load_bytes: float) -> Iterator[DataFrame]:
+    """The archives of a folder that are still to be loaded, in loads of whole files of about ``load_bytes``.
 
-def read_archives(spark: SparkSession, folder: str, loaded: DataFrame | None = None) -> DataFrame:
-    """The archives of a folder: its table ``rating_archives`` if it has one, else its zip files at any depth.
+    A load filters on the paths of its files, so its scan opens no others. Archives come with an ``attempt``, from 1,
+    and a ``stamp``. ``loaded`` has those two, ``archive_id`` and ``file_name`` of what earlier runs took; without it
+    there is always at least one load.
 
-    ``loaded`` holds ``archive_id`` and ``file_name`` of the archives that an earlier run took. They are left
-    out, and those that were delivered before the first missing one are not even read.
+    A zip file whose length or time has changed is pending again, under its old id and the next attempt. So one
+    that was caught in mid-upload is not lost. The rows of a table are taken never to change.
     """
     inputs = Inputs(spark, folder)
     if not inputs.has("rating_archives"):
-        return _read_zip_files(spark, folder, loaded)
-    archives = inputs.check("rating_archives").table("rating_archives")
+        yield from _zip_file_loads(spark, folder, loaded, load_bytes)
+        return
+    archives = _with_origin(inputs.check("rating_archives").table("rating_archives"))
+    missing = archives if loaded is None else archives.join(loaded.select("archive_id"), "archive_id", "left_anti")
+    files = missing.groupBy("origin", "origin_bytes").agg(F.min("archive_id").alias("earliest"))
+    for in_load, earliest in _cut_into_loads(files, load_bytes, at_least_one=loaded is None):
+        is_recent = F.col("archive_id") >= earliest
+        load = archives.where(in_load & is_recent).select("archive_id", "file_name", "zip_bytes")
+        if loaded is not None:
+            load = attach(load, distinct_keys(loaded.where(is_recent), "archive_id"), "left_anti")
+        yield load.withColumns({"attempt": F.lit(1), "stamp": F.lit("")})
+
+
+def _zip_file_loads(
+    spark: SparkSession, folder: str, loaded: DataFrame | None, load_bytes: float
+) -> Iterator[DataFrame]:
+    """New files are numbered in the order of their paths, from 1 or after those that are loaded."""
+    delivered = F.unix_micros(F.col("_metadata.file_modification_time")).alias("earliest")
+    files = list_files(spark, folder, name_pattern="*.[zZ][iI][pP]")
+    files = _with_origin(files.select(F.col("path").alias("file_name"), F.col("content").alias("zip_bytes"), delivered))
+    listed = files.drop("zip_bytes").withColumn("stamp", F.concat_ws(":", "origin_bytes", "earliest"))
+
+    last_id, last = 0, F.lit(None).cast("struct<attempt int, archive_id bigint, stamp string>")
     if loaded is None:
-        return archives
-    first_missing = archives.join(loaded, "archive_id", "left_anti").agg(F.min("archive_id")).first()[0]
-    recent = F.col("archive_id") >= F.lit(first_missing)
-    return attach(archives.where(recent), distinct_keys(loaded.where(recent), "archive_id"), "left_anti")
+        listed = listed.withColumn("last", last)
+    else:
+        attempts = loaded.groupBy("file_name").agg(F.max(F.struct("attempt", "archive_id", "stamp")).alias("last"))
+        listed, last_id = listed.join(attempts, "file_name", "left"), loaded.agg(F.max("archive_id")).first()[0] or 0
+    pending = listed.where(~F.col("stamp").eqNullSafe(F.col("last.stamp")))
+    numbers = {
+        "archive_id": F.coalesce("last.archive_id", F.col("position") + last_id + 1),
+        "attempt": F.coalesce("last.attempt", F.lit(0)) + 1,
+    }
+    pending = with_position(pending, [F.isnotnull("last"), F.col("file_name")]).withColumns(numbers)
 
+    for in_load, earliest in _cut_into_loads(pending, load_bytes, at_least_one=loaded is None):
+        wanted = measure_lookup(pending.where(in_load).select("file_name", *numbers, "stamp"), "file_name")
+        load = attach(files.where(in_load & (F.col("earliest") >= earliest)), wanted, "inner")
+        yield load.select("archive_id", "file_name", "zip_bytes", "attempt", "stamp")
 
-def _read_zip_files(spark: SparkSession, folder: str, loaded: DataFrame | None) -> DataFrame:
-    """Files are numbered in the order of their paths, from 1 or after those that are loaded."""
-    delivered = F.unix_micros(F.col("_metadata.file_modification_time")).alias("delivered")
-    files = list_files(spark, folder, name_pattern="*.[zZ][iI][pP]")
-    files = files.select(F.col("path").alias("file_name"), F.col("content").alias("zip_bytes"), delivered)
-    missing, last_id = files, 0
-    if loaded is not None:
-        missing = files.join(loaded, "file_name", "left_anti")
-        last_id = loaded.agg(F.max("archive_id")).first()[0] or 0
-        files = files.where(F.col("delivered") >= F.lit(missing.agg(F.min("delivered")).first()[0]))
-    archive_id = (F.col("position") + last_id + 1).alias("archive_id")
-    numbered = with_position(missing.select("file_name"), [F.col("file_name")]).select("file_name", archive_id)
-    return attach(files, measure_lookup(numbered, "file_name"), "inner").select("archive_id", "file_name", "zip_bytes")
-
-
-def _archive_blocks(content: bytes | None, names: Sequence[str]) -> Iterator[tuple[dict, int]]:
-    """The blocks of lines and the faults of one archive, each with its size in bytes."""
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    """Add the file that a row is read from. Spark applies a filter on it to the list of files."""
+    return scan.withColumns({"origin": F.col("_metadata.file_path"), "origin_bytes": F.col("_metadata.file_size")})
+
+
+def _cut_into_loads(files: DataFrame, load_bytes: float, at_least_one: bool) -> list[tuple[Column, Column]]:
+    """For each load, the condition for its range of files and the smallest value of their column ``earliest``."""
+    origin, weight = F.col("origin"), F.greatest("origin_bytes", F.lit(MIN_FILE_BYTES))
+    bounds = [F.min(origin), F.max(origin), F.min("earliest")]
+    loads = files.agg(F.sum(weight), *bounds).collect()
+    n_bytes = loads[0][0] or 0
+    if n_bytes > load_bytes:
+        number = F.floor(F.col("total_before") / load_bytes)
+        loads = sorted(with_total_before(files, [origin], weight).groupBy(number).agg(*bounds).collect())
+    return [(origin.between(low, high), F.lit(earliest)) for _, low, high, earliest in loads if n_bytes or at_least_one]
+
+
+def _open_each(archives: DataFrame, blocks_of: Callable[[bytes | None], Iterator[dict]]) -> DataFrame:
+    """The blocks of every archive, each with the archive's other columns."""
+    schema = StructType([*archives.drop("zip_bytes").schema, *StructType.fromDDL(_BLOCK_FIELDS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pending, size = [], 0
+            for archive in batch.to_pylist():
+                for block in blocks_of(archive.pop("zip_bytes")):
+                    pending.append(archive | block)
+                    size += len(block.get("text", ""))
+                    if size >= BLOCK_BYTES:
+                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                        pending, size = [], 0
+            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    return archives.mapInArrow(to_blocks, schema)
+
+
+def _archive_blocks(content: bytes | None, names: Sequence[str], with_lines: bool = True) -> Iterator[dict]:
+    """The faults of one archive, and its blocks of lines."""
     archive = _open_if_intact(content) if content else None
     if archive is None:
-        yield {"reason": "unreadable" if content else "no_content"}, 0
+        yield {"reason": "unreadable" if content else "no_content"}
         return
     for name in names:
         entries = [(no, entry) for no, entry in enumerate(archive.infolist()) if entry.filename.split("/")[-1] == name]
         if not any(entry.file_size for _, entry in entries):
-            yield {"member": name, "reason": "empty_member" if entries else "missing_member"}, 0
-        for member_no, entry in entries:
-            member, line_no = {"member": entry.filename, "member_no": member_no}, 1
-            with archive.open(entry) as stream:
-                for lines, n_bytes in _line_blocks(stream):
-                    yield member | {"first_line_no": line_no, "lines": lines}, n_bytes
-                    line_no += len(lines)
+            yield {"member": name, "reason": "empty_member" if entries else "missing_member"}
+        for member_no, entry in entries if with_lines else []:
+            line_no = 1
+            for text in _text_blocks(archive, entry):
+                yield {"member": entry.filename, "member_no": member_no, "first_line_no": line_no, "text": text}
+                line_no += text.count("\n") + 1
 
 
 def _open_if_intact(content: bytes) -> zipfile.ZipFile | None:
@@ -152,8 +197,8 @@ def _open_if_intact(content: bytes) -> zipfile.ZipFile | None:
     return archive
 
 
-def _line_blocks(stream: BinaryIO) -> Iterator[tuple[list[str], int]]:
-    """Blocks end at a line end, which cuts neither a CRLF nor a UTF-8 sequence."""
-    while block := stream.read(BLOCK_BYTES) + stream.readline():
-        text = block.decode("utf-8", "replace").replace("\r\n", "\n")
-        yield text.removesuffix("\n").split("\n"), len(block)
+def _text_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[str]:
+    """Whole lines with LF between them. Blocks end at a line end, which cuts neither a CRLF nor a UTF-8 sequence."""
+    with archive.open(entry) as stream:
+        while block := stream.read(BLOCK_BYTES) + stream.readline():
+            yield block.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")

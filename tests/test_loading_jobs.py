@@ -1,5 +1,8 @@
 """Ingest, validation and merges. The malformed lines are made up for the tests."""
 
+import os
+import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -14,7 +17,17 @@ from ratecast.sources.outputs import Table
 from ratecast.sources.text import accepted
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import awkward_tables, deliver, read_input, rows_of, write_inputs, zip_of
+from tests.large import bytes_read, watching_plans
+from tests.samples import (
+    awkward_tables,
+    deliver,
+    random_events,
+    random_ratings,
+    read_input,
+    rows_of,
+    write_inputs,
+    zip_of,
+)
 from tests.stops import commits, rewritten_since, stopped_at
 
 
@@ -26,9 +39,12 @@ def test_archives_are_ingested_as_a_plain_unzip_would(spark, request, folder):
 
 
 def test_a_stopped_ingest_loads_no_archive_twice(spark, as_if_large, awkward_dir, tmp_path):
+    inputs = str(tmp_path / "in")
+    for part in range(4):
+        deliver(inputs, "rating_archives", read_input(awkward_dir, "rating_archives")[part::4])
     with stopped_at("parsed_lines", after=2):
-        ingest.ingest_archives(spark, awkward_dir, str(tmp_path), archives_per_load=2)
-    resumed = ingest.ingest_archives(spark, awkward_dir, str(tmp_path), archives_per_load=2)
+        ingest.ingest_archives(spark, inputs, str(tmp_path), bytes_per_load=1)
+    resumed = ingest.ingest_archives(spark, inputs, str(tmp_path), bytes_per_load=1)
     expected, _ = brute_force.ingested_archives(read_input(awkward_dir, "rating_archives"))
     assert Counter(rows_of(resumed)) == Counter(expected)
 
@@ -60,6 +76,40 @@ def test_new_zip_files_add_ratings_and_correct_earlier_titles(spark, tmp_path):
     ]
 
 
+def test_a_zip_caught_in_mid_upload_loads_exactly_once_when_it_is_whole(spark, tmp_path):
+    drop, out = tmp_path / "drop", str(tmp_path / "out")
+    drop.mkdir()
+    whole = zip_of({"ratings.dat": "1::2::3::4\n1::2::5::6", "movies.dat": "2::Film"})
+
+    def ingested():
+        ratings = ingest.ingest_archives(spark, str(drop), out)
+        faults = rows_of(Table(spark, f"{out}/quarantine").read(), "archive_id", "reason")
+        return sorted(rows_of(ratings, "archive_id", "rating")), faults
+
+    (drop / "a.zip").write_bytes(whole[:-20])
+    (drop / "b.zip").write_bytes(zip_of({"ratings.dat": "7::2::1::8", "movies.dat": "3::Other"}))
+    assert ingested() == ([(2, 1.0)], [(1, "unreadable")])
+    (drop / "a.zip").write_bytes(whole)
+    assert ingested() == ([(1, 3.0), (1, 5.0), (2, 1.0)], [])
+    os.utime(drop / "a.zip", (1, 1))
+    assert ingested() == ([(1, 3.0), (1, 5.0), (2, 1.0)], [])
+    before = commits(out)
+    ingested()
+    assert not rewritten_since(before, out)
+
+
+def test_four_loads_read_the_bytes_of_a_folder_once(spark, as_if_large, tmp_path):
+    drop, padding = tmp_path / "drop", random.Random(1).randbytes(2 << 20)
+    drop.mkdir()
+    for number in range(8):
+        (drop / f"{number} é.zip").write_bytes(zip_of({"ratings.dat": f"{number}::2::3::4", "padding": padding}))
+    folder_bytes, before = sum(path.stat().st_size for path in drop.iterdir()), bytes_read(spark)
+    ratings = ingest.ingest_archives(spark, str(drop), f"{tmp_path}/out", bytes_per_load=folder_bytes // 4 - 100)
+    assert 1 <= (bytes_read(spark) - before) / folder_bytes < 1.1
+    assert len(commits(tmp_path)["parsed_lines"]) == 4
+    assert sorted(rows_of(ratings, "archive_id", "user_id")) == [(number + 1, number) for number in range(8)]
+
+
 def test_text_files_are_ingested_and_a_rerun_replaces_the_table(spark, tmp_path):
     export, out = tmp_path / "export", str(tmp_path / "out")
     export.mkdir()
@@ -138,3 +188,14 @@ def test_a_stopped_refresh_keeps_the_old_model_and_resumes(spark, awkward_dir, t
     before = commits(out)
     updates.refresh_model(spark, inputs, out)
     assert not rewritten_since(before, out)
+
+
+def test_a_refresh_reads_the_feed_twice_however_many_deliveries_it_has(spark, configure, tmp_path):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    tables = {"ratings": random_ratings(20, 5, 5), "movies": [], "rating_feed": random_events(30, 5, 5)}
+    inputs, plans = write_inputs(tmp_path / "in", **tables), []
+    with watching_plans(spark, plans.append):
+        model = updates.refresh_model(spark, inputs, f"{tmp_path}/out", delivery="day")
+    assert_same_rows(model, run_sql(effects.REFRESH_MODEL_SQL, inputs))
+    assert "".join(plans).count("rating_feed.parquet") == 2
+    assert len(re.findall(r"PartitionFilters: \[[^]]*delivery#\d+ = 2020", "".join(plans))) == 7
