@@ -1,6 +1,7 @@
 import pytest
 
 from ratecast.operators import cells, tuning
+from ratecast.operators.backtest import backtest_by_year
 from ratecast.operators.evaluation import Candidate, Evaluator
 from ratecast.operators.joins import HotKeys
 from ratecast.plans.training import cross_validate
@@ -8,7 +9,7 @@ from ratecast.queries import tuning as queries
 from ratecast.scratch import small_table
 from ratecast.sources.outputs import Table
 from tests import brute_force
-from tests.comparison import assert_same_rows, run_sql
+from tests.large import watching_plans
 from tests.samples import HUGE_ID, frame, random_movies, random_ratings, read_input, rows_of
 
 CANDIDATES = [(), (2.0,), (0.0, 7.0), (1.0, 0.0, 3.0), (0.0, 0.0, 0.0, 0.0), (4.0, 3.0, 2.0, 1.0)]
@@ -88,6 +89,24 @@ def test_cross_validation_can_be_recomputed_from_the_written_folds(spark, awkwar
     assert sorted(rows_of(curve)) == expected
 
 
-def test_a_long_history_is_backtested_in_several_passes(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(tuning, "YEARS_PER_PASS", 5)
-    assert_same_rows(queries.yearly_backtest(spark, awkward_dir), run_sql(queries.YEARLY_BACKTEST_SQL, awkward_dir))
+def test_stray_years_are_all_backtested_as_separate_fits_without_a_further_pass(spark, as_if_large):
+    clean, movies = random_ratings(600, 40, 30), random_movies(26)
+    strays = random_ratings(200, 44, 32, seed=1)
+    strays = [(*row[:3], -62_000_000_000 + number * 1_570_000_000) for number, row in enumerate(strays)]
+
+    def backtest(ratings):
+        plans = []
+        with watching_plans(spark, plans.append):
+            rows = rows_of(backtest_by_year(frame(spark, "ratings", ratings), frame(spark, "movies", movies)))
+        return sorted(rows), "".join(plans).count("Exchange")
+
+    expected, years = [], [brute_force.year_of(row[3]) for row in clean + strays]
+    for year in sorted(set(years)):
+        train = [row for row, own in zip(clean + strays, years) if own < year]
+        rows = [row for row, own in zip(clean + strays, years) if own == year]
+        errors = brute_force.Model(train, [4.75] * 3, movies).errors(rows) if train else []
+        rmse = brute_force.root_mean_square(errors) if errors else None
+        expected.append(pytest.approx((year, len(train), len(errors), len(rows) - len(errors), rmse), abs=1e-10))
+    found, n_exchanges = backtest(clean + strays)
+    assert len(found) > 200 and found == expected
+    assert n_exchanges == backtest(clean)[1]
