@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.joins import HotKeys, Lookup, attach, store_lookup
-from ratecast.scratch import materialize, store_and_measure
-from ratecast.session import concurrently
+from ratecast.functions.metrics import total
+from ratecast.operators.joins import HotKeys, Lookup, attach
+from ratecast.scratch import checkpoint, materialize, store_and_measure
 
 # Each flag, and the key that it is about.
 FLAGS = {"new_user": "user_id", "new_movie": "movie_id"}
@@ -26,16 +25,21 @@ def flag_new_keys(holdout: DataFrame, train: DataFrame) -> DataFrame:
 def flag_held_out_rows(rows: DataFrame, held_out: str) -> DataFrame:
     """:func:`flag_new_keys` of the rows that a boolean column marks, against all other rows.
 
-    What is joined is the set of new keys, which is far smaller than the set of known ones.
+    One scan sums up the users and the movies together. What is joined is the set of new keys, which is far
+    smaller than the set of known ones.
     """
+    is_held_out = F.col(held_out)
+    uses = rows.select(is_held_out, F.posexplode(F.array(*FLAGS.values())).alias("kind", "key"))
+    keys = uses.groupBy("kind", "key").agg(F.count_if(is_held_out).alias("n"), F.bool_and(is_held_out).alias("is_new"))
+    sizes = {key: F.count_if(F.col("is_new") & (F.col("kind") == kind)) for kind, key in enumerate(FLAGS.values())}
+    keys, measured = store_and_measure(checkpoint, keys.where(F.col("n") > 0), **sizes, n_uses=total("n"))
 
-    def new_keys(flag: str, key: str) -> Lookup:
-        return store_lookup(rows.groupBy(key).agg(F.bool_and(held_out).alias(flag)).where(flag), key)
-
-    holdout = rows.where(held_out)
+    holdout = rows.where(is_held_out)
     hot = HotKeys(holdout)
-    for keys in concurrently(rows.sparkSession, [partial(new_keys, *item) for item in FLAGS.items()]):
-        holdout = attach(holdout, keys, hot=hot)
+    for kind, (flag, key) in enumerate(FLAGS.items()):
+        counts = keys.where(F.col("kind") == kind).toDF("kind", key, "n", flag)
+        hot.use_counts(Lookup(counts, key, {}), measured["n_uses"] // len(FLAGS))
+        holdout = attach(holdout, Lookup.of_numbers(counts.where(flag).select(key, flag), key, measured[key]), hot=hot)
     return holdout.fillna(False, list(FLAGS))
 
 

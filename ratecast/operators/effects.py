@@ -186,12 +186,21 @@ def _fit_later_factors(
     sums = [F.sum(name).alias(name) for name in ("n", *[slot.residual for slot in slots])]
     unexplained = {slot.residual: F.col(slot.residual) - n * F.col(slot.effect) for slot in slots}
     effects = [slot.shrink(F.col(slot.residual) / n) for slot in slots]
-    tables = {}
+
+    def take_out(rows: DataFrame, table: Lookup) -> DataFrame:
+        joined = attach(rows, table.drop("n"), "inner", hot)
+        return joined.withColumns(unexplained).drop(*[slot.effect for slot in slots])
+
+    tables, centred, first = {}, left, previous
     for position, factor in enumerate(factors):
         hot.use_counts(previous, n_rows)
-        left = attach(left, previous.drop("n"), "inner", hot).withColumns(unexplained)
         pending = factors[position:]
-        left = reduce(_with_key, pending, left.drop(*[slot.effect for slot in slots]))
+        if position == 1 and (first.key, previous.key) == (MOVIE.key, USER.key):
+            # The ratings meet only the users again. The movies' effects and traits are joined to sums per movie.
+            left = take_out(_sum_per_movie(take_out(centred, previous), pending, sums), first)
+        else:
+            left = take_out(left, previous)
+        left = reduce(_with_key, pending, left)
         if len(pending) > 1 and not {MOVIE, USER} & set(pending):
             left = checkpoint(left.groupBy(*[coming.key for coming in pending]).agg(*sums))
         fitted = left.groupBy(factor.key).agg(*sums).select(factor.key, n, *effects)
@@ -199,6 +208,15 @@ def _fit_later_factors(
     return tables
 
 
+def _sum_per_movie(ratings: DataFrame, pending: Sequence[Factor], sums: Sequence[Column]) -> DataFrame:
+    """Ratings stay apart only by what the pending factors need of them. One time stands for all of its year."""
+    keys = [factor.key for factor in pending if factor.key in ratings.columns]
+    if AGE in pending and AGE.key not in keys:
+        keys.append(rating_year(F.col("rated_at")).alias("_year"))
+        sums = [*sums, F.min("rated_at").alias("rated_at")]
+    return ratings.groupBy(MOVIE.key, *keys).agg(*sums)
+
+
 def check_penalties(penalties: Sequence[float]) -> None:
     """Raise unless there are penalties and none is negative."""
     if not penalties or not all(penalty >= 0 for penalty in penalties):

@@ -37,6 +37,11 @@ class Lookup:
     measures: Mapping[str, Any]
     bounded: bool = False
 
+    @classmethod
+    def of_numbers(cls, rows: DataFrame, key: str, n_keys: int) -> Lookup:
+        """Stored rows that were counted on the way. No key may be null, and no column of variable width."""
+        return cls(rows, key, {"_n_keys": n_keys, "_n_null_keys": 0})
+
     @property
     def n_keys(self) -> int:
         return self.measures["_n_keys"]

@@ -79,18 +79,18 @@ def describe_strata(ratings: DataFrame, share: float = HOLDOUT_SHARE) -> DataFra
 
 def stratified_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``stratum`` and ``held_out``."""
-    drawn = _draw(_identify(ratings), share, seed, "holdout")
-    return drawn.withColumnRenamed("drawn", "held_out").drop("copy_no")
+    drawn = _draw(_identify(ratings, seed), share, seed, "holdout")
+    return drawn.withColumnRenamed("drawn", "held_out").drop("identity")
 
 
 def validation_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``drawn`` and ``subset``. Drawn rows are ``validation`` unless cold; the rest is ``development``."""
-    return _outer_split(_identify(ratings), share, seed).drop("copy_no")
+    return _outer_split(_identify(ratings, seed), share, seed).drop("identity")
 
 
 def train_test_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``subset``. Drawn rows are ``test``, or ``dropped`` if cold; the rest is ``train``."""
-    return _inner_split(_identify(ratings), share, seed).drop("copy_no")
+    return _inner_split(_identify(ratings, seed), share, seed).drop("identity")
 
 
 def nested_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -99,10 +99,10 @@ def nested_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = D
     Adds ``subset`` and ``restored``, which marks the cold rows that the first draw gave back.
     """
     is_validation = F.col("subset") == "validation"
-    outer = _outer_split(_identify(ratings), share, seed)
+    outer = _outer_split(_identify(ratings, seed), share, seed)
     outer = materialize(outer.withColumn("restored", F.col("drawn") & ~is_validation).drop("drawn"))
     inner = _inner_split(outer.where(~is_validation).drop("subset"), share, seed)
-    return inner.unionByName(outer.where(is_validation)).drop("copy_no")
+    return inner.unionByName(outer.where(is_validation)).drop("identity")
 
 
 def subset(rows: DataFrame, *names: str) -> DataFrame:
@@ -115,8 +115,10 @@ def fold_of_pair(folds: int = FOLDS, seed: int = DEFAULT_SEED) -> Column:
     return bucket("fold", seed, folds, *PAIR_COLUMNS)
 
 
-def _identify(ratings: DataFrame) -> DataFrame:
-    return materialize(number_copies(ratings))
+def _identify(ratings: DataFrame, seed: int) -> DataFrame:
+    """Store each row with a hashed ``identity``, so that counting passes read only that and the rating."""
+    numbered = number_copies(ratings)
+    return materialize(numbered.select(*ratings.columns, ticket("row", seed, *numbered.columns).alias("identity")))
 
 
 def _outer_split(rows: DataFrame, share: float, seed: int) -> DataFrame:
@@ -134,18 +136,25 @@ def _draw(rows: DataFrame, share: float, seed: int, purpose: str) -> DataFrame:
     if not 0 < share < 1:
         raise ValueError(f"the holdout share must lie between 0 and 1, got {share}")
     strata = find_strata(rows)
-    row_ticket = ticket(purpose, seed, *rows.columns)
+    row_ticket = ticket(purpose, seed, "identity")
     stratum = _per_stratum(strata, [s.number for s in strata]).cast("int")
 
     tickets = rows.select(stratum.alias("group"), row_ticket.alias("value"))
     sizes = [(s.number, s.holdout_size(share)) for s in strata]
-    cuts = locate(tickets, [Span(s.number, 0, MAX_TICKET, n=s.n) for s in strata], sizes)
+    spans = [Span(s.number, 0, MAX_TICKET, n=s.n, guess=_likely_cut(s.n, share)) for s in strata]
+    cuts = locate(tickets, spans, sizes)
     if any(cuts[number, size].last_rank != size for number, size in sizes):
         raise IntegrityError(f"two rows drew the same 63-bit ticket at a cut; use another seed than {seed}")
     last_ticket = _per_stratum(strata, [cuts[size].high for size in sizes])
     return rows.withColumns({"stratum": stratum, "drawn": row_ticket <= last_ticket})
 
 
+def _likely_cut(n: int, share: float) -> tuple[float, float]:
+    """Tickets are uniform, so the cut lies within five standard errors of that share of their range."""
+    margin = 5 * math.sqrt(share * (1 - share) / n) + 1 / n
+    return (share - margin) * MAX_TICKET, (share + margin) * MAX_TICKET
+
+
 def _per_stratum(strata: Sequence[Stratum], values: Sequence[int]) -> Column:
     cases = [F.when(F.col("rating") <= s.upper_edge, value) for s, value in zip(strata, values)]
     return F.coalesce(*cases, F.lit(None).cast("bigint"))

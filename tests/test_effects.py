@@ -5,7 +5,8 @@ from ratecast.queries import sql
 from ratecast.sources.inputs import Inputs
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import frame, random_movies, random_ratings, rows_of
+from tests.large import watching_plans
+from tests.samples import frame, random_movies, random_ratings, rows_of, write_inputs
 
 MOVIES = [(1, "A (1995)", ""), (2, "B (1995)", ""), (3, "C (2000)", "")]
 TRAIN = [(1, 1, 5.0, 0), (1, 2, 3.0, 0), (2, 1, 4.0, 0), (2, 3, 2.0, 0), (3, 2, 4.0, 0), (3, 3, 3.0, 0)]
@@ -61,7 +62,23 @@ def test_several_penalties_equal_separate_fits(spark):
         assert sum(n * effect for _, effect, n in rows_of(models[0].effects(factor))) == pytest.approx(0, abs=1e-9)
 
 
-@pytest.mark.parametrize("names", [("user", "movie"), ("age", "genres", "user"), ("year", "movie", "age")])
+def test_without_broadcasts_the_ratings_are_shuffled_twice(spark, as_if_large, tmp_path):
+    train, movies, plans = random_ratings(400, 40, 30), random_movies(27), []
+    inputs = Inputs(spark, write_inputs(tmp_path, ratings=train, movies=movies))
+    with watching_plans(spark, plans.append):
+        model = fit(inputs.valid("ratings"), inputs.table("movies"), ALL_FACTORS)
+    for factor, by_key in zip(ALL_FACTORS, brute_force.Model(train, [4.75] * 4, movies).effects):
+        assert effects(model, factor) == pytest.approx(by_key, abs=1e-12)
+
+    # Whole ratings flow from their scan, the first in a plan, up to the nearest aggregation.
+    unaggregated = [plan.partition("FileScan")[0].rpartition("HashAggregate")[2] for plan in plans if "rating#" in plan]
+    assert "".join(unaggregated).count("Exchange") == 2
+
+
+@pytest.mark.parametrize(
+    "names",
+    [("user", "movie"), ("age", "genres", "user"), ("year", "movie", "age"), ("movie", "user", "age", "genres")],
+)
 def test_factors_can_come_in_any_order(spark, as_if_large, awkward_dir, names):
     inputs = Inputs(spark, awkward_dir)
     model = fit(inputs.valid("ratings"), inputs.table("movies"), [*map(factor_named, names)], penalty=2)

@@ -1,5 +1,6 @@
 """Behaviour that matters on a cluster: retried tasks, reused partitioning, and executors without the package."""
 
+import re
 import subprocess
 import sys
 from collections import Counter
@@ -18,7 +19,7 @@ from ratecast.operators.splits import validation_split
 from ratecast.scratch import checkpoint, materialize, shared_folder, store_and_measure
 from ratecast.sources.inputs import Inputs
 from tests import brute_force
-from tests.large import plan_of
+from tests.large import plan_of, watching_plans
 from tests.samples import frame, random_ratings, rows_of
 
 RATINGS = random_ratings(3000, 200, 50)
@@ -70,6 +71,16 @@ def test_salted_joins_leave_filters_and_pruning_to_the_scan(spark, configure, as
     assert "rated_at" not in plan
 
 
+def test_a_split_scans_its_rows_at_most_seven_times(spark, as_if_large, given_dir):
+    plans = []
+    with watching_plans(spark, plans.append):
+        rows_of(validation_split(Inputs(spark, given_dir).valid("ratings")))
+    # The first plan names the input twice, but its two branches share one shuffle of it.
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans[1:]))
+    assert 1 + len(scans) <= 7
+    assert sum("rated_at" in columns for columns in scans) == 2
+
+
 def test_task_code_needs_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps(CellSummariser([Fold((0,), 1)], [3.0], [(0.0,) * 4]).reduce_partition)
     program = "import pickle, sys; sys.modules['ratecast'] = None; list(pickle.load(sys.stdin.buffer)(iter([])))"
