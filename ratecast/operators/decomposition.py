@@ -20,7 +20,7 @@ from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, fit
 from ratecast.operators.joins import Lookup, store_lookup
 from ratecast.operators.matrix import SparseMatrix, inner_products, sum_each, times
 from ratecast.schemas import PAIR_COLUMNS
-from ratecast.scratch import checkpoint, materialize, small_table
+from ratecast.scratch import Generations, checkpoint, small_table
 
 SINGULAR_VALUES = 10
 PRINCIPAL_AXES = 5
@@ -123,11 +123,12 @@ def _leading_eigenvectors(
     if not count:
         return np.zeros(0), state.select(*facts, no_vectors.alias("vector"))
 
+    scratch = Generations()
     for _ in range(MAX_STEPS):
         product = _apply(residuals, state.select("search"), width, centred)
         joined = state.rows.join(product, "movie_id")
         vectors = {"basis": F.concat("basis", "search"), "image": F.concat("image", "product")}
-        grown = materialize(joined.withColumns(vectors).drop("search", "product"))
+        grown = scratch(joined.withColumns(vectors).drop("search", "product"))
 
         values, rotation = _best_in_span(inner_products(grown, F.col("basis"), F.concat("basis", "image")))
         values, rotation = values[: 2 * block], rotation[:, : 2 * block]

@@ -16,7 +16,7 @@ from ratecast.functions.metrics import double
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, AdditiveModel, fit
 from ratecast.operators.joins import Lookup, store_lookup
 from ratecast.operators.matrix import SparseMatrix
-from ratecast.scratch import materialize, store_and_measure
+from ratecast.scratch import Generations, store_and_measure
 
 TOLERANCE = 5e-6
 MAX_STEPS = 200
@@ -58,14 +58,14 @@ def _settle_movies(matrix: SparseMatrix, start: Lookup, penalty: float, toleranc
 
     summed = there_and_back(start, "b_i", value - effect, value - user_effect)
     state = store(summed, slope=F.col("sum") - weight * effect, direction=F.lit(0.0))
-    steps, momentum = 0, 0.0
+    steps, momentum, scratch = 0, 0.0, Generations()
     while (largest_move := state.measures["largest_move"] or 0.0) > tolerance:
         if steps == max_steps:
             raise NotConvergedError(f"an effect still moves by {largest_move:.3g} after {steps} steps")
         aimed = state.select("n", effect, slope, (move + momentum * direction).alias("direction"))
         bent = there_and_back(aimed, "direction", direction, user_effect)
         bent = bent.withColumn("bend", weight * direction - F.col("sum"))
-        bent, measured = store_and_measure(materialize, bent, curvature=F.sum(direction * bend))
+        bent, measured = store_and_measure(scratch, bent, curvature=F.sum(direction * bend))
         energy = state.measures["energy"]
         length = energy / measured["curvature"]
         state = store(bent, b_i=effect + length * direction, slope=slope - length * bend)

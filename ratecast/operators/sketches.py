@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ratecast.operators.catalogue import trait_lookup
 from ratecast.operators.joins import attach
 
-DISTINCT_COUNT_ERROR = 0.01
+# With 2 ** 14 registers, a distinct count has a standard error of about 0.8%.
+REGISTER_BITS = 14
 QUANTILE_ACCURACY = 10_000
 RESIDUAL_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 POPULAR_SHARE = 0.002
@@ -19,11 +20,11 @@ SKETCH_MERGE_TASKS = 256
 
 
 def audience_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per release year: its ratings, and HyperLogLog++ counts of the users and movies behind them."""
+    """Per release year: its ratings, and HyperLogLog counts of the users and movies behind them."""
     return attach(ratings, trait_lookup(movies, "year_released")).groupBy("year_released").agg(
         F.count("*").alias("n"),
-        F.approx_count_distinct("user_id", DISTINCT_COUNT_ERROR).alias("approx_users"),
-        F.approx_count_distinct("movie_id", DISTINCT_COUNT_ERROR).alias("approx_movies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", REGISTER_BITS)).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", REGISTER_BITS)).alias("approx_movies"),
     )
 
 
