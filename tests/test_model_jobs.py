@@ -148,6 +148,11 @@ def test_the_age_study_can_be_recomputed_from_its_subsets(spark, as_if_large, aw
         assert {key: effect for key, effect, _ in written} == pytest.approx(effects, abs=1e-10)
         assert Table(spark, f"{tmp_path}/{name}_extremes").read().count() == 20
     assert {"shrinkage", "movie_curve", "full_curve", "leaderboard"} <= commits(tmp_path).keys()
+    sizes = {"year_trend": 1, "age_curve": 80, "top_regularized_movies": 10}
+    assert {name: Table(spark, f"{tmp_path}/{name}").read().count() for name in sizes} == sizes
+    largest = sorted(brute_force.Model(train, [0] * 3, movies).errors(test), reverse=True)[:10]
+    top = Table(spark, f"{tmp_path}/top_residuals").read().orderBy("place")
+    assert [residual for (residual,) in rows_of(top, "residual")] == pytest.approx(largest, abs=1e-10)
 
 
 def test_the_report_carries_on_past_failed_sections_and_retries_only_those(spark, awkward_dir, tmp_path):
