@@ -19,15 +19,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratecast.files import SharedPath
 from ratecast.llm.batches import binary_array, raw_bytes, slices
-from ratecast.llm.columns import text_of
+from ratecast.llm.columns import document_key, text_of
 from ratecast.llm.storage import claim_folder, create_file, open_file, read_array
 from ratecast.llm.tokenizing import END_ID, Vocabulary
+from ratecast.operators.ranking import with_total_before
+from ratecast.scratch import materialize
 
 TOKENS_PER_BATCH = 1 << 20
 
@@ -42,19 +44,20 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
     """Encode the documents into a new folder, in ascending order of ``doc_id``, and return its manifest.
 
     Every document ends in ``end_id``, so a null or empty text is that id alone. Rows without a ``doc_id`` come
-    first, rows that share one are ordered by their text, and a repeated row is written each time. No documents
-    give a manifest without shards.
+    first, rows that share one are ordered by a hash of their text, and a repeated row is written each time. No
+    documents give a manifest without shards.
     """
     spark, id_type = documents.sparkSession, vocabulary.narrowest_type(end_id)
     write = partial(_write_shard, claim_folder(spark, folder), id_type)
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The last two keys let a range end within the rows of one id, however many those are.
+    order = ["doc_id", "text_hash", "source_partition"]
+    texts = documents.select(F.inline(F.array(document_key())), F.spark_partition_id(), text_of()).toDF(*order, "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = ordered.select("doc_id", vocabulary.encode(F.col("text"), end_id, id_type).alias("ids"))
-    shards = encoded.mapInArrow(write, from_arrow_schema(_SHARD_SCHEMA))
+    shards = materialize(encoded.mapInArrow(write, from_arrow_schema(_SHARD_SCHEMA)))
 
-    # The prefix sum runs over one row per partition.
-    base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumns({"base": base, "id_type": F.lit(id_type)}).write.parquet(f"{folder}/manifest")
+    manifest = with_total_before(shards, [F.col("shard")], F.col("n_tokens")).withColumnRenamed("total_before", "base")
+    manifest.withColumn("id_type", F.lit(id_type)).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+import xxhash
 
 from ratecast.llm.queries import BYTE_TOKENIZER
 from ratecast.llm.storage import create_file
@@ -7,12 +8,17 @@ from ratecast.llm.token_files import read_token_files, shard_name, write_token_f
 from tests.llm import brute_force, samples
 
 
+def place_of(doc_id, text):
+    signed_hash = int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), "big", signed=True)
+    return doc_id is not None, doc_id or 0, signed_hash
+
+
 def test_odd_rows_come_back_in_order_from_several_shards(spark, configure, odd_documents, byte_vocabulary, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     folder = tmp_path / "token files"
     manifest = sorted(write_token_files(odd_documents, str(folder), byte_vocabulary).collect())
-    ordered = sorted(samples.odd_texts(), key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode()))
+    ordered = sorted(samples.odd_texts(), key=lambda row: place_of(*row))
     expected = [brute_force.token_ids(BYTE_TOKENIZER, text) for _, text in ordered]
     starts = np.cumsum([0, *map(len, expected)]).tolist()
 
