@@ -1,10 +1,11 @@
-"""Stopping a job at a chosen point, as a lost application would."""
+"""Stopping a job at a chosen point, as a lost application or executor would."""
 
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 
 from ratecast.sources.outputs import Table
 
@@ -36,6 +37,17 @@ def stopped_at(table_name, after=0):
         yield
 
 
+def failing_once(rows):
+    """The same rows, from tasks that fail after their last row unless they are a retry."""
+
+    def pass_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.coalesce(2).mapInArrow(pass_then_fail, rows.schema)
+
+
 def commits(folder):
     """The commit files of every table below a folder, by the table's name."""
     logs = Path(folder).rglob("_commits")

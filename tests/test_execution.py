@@ -7,7 +7,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ratecast.errors import RatecastError
@@ -21,21 +21,11 @@ from ratecast.sources.inputs import Inputs
 from tests import brute_force
 from tests.large import plan_of, watching_plans
 from tests.samples import frame, random_ratings, rows_of
+from tests.stops import failing_once
 
 RATINGS = random_ratings(3000, 200, 50)
 
 
-def failing_once(rows):
-    """The same rows, from tasks that fail after their last row unless they are a retry."""
-
-    def pass_then_fail(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    return rows.coalesce(2).mapInArrow(pass_then_fail, rows.schema)
-
-
 @pytest.mark.parametrize("store", [checkpoint, materialize])
 def test_a_retried_task_is_measured_once(spark, store):
     stored, measures = store_and_measure(store, failing_once(frame(spark, "ratings", RATINGS)), n=F.count("*"))
