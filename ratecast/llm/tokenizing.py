@@ -24,10 +24,20 @@ CHUNK_BYTES = 4 << 20
 MAX_CACHE_BYTES = 48 << 20
 BYTES_PER_CALL = 1 << 15
 
+# Any rare word will do that is a single token.
+_DIVIDER = " jazz"
 # A tokenizer that encodes this text differently in fragments than whole is given whole texts only.
 _PROBE = "It's  a test,\tisn't it?\n\n New line. x1 22 333 (a)b é! café   　 a_b end \n"
 
 
+def tokenizer_path(file: str, folder: str | None = None) -> str:
+    """Where a tokenizer file lies on the machine that starts the job. Executors need no copy of it."""
+    path = os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), file)
+    if not os.path.isfile(path):
+        raise RatecastError(f"there is no tokenizer file {path}; give its folder or set TOKENIZER_DIR")
+    return path
+
+
 class Vocabulary:
     """A tokenizer file, sent to the executors once. Special tokens' strings in a text are ordinary text.
 
@@ -35,10 +45,7 @@ class Vocabulary:
     """
 
     def __init__(self, spark: SparkSession, file: str, folder: str | None = None):
-        path = os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), file)
-        if not os.path.isfile(path):
-            raise RatecastError(f"there is no tokenizer file {path}; give its folder or set TOKENIZER_DIR")
-        tokenizer = Tokenizer.from_file(path)
+        tokenizer = Tokenizer.from_file(tokenizer_path(file, folder))
         self.size = max(tokenizer.get_vocab().values()) + 1
         # A worker keeps a broadcast value from task to task, and with it the encoder that it puts in there.
         self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
@@ -72,9 +79,11 @@ class FragmentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
+        self._divider_ids = self._ask([_DIVIDER])[0]
         probe = " ".join([_PROBE, *[token.content for token in self._tokenizer.get_added_tokens_decoder().values()]])
         self._may_cut = True
         self._may_cut = self.encode(pa.array([probe]))[0].tolist() == self._ask([probe])[0]
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the offsets of each text's."""
@@ -97,19 +106,33 @@ class FragmentEncoder:
         entries = np.full(len(distinct), -1)
         entries[asked[found]] = found
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._fragments) + np.arange(len(missing))
-        self._learn(distinct.take(missing))
+        joins = _joinable(distinct.take(missing)) & self._may_cut & (len(self._divider_ids) == 1)
+        entries[np.append(missing[joins], missing[~joins])] = len(self._fragments) + np.arange(len(missing))
+        self._learn(distinct.take(missing[joins]), distinct.take(missing[~joins]))
         return entries
 
-    def _learn(self, fragments: pa.Array) -> None:
+    def _learn(self, joinable: pa.Array, others: pa.Array) -> None:
         ids, offsets = [self._ids], [self._offsets]
-        for part in slices(raw_bytes(fragments)[1], BYTES_PER_CALL):
-            answers = self._ask(fragments[part].view(pa.string()).to_numpy(zero_copy_only=False).tolist())
-            ids.append(np.fromiter(chain.from_iterable(answers), np.uint32))
-            offsets.append(offsets[-1][-1] + np.cumsum(list(map(len, answers))))
-        self._fragments = pa.concat_arrays([self._fragments, fragments])
+        for fragments, encode in ((joinable, self._encode_joined), (others, self._encode_each)):
+            for part in slices(raw_bytes(fragments)[1], BYTES_PER_CALL):
+                found, ends = encode(fragments[part].view(pa.string()).to_numpy(zero_copy_only=False).tolist())
+                ids.append(found)
+                offsets.append(offsets[-1][-1] + ends)
+        self._fragments = pa.concat_arrays([self._fragments, joinable, others])
         self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
 
+    def _encode_each(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        answers = self._ask(fragments)
+        return np.fromiter(chain.from_iterable(answers), np.uint32), np.cumsum(list(map(len, answers)))
+
+    def _encode_joined(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One long text costs the tokenizer far less than many short ones. The divider's id tells them apart."""
+        ids = np.array(self._ask([_DIVIDER.join([*fragments, ""])])[0], np.uint32)
+        dividers = np.flatnonzero(ids == self._divider_ids[0])
+        if len(dividers) != len(fragments):
+            return self._encode_each(fragments)
+        return np.delete(ids, dividers), dividers - np.arange(len(dividers))
+
     def _ask(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -118,6 +141,14 @@ class FragmentEncoder:
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
+def _joinable(fragments: pa.Array) -> np.ndarray:
+    """Which fragments have a safe cut at both ends if a divider stands on either side."""
+    divider = _DIVIDER.encode()
+    data, offsets = raw_bytes(pc.binary_join_element_wise(divider, fragments, divider, b""))
+    cuts = _safe_cuts(data)
+    return cuts[offsets[:-1] + len(divider)] & cuts[offsets[1:] - len(divider)]
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Flags the bytes at which a token must begin: white space after anything else, and a sign after a letter."""
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26

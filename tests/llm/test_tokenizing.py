@@ -12,7 +12,8 @@ from ratecast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.llm import brute_force, samples
 
 # Pieces at whose edges a tokenizer's rules change.
-TRICKY = [*"aZ9 \n\t\r'.,!<|>=?é\x1c\x7f\x85\xa0̸́   　Σİ😀", "'s", "'ll", "<|endoftext|>"]
+TRICKY = [*"aZ9 \n\t\r'.,!<|>=?é\x1c\x7f\x85\xa0̸́   　Σİ😀", "'s", "'ll"]
+TRICKY += ["<|endoftext|>", " jazz"]
 
 
 @cache
