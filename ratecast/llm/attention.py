@@ -24,10 +24,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from ratecast.llm.batches import offsets_of, ranges
 
-TOKENS_PER_STEP = 8192
+FIRST_TOKENS_PER_STEP, TOKENS_PER_STEP = 128, 8192
+STEP_GROWTH = 300
 # Adam's rates of decay for the mean of the gradient and of its square.
 MOMENTUM, SQUARES_MOMENTUM = 0.8, 0.99
-# Logits are clipped to this size, which keeps their exponentials finite without a pass to find the largest.
+# Logits are clipped to this size, which keeps their exponentials finite without finding the largest of each row.
 MAX_LOGIT = 30
 
 
@@ -35,7 +36,6 @@ class _Forward(NamedTuple):
     """The ``probability`` of each scored token, and the values on the way to it that the gradient needs."""
 
     inputs: np.ndarray
-    own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
@@ -80,17 +80,27 @@ class Network:
         """
         parts = self._parts(weights)
         emissions, (windows, is_real) = _emissions(parts), self._windows(tokens, offsets, self.stride)
-        scored = [self._forward(parts, emissions, some, self.stride).probability for some in self._batches(windows)]
+        batches = np.array_split(windows, math.ceil(len(windows) / max(TOKENS_PER_STEP // self.window, 1)))
+        scored = [self._forward(parts, emissions, batch, self.stride).probability for batch in batches]
         return np.log(np.concatenate(scored)[is_real.ravel()])
 
-    def train(self, weights: np.ndarray, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, seed: int) -> int:
-        """Improve ``weights`` in place by Adam, seeing each token once. Returns the number of tokens."""
+    def train(
+        self, weights: np.ndarray, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, seed: int, age: int = 0
+    ) -> int:
+        """Improve ``weights`` in place by Adam, seeing each token once. Returns the number of tokens.
+
+        Steps grow with the ``age`` of the weights, the tokens that they have learned from. Many small steps at
+        first get far more out of a small corpus.
+        """
         random, optimizer, n_tokens = np.random.default_rng(seed), _Adam(weights, rate), 0
         for tokens, offsets in texts:
             windows, is_real = self._windows(tokens, offsets, self.window)
-            for chosen in self._batches(random.permutation(len(windows))):
+            waiting, n_tokens = random.permutation(len(windows)), n_tokens + len(tokens)
+            while len(waiting):
+                step = min(FIRST_TOKENS_PER_STEP + age // STEP_GROWTH, TOKENS_PER_STEP)
+                chosen, waiting = np.split(waiting, [math.ceil(step / self.window)])
                 optimizer.climb(self.gradient(weights, windows[chosen], is_real[chosen]))
-            n_tokens += len(tokens)
+                age += len(chosen) * self.window
         return n_tokens
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, is_real: np.ndarray) -> np.ndarray:
@@ -100,41 +110,46 @@ class Network:
         seen, real = self._forward(parts, emissions, windows, self.window), is_real.ravel()
         inputs, attention, shape = seen.inputs, seen.attention, seen.inputs.shape
 
-        credit = seen.joint * (real / (seen.probability * seen.total))[:, None]
+        own, credit, logits = inputs.reshape(-1, self.width), seen.joint, seen.mixture
+        credit *= (real / (seen.probability * seen.total))[:, None]
         _add_rows(used := np.zeros_like(emissions), windows[:, 1:], credit)
         slopes.emission_logits[:] = (used - emissions * _column_sums(used)).T
-        logits = credit - seen.mixture * (real / seen.total)[:, None]
-        slopes.bias[:] = _column_sums(logits)
-        slopes.direct[:], slopes.value[:] = seen.own.T @ logits, seen.mixed.T @ logits
+        logits *= (real / -seen.total)[:, None]
+        logits += credit
+        slopes.bias[:], slopes.direct[:], slopes.value[:] = _column_sums(logits), own.T @ logits, seen.mixed.T @ logits
 
         mixed = (logits @ parts.value.T).reshape(shape)
         scores = mixed @ inputs.mT
-        scores -= _row_sums(scores * attention)[..., None]
+        scores -= _row_sums(mixed * seen.mixed.reshape(shape))[..., None]
         scores *= attention
         by_pair = _column_sums(scores.reshape(len(scores), -1))
         slopes.by_distance[:] = np.bincount(np.abs(self._distances(self.window)).ravel(), by_pair)
         queries = (scores @ inputs).reshape(-1, self.width)
-        slopes.query[:] = seen.own.T @ queries
-        embedded = (logits @ parts.direct.T + queries @ parts.query.T).reshape(shape)
-        embedded += attention.mT @ mixed
+        slopes.query[:] = own.T @ queries
+        embedded = attention.mT @ mixed
         embedded += scores.mT @ seen.queries
+        embedded += (logits @ parts.direct.T).reshape(shape)
+        embedded += (queries @ parts.query.T).reshape(shape)
         _add_rows(slopes.embed, windows[:, :-1], embedded)
         return gradient
 
     def _forward(self, parts: SimpleNamespace, emissions: np.ndarray, windows: np.ndarray, n_scored: int) -> _Forward:
         """Score the last ``n_scored`` tokens of each window."""
         inputs = parts.embed.take(windows[:, :-1], axis=0)
-        own = inputs[:, -n_scored:].reshape(-1, self.width)
-        queries = (own @ parts.query).reshape(len(windows), n_scored, self.width)
+        # What depends on one token alone is worked out per symbol, and looked up.
+        own = windows[:, -n_scored - 1 : -1].copy()
+        queries = (parts.embed @ parts.query).take(own, axis=0)
         distances = self._distances(n_scored)
         attention = _exponentiate(queries @ inputs.mT)
         attention *= np.exp(parts.by_distance[distances]) * (distances >= 0)
         attention *= 1 / _row_sums(attention)[..., None]
         mixed = (attention @ inputs).reshape(-1, self.width)
 
-        mixture = _exponentiate(own @ parts.direct + mixed @ parts.value + parts.bias)
-        joint, total = mixture * emissions.take(windows[:, -n_scored:].ravel(), axis=0), _row_sums(mixture)
-        return _Forward(inputs, own, queries, attention, mixed, mixture, joint, total, _row_sums(joint) / total)
+        mixture = mixed @ parts.value
+        mixture += (parts.embed @ parts.direct + parts.bias).take(own.ravel(), axis=0)
+        total, joint = _row_sums(_exponentiate(mixture)), emissions.take(windows[:, -n_scored:].ravel(), axis=0)
+        joint *= mixture
+        return _Forward(inputs, queries, attention, mixed, mixture, joint, total, _row_sums(joint) / total)
 
     def _windows(self, tokens: np.ndarray, offsets: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``window + 1`` tokens that never mix texts, and which of the last ``stride`` in each are real."""
@@ -147,10 +162,6 @@ class Network:
         windows = sliding_window_view(padded, self.window + 1)[np.repeat(places[:-1], n_windows) + done]
         return windows, np.arange(stride) < (np.repeat(lengths, n_windows) - done)[:, None]
 
-    def _batches(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        size = max(TOKENS_PER_STEP // self.window, 1)
-        return (windows[start : start + size] for start in range(0, len(windows), size))
-
     def _distances(self, n_scored: int) -> np.ndarray:
         """How far each token of a window lies behind each of the last ones. The mask hides negative distances."""
         return np.arange(self.window - n_scored, self.window)[:, None] - np.arange(self.window)
@@ -198,7 +209,10 @@ def _emissions(parts: SimpleNamespace) -> np.ndarray:
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+    """In place. Looking for logits that need clipping is cheaper than clipping."""
+    if logits.max() > MAX_LOGIT or logits.min() < -MAX_LOGIT:
+        np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ symbol's probability by their counts in the training documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.randomness import DEFAULT_SEED, bucket
+from ratecast.llm import unigrams
 from ratecast.llm.attention import Network
-from ratecast.llm.batches import chunked_udf, chunks, raw_bytes
+from ratecast.llm.batches import chunked_udf, chunks
 from ratecast.llm.columns import document_key, text_of
-from ratecast.llm.tokenizing import Vocabulary
+from ratecast.llm.subwords import TOKEN_CHUNK_BYTES, Subwords, Tokens
 from ratecast.scratch import materialize
 
 NETWORK = Network(n_symbols=1024)
@@ -37,105 +38,113 @@ _HELD_OUT = -1
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. For each subword id, ``symbols`` has its symbol and ``log_shares`` its part of that."""
+    """A model that has learned from ``n_learned`` subwords.
+
+    For each subword id, ``symbols`` has its symbol and ``log_shares`` its part of that symbol's probability.
+    """
 
     network: Network
     weights: np.ndarray
     symbols: np.ndarray
     log_shares: np.ndarray
-    id_type: str
+    subwords: Subwords
+    n_learned: int = 0
 
     def log10_probability(self, ids: Column) -> Column:
-        """The log10 probability of a text, its end included, from what :func:`encode` gives for it."""
+        """The log10 probability of a text, its end included, from what :meth:`Subwords.encode` gives for it."""
 
         def log10_probability(packed: pa.Array) -> pa.Array:
-            tokens, offsets = _unpack(packed, self.id_type)
+            tokens, offsets = self.subwords.unpack(packed)
             logs = self.network.log_probabilities(self.weights, self.symbols[tokens], offsets) + self.log_shares[tokens]
             return pa.array(np.add.reduceat(logs, offsets[:-1]) / math.log(10))
 
         return chunked_udf(log10_probability, "double")(ids)
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The packed subword ids of a text, ended by an id beyond the vocabulary."""
-    return vocabulary.encode(text, vocabulary.size, vocabulary.narrowest_type(vocabulary.size))
-
-
 def train_and_score(
     documents: DataFrame,
-    vocabulary: Vocabulary,
+    subwords: Subwords,
     held_out: Column,
     network: Network = NETWORK,
     rate: float = LEARNING_RATE,
     seed: int = DEFAULT_SEED,
+    max_broadcast_words: int = unigrams.MAX_BROADCAST_WORDS,
 ) -> tuple[LanguageModel, DataFrame]:
     """Train on the rows for which ``held_out`` is not true. Returns the model, and the scores of all the rows.
 
-    The scores are ``document`` (see :func:`ratecast.llm.columns.document_key`), ``held_out``, ``n_subwords``
-    with the end, and ``score``, the log10 probability. A null or empty text is its end alone. A repeated row
-    is learned from and scored each time. Without training rows the model stays as it was drawn, about uniform.
-    Scores vary a little with how the documents are partitioned.
+    The scores are ``doc_id``, ``held_out``, the columns of a baseline by word counts (:mod:`ratecast.llm.unigrams`),
+    ``score``, which is the model's log10 probability, and ``n_subwords``, the end included.
+
+    A null or empty text is its end alone. A repeated row is learned from and scored each time. Without training
+    rows the model stays as it was drawn, about uniform. ``score`` varies a little with how the rows are partitioned.
     """
-    held_out, id_type = held_out.eqNullSafe(True), vocabulary.narrowest_type(vocabulary.size)
-    share = F.floor(F.log2(bucket("share", seed, 2**N_SHARES - 1, document_key()) + 1.5)).cast("int")
-    encoded = documents.select(
-        document_key().alias("document"),
-        encode(text_of(), vocabulary).alias("ids"),
-        F.when(held_out, _HELD_OUT).otherwise(share).alias("share"),
-    )
-    corpus = materialize(encoded, partition_by="share")
-
-    counts = np.ones(vocabulary.size + 1)
-    counted = corpus.where(F.col("share") != _HELD_OUT).select("ids")
-    counts += _sum_over_tasks(counted, partial(_count_ids, id_type, len(counts)), len(counts))
-    model = _untrained_model(counts, id_type, network, seed)
+    share = F.floor(F.log2(bucket("share", seed, 2**N_SHARES - 1, document_key()) + 1.5))
+    share = F.when(held_out, _HELD_OUT).otherwise(share).cast("int")
+    texts = documents.select(F.col("doc_id").cast("bigint"), share.alias("share"), text_of().alias("text"))
+    is_held_out = F.col("share") == _HELD_OUT
+    word_counts = unigrams.count_words(texts.where(~is_held_out))
+    corpus = _store_corpus(texts, subwords, unigrams.most_frequent(word_counts, max_broadcast_words))
+
+    id_counts = _sum_over_tasks(corpus.where(~is_held_out), partial(_count_ids, subwords), subwords.size)
+    model = _untrained_model(id_counts + 1, subwords, network, seed)
     for number in range(N_SHARES):
-        rows, train = corpus.where(F.col("share") == number).select("ids"), partial(_train, model, rate, seed + number)
+        rows, train = corpus.where(F.col("share") == number), partial(_train, model, rate, seed + number)
         *sums, n_tokens = _sum_over_tasks(rows, train, len(model.weights) + 1)
         if n_tokens:
-            model = replace(model, weights=(np.array(sums) / n_tokens).astype(np.float32))
+            weights = (np.array(sums) / n_tokens).astype(np.float32)
+            model = replace(model, weights=weights, n_learned=model.n_learned + int(n_tokens))
+
+    n_subwords = (F.octet_length("ids") / np.dtype(subwords.id_type).itemsize).cast("bigint")
+    own = {"held_out": is_held_out, "score": model.log10_probability(F.col("ids")), "n_subwords": n_subwords}
+    baseline = unigrams.complete_scores(corpus, word_counts)
+    scores = corpus.withColumns(own).select("row_id", "doc_id", *own).join(baseline, "row_id")
+    return model, scores.select("doc_id", "held_out", *baseline.drop("row_id").columns, "score", "n_subwords")
 
-    return model, corpus.select(
-        "document",
-        (F.col("share") == _HELD_OUT).alias("held_out"),
-        (F.octet_length("ids") / np.dtype(id_type).itemsize).cast("bigint").alias("n_subwords"),
-        model.log10_probability(F.col("ids")).alias("score"),
-    )
 
+def _store_corpus(texts: DataFrame, subwords: Subwords, frequent_words: pa.Table) -> DataFrame:
+    """The texts are split into words once, for their subword ``ids`` and for the baseline."""
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_words)
 
-def _untrained_model(counts: np.ndarray, id_type: str, network: Network, seed: int) -> LanguageModel:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text", TOKEN_CHUNK_BYTES):
+            tokens = Tokens(batch["text"])
+            columns = {"doc_id": batch["doc_id"], "share": batch["share"], "ids": subwords.pack(tokens)}
+            yield pa.record_batch(columns | unigrams.partial_scores(tokens, frequent.value))
+
+    encoded = texts.mapInArrow(encode, f"doc_id bigint, share int, ids binary, {unigrams.PARTIAL_SCORE_FIELDS}")
+    return materialize(encoded.withColumn("row_id", F.monotonically_increasing_id()), partition_by="share")
+
+
+def _untrained_model(counts: np.ndarray, subwords: Subwords, network: Network, seed: int) -> LanguageModel:
     """The end id, which is the last, becomes symbol 0. The rare ids share the last symbol."""
     network = replace(network, n_symbols=min(network.n_symbols, len(counts)))
     symbols = np.zeros(len(counts), np.intp)
     symbols[np.argsort(-counts[:-1], kind="stable")] = np.minimum(np.arange(1, len(counts)), network.n_symbols - 1)
     totals = np.bincount(symbols, counts)
     weights = network.first_weights(totals / totals.sum(), seed)
-    return LanguageModel(network, weights, symbols, np.log(counts / totals[symbols]), id_type)
+    return LanguageModel(network, weights, symbols, np.log(counts / totals[symbols]), subwords)
 
 
-def _sum_over_tasks(rows: DataFrame, reduce: partial[np.ndarray], size: int) -> np.ndarray:
-    """Reduce each partition's batches to a vector, and add the vectors up element by element in a shuffle."""
+def _sum_over_tasks(rows: DataFrame, reduce: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
+    """Reduce each partition's ``ids`` to a vector, and add the vectors up element by element in a shuffle."""
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = reduce(chunks(batches, "ids"))
+        vector = reduce(batch["ids"] for batch in chunks(batches, "ids"))
         yield pa.record_batch({"place": np.flatnonzero(vector), "value": vector[vector != 0]})
 
-    sums = rows.mapInArrow(elements, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    parts = rows.select("ids").mapInArrow(elements, "place bigint, value double")
+    sums = parts.groupBy("place").sum("value").toArrow()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 
-def _count_ids(id_type: str, size: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = (np.bincount(_unpack(batch["ids"], id_type)[0], minlength=size) for batch in batches)
-    return sum(counts, np.zeros(size))
+def _count_ids(subwords: Subwords, packed: Iterator[pa.Array]) -> np.ndarray:
+    counts = (np.bincount(ids, minlength=subwords.size) for ids, _ in map(subwords.unpack, packed))
+    return sum(counts, np.zeros(subwords.size))
 
 
-def _train(model: LanguageModel, rate: float, seed: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _train(model: LanguageModel, rate: float, seed: int, packed: Iterator[pa.Array]) -> np.ndarray:
     """The weights that one task arrives at and then a 1, all multiplied by the number of its tokens."""
-    weights, texts = model.weights.copy(), (_unpack(batch["ids"], model.id_type) for batch in batches)
-    n_tokens = model.network.train(weights, ((model.symbols[ids], offsets) for ids, offsets in texts), rate, seed)
+    weights = model.weights.copy()
+    texts = ((model.symbols[ids], offsets) for ids, offsets in map(model.subwords.unpack, packed))
+    n_tokens = model.network.train(weights, texts, rate, seed, model.n_learned)
     return np.append(weights, 1).astype(np.float64) * n_tokens
-
-
-def _unpack(packed: pa.Array, id_type: str) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = raw_bytes(packed)
-    return data.view(id_type).astype(np.intp), offsets // np.dtype(id_type).itemsize

@@ -23,16 +23,16 @@ from ratecast.llm.quality import BASE_STATISTICS, judge_quality
 from ratecast.llm.secrets import BASE_RULES, scan_secrets
 from ratecast.llm.simhash import near_duplicate_groups
 from ratecast.llm.substrings import remove_repeated_passages
+from ratecast.llm.subwords import Subwords
 from ratecast.llm.token_files import read_token_files, write_token_files
 from ratecast.llm.tokenizing import Vocabulary
 from ratecast.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
-from ratecast.llm.unigrams import unigram_scores
 from ratecast.llm.warc import read_warc, write_warc
-from ratecast.operators.joins import attach, measure_lookup
-from ratecast.scratch import materialize, scratch_folder
+from ratecast.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+SUBWORD_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -218,12 +218,9 @@ FROM texts LEFT JOIN kept USING (row_no)
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by word counts and by the attention model, a seventh being held out."""
-    documents, held_out = read_table(spark, data_dir, "documents"), _is_held_out(folds=7, fold=2)
-    base = measure_lookup(materialize(unigram_scores(documents, held_out)), "document")
-    _, scores = train_and_score(documents, Vocabulary(spark, WORD_TOKENIZER), held_out)
-    counts = ["n_tokens", "n_known", "train_tokens"]
-    both = attach(materialize(scores), base)
-    return both.select("document.doc_id", "held_out", *counts, "base_score", "score", "n_subwords")
+    documents, subwords = read_table(spark, data_dir, "documents"), Subwords(spark, SUBWORD_RANKS)
+    _, scores = train_and_score(documents, subwords, _is_held_out(folds=7, fold=2))
+    return scores
 
 
 UNIGRAM_SCORES_SQL = rf"""

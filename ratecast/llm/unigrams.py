@@ -1,5 +1,7 @@
 """The probability of whole texts by their words' counts in the corpus, with add-one smoothing.
 
+A token that training has ``c`` times among ``N`` tokens of ``V`` kinds has the probability ``(c + 1) / (N + V + 1)``.
+
 The vocabulary grows with the corpus, so it stays a table. Its most frequent words, a fixed number of bounded
 length, are broadcast, and they account for most tokens and for every hot one. Only the other tokens are joined.
 """
@@ -12,101 +14,72 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.batches import Words, chunks, list_array, owners
-from ratecast.llm.columns import document_key, text_of
-from ratecast.operators.joins import attach, measure_lookup
+from ratecast.llm.batches import chunks, list_array
+from ratecast.llm.subwords import TOKEN_CHUNK_BYTES, Tokens
+from ratecast.operators.joins import Lookup, attach, measure_lookup
 from ratecast.scratch import materialize
 
-MAX_BROADCAST_WORDS = 250_000
-MAX_BROADCAST_WORD_BYTES = 64
-CHUNK_BYTES = 8 << 20
-
-# Ends every text. No word is empty, so none is mistaken for it.
-_END = b""
+MAX_BROADCAST_WORDS = 750_000
+MAX_BROADCAST_WORD_BYTES = 40
 
+PARTIAL_SCORE_FIELDS = "n_tokens bigint, n_frequent bigint, frequent_logs double, others array<binary>"
 
-def unigram_scores(
-    documents: DataFrame, held_out: Column, max_broadcast_words: int = MAX_BROADCAST_WORDS
-) -> DataFrame:
-    """Count the tokens of the rows for which ``held_out`` is not true, and score every different document.
 
-    Tokens are the words of a text, with A to Z in lower case, and then one end; a null or empty text is its end
-    alone. A token that training has ``c`` times among ``N`` tokens of ``V`` kinds has the probability
-    ``(c + 1) / (N + V + 1)``. A repeated row is counted each time.
-
-    Columns: ``document`` (see :func:`ratecast.llm.columns.document_key`), ``n_tokens``, ``n_known`` (those with
-    ``c > 0``), ``train_tokens`` (``N``) and ``base_score``, the sum of the tokens' log10 probabilities.
-    """
-    training = documents.where(~held_out.eqNullSafe(True)).select(text_of().alias("text"))
-    counts = training.mapInArrow(_count_tokens, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = measure_lookup(materialize(counts), "word", n_tokens=F.sum("n"))
-    n_train = vocabulary.measures["n_tokens"] or 0
-    frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(vocabulary.rows, max_broadcast_words))
-
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score_frequent(batch, frequent.value) for batch in chunks(batches, "text", CHUNK_BYTES))
-
-    texts = documents.select(document_key().alias("document"), text_of().alias("text"))
-    schema = f"{texts.drop('text').schema.toDDL()}, n_tokens bigint, n_known bigint, logs double, others array<binary>"
-    scored = materialize(texts.mapInArrow(score_frequent, schema).withColumn("row_id", F.monotonically_increasing_id()))
-
-    known = attach(scored.select("row_id", F.explode("others").alias("word")), vocabulary, "inner")
-    rest = known.groupBy("row_id").agg(F.count("*").alias("n_rest"), F.sum(F.log10(F.col("n") + 1)).alias("rest"))
-    both = scored.join(rest, "row_id", "left").fillna(0, ["n_rest", "rest"])
-    log_total = F.col("n_tokens") * math.log10(n_train + vocabulary.n_keys + 1)
-    return both.select(
-        "document",
-        "n_tokens",
-        (F.col("n_known") + F.col("n_rest")).alias("n_known"),
-        F.lit(n_train).cast("bigint").alias("train_tokens"),
-        (F.col("logs") + F.col("rest") - log_total).alias("base_score"),
-    ).dropDuplicates(["document"])
+def count_words(texts: DataFrame) -> Lookup:
+    """How often the rows' ``text`` has each ``word``, as ``n``. A repeated row is counted each time."""
+    counts = texts.select("text").mapInArrow(_count_tokens, "word binary, n bigint")
+    return measure_lookup(materialize(counts.groupBy("word").agg(F.sum("n").alias("n"))), "word", n=F.sum("n"))
 
 
-def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
+def most_frequent(counts: Lookup, most: int = MAX_BROADCAST_WORDS) -> pa.Table:
     """At most ``most`` words, cut at a count that is read off a histogram, so that no task hands on more."""
-    short = vocabulary.where(F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES)
+    short = counts.rows.where(F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES)
     level = F.floor(4 * F.log2("n"))
     levels = sorted(short.groupBy(level).count().collect(), reverse=True)
-    fitting = [level for (level, _), total in zip(levels, np.cumsum([n for _, n in levels])) if total <= most]
+    fitting = [number for (number, _), total in zip(levels, np.cumsum([n for _, n in levels])) if total <= most]
     return short.where(level >= min(fitting, default=math.inf)).toArrow().combine_chunks()
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, followed by all the ends, and the number of words in each text."""
-    values, counts = [], []
-    for batch in chunks([pa.record_batch({"text": texts})], "text"):
-        words = Words(pc.ascii_lower(batch["text"]))
-        values.append(words.values())
-        counts.append(words.counts)
-    return pa.concat_arrays([*values, pa.repeat(_END, len(texts))]).dictionary_encode(), np.concatenate(counts)
-
+def partial_scores(tokens: Tokens, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Inside a task: each text's sum of log10(c + 1) over its frequent tokens, and a list of its ``others``."""
+    places = pc.index_in(frequent["word"], value_set=tokens.distinct).fill_null(-1).to_numpy()
+    logs = np.zeros(len(tokens.distinct))
+    logs[places[places >= 0]] = np.log10(frequent["n"].to_numpy()[places >= 0] + 1)
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text", 2 * CHUNK_BYTES):
-        tokens, _ = _tokens(batch["text"])
-        yield pa.record_batch({"word": tokens.dictionary, "n": np.bincount(tokens.indices.to_numpy())})
+    logs, n_tokens = logs[tokens.numbers], np.diff(tokens.offsets)
+    others = np.flatnonzero(logs == 0)
+    text_no = np.searchsorted(tokens.offsets, others, "right") - 1
+    return {
+        "n_tokens": n_tokens,
+        "n_frequent": n_tokens - np.bincount(text_no, minlength=len(n_tokens)),
+        "frequent_logs": np.add.reduceat(logs, tokens.offsets[:-1]),
+        "others": list_array(tokens.distinct.take(tokens.numbers[others]), text_no, len(n_tokens)),
+    }
 
 
-def _score_frequent(batch: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
-    """Per text, the sum of log10(c + 1) over its frequent tokens, and its ``others``."""
-    tokens, n_words = _tokens(batch["text"])
-    places = pc.index_in(frequent["word"], value_set=tokens.dictionary).fill_null(-1).to_numpy()
-    logs = np.zeros(len(tokens.dictionary))
-    logs[places[places >= 0]] = np.log10(frequent["n"].to_numpy()[places >= 0] + 1)
+def complete_scores(stored: DataFrame, counts: Lookup) -> DataFrame:
+    """From stored :func:`partial_scores` with a unique ``row_id`` to the scores of the whole texts.
 
-    used, text_no = tokens.indices.to_numpy(), np.append(owners(n_words), np.arange(len(batch)))
-    others = np.flatnonzero((logs == 0)[used])
-    others = others[np.argsort(text_no[others], kind="stable")]
-    return pa.record_batch(
-        {
-            "document": batch["document"],
-            "n_tokens": n_words + 1,
-            "n_known": n_words + 1 - np.bincount(text_no[others], minlength=len(batch)),
-            "logs": np.bincount(text_no, logs[used]),
-            "others": list_array(tokens.dictionary.take(used[others]), text_no[others], len(batch)),
-        }
+    Columns: ``row_id``, ``n_tokens``, ``n_known`` (those with ``c > 0``), ``train_tokens`` (``N``) and
+    ``base_score``, the sum of the tokens' log10 probabilities.
+    """
+    known = attach(stored.select("row_id", F.explode("others").alias("word")), counts, "inner")
+    rare = known.groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+    n_train = counts.measures["n"] or 0
+    log_total = F.col("n_tokens") * math.log10(n_train + counts.n_keys + 1)
+    return stored.join(rare, "row_id", "left").fillna(0, ["n_rare", "rare_logs"]).select(
+        "row_id",
+        "n_tokens",
+        (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
+        F.lit(n_train).cast("bigint").alias("train_tokens"),
+        (F.col("frequent_logs") + F.col("rare_logs") - log_total).alias("base_score"),
     )
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, "text", 2 * TOKEN_CHUNK_BYTES):
+        tokens = Tokens(batch["text"])
+        yield pa.record_batch({"word": tokens.distinct, "n": np.bincount(tokens.numbers)})

@@ -1,11 +1,13 @@
 """The operators' definitions in plain Python, as slow and as direct as they come."""
 
+import base64
 import math
 import os
 import re
 from collections import Counter
 from functools import cache
 
+import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
@@ -58,6 +60,19 @@ def token_ids(name, text):
     return [*tokenizer(name).encode(text or "", add_special_tokens=False).ids, 0]
 
 
+@cache
+def subword_encoder(name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as lines:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    runs = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
+    return tiktoken.Encoding(name, pat_str=runs, mergeable_ranks=ranks, special_tokens={})
+
+
+def subword_ids(name, text):
+    encoder = subword_encoder(name)
+    return [*(one for word in words(lower(text)) for one in encoder.encode_ordinary(f" {word}")), encoder.n_vocab]
+
+
 def secrets(text):
     """The spans of the three base kinds."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

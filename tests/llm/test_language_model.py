@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from ratecast.llm import language_model
 from ratecast.llm.attention import Network
-from ratecast.llm.queries import WORD_TOKENIZER
-from ratecast.llm.unigrams import unigram_scores
+from ratecast.llm.queries import SUBWORD_RANKS
+from ratecast.llm.subwords import Subwords
 from tests.llm import brute_force, samples
 
 SMALL = Network(n_symbols=7, width=4, n_components=6, window=5, stride=3)
 
 
+@pytest.fixture(scope="module")
+def subwords(spark):
+    return Subwords(spark, SUBWORD_RANKS)
+
+
 def random_weights(network=SMALL):
     return 2 * network.first_weights(np.full(network.n_symbols, 1 / network.n_symbols), seed=3).astype(np.float64)
 
@@ -63,7 +68,7 @@ def test_attention_learns_a_rule_that_the_previous_token_does_not_tell():
     assert np.exp(repeats.mean()) > 0.8
 
 
-def test_held_out_texts_in_the_learned_order_beat_the_same_words_shuffled(spark, word_vocabulary):
+def test_held_out_texts_in_the_learned_order_beat_the_same_words_shuffled(spark, subwords):
     def sentences(seed):
         draw, kinds = random.Random(seed), ["the a one", "red old small", "cat dog bird", "runs sleeps sings"]
         return [draw.choice(kind.split()) for _ in range(500) for kind in kinds]
@@ -72,29 +77,36 @@ def test_held_out_texts_in_the_learned_order_beat_the_same_words_shuffled(spark,
     texts += [(-1, " ".join(sentences("new"))), (-2, " ".join(random.Random(1).sample(sentences("new"), 2000)))]
     texts += [(-3, "zebra " * 2000)]
     documents = samples.documents(spark, texts, 1)
-    model, scores = language_model.train_and_score(documents, word_vocabulary, F.col("doc_id") < 0)
-    per_token = dict(scores.where("held_out").selectExpr("document.doc_id", "score / n_subwords").collect())
+    model, scores = language_model.train_and_score(documents, subwords, F.col("doc_id") < 0)
+    per_token = dict(scores.where("held_out").selectExpr("doc_id", "score / n_subwords").collect())
     assert per_token[-1] > math.log10(1 / 6) and per_token[-2] < math.log10(1 / 12) and per_token[-3] < -4
 
-    again = model.log10_probability(language_model.encode(F.col("text"), word_vocabulary))
+    assert model.n_learned == scores.where("NOT held_out").agg(F.sum("n_subwords")).first()[0]
+    again = model.log10_probability(subwords.encode(F.col("text")))
     assert documents.where("doc_id = -1").select(again).first()[0] == pytest.approx(2001 * per_token[-1])
 
 
 @pytest.mark.parametrize("held_out", ["doc_id = 9", "true"])
-def test_every_odd_row_is_scored_whole(odd_documents, word_vocabulary, held_out):
-    rows = language_model.train_and_score(odd_documents, word_vocabulary, F.expr(held_out))[1].collect()
-    expected = [(doc_id, len(brute_force.token_ids(WORD_TOKENIZER, text))) for doc_id, text in samples.odd_texts()]
-    assert samples.in_any_order((row.document.doc_id, row.n_subwords) for row in rows) == samples.in_any_order(expected)
+def test_every_odd_row_is_scored_whole(odd_documents, subwords, held_out):
+    rows = language_model.train_and_score(odd_documents, subwords, F.expr(held_out))[1].collect()
+    expected = [(doc_id, len(brute_force.subword_ids(SUBWORD_RANKS, text))) for doc_id, text in samples.odd_texts()]
+    assert samples.in_any_order((row.doc_id, row.n_subwords) for row in rows) == samples.in_any_order(expected)
     assert all(-8 * row.n_subwords < row.score < 0 for row in rows)
     assert np.ptp([row.score for row in rows if row.n_subwords == 1]) < 1e-5
 
 
 @pytest.mark.parametrize("max_broadcast_words", [0, 100, 10_000])
-def test_word_counts_are_exact_however_many_words_are_broadcast(odd_documents, as_if_large, max_broadcast_words):
-    rows = unigram_scores(odd_documents, F.col("doc_id").isin(6, 9), max_broadcast_words).collect()
-    doc_ids, texts = zip(*dict.fromkeys(samples.odd_texts()))
+def test_word_counts_are_exact_however_many_are_broadcast(odd_documents, subwords, as_if_large, max_broadcast_words):
+    arguments = odd_documents, subwords, F.col("doc_id").isin(6, 9)
+    _, scored = language_model.train_and_score(*arguments, max_broadcast_words=max_broadcast_words)
+    doc_ids, texts = zip(*samples.odd_texts())
     training = [text for doc_id, text in samples.odd_texts() if doc_id not in (6, 9)]
     scores = brute_force.unigram_scores(texts, training)
-    expected = [(doc_id, *row[:3], round(row[3], 5)) for doc_id, row in zip(doc_ids, scores)]
-    found = [(row.document.doc_id, *row[1:4], round(row.base_score, 5)) for row in rows]
+    expected = [(doc_id, doc_id in (6, 9), *row[:3], round(row[3], 5)) for doc_id, row in zip(doc_ids, scores)]
+    found = [(*row[:5], round(row.base_score, 5)) for row in scored.collect()]
     assert samples.in_any_order(found) == samples.in_any_order(expected)
+
+
+def test_subwords_are_those_of_each_word_alone(odd_documents, subwords):
+    for text, ids in odd_documents.select("text", subwords.encode(F.col("text"))).collect():
+        assert np.frombuffer(ids, "<u2").tolist() == brute_force.subword_ids(SUBWORD_RANKS, text)
