@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.operators.catalogue import trait_lookup
@@ -23,11 +23,17 @@ def audience_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per release year: its ratings, and HyperLogLog counts of the users and movies behind them."""
     return attach(ratings, trait_lookup(movies, "year_released")).groupBy("year_released").agg(
         F.count("*").alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", REGISTER_BITS)).alias("approx_users"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", REGISTER_BITS)).alias("approx_movies"),
+        _distinct_count("user_id").alias("approx_users"),
+        _distinct_count("movie_id").alias("approx_movies"),
     )
 
 
+def _distinct_count(column: str) -> Column:
+    """A sketch that was never merged estimates from the order of its rows. Merged with itself, it does not."""
+    sketch = F.hll_sketch_agg(column, REGISTER_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def residual_quantiles(scored: DataFrame, percents: Sequence[int] = RESIDUAL_PERCENTS) -> DataFrame:
     """Per percentage: a ``residual`` whose rank is off by about one row in ``QUANTILE_ACCURACY`` at most."""
     quantiles = F.percentile_approx("residual", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
