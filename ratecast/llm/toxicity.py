@@ -40,6 +40,8 @@ MAX_EXAMPLES = 200_000
 MAX_FEATURES = 16_384
 # An n-gram is used if chance would tie it this closely to the label once in a thousand times (a G-test).
 MIN_EVIDENCE = 10.83
+# Among many examples, common n-grams pass that test on a tiny difference. They would fill the vectors to no purpose.
+MIN_LOG_RATIO = math.log(1.5)
 SMOOTHING = 2.0
 EXAMPLES_PER_TASK = 10_000
 THRESHOLD = 0.5
@@ -111,7 +113,8 @@ def train_toxicity(
     if not len(buckets):
         return model
 
-    vectors = _as_vectors(model, examples).repartition(math.ceil(n_examples / EXAMPLES_PER_TASK))
+    # The regression reads its input more than once.
+    vectors = materialize(_as_vectors(model, examples)).coalesce(math.ceil(n_examples / EXAMPLES_PER_TASK))
     # Standardizing would undo the scaling by the ratios.
     regression = LogisticRegression(regParam=penalty / n_examples, standardization=False, maxIter=60, tol=1e-5)
     fitted = regression.fit(vectors)
@@ -136,8 +139,8 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[np
     evidence = 2 * (joint - information(toxic + clean, n - toxic - clean, n_toxic, n_clean))
     ratio = F.log((toxic / n_toxic + SMOOTHING / n) / (clean / n_clean + SMOOTHING / n))
     rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES)
-    table = best.toArrow()
+    telling = rated.where((F.col("evidence") >= MIN_EVIDENCE) & (F.abs("ratio") >= MIN_LOG_RATIO))
+    table = telling.orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES).toArrow()
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 
