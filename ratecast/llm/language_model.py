@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,14 +103,22 @@ def train_and_score(
 
 
 def _store_corpus(texts: DataFrame, subwords: Subwords, frequent_words: pa.Table) -> DataFrame:
-    """The texts are split into words once, for their subword ``ids`` and for the baseline."""
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_words)
+    """The texts are split into words once, for their subword ``ids`` and for the baseline.
+
+    The frequent words come with their subwords as well as their counts, so tasks encode only the others.
+    """
+    words, counts = (column.combine_chunks() for column in frequent_words.columns)
+    table = pa.record_batch({"word": words, "n": counts, "ids": subwords.of_words(words)})
+    frequent = texts.sparkSession.sparkContext.broadcast(table)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", TOKEN_CHUNK_BYTES):
             tokens = Tokens(batch["text"])
-            columns = {"doc_id": batch["doc_id"], "share": batch["share"], "ids": subwords.pack(tokens)}
-            yield pa.record_batch(columns | unigrams.partial_scores(tokens, frequent.value))
+            known = tokens.look_up(frequent.value)
+            is_rare = known["ids"].is_null()
+            ids = pc.replace_with_mask(known["ids"], is_rare, subwords.of_words(tokens.distinct.filter(is_rare)))
+            columns = {"doc_id": batch["doc_id"], "share": batch["share"], "ids": tokens.spell(ids)}
+            yield pa.record_batch(columns | unigrams.partial_scores(tokens, known["n"]))
 
     encoded = texts.mapInArrow(encode, f"doc_id bigint, share int, ids binary, {unigrams.PARTIAL_SCORE_FIELDS}")
     return materialize(encoded.withColumn("row_id", F.monotonically_increasing_id()), partition_by="share")

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm.batches import CHUNK_BYTES, Words, binary_array, chunked_udf, offsets_of, ranges, raw_bytes, slices
+from ratecast.llm.batches import CHUNK_BYTES, Words, binary_array, chunked_udf, offsets_of, raw_bytes, slices
 from ratecast.llm.tokenizing import tokenizer_path
 
 # Work is done once per different word of a chunk, so chunks are larger here than elsewhere.
@@ -39,6 +39,18 @@ class Tokens:
         self.numbers = np.insert(encoded.indices.to_numpy()[:-1], np.cumsum(counts), len(self.distinct) - 1)
         self.offsets = offsets_of(counts + 1)
 
+    def look_up(self, table: pa.RecordBatch) -> pa.RecordBatch:
+        """For each distinct token, the row of a table that has it as its ``word``, or else nulls."""
+        asked = pc.index_in(table["word"], value_set=self.distinct).fill_null(-1).to_numpy()
+        found, rows = np.flatnonzero(asked >= 0), np.full(len(self.distinct), -1)
+        rows[asked[found]] = found
+        return table.take(pa.array(rows, mask=rows < 0))
+
+    def spell(self, binaries: pa.Array) -> pa.Array:
+        """Each text as one binary, from a binary for each distinct token."""
+        data, offsets = raw_bytes(binaries.take(self.numbers))
+        return binary_array(data, offsets[self.offsets])
+
 
 class Subwords:
     """A ``.tiktoken`` file of byte-pair ranks, sent to the executors once. The last of its ``size`` ids is the end.
@@ -52,28 +64,29 @@ class Subwords:
         self.size = max(ranks.values()) + 2
         self.id_type = "<u2" if self.size <= 1 << 16 else "<u4"
         self._begins_word = np.zeros(self.size, bool)
-        self._begins_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")] + [-1]] = True
+        self._begins_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
         self._shared = spark.sparkContext.broadcast({"ranks": ranks})
 
     def encode(self, text: Column) -> Column:
         """The ids of a text, packed into a binary. A null or empty text is its end alone."""
 
         def subword_ids(texts: pa.Array) -> pa.Array:
-            return self.pack(Tokens(texts))
+            tokens = Tokens(texts)
+            return tokens.spell(self.of_words(tokens.distinct))
 
         return chunked_udf(subword_ids, "binary", TOKEN_CHUNK_BYTES)(F.coalesce(text, F.lit("")))
 
-    def pack(self, tokens: Tokens) -> pa.Array:
-        """The same inside a task. The different words are encoded as one text, with a space before each."""
+    def of_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, or of the end. The words are encoded as one text, with a space before each."""
         shared = self._shared.value
         if "encoder" not in shared:
             shared["encoder"] = tiktoken.Encoding("", pat_str=_RUNS, mergeable_ranks=shared["ranks"], special_tokens={})
-        data, offsets = raw_bytes(tokens.distinct[:-1])
-        spaced = np.insert(data, offsets[:-1], ord(" ")).tobytes().decode(errors="replace")
-        ids = np.append(shared["encoder"].encode_to_numpy(spaced), self.size - 1).astype(self.id_type)
-        starts = np.flatnonzero(self._begins_word[ids])
-        lengths = np.diff(starts, append=len(ids))[tokens.numbers]
-        return binary_array(ids[ranges(starts[tokens.numbers], lengths)], offsets_of(lengths)[tokens.offsets])
+        data, offsets = raw_bytes(words)
+        is_end = np.diff(offsets) == 0
+        spaced = np.insert(data, offsets[:-1][~is_end], ord(" ")).tobytes().decode(errors="replace")
+        ids = shared["encoder"].encode_to_numpy(spaced).astype(self.id_type)
+        bounds = np.append(np.flatnonzero(self._begins_word[ids]), len(ids))[offsets_of(~is_end)]
+        return binary_array(np.insert(ids, bounds[:-1][is_end], self.size - 1), bounds + offsets_of(is_end))
 
     def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the offsets of each text's."""

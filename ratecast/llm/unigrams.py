@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +39,15 @@ def most_frequent(counts: Lookup, most: int = MAX_BROADCAST_WORDS) -> pa.Table:
     level = F.floor(4 * F.log2("n"))
     levels = sorted(short.groupBy(level).count().collect(), reverse=True)
     fitting = [number for (number, _), total in zip(levels, np.cumsum([n for _, n in levels])) if total <= most]
-    return short.where(level >= min(fitting, default=math.inf)).toArrow().combine_chunks()
+    return short.where(level >= min(fitting, default=math.inf)).toArrow()
 
 
-def partial_scores(tokens: Tokens, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-    """Inside a task: each text's sum of log10(c + 1) over its frequent tokens, and a list of its ``others``."""
-    places = pc.index_in(frequent["word"], value_set=tokens.distinct).fill_null(-1).to_numpy()
-    logs = np.zeros(len(tokens.distinct))
-    logs[places[places >= 0]] = np.log10(frequent["n"].to_numpy()[places >= 0] + 1)
+def partial_scores(tokens: Tokens, counts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    """Inside a task: each text's sum of log10(c + 1) over its frequent tokens, and a list of its ``others``.
 
-    logs, n_tokens = logs[tokens.numbers], np.diff(tokens.offsets)
+    ``counts`` has the count of each distinct token that is frequent, and null for the others.
+    """
+    logs, n_tokens = np.log10(counts.fill_null(0).to_numpy() + 1)[tokens.numbers], np.diff(tokens.offsets)
     others = np.flatnonzero(logs == 0)
     text_no = np.searchsorted(tokens.offsets, others, "right") - 1
     return {
