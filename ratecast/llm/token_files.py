@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratecast.files import SharedPath
-from ratecast.llm.batches import binary_array, raw_bytes, slices
+from ratecast.llm.batches import binary_array, chunks, slices
 from ratecast.llm.columns import document_key, text_of
 from ratecast.llm.storage import claim_folder, create_file, open_file, read_array
-from ratecast.llm.tokenizing import END_ID, Vocabulary
+from ratecast.llm.tokenizing import CHUNK_BYTES, END_ID, Vocabulary
 from ratecast.operators.ranking import with_total_before
 from ratecast.scratch import materialize
 
@@ -48,13 +48,12 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
     documents give a manifest without shards.
     """
     spark, id_type = documents.sparkSession, vocabulary.narrowest_type(end_id)
-    write = partial(_write_shard, claim_folder(spark, folder), id_type)
+    write = partial(_write_shard, claim_folder(spark, folder), vocabulary, end_id)
     # The last two keys let a range end within the rows of one id, however many those are.
     order = ["doc_id", "text_hash", "source_partition"]
-    texts = documents.select(F.inline(F.array(document_key())), F.spark_partition_id(), text_of()).toDF(*order, "text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = ordered.select("doc_id", vocabulary.encode(F.col("text"), end_id, id_type).alias("ids"))
-    shards = materialize(encoded.mapInArrow(write, from_arrow_schema(_SHARD_SCHEMA)))
+    texts = documents.select(F.inline(F.array(document_key())), F.spark_partition_id(), F.make_valid_utf8(text_of()))
+    ordered = texts.toDF(*order, "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = materialize(ordered.select("doc_id", "text").mapInArrow(write, from_arrow_schema(_SHARD_SCHEMA)))
 
     manifest = with_total_before(shards, [F.col("shard")], F.col("n_tokens")).withColumnRenamed("total_before", "base")
     manifest.withColumn("id_type", F.lit(id_type)).write.parquet(f"{folder}/manifest")
@@ -74,7 +73,9 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:06d}"
 
 
-def _write_shard(folder_uri: str, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    folder_uri: str, vocabulary: Vocabulary, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
     shard = TaskContext.get().partitionId()
@@ -85,15 +86,14 @@ def _write_shard(folder_uri: str, id_type: str, batches: Iterator[pa.RecordBatch
         create_file(folder_uri, f"{name}.docs") as docs,
     ):
         offsets.write(np.zeros(1, "<u8"))
-        for batch in chain([first], batches):
-            data, byte_offsets = raw_bytes(batch["ids"])
-            ends = n_tokens + byte_offsets[1:] // np.dtype(id_type).itemsize
-            tokens.write(data)
-            offsets.write(ends.astype("<u8"))
+        for batch in chunks(chain([first], batches), "text", CHUNK_BYTES):
+            ids, bounds = vocabulary.encode_chunk(batch["text"], end_id)
+            tokens.write(ids.astype(vocabulary.narrowest_type(end_id)))
+            offsets.write((n_tokens + bounds[1:]).astype("<u8"))
             docs.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))
             n_documents += len(batch)
             n_unnamed += batch["doc_id"].null_count
-            n_tokens = int(ends[-1])
+            n_tokens += len(ids)
     yield pa.record_batch([[shard], [n_documents], [n_unnamed], [n_tokens]], schema=_SHARD_SCHEMA)
 
 

@@ -54,19 +54,22 @@ class Vocabulary:
         """The smaller of the two little-endian unsigned types that holds every id."""
         return "<u2" if max(self.size - 1, end_id) < 1 << 16 else "<u4"
 
-    def encode(self, text: Column, end_id: int = END_ID, id_type: str = "<u4") -> Column:
-        """The ids of a text and then ``end_id``, packed into a binary. A null text is empty."""
-        shared = self._shared
+    def encode(self, text: Column, end_id: int = END_ID) -> Column:
+        """The ids of a text and then ``end_id``, packed into a binary as little-endian uint32. Null is empty."""
 
         def token_ids(texts: pa.Array) -> pa.Array:
-            if "encoder" not in shared.value:
-                shared.value["encoder"] = FragmentEncoder(shared.value["definition"])
-            ids, offsets = shared.value["encoder"].encode(texts)
-            ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
-            return binary_array(ended, offsets + np.arange(len(offsets)))
+            return binary_array(*self.encode_chunk(texts, end_id))
 
         return chunked_udf(token_ids, "binary", CHUNK_BYTES)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
+    def encode_chunk(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
+        """The same inside a task, for valid texts: the ids of them all, and the offsets of each text's."""
+        shared = self._shared.value
+        if "encoder" not in shared:
+            shared["encoder"] = FragmentEncoder(shared["definition"])
+        ids, offsets = shared["encoder"].encode(texts)
+        return np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets + np.arange(len(offsets))
+
 
 class FragmentEncoder:
     """Encodes texts exactly as the tokenizer does, and remembers the ids of a bounded number of fragments."""
