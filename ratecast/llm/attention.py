@@ -145,9 +145,10 @@ class Network:
         attention *= 1 / _row_sums(attention)[..., None]
         mixed = (attention @ inputs).reshape(-1, self.width)
 
-        mixture = mixed @ parts.value
-        mixture += (parts.embed @ parts.direct + parts.bias).take(own.ravel(), axis=0)
-        total, joint = _row_sums(_exponentiate(mixture)), emissions.take(windows[:, -n_scored:].ravel(), axis=0)
+        logits = mixed @ parts.value
+        logits += (parts.embed @ parts.direct + parts.bias).take(own.ravel(), axis=0)
+        mixture = _exponentiate(logits)
+        total, joint = _row_sums(mixture), emissions.take(windows[:, -n_scored:].ravel(), axis=0)
         joint *= mixture
         return _Forward(inputs, queries, attention, mixed, mixture, joint, total, _row_sums(joint) / total)
 
@@ -209,10 +210,17 @@ def _emissions(parts: SimpleNamespace) -> np.ndarray:
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """In place. Looking for logits that need clipping is cheaper than clipping."""
+    """The exponential to within 3%, at a fifth of its cost (Schraudolph, 1999). ``logits`` is overwritten.
+
+    A scaled logit is read as the bits of a float, whose exponent field then does the work. Every softmax divides
+    by the sum of these very values, so its probabilities still add up to 1.
+    """
+    # Looking for logits that need clipping is cheaper than clipping.
     if logits.max() > MAX_LOGIT or logits.min() < -MAX_LOGIT:
         np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+    logits *= 2**23 / math.log(2)
+    logits += 2**23 * (127 - 0.0437)
+    return logits.astype(np.int32).view(np.float32)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

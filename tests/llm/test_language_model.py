@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecast.llm import language_model
+from ratecast.llm import attention, language_model
 from ratecast.llm.attention import Network
 from ratecast.llm.queries import SUBWORD_RANKS
 from ratecast.llm.subwords import Subwords
@@ -44,7 +44,16 @@ def test_windows_overlap_but_never_reach_into_another_text():
     assert log_probabilities([3, 1, 6, 1, 5, 2, 6, 0])[6] == pytest.approx(alone[6], abs=1e-12)
 
 
-def test_the_gradient_matches_finite_differences():
+def test_the_fast_exponential_is_close_and_never_falls():
+    logits = np.linspace(-40, 40, 100_001, dtype=np.float32)
+    values = attention._exponentiate(logits.copy())
+    np.testing.assert_allclose(values, np.exp(np.clip(logits, -30, 30)), rtol=0.03)
+    assert (np.diff(values) >= 0).all()
+
+
+def test_the_gradient_matches_finite_differences(monkeypatch):
+    # The fast exponential has too few digits for differences this small.
+    monkeypatch.setattr(attention, "_exponentiate", np.exp)
     network = Network(n_symbols=7, width=4, n_components=6, window=5, stride=5)
     weights, tokens, offsets = random_weights(network), np.array([3, 1, 4, 1, 5, 2, 0]), np.array([0, 7])
     windows = np.array([[0, 3, 1, 4, 1, 5], [5, 2, 0, 0, 0, 0]])
