@@ -195,7 +195,7 @@ def _fit_later_factors(
     for position, factor in enumerate(factors):
         hot.use_counts(previous, n_rows)
         pending = factors[position:]
-        if position == 1 and (first.key, previous.key) == (MOVIE.key, USER.key):
+        if position == 1 and (first.key, previous.key) == (MOVIE.key, USER.key) and not first.fits_broadcast:
             # The ratings meet only the users again. The movies' effects and traits are joined to sums per movie.
             left = take_out(_sum_per_movie(take_out(centred, previous), pending, sums), first)
         else:
