@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ratecast.operators.copies import number_copies
 from ratecast.operators.selection import Span, locate, subdivide
 from ratecast.schemas import PAIR_COLUMNS
 from ratecast.scratch import materialize, small_table
+from ratecast.session import concurrently
 
 HOLDOUT_SHARE = 0.1
 QUANTILE_STEPS = 4
@@ -79,18 +81,18 @@ def describe_strata(ratings: DataFrame, share: float = HOLDOUT_SHARE) -> DataFra
 
 def stratified_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``stratum`` and ``held_out``."""
-    drawn = _draw(_identify(ratings, seed), share, seed, "holdout")
+    drawn = _draw(*_identify(ratings, seed), share, seed, "holdout")
     return drawn.withColumnRenamed("drawn", "held_out").drop("identity")
 
 
 def validation_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``drawn`` and ``subset``. Drawn rows are ``validation`` unless cold; the rest is ``development``."""
-    return _outer_split(_identify(ratings, seed), share, seed).drop("identity")
+    return _outer_split(*_identify(ratings, seed), share, seed).drop("identity")
 
 
 def train_test_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``subset``. Drawn rows are ``test``, or ``dropped`` if cold; the rest is ``train``."""
-    return _inner_split(_identify(ratings, seed), share, seed).drop("identity")
+    return _inner_split(*_identify(ratings, seed), share, seed).drop("identity")
 
 
 def nested_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -99,9 +101,10 @@ def nested_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = D
     Adds ``subset`` and ``restored``, which marks the cold rows that the first draw gave back.
     """
     is_validation = F.col("subset") == "validation"
-    outer = _outer_split(_identify(ratings, seed), share, seed)
+    outer = _outer_split(*_identify(ratings, seed), share, seed)
     outer = materialize(outer.withColumn("restored", F.col("drawn") & ~is_validation).drop("drawn"))
-    inner = _inner_split(outer.where(~is_validation).drop("subset"), share, seed)
+    development = outer.where(~is_validation).drop("subset")
+    inner = _inner_split(development, find_strata(development), share, seed)
     return inner.unionByName(outer.where(is_validation)).drop("identity")
 
 
@@ -115,27 +118,27 @@ def fold_of_pair(folds: int = FOLDS, seed: int = DEFAULT_SEED) -> Column:
     return bucket("fold", seed, folds, *PAIR_COLUMNS)
 
 
-def _identify(ratings: DataFrame, seed: int) -> DataFrame:
-    """Store each row with a hashed ``identity``, so that counting passes read only that and the rating."""
+def _identify(ratings: DataFrame, seed: int) -> tuple[DataFrame, list[Stratum]]:
+    """Find the strata, and store each row with a hashed ``identity``. Counting passes read only that and the rating."""
     numbered = number_copies(ratings)
-    return materialize(numbered.select(*ratings.columns, ticket("row", seed, *numbered.columns).alias("identity")))
+    rows = numbered.select(*ratings.columns, ticket("row", seed, *numbered.columns).alias("identity"))
+    return tuple(concurrently(ratings.sparkSession, [partial(materialize, rows), partial(find_strata, ratings)]))
 
 
-def _outer_split(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    drawn = _draw(rows, share, seed, "validation")
+def _outer_split(rows: DataFrame, strata: Sequence[Stratum], share: float, seed: int) -> DataFrame:
+    drawn = _draw(rows, strata, share, seed, "validation")
     return _name_subsets(drawn, undrawn="development", known="validation", cold="development").drop("stratum")
 
 
-def _inner_split(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    drawn = _draw(rows, share, seed, "test")
+def _inner_split(rows: DataFrame, strata: Sequence[Stratum], share: float, seed: int) -> DataFrame:
+    drawn = _draw(rows, strata, share, seed, "test")
     return _name_subsets(drawn, undrawn="train", known="test", cold="dropped").drop("stratum", "drawn")
 
 
-def _draw(rows: DataFrame, share: float, seed: int, purpose: str) -> DataFrame:
+def _draw(rows: DataFrame, strata: Sequence[Stratum], share: float, seed: int, purpose: str) -> DataFrame:
     """Add ``stratum`` and ``drawn`` to rows that are all distinct."""
     if not 0 < share < 1:
         raise ValueError(f"the holdout share must lie between 0 and 1, got {share}")
-    strata = find_strata(rows)
     row_ticket = ticket(purpose, seed, "identity")
     stratum = _per_stratum(strata, [s.number for s in strata]).cast("int")
 

@@ -65,8 +65,9 @@ def test_a_split_scans_its_rows_at_most_seven_times(spark, as_if_large, given_di
     plans = []
     with watching_plans(spark, plans.append):
         rows_of(validation_split(Inputs(spark, given_dir).valid("ratings")))
-    # The first plan names the input twice, but its two branches share one shuffle of it.
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans[1:]))
+    # The plan that numbers the copies names the input twice, but its two branches share one shuffle of it.
+    [numbering] = [plan for plan in plans if "_copies" in plan]
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plan for plan in plans if plan != numbering))
     assert 1 + len(scans) <= 7
     assert sum("rated_at" in columns for columns in scans) == 2
 
