@@ -89,7 +89,9 @@ def drop_near_duplicates(
     """
     grouped = _group(documents, shingle_words, max_distance)
     firsts = grouped.select(F.col("first").dropFields("unnamed").alias("document"))
-    distinct = carry(documents, document=document_key()).dropDuplicates(["document"])
+    # With the very same type on both sides, the join needs no cast, and so no second shuffle of the texts.
+    key = document_key().cast(firsts.schema["document"].dataType)
+    distinct = carry(documents, document=key).dropDuplicates(["document"])
     return restore(distinct.join(firsts.distinct(), "document", "left_semi"), documents)
 
 
