@@ -53,7 +53,8 @@ def replace_spans(text: Column, spans: Column, marker: str) -> Column:
         return F.decode(F.concat(F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be")), piece), "UTF-32")
 
     pieces = let(F.encode(text, "UTF-32"), lambda encoded: F.transform(kept, lambda gap: cut(encoded, gap)))
-    return F.when(F.size(spans) > 0, F.array_join(pieces, marker)).otherwise(text)
+    # A one-row generator keeps this out of the arguments of a later Python function, where Spark cannot evaluate it.
+    return F.explode(F.array(F.when(F.size(spans) > 0, F.array_join(pieces, marker)).otherwise(text)))
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:
