@@ -9,13 +9,12 @@ Records are put together and taken apart by column expressions. Tasks only compr
 
 from __future__ import annotations
 
-import io
 import re
 import struct
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, takewhile
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratecast.errors import IntegrityError
-from ratecast.files import list_files
+from ratecast.files import SharedPath, list_files
 from ratecast.llm.batches import CHUNK_BYTES, chunks, offsets_of
 from ratecast.llm.columns import bounded_sample, text_of
 from ratecast.llm.storage import claim_folder, create_file, open_file
@@ -43,6 +42,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _FRAME_HEADER = "<II"
 _CRLF = "\r\n"
+_BLANK_LINE = 2 * _CRLF.encode()
+_CONTENT_LENGTH = re.compile(rb"\nContent-Length: *(\d+)\r?$", re.IGNORECASE | re.MULTILINE)
+# What is left of a read is copied once for every frame that ends in it, so reads are small.
+_READ_BYTES = 1 << 15
 _INDEX_SCHEMA = pa.schema({"page_id": pa.int64(), "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _RECORD_SCHEMA = pa.schema({"warc_header": pa.string(), "http_header": pa.string(), "payload": pa.binary()})
 
@@ -90,9 +93,15 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``page_id``, ``url``, ``record_type``, ``refers_to`` (the page that holds a revisit's payload),
     ``payload`` (null for a revisit), and ``payload_bytes`` and ``payload_digest`` (hex SHA-1) of the full
     payload. Those two are measured on a stored payload, and taken from the headers of a revisit.
+
+    An archive that ends within a record is an error. If the folder has an ``index``, so is an archive that is
+    missing, unlisted or not as long as it was written, and thus a write that never finished.
     """
-    files = list_files(spark, folder, name_pattern="*.warc.zst").select(F.col("_metadata.file_path").alias("uri"))
-    records = files.repartition(max(files.count(), 1)).mapInArrow(_read_archives, from_arrow_schema(_RECORD_SCHEMA))
+    files = list_files(spark, folder, name_pattern="*.warc.zst")
+    if SharedPath(spark, f"{folder}/index").exists():
+        _check_against_index(files, f"{folder}/index")
+    uris = files.select(F.col("_metadata.file_path").alias("uri"))
+    records = uris.repartition(max(files.count(), 1)).mapInArrow(_read_archives, from_arrow_schema(_RECORD_SCHEMA))
 
     def fields(header: str) -> Column:
         return F.str_to_map(F.col(header), F.lit(_CRLF), F.lit(": "))
@@ -112,6 +121,15 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _check_against_index(files: DataFrame, index_dir: str) -> None:
+    """Names and lengths are compared, so no archive is opened."""
+    index = files.sparkSession.read.schema(from_arrow_schema(_INDEX_SCHEMA)).parquet(index_dir)
+    listed = index.groupBy("archive").agg(F.max(F.col("offset") + F.col("length")).alias("listed"))
+    found = files.select(F.col("_metadata.file_name").alias("archive"), F.col("length").alias("found"))
+    if fault := listed.join(found, "archive", "full").where(~F.col("listed").eqNullSafe(F.col("found"))).first():
+        raise IntegrityError(f"{fault.archive} has {fault.found or 0} bytes, but {index_dir} lists {fault.listed or 0}")
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add ``refers_to``. Only digests are grouped, and only those of repeated payloads are joined back."""
     hashed = pages.withColumn("content", F.sha2("payload", 256))
@@ -148,7 +166,7 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length("block"),
     }
-    record = F.concat(header("WARC/1.1", warc), F.col("block"), F.lit(2 * _CRLF.encode()))
+    record = F.concat(header("WARC/1.1", warc), F.col("block"), F.lit(_BLANK_LINE))
     return pages.withColumns({"digest": F.sha1("payload"), "block": block}).select("page_id", record.alias("record"))
 
 
@@ -189,7 +207,7 @@ def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     pending, size = [], 0
     for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
         for header, block in _read_records(uri):
-            http_header, _, payload = block.partition(2 * _CRLF.encode())
+            http_header, _, payload = block.partition(_BLANK_LINE)
             pending.append({"warc_header": header, "http_header": http_header, "payload": payload})
             size += len(header) + len(block)
             if size >= CHUNK_BYTES:
@@ -199,17 +217,42 @@ def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _read_records(uri: str) -> Iterator[tuple[bytes, bytes]]:
-    """The header and the block of each record."""
+    """The header and the block of each record. A record may take several frames, but shares none."""
+    frames = _read_frames(uri)
+    for record in frames:
+        while _BLANK_LINE not in record and (frame := next(frames, None)) is not None:
+            record += frame
+        header, _, rest = record.partition(_BLANK_LINE)
+        declared = _CONTENT_LENGTH.search(header)
+        length = int(declared[1]) if declared else 0
+        while len(rest) < length + len(_BLANK_LINE) and (frame := next(frames, None)) is not None:
+            rest += frame
+        if rest[length:] != _BLANK_LINE:
+            raise IntegrityError(f"{uri} has a record that is cut off or not as long as it declares")
+        yield header, rest[:length]
+
+
+def _read_frames(uri: str) -> Iterator[bytes]:
+    """The content of each frame that has any. A reader across frames would take a cut-off one for the file's end."""
     with open_file(uri) as archive:
-        magic, size = struct.unpack(_FRAME_HEADER, archive.read(struct.calcsize(_FRAME_HEADER)))
-        dictionary = archive.read(size) if magic == DICTIONARY_MAGIC else b""
-        if not dictionary:
+        leader, dictionary = archive.read(struct.calcsize(_FRAME_HEADER)), b""
+        if len(leader) < struct.calcsize(_FRAME_HEADER):
+            raise IntegrityError(f"{uri} is cut off in its first frame")
+        magic, size = struct.unpack(_FRAME_HEADER, leader)
+        if magic != DICTIONARY_MAGIC:
             archive.seek(0)
-        frames = zstandard.ZstdDecompressor(**_as_option(dictionary)).stream_reader(archive, read_across_frames=True)
-        stream = io.BufferedReader(frames, 1 << 16)
-        while header := b"".join(takewhile(bytes.strip, stream)):
-            declared = re.search(rb"\nContent-Length: *(\d+)\r\n", header, re.IGNORECASE)
-            block = stream.read(int(declared[1])) if declared else b""
-            if stream.read(4) != 2 * _CRLF.encode():
-                raise IntegrityError(f"{uri} has a record that is cut off or not as long as it declares")
-            yield header.removesuffix(_CRLF.encode()), block
+        elif len(dictionary := archive.read(size)) < size:
+            raise IntegrityError(f"{uri} is cut off in its dictionary")
+
+        decompressor = zstandard.ZstdDecompressor(**_as_option(dictionary))
+        stream, unread = pa.BufferedInputStream(archive, CHUNK_BYTES), b""
+        while unread := unread or stream.read(_READ_BYTES):
+            frame = decompressor.decompressobj()
+            parts = [frame.decompress(unread)]
+            while not frame.eof:
+                if not (unread := stream.read(_READ_BYTES)):
+                    raise IntegrityError(f"{uri} is cut off within a frame")
+                parts.append(frame.decompress(unread))
+            unread = frame.unused_data
+            if content := b"".join(parts):
+                yield content

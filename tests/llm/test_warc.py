@@ -1,10 +1,13 @@
 import hashlib
 import struct
 from datetime import datetime, timezone
+from itertools import accumulate
 
 import pytest
 import zstandard
 
+from ratecast.errors import IntegrityError
+from ratecast.llm import warc
 from ratecast.llm.warc import DICTIONARY_MAGIC, read_warc, write_warc
 from ratecast.scratch import small_table
 from tests.llm import samples
@@ -72,3 +75,44 @@ def test_a_cut_off_archive_fails_loudly(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(zstandard.compress(b"WARC/1.1\r\nContent-Length: 99\r\n\r\nshort"))
     with pytest.raises(Exception, match="cut off"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_a_cut_anywhere_within_a_frame_is_noticed(tmp_path):
+    blocks, dictionary = [b"first", b"", b"third\r\n\r\n"], b"WARC/1.1\r\nContent-Length: "
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+    frames = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]
+    frames += [compressor.compress(b"%b%d\r\n\r\n%b\r\n\r\n" % (dictionary, len(block), block)) for block in blocks]
+    whole, frame_ends = b"".join(frames), list(accumulate(map(len, frames)))
+
+    # Made-up damage: the archive is cut after each of its bytes in turn.
+    for length in range(len(whole) + 1):
+        (archive := tmp_path / f"{length}.warc.zst").write_bytes(whole[:length])
+        records = warc._read_records(archive.as_uri())
+        if length in frame_ends:
+            assert [block for _, block in records] == blocks[: frame_ends.index(length)]
+        else:
+            with pytest.raises(IntegrityError, match="cut off"):
+                list(records)
+
+
+def test_a_record_may_take_several_frames(tmp_path):
+    parts = [b"WARC/1.1\r\nContent-Len", b"gth: 5\r\nWARC-Type: resource\r\n\r\nab", b"cde\r\n", b"\r\n"]
+    (archive := tmp_path / "parts.warc.zst").write_bytes(b"".join(map(zstandard.compress, 2 * parts)))
+    assert [block for _, block in warc._read_records(archive.as_uri())] == [b"abcde", b"abcde"]
+
+
+@pytest.mark.parametrize("damage", ["cut between records", "missing", "unlisted"])
+def test_archives_that_differ_from_their_index_are_refused(spark, tmp_path, damage):
+    pages = pages_of(spark, [(number, f"http://example.com/{number}", page(number)) for number in range(20)])
+    last = write_warc(pages.repartition(2), str(tmp_path)).orderBy("offset", ascending=False).first()
+    archive = tmp_path / last.archive
+
+    # Made-up damage that leaves every remaining frame whole.
+    if damage == "missing":
+        archive.unlink()
+    elif damage == "unlisted":
+        (tmp_path / "copy.warc.zst").write_bytes(archive.read_bytes())
+    else:
+        archive.write_bytes(archive.read_bytes()[: last.offset])
+    with pytest.raises(IntegrityError, match="index lists"):
+        read_warc(spark, str(tmp_path))
