@@ -87,7 +87,8 @@ def stratified_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int
 
 def validation_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``drawn`` and ``subset``. Drawn rows are ``validation`` unless cold; the rest is ``development``."""
-    return _outer_split(*_identify(ratings, seed), share, seed).drop("identity")
+    rows = _outer_draw(ratings, share, seed)
+    return _name_subsets(rows, undrawn="development", known="validation", cold="development").drop("identity")
 
 
 def train_test_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -100,12 +101,13 @@ def nested_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = D
 
     Adds ``subset`` and ``restored``, which marks the cold rows that the first draw gave back.
     """
-    is_validation = F.col("subset") == "validation"
-    outer = _outer_split(*_identify(ratings, seed), share, seed)
-    outer = materialize(outer.withColumn("restored", F.col("drawn") & ~is_validation).drop("drawn"))
-    development = outer.where(~is_validation).drop("subset")
+    rows, restored = _outer_draw(ratings, share, seed), F.col("restored")
+    # The undrawn rows are a filter of what is stored already, so only the drawn ones are written again.
+    drawn = materialize(flag_held_out_rows(rows, "drawn").withColumn("restored", is_cold()).drop("drawn", *FLAGS))
+    undrawn = rows.where(~F.col("drawn")).withColumn("restored", F.lit(False)).drop("drawn")
+    development = undrawn.unionByName(drawn.where(restored))
     inner = _inner_split(development, find_strata(development), share, seed)
-    return inner.unionByName(outer.where(is_validation)).drop("identity")
+    return inner.unionByName(drawn.where(~restored).withColumn("subset", F.lit("validation"))).drop("identity")
 
 
 def subset(rows: DataFrame, *names: str) -> DataFrame:
@@ -125,9 +127,8 @@ def _identify(ratings: DataFrame, seed: int) -> tuple[DataFrame, list[Stratum]]:
     return tuple(concurrently(ratings.sparkSession, [partial(materialize, rows), partial(find_strata, ratings)]))
 
 
-def _outer_split(rows: DataFrame, strata: Sequence[Stratum], share: float, seed: int) -> DataFrame:
-    drawn = _draw(rows, strata, share, seed, "validation")
-    return _name_subsets(drawn, undrawn="development", known="validation", cold="development").drop("stratum")
+def _outer_draw(ratings: DataFrame, share: float, seed: int) -> DataFrame:
+    return _draw(*_identify(ratings, seed), share, seed, "validation").drop("stratum")
 
 
 def _inner_split(rows: DataFrame, strata: Sequence[Stratum], share: float, seed: int) -> DataFrame:

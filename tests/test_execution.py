@@ -15,7 +15,7 @@ from ratecast.operators.cells import CellSummariser, Fold
 from ratecast.operators.effects import MOVIE, USER, fit
 from ratecast.operators.joins import HotKeys, store_lookup
 from ratecast.operators.matrix import SparseMatrix
-from ratecast.operators.splits import validation_split
+from ratecast.operators.splits import nested_split, validation_split
 from ratecast.scratch import checkpoint, materialize, shared_folder, store_and_measure
 from ratecast.sources.inputs import Inputs
 from tests import brute_force
@@ -72,6 +72,19 @@ def test_a_split_scans_its_rows_at_most_seven_times(spark, as_if_large, given_di
     assert sum("rated_at" in columns for columns in scans) == 2
 
 
+def test_a_nested_split_stores_only_its_drawn_rows_a_second_time(spark, monkeypatch):
+    n_stored = []
+
+    def store_and_count(rows):
+        stored = materialize(rows)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("ratecast.operators.splits.materialize", store_and_count)
+    assert nested_split(frame(spark, "ratings", RATINGS)).count() == len(RATINGS)
+    assert sum(n_stored) == pytest.approx(1.1 * len(RATINGS), rel=0.01)
+
+
 def test_task_code_needs_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps(CellSummariser([Fold((0,), 1)], [3.0], [(0.0,) * 4]).reduce_partition)
     program = "import pickle, sys; sys.modules['ratecast'] = None; list(pickle.load(sys.stdin.buffer)(iter([])))"
