@@ -15,11 +15,13 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Fixed when the application starts: checkpoints go once they are unreachable, and the many small plans of an
-# iterative fit stay compiled.
+# iterative fit stay compiled. The library adds no artifacts to a session, and a class loader per session would
+# only slow down every compilation.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
