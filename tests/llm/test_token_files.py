@@ -62,3 +62,12 @@ def test_a_lost_attempt_shows_nothing_and_a_repeated_one_leaves_one_file(tmp_pat
         with create_file(tmp_path.as_uri(), "shard") as stream:
             stream.write(b"whole")
     assert [path.read_bytes() for path in tmp_path.glob("[!.]*")] == [b"whole"]
+
+
+def test_a_cut_off_shard_fails_loudly(spark, byte_vocabulary, tmp_path):
+    write_token_files(samples.documents(spark, [(1, samples.prose(1, 50))]), str(tmp_path), byte_vocabulary)
+    # Made-up damage: the last id is missing.
+    [tokens] = tmp_path.glob("*.tokens")
+    tokens.write_bytes(tokens.read_bytes()[:-2])
+    with pytest.raises(Exception, match="smaller than requested"):
+        read_token_files(spark, str(tmp_path)).collect()
