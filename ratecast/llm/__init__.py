@@ -7,6 +7,9 @@
 ``decontamination``  passages that a benchmark also holds
 ``secrets``          credentials, with a ledger of what has been scanned
 ``language_model``   the probability of a text under a small attention model
+``negatives``        hard negatives for contrastive training, from labelled embeddings
+``token_counts``     the tokens in every prefix of a text, for truncation and budgets
+``alignment``        how the tokens of two tokenizers line up
 ``packing``          documents packed into sequences of a fixed length
 ``token_files``      flat files of token ids for memory-mapping
 ``warc``             dictionary-compressed web archives

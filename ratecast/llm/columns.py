@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,5 +89,13 @@ def bounded_sample(rows: DataFrame, most: int, purpose: str, *identity: str) ->
     return rows.where(drawn / MAX_TICKET <= (1.1 * most + 100) / n_rows).orderBy(drawn).limit(most)
 
 
+def most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """At most ``most`` rows with the highest ``n``. The cut is read off a histogram, so that no task hands on more."""
+    level = F.floor(4 * F.log2("n"))
+    levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    fitting = [number for (number, _), total in zip(levels, accumulate(n for _, n in levels)) if total <= most]
+    return counts.where(level >= min(fitting, default=math.inf)).toArrow()
+
+
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

@@ -1,9 +1,10 @@
 """Each corpus operator with its standard settings, over a folder of ``NAME.parquet`` tables.
 
-``documents``  ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
-``labels``     ``doc_id``, and ``toxic`` as 0 or 1, for some of the documents
-``benchmark``  ``item_id``, ``text``
-``pages``      ``page_id``, ``url``, ``html``
+``documents``   ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+``labels``      ``doc_id``, and ``toxic`` as 0 or 1, for some of the documents
+``benchmark``   ``item_id``, ``text``
+``pages``       ``page_id``, ``url``, ``html``
+``embeddings``  ``vec_id``, ``embedding``, and a ``label`` from 0 to 9
 
 A query reports bulky outputs, such as texts and token ids, by their digests, so that two runs are cheap to
 compare. Files go to a scratch folder; call the operator to keep them. Where DuckDB can state a result, or the
@@ -15,15 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.llm.alignment import TokenizerPair, count_links, score_alignments
 from ratecast.llm.columns import text_of, words_of
 from ratecast.llm.decontamination import find_benchmark_overlap
 from ratecast.llm.language_model import train_and_score
+from ratecast.llm.negatives import mine_hard_negatives
 from ratecast.llm.packing import cut_into_pieces, pack
+from ratecast.llm.pieces import PieceModel
 from ratecast.llm.quality import BASE_STATISTICS, judge_quality
 from ratecast.llm.secrets import BASE_RULES, scan_secrets
 from ratecast.llm.simhash import near_duplicate_groups
 from ratecast.llm.substrings import remove_repeated_passages
 from ratecast.llm.subwords import Subwords
+from ratecast.llm.token_counts import longest_prefix, with_prefix_counts
 from ratecast.llm.token_files import read_token_files, write_token_files
 from ratecast.llm.tokenizing import Vocabulary
 from ratecast.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
@@ -32,7 +37,9 @@ from ratecast.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SUBWORD_RANKS = "byte_bpe_multi_50k.tiktoken"
+CONTEXT_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -238,6 +245,62 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY row_no, doc_id, held
 """
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and each of its five positives, the five negatives that score just under it."""
+    return standard_hard_negatives(read_table(spark, data_dir, "embeddings"))
+
+
+def standard_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """:func:`hard_negatives` of any table of embeddings."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scores AS MATERIALIZED (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
+           list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors anchor, vectors other WHERE anchor.vec_id % 100 = 0 AND anchor.vec_id <> other.vec_id
+),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT same_label AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+
+    def digest(aligned: DataFrame) -> DataFrame:
+        hashed = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+        return aligned.withColumn("groups_sha256", hashed).drop("groups")
+
+    documents, tokenizers = read_table(spark, data_dir, "documents"), TokenizerPair(spark, BYTE_TOKENIZER, PIECE_MODEL)
+    return score_alignments(documents, tokenizers, count_links(documents, tokenizers), ["groups"], digest)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, whether it exceeds a context of 4,096 tokens, and how many characters fit."""
+    counted = with_prefix_counts(read_table(spark, data_dir, "documents"), PieceModel(spark, PIECE_MODEL))
+    return counted.select(
+        "doc_id",
+        F.octet_length(text_of()).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+        longest_prefix(F.col("prefix_counts"), CONTEXT_TOKENS).cast("bigint").alias("fitting_chars"),
+    )
+
+
 def _is_held_out(folds: int, fold: int) -> Column:
     """Whether a document falls into one fold by the checksum of its id. One without an id never does."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

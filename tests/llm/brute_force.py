@@ -6,9 +6,11 @@ import os
 import re
 from collections import Counter
 from functools import cache
+from itertools import accumulate, pairwise
 
 import tiktoken
 import xxhash
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 
@@ -134,3 +136,64 @@ def unigram_scores(texts, training):
         (len(own), sum(n > 0 for n in own), counts.total(), sum(math.log10((n + 1) / total) for n in own))
         for own in ([counts[token] for token in tokens(text)] for text in texts)
     ]
+
+
+@cache
+def piece_model(name):
+    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def alignment(a_name, b_name, text):
+    """The ids of both sides, the groups as written, and the links as two places and the bytes that they share."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
+
+    def piece_bytes(piece):
+        return bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
+
+    encoded, model = tokenizer(a_name).encode(f" {text}", add_special_tokens=False), piece_model(b_name)
+    ids = encoded.ids, model.encode(text or "")
+    spelled = [bytes(map(byte_of.get, one)) for one in encoded.tokens], [*map(piece_bytes, model.id_to_piece(ids[1]))]
+    if not text or any(b"".join(side) != f" {text}".encode() for side in spelled):
+        return [], [], "", []
+    at_byte = [[place for place, token in enumerate(side) for _ in token] for side in spelled]
+    cuts = sorted(set.intersection(*[set(accumulate(map(len, side), initial=0)) for side in spelled]))
+    groups = [
+        "|".join(",".join(map(str, own[places[start] : places[stop - 1] + 1])) for own, places in zip(ids, at_byte))
+        for start, stop in pairwise(cuts)
+    ]
+    return *ids, ";".join(groups), [(*places, n_bytes) for places, n_bytes in Counter(zip(*at_byte)).items()]
+
+
+def link_scores(alignments, corpus):
+    """Per alignment: its links of a B id's most frequent pair in the corpus, and the sum of its links' counts."""
+
+    def pairs(one):
+        return [(one[0][a], one[1][b]) for a, b, _ in one[3]]
+
+    counts, highest = Counter(pair for one in corpus for pair in pairs(one)), Counter()
+    for (_, b_id), n in counts.items():
+        highest[b_id] = max(highest[b_id], n)
+    return [
+        (sum(0 < counts[pair] == highest[pair[1]] for pair in own), sum(counts[pair] for pair in own))
+        for own in map(pairs, alignments)
+    ]
+
+
+def hard_negatives(rows, is_anchor, n_positives=5, n_negatives=5, percent=80):
+    """From rows of id, vector and label, every window on its own."""
+    usable = [
+        (vec_id, [math.floor(256 * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    triples = []
+    for anchor_id, anchor, own in (row for row in usable if is_anchor(row[0])):
+        scored = [(sum(x * y for x, y in zip(anchor, vector)), vec_id, label) for vec_id, vector, label in usable]
+        scored.sort(key=lambda row: (-row[0], row[1]))
+        for top, positive_id, _ in [row for row in scored if row[2] == own and row[1] != anchor_id][:n_positives]:
+            window = [row for row in scored if row[2] != own and percent * top <= 100 * row[0] <= 100 * top]
+            for rank, (score, negative_id, _) in enumerate(window[:n_negatives], 1):
+                triples.append((anchor_id, positive_id, rank, negative_id, top, score))
+    return sorted(triples)

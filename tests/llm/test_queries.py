@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -16,7 +17,7 @@ from ratecast.llm import queries
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force, samples
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 STATED_IN_SQL = {
     queries.secret_findings: queries.SECRET_COUNTS_SQL,
     queries.warc_round_trip: queries.WARC_RECORDS_SQL,
@@ -24,8 +25,16 @@ STATED_IN_SQL = {
     queries.benchmark_contamination: queries.BENCHMARK_CONTAMINATION_SQL,
     queries.repeated_passages: queries.REPEATED_PASSAGES_SQL,
     queries.language_model_scores: queries.UNIGRAM_SCORES_SQL,
+    queries.hard_negatives: queries.HARD_NEGATIVES_SQL,
 }
-OTHERS = (queries.simhash_groups, queries.packed_pieces, queries.toxicity_scores, queries.token_file_round_trip)
+OTHERS = (
+    queries.simhash_groups,
+    queries.packed_pieces,
+    queries.toxicity_scores,
+    queries.token_file_round_trip,
+    queries.tokenizer_alignment,
+    queries.token_counts,
+)
 
 
 def table(data_dir, name):
@@ -61,7 +70,7 @@ def test_a_query_matches_its_sql(spark, given_dir, query):
 @pytest.mark.parametrize("query", [*STATED_IN_SQL, *OTHERS, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, empty_corpus, query):
     result = query(spark, empty_corpus)
-    assert result.columns[0] in ("doc_id", "page_id") and result.collect() == []
+    assert result.columns[0] in ("doc_id", "page_id", "anchor_id") and result.collect() == []
 
 
 def test_fingerprints_are_sixteen_hexadecimal_digits(spark, given_dir):
@@ -75,6 +84,51 @@ def test_token_files_give_the_checksums_of_the_ids(spark, given_dir):
     assert sorted(queries.token_file_round_trip(spark, given_dir).collect()) == list(expected)
 
 
+def test_packed_pieces_are_those_of_the_plain_ids_and_fill_their_sequences_without_gaps(spark, given_dir):
+    rows, expected = queries.packed_pieces(spark, given_dir).collect(), []
+    for doc_id, text in texts_of(given_dir).items():
+        ids = brute_force.token_ids(queries.WORD_TOKENIZER, text)
+        pieces = [ids[start : start + 2048] for start in range(0, len(ids), 2048)]
+        expected += [(doc_id, no, 2048 * no, len(piece), checksum(piece)) for no, piece in enumerate(pieces)]
+    assert sorted((row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in rows) == expected
+    filled = {}
+    for row in sorted(rows, key=lambda row: row.offset):
+        assert row.offset == filled.get(row.sequence_id, 0)
+        filled[row.sequence_id] = row.offset + row.length
+    assert max(filled.values()) <= 2048
+
+
+def test_secret_spans_and_their_digest_are_those_of_plain_matching(spark, given_dir):
+    data_dir = str(Path(given_dir).with_name("sf0.01"))
+    rows, texts = queries.secret_findings(spark, data_dir).collect(), texts_of(data_dir)
+    for row in rows:
+        base = [":".join(map(str, span)) for span in brute_force.secrets(texts[row.doc_id])]
+        assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span.startswith(("assign:", "access:", "hex:"))] == base
+    assert len(rows) == len(texts) and any(row.spans for row in rows)
+
+
+def test_alignments_are_reported_by_their_counts_and_digests(spark, given_dir):
+    texts = texts_of(given_dir)
+    aligned = [brute_force.alignment(queries.BYTE_TOKENIZER, queries.PIECE_MODEL, text) for text in texts.values()]
+    expected = [
+        (doc_id, len(a), len(b), groups.count("|"), len(links), *scores, groups and sha256(groups.encode()).hexdigest())
+        for doc_id, (a, b, groups, links), scores in zip(texts, aligned, brute_force.link_scores(aligned, aligned))
+    ]
+    found = queries.tokenizer_alignment(spark, given_dir)
+    assert found.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    assert sorted(found.collect()) == expected
+
+
+def test_token_counts_are_those_of_the_tokenizer(spark, given_dir):
+    encode, texts = brute_force.piece_model(queries.PIECE_MODEL).encode, texts_of(given_dir)
+    rows = sorted(queries.token_counts(spark, given_dir).collect())
+    for row, (doc_id, text) in zip(rows, texts.items(), strict=True):
+        assert row[:4] == (doc_id, len(text.encode()), len(encode(text)), len(encode(text)) > 4096)
+        assert len(encode(text[: row.fitting_chars])) == min(row.n_tokens, 4096)
+    assert any(row.over_limit for row in rows)
+
+
 def test_held_out_toxic_labels_are_predicted(spark, given_dir):
     data_dir = str(Path(given_dir).with_name("sf0.1"))
     scores = queries.toxicity_scores(spark, data_dir).toPandas()
