@@ -1,18 +1,22 @@
 """Testing the regularized model forward in time, without fitting it once per year.
 
-The mean moves every effect every year, so it is kept apart: an effect is ``level - mu * weight``, and those two
-parts change only in the years in which something behind the effect does. A key's *history* lists these years with
-the parts as they stand at the end of each.
+An effect is a sum of *parts*, each multiplied by a number that depends on the year alone: by 1, by the mean, and by
+the effects of a few *restless* movies. The parts change only in the years in which something behind the effect does.
+A key's *history* lists these years with the parts as they stand at the end of each.
 
 A rating changes its movie's history in its own year. It passes that movie's parts on to its user, and each later
-change to them as well. Movies and users pass theirs on to the release year in the same way. So a year costs what
-its own ratings change, and a year that only a wrong clock has named costs next to nothing.
+change to them as well. Movies and users pass theirs on to the release year, as sums and not rating by rating.
+
+A popular movie that wrong clocks have dated in many years would pass a change to all its raters in each of them.
+Such a movie is restless: its effect is worked out per year like the mean, and its history is a single step. So a
+year that only a wrong clock has named costs about as much as its own ratings.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,86 +24,131 @@ from ratecast.functions.features import rating_year
 from ratecast.functions.metrics import total
 from ratecast.operators.catalogue import movie_traits
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, YEAR, Factor, check_penalties
-from ratecast.operators.joins import HotKeys, attach, store_lookup
-from ratecast.scratch import materialize, small_table
+from ratecast.operators.joins import HotKeys, Lookup, attach, store_lookup
+from ratecast.scratch import checkpoint, materialize, small_table, store_and_measure
+
+# Each is one more column in every sum. Any further ones are passed on like all other movies.
+MAX_RESTLESS_MOVIES = 24
 
-_PARTS = ("level", "weight")
+_YEAR = "year_rated"
 
 
 def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Predict each year's ratings from all earlier years. Rows without a known time take no part."""
     check_penalties([penalty])
-    year, residual = F.col("year_rated"), F.col("residual")
-    dated = ratings.select(MOVIE.key, USER.key, "rating", rating_year(F.col("rated_at")).alias("year_rated"))
-    dated = dated.where(year.isNotNull())
+    dated = ratings.select(MOVIE.key, USER.key, "rating", rating_year(F.col("rated_at")).alias(_YEAR))
+    dated, residual = dated.where(F.isnotnull(_YEAR)), F.col("residual")
+    sums = dated.groupBy(MOVIE.key, _YEAR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    sums, measured = store_and_measure(checkpoint, sums, n=total("n"))
+    restless = _restless_movies(sums, measured["n"])
+    parts = ["level", "weight", *[f"restless_{number}" for number in range(len(restless))]]
     # Four-digit years bound this table.
-    years, hot = F.broadcast(_earlier_means(dated)), HotKeys(dated)
+    years, hot = F.broadcast(_multipliers(sums, restless, penalty)), HotKeys(dated)
 
-    def with_history(rows: DataFrame, factor: Factor, histories: DataFrame) -> DataFrame:
-        table = store_lookup(histories, factor.key, n=total("n"))
-        joined = attach(rows, table.drop("n"), "inner", hot.use_counts(table, table.measures["n"]))
-        return joined.withColumn("own", F.array_position("years", year).cast("int") - 1)
+    def with_history(rows: DataFrame, histories: Lookup) -> DataFrame:
+        joined = attach(rows, histories.drop("n"), "inner", hot.use_counts(histories, measured["n"]))
+        return joined.withColumn("found", F.array_position("years", F.col(_YEAR)).cast("int"))
 
-    of_movies = _histories(_own_changes(dated, MOVIE), MOVIE, penalty)
-    by_movie = with_history(dated, MOVIE, of_movies.join(movie_traits(movies, YEAR.key), MOVIE.key, "left"))
-    first = (F.col("rating") - F.col("mu") - _effect_before()).alias("residual")
-    left = materialize(by_movie.join(years, "year_rated").select(USER.key, YEAR.key, year, "mu", first))
+    movie_steps = _movie_steps(sums, restless, parts, penalty).join(movie_traits(movies, YEAR.key), MOVIE.key, "left")
+    by_movie = with_history(dated, _histories(movie_steps, [MOVIE.key, YEAR.key], parts, F.col("is_change")))
+    first = (F.col("rating") - F.col("mu") - _effect_before(parts)).alias("residual")
+    left = materialize(by_movie.join(years, _YEAR).select(USER.key, YEAR.key, _YEAR, first))
 
-    by_user = with_history(left, USER, _histories(_passed_on(by_movie, USER, with_own=True), USER, penalty))
-    to_years = _passed_on(by_movie, YEAR, with_own=True).union(_passed_on(by_user, YEAR, with_own=False))
+    own = {"n": F.lit(1), "level": F.col("rating"), "weight": F.lit(1)}
+    to_users = _passed_on(by_movie.withColumn("count", F.lit(1)), USER, parts, own)
+    of_users = _histories(_steps(to_users, USER, parts, penalty), [USER.key], parts)
+    from_users = _passed_on(with_history(left.groupBy(USER.key, YEAR.key, _YEAR).count(), of_users), YEAR, parts, {})
+    to_years = _left_by_movies(movie_steps, parts, penalty).union(from_users)
+    of_years = _histories(_steps(to_years, YEAR, parts, penalty), [YEAR.key], parts)
 
     # The last effect is the same for all ratings of a release year, so it can be taken out of their sums.
-    cells = by_user.withColumn("residual", residual - _effect_before()).groupBy(YEAR.key, year, "mu")
-    cells = cells.agg(F.count(residual).alias("n"), F.avg(residual).alias("mean"), F.var_pop(residual).alias("spread"))
-    cells = with_history(cells, YEAR, _histories(to_years, YEAR, penalty))
-    squared_error = F.sum(F.col("n") * (F.col("spread") + (F.col("mean") - _effect_before()) ** 2))
+    cells = with_history(left, of_users).join(years, _YEAR).withColumn("residual", residual - _effect_before(parts))
+    moments = F.count(residual).alias("n"), F.avg(residual).alias("mean"), F.var_pop(residual).alias("spread")
+    cells = with_history(cells.groupBy(YEAR.key, _YEAR).agg(*moments), of_years).join(years, _YEAR)
+    squared_error = F.sum(F.col("n") * (F.col("spread") + (F.col("mean") - _effect_before(parts)) ** 2))
     rmse = F.sqrt(F.try_divide(squared_error, F.sum("n")))
-    scores = cells.groupBy(year).agg(F.sum("n").alias("n_test"), rmse.alias("rmse")).join(years, "year_rated")
-    return scores.select(year, "n_train", "n_test", (F.col("n_rows") - F.col("n_test")).alias("n_cold"), "rmse")
+    scores = cells.groupBy(_YEAR, "n_train", "n_rows").agg(F.sum("n").alias("n_test"), rmse.alias("rmse"))
+    return scores.select(_YEAR, "n_train", "n_test", (F.col("n_rows") - F.col("n_test")).alias("n_cold"), "rmse")
+
+
+def _restless_movies(sums: DataFrame, n_ratings: int) -> list[int]:
+    """The movies that would each pass on more changes than there are ratings in all."""
+    later_years = F.row_number().over(Window.partitionBy(MOVIE.key).orderBy(F.desc(_YEAR))) - 1
+    changes = sums.withColumn("changes", F.col("n") * later_years).groupBy(MOVIE.key).agg(F.sum("changes").alias("n"))
+    costliest = changes.where(F.col("n") > n_ratings).orderBy(F.desc("n"), MOVIE.key)
+    return [movie for movie, _ in costliest.take(MAX_RESTLESS_MOVIES)]
+
+
+def _multipliers(sums: DataFrame, restless: Sequence[int], penalty: float) -> DataFrame:
+    """Per year: its ``n_rows``, the ``n_train`` and the mean ``mu`` of all earlier ones, and a number per part."""
+    chosen = [F.lit(True), *[F.col(MOVIE.key) == movie for movie in restless]]
+    totals = [total(F.when(is_chosen, F.col(name))) for name in ("n", "stars") for is_chosen in chosen]
+    rows, (counts, stars) = [], np.zeros((2, len(chosen)))
+    for year, *own in sorted(sums.groupBy(_YEAR).agg(*totals).collect()):
+        mu = stars[0] / max(counts[0], 1)
+        effects = (stars[1:] - mu * counts[1:]) / np.maximum(counts[1:] + penalty, 1)
+        rows.append((year, own[0], int(counts[0]), mu, [1, -mu, *effects]))
+        counts, stars = counts + own[: len(chosen)], stars + own[len(chosen) :]
+    schema = f"{_YEAR} int, n_rows bigint, n_train bigint, mu double, multipliers array<double>"
+    return small_table(sums.sparkSession, rows, schema)
 
 
-def _earlier_means(dated: DataFrame) -> DataFrame:
-    """Per year: its ``n_rows``, and the number ``n_train`` and the mean ``mu`` of all earlier ratings."""
-    totals = sorted(dated.groupBy("year_rated").agg(F.count("*"), F.sum("rating")).collect())
-    counts, sums = (accumulate([row[place] for row in totals], initial=0) for place in (1, 2))
-    rows = [(year, n_rows, n, stars / n if n else None) for (year, n_rows, _), n, stars in zip(totals, counts, sums)]
-    return small_table(dated.sparkSession, rows, "year_rated int, n_rows bigint, n_train bigint, mu double")
+def _movie_steps(sums: DataFrame, restless: Sequence[int], parts: Sequence[str], penalty: float) -> DataFrame:
+    """The :func:`_steps` of the movies. A restless one is all its own part, so only its first step ``is_change``."""
+    steps = _steps(sums.withColumns({"level": F.col("stars"), "weight": F.col("n")}), MOVIE, parts[:2], penalty)
+    is_calm = ~F.col(MOVIE.key).isin(list(restless))
+    values = [F.when(is_calm, F.col(part)).otherwise(0.0) for part in parts[:2]]
+    values += [(F.col(MOVIE.key) == movie).cast("double") for movie in restless]
+    is_first = F.row_number().over(Window.partitionBy(MOVIE.key).orderBy(_YEAR)) == 1
+    return steps.withColumns({**dict(zip(parts, values, strict=True)), "is_change": is_calm | is_first})
 
 
-def _own_changes(ratings: DataFrame, factor: Factor) -> DataFrame:
-    """What each rating adds to the count of its key, and to the sums behind the two parts."""
-    return ratings.selectExpr(factor.key, "year_rated", "1 AS n", "rating AS level", "1D AS weight")
+def _left_by_movies(movie_steps: DataFrame, parts: Sequence[str], penalty: float) -> DataFrame:
+    """What each step adds to the sums of its release year. A movie's residuals sum to its effect times the penalty."""
+    in_order = Window.partitionBy(MOVIE.key).orderBy(_YEAR)
+    changes = [((F.col(part) - F.lag(part, default=0.0).over(in_order)) * float(penalty)).alias(part) for part in parts]
+    return movie_steps.select(YEAR.key, _YEAR, "n", *changes)
 
 
-def _passed_on(ratings: DataFrame, factor: Factor, with_own: bool) -> DataFrame:
-    """What the history that is attached to each rating takes away from the sums of its key, year by year.
+def _passed_on(rows: DataFrame, factor: Factor, parts: Sequence[str], own: dict[str, Column]) -> DataFrame:
+    """What the history that is attached to each row takes away from the sums of its key, year by year.
 
-    ``with_own`` adds :func:`_own_changes` to the same rows.
+    A row stands for ``count`` ratings. In its own year it also adds the ``own`` amounts to the sums that they name.
     """
-    step, is_own = F.col("step"), F.col("step") == F.col("own")
-    steps = ratings.withColumn("step", F.explode(F.sequence("own", F.size("years") - 1)))
-    n = (is_own & with_own).cast("int")
+    step, start = F.col("step"), F.greatest(F.col("found") - 1, F.lit(0))
+    steps = rows.withColumn("step", F.explode(F.sequence(start, F.size("years") - 1)))
 
-    def change(part: str, added: Column) -> Column:
-        values = F.col(f"{part}s")
-        return (added - values[step] + F.when(is_own, 0.0).otherwise(values[step - 1])).alias(part)
+    def added(name: str) -> Column:
+        return F.when(step == start, own.get(name, 0)).otherwise(0)
 
-    parts = [change("level", n * F.col("rating") if with_own else n), change("weight", n)]
-    return steps.select(factor.key, F.col("years")[step].alias("year_rated"), n.alias("n"), *parts)
+    def change(part: str) -> Column:
+        values = F.col(f"{part}_history")
+        return added(part) - F.col("count") * (values[step] - F.when(step == start, 0.0).otherwise(values[step - 1]))
 
+    year = F.greatest(F.col("years")[step], F.col(_YEAR)).alias(_YEAR)
+    return steps.select(factor.key, year, added("n").alias("n"), *[change(part).alias(part) for part in parts])
 
-def _histories(changes: DataFrame, factor: Factor, penalty: float) -> DataFrame:
-    """Per key: its ``n`` ratings, and the arrays ``years``, ``levels`` and ``weights``, which the years bound."""
-    yearly = changes.groupBy(factor.key, "year_rated").agg(*[F.sum(name).alias(name) for name in ("n", *_PARTS)])
-    so_far = Window.partitionBy(factor.key).orderBy("year_rated")
-    parts = {part: F.sum(part).over(so_far) / (F.sum("n").over(so_far) + float(penalty)) for part in _PARTS}
-    entries = F.sort_array(F.collect_list(F.struct("year_rated", *_PARTS))).alias("entries")
-    listed = yearly.withColumns(parts).groupBy(factor.key).agg(F.sum("n").alias("n"), entries)
-    arrays = [F.col(f"entries.{part}").alias(f"{part}s") for part in _PARTS]
-    return listed.select(factor.key, "n", F.col("entries.year_rated").alias("years"), *arrays)
 
+def _steps(changes: DataFrame, factor: Factor, parts: Sequence[str], penalty: float) -> DataFrame:
+    """Per key and year with a change: the year's ``n`` ratings, and the parts at its end."""
+    yearly = changes.groupBy(factor.key, _YEAR).agg(*[F.sum(name).alias(name) for name in ("n", *parts)])
+    so_far = Window.partitionBy(factor.key).orderBy(_YEAR)
+    support = F.sum("n").over(so_far) + float(penalty)
+    return yearly.withColumns({part: F.sum(part).over(so_far) / support for part in parts})
 
-def _effect_before() -> Column:
-    """The effect in the attached history as the row's year begins. Null if the key has no earlier rating."""
-    before = F.col("own") - 1
-    return F.get("levels", before) - F.col("mu") * F.get("weights", before)
+
+def _histories(steps: DataFrame, keys: Sequence[str], parts: Sequence[str], is_listed: Column | bool = True) -> Lookup:
+    """Per key: its ``n`` ratings, its ``years`` and an array for each part, which the years bound."""
+    entries = F.sort_array(F.collect_list(F.when(F.lit(is_listed), F.struct(_YEAR, *parts)))).alias("entries")
+    listed = steps.groupBy(*keys).agg(F.sum("n").alias("n"), entries)
+    arrays = [F.col(f"entries.{part}").alias(f"{part}_history") for part in parts]
+    return store_lookup(listed.select(*keys, "n", F.col(f"entries.{_YEAR}").alias("years"), *arrays), keys[0])
+
+
+def _effect_before(parts: Sequence[str]) -> Column:
+    """The effect in the attached history as the row's year begins. Null if the key has no earlier rating.
+
+    ``found`` is the year's place in the history, from 1. It is 0 in the years after a restless movie's only step.
+    """
+    before = F.when(F.col("found") > 0, F.col("found") - 2).otherwise(0)
+    return sum(F.get(f"{part}_history", before) * F.col("multipliers")[number] for number, part in enumerate(parts))

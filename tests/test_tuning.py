@@ -1,6 +1,6 @@
 import pytest
 
-from ratecast.operators import cells, tuning
+from ratecast.operators import backtest, cells, tuning
 from ratecast.operators.backtest import backtest_by_year
 from ratecast.operators.evaluation import Candidate, Evaluator
 from ratecast.operators.joins import HotKeys
@@ -89,24 +89,47 @@ def test_cross_validation_can_be_recomputed_from_the_written_folds(spark, awkwar
     assert sorted(rows_of(curve)) == expected
 
 
+def separate_fits(ratings, movies, penalty=4.75):
+    expected, years = [], [brute_force.year_of(row[3]) for row in ratings]
+    for year in sorted(set(years)):
+        train = [row for row, own in zip(ratings, years) if own < year]
+        rows = [row for row, own in zip(ratings, years) if own == year]
+        errors = brute_force.Model(train, [penalty] * 3, movies).errors(rows) if train else []
+        rmse = brute_force.root_mean_square(errors) if errors else None
+        expected.append(pytest.approx((year, len(train), len(errors), len(rows) - len(errors), rmse), abs=1e-10))
+    return expected
+
+
 def test_stray_years_are_all_backtested_as_separate_fits_without_a_further_pass(spark, as_if_large):
     clean, movies = random_ratings(600, 40, 30), random_movies(26)
     strays = random_ratings(200, 44, 32, seed=1)
     strays = [(*row[:3], -62_000_000_000 + number * 1_570_000_000) for number, row in enumerate(strays)]
 
-    def backtest(ratings):
+    def run(ratings):
         plans = []
         with watching_plans(spark, plans.append):
             rows = rows_of(backtest_by_year(frame(spark, "ratings", ratings), frame(spark, "movies", movies)))
         return sorted(rows), "".join(plans).count("Exchange")
 
-    expected, years = [], [brute_force.year_of(row[3]) for row in clean + strays]
-    for year in sorted(set(years)):
-        train = [row for row, own in zip(clean + strays, years) if own < year]
-        rows = [row for row, own in zip(clean + strays, years) if own == year]
-        errors = brute_force.Model(train, [4.75] * 3, movies).errors(rows) if train else []
-        rmse = brute_force.root_mean_square(errors) if errors else None
-        expected.append(pytest.approx((year, len(train), len(errors), len(rows) - len(errors), rmse), abs=1e-10))
-    found, n_exchanges = backtest(clean + strays)
-    assert len(found) > 200 and found == expected
-    assert n_exchanges == backtest(clean)[1]
+    found, n_exchanges = run(clean + strays)
+    assert len(found) > 200 and found == separate_fits(clean + strays, movies)
+    assert n_exchanges == run(clean)[1]
+
+
+@pytest.mark.parametrize("penalty, most_restless", [(4.75, 24), (0, 1)])
+def test_future_years_on_popular_movies_are_not_passed_to_their_raters(spark, monkeypatch, penalty, most_restless):
+    monkeypatch.setattr(backtest, "MAX_RESTLESS_MOVIES", most_restless)
+    pass_on, passed = backtest._passed_on, []
+    monkeypatch.setattr(backtest, "_passed_on", lambda *given: passed.append(pass_on(*given)) or passed[-1])
+    clean, movies = random_ratings(1500, 300, 30), random_movies(26)
+    strays = [(1 + no, 1 + no % 2, 1.0 + no % 5, 2_000_000_000 + no * 40_000_000) for no in range(250)]
+
+    def run(ratings):
+        passed.clear()
+        found = backtest_by_year(frame(spark, "ratings", ratings), frame(spark, "movies", movies), penalty)
+        return sorted(rows_of(found)), sum(rows.count() for rows in passed)
+
+    found, n_rows = run(clean + strays)
+    assert found == separate_fits(clean + strays, movies, penalty)
+    # With room for only one of the two movies, the other takes the long way to the same result.
+    assert (n_rows < 1.5 * run(clean)[1]) == (most_restless > 1)
