@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.errors import RatecastError
-from ratecast.plans import datasets, ingest, report, studies, taste, training, updates
+from ratecast.plans import datasets, ingest, release, report, studies, taste, training, updates
 from ratecast.queries import all_queries
 from ratecast.schemas import INPUT_SCHEMAS
 from ratecast.session import build_session
@@ -63,13 +63,17 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "upsert-ratings": updates.upsert_ratings,
     "upsert-catalogue": updates.upsert_catalogue,
     "refresh-model": updates.refresh_model,
+    "promote-model": release.promote_model,
     "archive-study": studies.archive_study,
     "age-study": studies.age_study,
+    "age-study-diagnostics": studies.age_study_diagnostics,
     "report": report.build_report,
     "train-jointly": taste.fit_joint_effects,
     "svd": taste.residual_svd,
     "pca": taste.residual_pca,
     "predict-with-factors": taste.predict_with_factors,
+    "predict-from-neighbors": taste.predict_from_neighbors,
+    "similar-movies": taste.find_similar_movies,
     "recommend": taste.recommend_movies,
     "recommend-by-taste": taste.recommend_by_taste,
     "stream-lines": tables.ingest_lines,

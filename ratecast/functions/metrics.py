@@ -27,6 +27,17 @@ def pooled_rmse(squared_error: Column, n: Column) -> Column:
     return F.sqrt(F.try_divide(F.greatest(squared_error, F.lit(0.0)), n))
 
 
+def rating_moments() -> list[Column]:
+    """Aggregates: all that scoring needs of the ratings that share a prediction, however many they are."""
+    return [F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"), F.var_pop("rating").alias("spread")]
+
+
+def rmse_of_moments(prediction: Column) -> Column:
+    """Aggregate: :func:`rmse` over the ratings behind rows of :func:`rating_moments`."""
+    squared_error = F.col("spread") + (F.col("mean_rating") - prediction) ** 2
+    return F.sqrt(F.sum(F.col("n_ratings") * squared_error) / F.sum("n_ratings"))
+
+
 def round_metric(score: Column, digits: int = 3) -> Column:
     """Round a score for display, halves to even."""
     return F.bround(score, digits)

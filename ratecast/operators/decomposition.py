@@ -19,7 +19,6 @@ from ratecast.functions.randomness import DEFAULT_SEED, noise_vector
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, fit
 from ratecast.operators.joins import Lookup, store_lookup
 from ratecast.operators.matrix import SparseMatrix, inner_products, sum_each, times
-from ratecast.schemas import PAIR_COLUMNS
 from ratecast.scratch import Generations, checkpoint, small_table
 
 SINGULAR_VALUES = 10
@@ -64,8 +63,8 @@ class PrincipalAxes:
 def residual_matrix(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> ResidualMatrix:
     """Fit movie and user effects and take them out of the ratings."""
     model = fit(ratings, factors=[MOVIE, USER], penalty=penalty)
-    hot, residual = model.hot_keys(ratings), F.col("rating") - F.col("prediction")
-    cells = model.predict(ratings, hot=hot).groupBy(*PAIR_COLUMNS).agg(F.avg(residual).alias("value"))
+    hot = model.hot_keys(ratings)
+    cells = model.residual_cells(ratings, hot)
     return ResidualMatrix(SparseMatrix(cells, hot), model.tables[USER].n_keys, model.tables[MOVIE].n_keys)
 
 

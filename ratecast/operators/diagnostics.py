@@ -61,8 +61,7 @@ def score_with_fallback(model: AdditiveModel, holdout: DataFrame, movies: DataFr
 
     ``mean_only_rmse`` is what predicting the mean would score on the same rows.
     """
-    mu, rating = double(model.mu), F.col("rating")
-    fallback = sum((F.coalesce(factor.effect, F.lit(0.0)) for factor in model.tables), mu)
+    mu, fallback, rating = double(model.mu), model.fallback_prediction(), F.col("rating")
     flags = [F.isnull(USER.effect).alias("new_user"), F.isnull(MOVIE.effect).alias("new_movie")]
     return model.predict(holdout, movies).groupBy(*flags).agg(
         F.count("*").alias("n"), rmse(fallback, rating).alias("rmse"), rmse(mu, rating).alias("mean_only_rmse")

@@ -102,6 +102,10 @@ class AdditiveModel:
             rows = attach(rows, table.select(*carried, F.col("n").alias(support)), hot=hot)
         return rows.withColumn("prediction", sum((F.col(factor.effect) for factor in self.tables), double(self.mu)))
 
+    def fallback_prediction(self) -> Column:
+        """For the rows of :meth:`predict`, cold ones too: the prediction with every unknown effect taken as 0."""
+        return sum((F.coalesce(factor.effect, F.lit(0.0)) for factor in self.tables), double(self.mu))
+
     def residuals(self, ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
         """Like :meth:`predict`, with ``residual``: the rating minus its prediction."""
         return self.predict(ratings, movies).withColumn("residual", F.col("rating") - F.col("prediction"))
@@ -110,6 +114,11 @@ class AdditiveModel:
         """:meth:`residuals` of only those ratings that the model can predict."""
         return self.residuals(ratings).where(F.isnotnull("prediction"))
 
+    def residual_cells(self, train: DataFrame, hot: HotKeys) -> DataFrame:
+        """Per user and movie of the training rows, their mean residual as ``value``."""
+        residual = F.col("rating") - F.col("prediction")
+        return self.predict(train, hot=hot).groupBy(USER.key, MOVIE.key).agg(F.avg(residual).alias("value"))
+
     def narrowed_to(self, rows: DataFrame, n_rows: int) -> AdditiveModel:
         """The same model, prepared to predict a small batch without shuffling its large tables."""
         return replace(self, tables={factor: table.narrowed_to(rows, n_rows) for factor, table in self.tables.items()})

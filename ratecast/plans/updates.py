@@ -60,21 +60,8 @@ def refresh_model(spark: SparkSession, input_dir: str, output_dir: str, delivery
     """
     if delivery not in DELIVERY_FORMATS:
         raise ValueError(f"a delivery is one of {', '.join(DELIVERY_FORMATS)}, got {delivery!r}")
-    inputs = Inputs(spark, input_dir).check("ratings", "rating_feed")
-    stages = Stages.reading(inputs, ("movies",), output_dir)
-    current = current_ratings(spark, output_dir)
-    saved = Table(spark, f"{output_dir}/model")
-
-    def refit_if_stale() -> None:
-        stage = stages.having(deliveries=current.note())
-        recipe = model_recipe(saved) if saved.latest() else ()
-        if not stage.is_finished("model"):
-            stage.model("model", lambda: fit(current.compact(), inputs.table("movies"), *recipe))
-
-    if not current.latest():
-        current.upsert(inputs.valid("ratings"))
-    if not saved.latest():
-        refit_if_stale()
+    inputs = Inputs(spark, input_dir).check("ratings", "rating_feed", "movies")
+    current, saved = saved_state(inputs, output_dir)
 
     feed = inputs.valid("rating_feed").withColumn("delivery", _delivery_name(delivery))
     checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("event_id")))
@@ -87,10 +74,20 @@ def refresh_model(spark: SparkSession, input_dir: str, output_dir: str, delivery
     for name, content in due:
         applied = applied | {name: content}
         current.upsert(feed.where(F.col("delivery") == name), applied)
-    refit_if_stale()
+    _refit_if_stale(inputs, output_dir, current, saved)
     return model_rows(saved)
 
 
+def saved_state(inputs: Inputs, folder: str) -> tuple[KeyedTable, Table]:
+    """A folder's ``current_ratings`` and ``model``. Whichever is absent is first made from the stored ratings."""
+    current, saved = current_ratings(inputs.spark, folder), Table(inputs.spark, f"{folder}/model")
+    if not current.latest():
+        current.upsert(inputs.valid("ratings"))
+    if not saved.latest():
+        _refit_if_stale(inputs, folder, current, saved)
+    return current, saved
+
+
 def merged_ratings(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that :func:`upsert_ratings` keeps."""
     return KeyedTable(spark, f"{output_dir}/merged_ratings", PAIR_COLUMNS, latest_with_outcome)
@@ -101,5 +98,12 @@ def current_ratings(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/current_ratings", PAIR_COLUMNS, latest_ratings)
 
 
+def _refit_if_stale(inputs: Inputs, folder: str, current: KeyedTable, saved: Table) -> None:
+    stage = Stages.reading(inputs, ("movies",), folder).having(deliveries=current.note())
+    recipe = model_recipe(saved) if saved.latest() else ()
+    if not stage.is_finished("model"):
+        stage.model("model", lambda: fit(current.compact(), inputs.table("movies"), *recipe))
+
+
 def _delivery_name(delivery: str) -> Column:
     return F.date_format(utc_day(F.col("received_at")), DELIVERY_FORMATS[delivery])

@@ -35,9 +35,9 @@ def save_model(model: AdditiveModel, table: Table, note: Note | None = None) ->
     table.replace(rows, {**(note or {}), "model": settings}, partition_by="factor")
 
 
-def load_model(table: Table) -> AdditiveModel:
-    """Read the current model, after checking that its tables are complete and agree with its settings."""
-    commit = table.require()
+def load_model(table: Table, commit: Commit | None = None) -> AdditiveModel:
+    """Read the current model, or an earlier one, after checking that its tables agree with its settings."""
+    commit = commit or table.require()
     settings, rows = _settings(table, commit), table.read(commit)
 
     def load(saved: dict) -> tuple[Factor, Lookup]:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ratecast.errors import IntegrityError, MissingTableError, RatecastError
@@ -154,6 +155,49 @@ def test_the_age_study_can_be_recomputed_from_its_subsets(spark, as_if_large, aw
     top = Table(spark, f"{tmp_path}/top_residuals").read().orderBy("place")
     assert [residual for (residual,) in rows_of(top, "residual")] == pytest.approx(largest, abs=1e-10)
 
+    before = commits(tmp_path)
+    studies.age_study_diagnostics(spark, awkward_dir, str(tmp_path), str(tmp_path))
+    assert rewritten_since(before, tmp_path) == {"diagnostics"}
+
+
+def test_the_age_diagnostics_reuse_the_subsets_and_can_be_recomputed_from_them(spark, awkward_dir, tmp_path):
+    study, out = str(tmp_path / "study"), str(tmp_path / "out")
+    with stopped_at("diagnostics"):
+        studies.age_study_diagnostics(spark, awkward_dir, study, out)
+    before = commits(tmp_path)
+    result = studies.age_study_diagnostics(spark, awkward_dir, study, out).orderBy("place").collect()
+    assert rewritten_since(before, tmp_path) == {"diagnostics"} and commits(study).keys() == {"subsets"}
+    assert {row.n_development for row in result} == {len(development_and_validation(awkward_dir)[0])}
+
+    def assert_section(name, columns, expected):
+        found = [[row[column] for column in ("place", *columns, "figure")] for row in result if row.section == name]
+        assert found == [pytest.approx([place, *row], rel=1e-6, abs=1e-9) for place, row in enumerate(expected, 1)]
+        others = {"user_id", "movie_id", "title", "rating", "n", "x0"} - set(columns)
+        assert {row[column] for row in result if row.section == name for column in others} == {None}
+
+    train, test = (written_subset(spark, study, name) for name in ("train", "test"))
+    movies = read_input(awkward_dir, "movies")
+    titles, model = {movie: title for movie, title, _ in movies}, brute_force.Model(train, [0] * 4, movies)
+    years, ages = (np.array([item for item in own.items() if item[0] is not None]).T for own in model.effects[2:])
+    assert_section("year_effect_trend", [], np.polyfit(2020 - years[0], years[1], 1)[:, None])
+
+    def smooth(x0):
+        distances = np.abs(ages[0] - x0)
+        weights = np.clip(1 - (distances / np.sort(distances)[int(0.75 * len(distances)) - 1]) ** 3, 0, 1) ** 3
+        return np.polynomial.Polynomial.fit(*ages[:, weights > 0], 2, w=np.sqrt(weights[weights > 0]))(x0)
+
+    assert_section("age_effect_loess", ["x0"], [(x0, smooth(x0)) for x0 in np.linspace(min(ages[0]), max(ages[0]), 80)])
+
+    errors = zip(test, brute_force.Model(train, [0] * 3, movies).errors(test), strict=True)
+    largest = sorted(errors, key=lambda item: (-round(item[1], 9), item[0][:2]))[:10]
+    expected = [(user, movie, titles.get(movie), rating, error) for (user, movie, rating, _), error in largest]
+    assert_section("top_residuals", ["user_id", "movie_id", "title", "rating"], expected)
+
+    sizes = Counter(row[1] for row in train)
+    lines = {(titles.get(movie), n, round(model.effects[0][movie] * n / (n + 1.5), 9)) for movie, n in sizes.items()}
+    best = sorted(lines, key=lambda line: (-line[2], line[0] is None, line[0], line[1]))[:10]
+    assert_section("top_regularized_movies", ["title", "n"], best)
+
 
 def test_the_report_carries_on_past_failed_sections_and_retries_only_those(spark, awkward_dir, tmp_path):
     def statuses():

@@ -19,6 +19,7 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 FIXED_ROWS = {
     "age_effect_loess": 80,
     "age_model_study": 8,
+    "age_study_diagnostics": 82,
     "approx_residual_quantiles": 7,
     "archive_to_final_rmse": 6,
     "bootstrap_rmse_gain": 2,
