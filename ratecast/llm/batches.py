@@ -6,6 +6,7 @@ Ragged data is held as one flat array with ``offsets``: item ``i`` lies from ``o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,24 @@ def list_array(values: pa.Array, owner: np.ndarray, n_lists: int) -> pa.Array:
     return pa.ListArray.from_arrays(_narrow(np.searchsorted(owner, np.arange(n_lists + 1))), values)
 
 
+def freeze(**arrays: np.ndarray | pa.Array) -> bytes:
+    """Flat arrays of any lengths as one compressed binary, which Spark can store and move as a single value."""
+    lists = {name: pa.LargeListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+    batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def thaw(frozen: bytes | pa.Buffer) -> SimpleNamespace:
+    """The arrays of :func:`freeze` by name: numbers for NumPy, and anything else for Arrow."""
+    batch = pa.ipc.open_stream(frozen, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    arrays = {name: batch[name].values for name in batch.column_names}
+    numbers = {name: values.to_numpy() for name, values in arrays.items() if isinstance(values, pa.NumericArray)}
+    return SimpleNamespace(**arrays | numbers)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut so that each holds about ``limit`` bytes of one column at most. None is empty."""
     for batch in batches:

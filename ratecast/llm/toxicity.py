@@ -4,181 +4,229 @@ The method is that of Wang and Manning, "Baselines and bigrams" (2012). N-grams
 and carry over to inflections and compounds of a word that training has seen.
 
 A text is put in lower case, and ASCII signs and white space become spaces. Its n-grams lie within a word and
-the space on either side, and are hashed into a fixed number of buckets, which bounds the model. The value of
-a feature is::
+the space on either side, and are hashed into a fixed number of buckets, which bounds the model. Every bucket is a
+feature, with the value::
 
     log-count ratio * log2(1 + occurrences) / sqrt(1 + characters / TYPICAL_LENGTH)
+
+The examples' n-grams are counted once and stored as compressed sparse blocks, at under two bytes per entry. Each
+step of the fit is one pass over these.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ratecast.llm.batches import chunked_udf, chunks, list_array, owners
+from ratecast.functions.metrics import total
+from ratecast.llm.batches import chunked_udf, chunks, freeze, thaw
 from ratecast.llm.columns import bounded_sample, text_of
+from ratecast.llm.lbfgs import minimize
 from ratecast.scratch import materialize, store_and_measure
 
 SHORTEST_NGRAM = 3
 LONGEST_NGRAM = 6
 BUCKET_BITS = 21
+N_BUCKETS = 1 << BUCKET_BITS
 TYPICAL_LENGTH = 2000
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 20
 
 MAX_EXAMPLES = 200_000
-MAX_FEATURES = 16_384
-# An n-gram is used if chance would tie it this closely to the label once in a thousand times (a G-test).
-MIN_EVIDENCE = 10.83
-# Among many examples, common n-grams pass that test on a tiny difference. They would fill the vectors to no purpose.
-MIN_LOG_RATIO = math.log(1.5)
-SMOOTHING = 2.0
-EXAMPLES_PER_TASK = 10_000
+# As if so many more examples, of both classes in proportion, had each n-gram. It keeps rare ones' ratios near 0.
+SMOOTHING = 20.0
+TOLERANCE = 1e-4
 THRESHOLD = 0.5
+EXAMPLES_PER_TASK = 500
+# Each task of a pass returns at most a number per bucket and class, so this bounds what is collected.
+MAX_TASKS = 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_EXAMPLE_SCHEMA = StructType().add("label", "double").add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The n-gram ``buckets`` that are features, with the log-count ratio and the weight of each."""
+    """The log-count ratio and the weight of every bucket. Both are 0 where no example has an n-gram."""
 
-    buckets: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. A null or empty one gets that of the intercept alone."""
+        """The probability that a whole text is toxic. A null or empty one gets that of the intercept alone."""
+        scaled, intercept = self.ratios * self.weights, self.intercept
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            text_no, feature, value = self.features(texts)
-            margins = np.bincount(text_no, value * self.weights[feature], len(texts)) + self.intercept
-            return pa.array(np.exp(-np.logaddexp(0, -margins)))
+            n_entries, bucket, occurrences = count_ngrams(texts)
+            sums = _sum_per_text(scaled.take(bucket) * _strength(occurrences), n_entries)
+            return pa.array(_probability(sums / _damping(texts) + intercept))
 
         return chunked_udf(toxicity, "double", CHUNK_BYTES)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
-    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The features of some texts as a sparse matrix: text numbers, feature numbers and values, in that order."""
-        feature_of = np.full(1 << BUCKET_BITS, -1, np.int32)
-        feature_of[self.buckets] = np.arange(len(self.buckets))
-        cells = []
-        for text_no, bucket in _ngrams(texts):
-            feature = feature_of[bucket]
-            used = np.flatnonzero(feature >= 0)
-            cells.append(text_no[used] << BUCKET_BITS | feature[used])
-        cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)
-        text_no, feature = np.divmod(cells, 1 << BUCKET_BITS)
-        damping = np.sqrt(1 + pc.utf8_length(texts).to_numpy() / TYPICAL_LENGTH)
-        return text_no, feature, self.ratios[feature] * np.log2(1 + occurrences) / damping[text_no]
-
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 1.0
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    penalty: float = 1.0,
+    tolerance: float = TOLERANCE,
 ) -> ToxicityModel:
     """Fit on the documents that ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) has a verdict on.
 
     If there are more than ``max_examples`` verdicts, a fixed random choice of that many is used; that also
-    bounds their broadcast. ``penalty`` weighs half the squared weights against the summed log loss.
+    bounds their broadcast. ``penalty`` weighs half the squared weights against the summed log loss. The fit ends
+    once a few steps lower that sum by less than ``tolerance`` per example.
 
-    A label with a null in either column is ignored, and a document with conflicting ones is toxic. Without
-    examples of both kinds, or without any telling n-gram, every text gets the smoothed share of toxic examples,
-    which is 0.25 if there are no examples at all.
+    A label with a null in either column is ignored, and a document with conflicting ones is toxic. Texts of any
+    length count whole, a null one as empty and a repeated row each time; further columns are ignored. Without
+    examples of both kinds, every text gets the smoothed share of toxic examples, which is 0.25 if there are none.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = materialize(labels.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
     chosen = F.broadcast(bounded_sample(verdicts, max_examples, "toxicity", "doc_id"))
     labelled = documents.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
-    examples, sizes = store_and_measure(
-        materialize,
-        labelled.select("toxic", F.make_valid_utf8("text").alias("text")),
-        n_toxic=F.count_if("toxic"),
-        n_clean=F.count_if(~F.col("toxic")),
-    )
-    n_examples = sum(sizes.values())
-    buckets, ratios = _telling_ngrams(examples, **sizes) if all(sizes.values()) else (np.zeros(0, int), np.zeros(0))
-    prior = math.log((sizes["n_toxic"] + 0.5) / (sizes["n_clean"] + 1.5))
-    model = ToxicityModel(buckets, ratios, np.zeros(len(buckets)), prior)
-    if not len(buckets):
-        return model
-
-    # The regression reads its input more than once.
-    vectors = materialize(_as_vectors(model, examples)).coalesce(math.ceil(n_examples / EXAMPLES_PER_TASK))
-    # Standardizing would undo the scaling by the ratios.
-    regression = LogisticRegression(regParam=penalty / n_examples, standardization=False, maxIter=60, tol=1e-5)
-    fitted = regression.fit(vectors)
-    return replace(model, weights=fitted.coefficients.toArray(), intercept=fitted.intercept)
+    examples = labelled.select("toxic", F.make_valid_utf8("text").alias("text"))
+    blocks = examples.mapInArrow(_to_blocks, "n_toxic bigint, n_clean bigint, block binary")
+    blocks, sizes = store_and_measure(materialize, blocks, n_toxic=total("n_toxic"), n_clean=total("n_clean"))
+    n_toxic, n_clean, n_examples = sizes["n_toxic"], sizes["n_clean"], sum(sizes.values())
+    (ratios, weights), prior = np.zeros((2, N_BUCKETS), np.float32), math.log((n_toxic + 0.5) / (n_clean + 1.5))
+    if not n_toxic or not n_clean:
+        return ToxicityModel(ratios, weights, prior)
+
+    blocks = blocks.select("block").coalesce(min(math.ceil(n_examples / EXAMPLES_PER_TASK), MAX_TASKS))
+    toxic, clean = _document_counts(blocks)
+    ratios[:] = np.log((toxic / n_toxic + SMOOTHING / n_examples) / (clean / n_clean + SMOOTHING / n_examples))
+    used = np.flatnonzero(ratios).astype(np.int32)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        own, intercept = point[:-1], point[-1]
+        loss, slopes = _log_loss(blocks, used, own * ratios[used], intercept)
+        gradient = np.append(slopes[:-1] * ratios[used] + penalty * own, slopes[-1])
+        return (loss + penalty / 2 * (own @ own)) / n_examples, gradient / n_examples
+
+    best = minimize(objective, np.append(weights[used], prior), tolerance)
+    weights[used] = best[:-1]
+    return ToxicityModel(ratios, weights, float(best[-1]))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, whose text scores below ``threshold``. A score that ties with it is toxic."""
+    """The rows, with all their columns, whose text scores below ``threshold``. A score that ties with it is toxic."""
     return documents.where(model.score(text_of()) < threshold)
 
 
-def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that say most about the label, and their log-count ratios, from the documents that hold each."""
-    counts = examples.mapInArrow(_count_documents, "bucket int, toxic int, clean int")
-    counts = counts.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean, n = F.col("toxic"), F.col("clean"), n_toxic + n_clean
+def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inside a task: how many buckets each text has n-grams in, and text by text those buckets and their counts."""
+    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    in_word = (codes >= 0x80) | (codes - ord("a") < 26) | (codes - ord("0") < 10)
+    codes = np.where(in_word, codes, ord(" ")).astype(np.uint64)
+    bounds = np.arange(len(texts) + 1, dtype=np.min_scalar_type(len(texts) * N_BUCKETS)) << BUCKET_BITS
+    rows, cells = np.repeat(bounds[:-1], list(map(len, padded))), []
+    hashes, unbroken = codes * _MULTIPLIER, np.ones(len(codes), bool)
+    for length in range(2, LONGEST_NGRAM + 1):
+        hashes, unbroken = hashes[:-1], unbroken[:-1] & (in_word[length - 2 : -1] if length > 2 else True)
+        hashes += codes[length - 1 :]
+        hashes *= _MULTIPLIER
+        if length >= SHORTEST_NGRAM:
+            cells.append((rows[: len(hashes)] | (hashes >> 64 - BUCKET_BITS).astype(rows.dtype)).compress(unbroken))
+    cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)
+    return np.diff(np.searchsorted(cells, bounds)), (cells & N_BUCKETS - 1).astype(np.intp), occurrences
 
-    def information(*cells: Column | int) -> Column:
-        return sum(cell * F.log(F.greatest(cell, F.lit(1))) for cell in map(F.lit, cells))
 
-    joint = information(toxic, clean, n_toxic - toxic, n_clean - clean, n)
-    evidence = 2 * (joint - information(toxic + clean, n - toxic - clean, n_toxic, n_clean))
-    ratio = F.log((toxic / n_toxic + SMOOTHING / n) / (clean / n_clean + SMOOTHING / n))
-    rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    telling = rated.where((F.col("evidence") >= MIN_EVIDENCE) & (F.abs("ratio") >= MIN_LOG_RATIO))
-    table = telling.orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES).toArrow()
-    return table["bucket"].to_numpy(), table["ratio"].to_numpy()
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block lists its ``buckets`` once, and its entries name a place in that list.
 
+    Both are stored as differences, which are small and compress well. Those of the places wrap around between texts.
+    """
+    place_of = np.empty(N_BUCKETS, np.uint32)
+    for batch in chunks(batches, "text", BLOCK_BYTES):
+        n_entries, bucket, occurrences = count_ngrams(batch["text"])
+        occurs = np.zeros(N_BUCKETS, bool)
+        occurs[bucket] = True
+        buckets = np.flatnonzero(occurs)
+        place_of[buckets] = np.arange(len(buckets))
+        block = freeze(
+            toxic=batch["toxic"].cast(pa.int8()),
+            damping=_damping(batch["text"]),
+            n_entries=n_entries,
+            buckets=np.diff(buckets, prepend=0).astype(np.int32),
+            places=np.diff(place_of.take(bucket), prepend=np.uint32(0)).astype(np.min_scalar_type(len(buckets))),
+            occurrences=occurrences.astype(np.min_scalar_type(occurrences.max(initial=0))),
+        )
+        n_toxic = batch["toxic"].true_count
+        yield pa.record_batch({"n_toxic": [n_toxic], "n_clean": [len(batch) - n_toxic], "block": [block]})
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for batch in chunks(batches, "text", CHUNK_BYTES):
-        cells = np.sort(np.concatenate([text_no << BUCKET_BITS | bucket for text_no, bucket in _ngrams(batch["text"])]))
-        text_no, bucket = np.divmod(cells[np.diff(cells, prepend=-1) != 0], 1 << BUCKET_BITS)
-        label = batch["toxic"].cast(pa.int64()).to_numpy()
-        np.add.at(counts.reshape(-1), label[text_no] << BUCKET_BITS | bucket, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen.astype(np.int32), "toxic": counts[1, seen], "clean": counts[0, seen]})
 
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+    for block in (thaw(frozen.as_buffer()) for batch in batches for frozen in batch["block"]):
+        block.buckets = np.cumsum(block.buckets)
+        block.places = np.cumsum(block.places, dtype=block.places.dtype).astype(np.intp)
+        yield block
 
-def _as_vectors(model: ToxicityModel, examples: DataFrame) -> DataFrame:
-    schema = to_arrow_schema(_EXAMPLE_SCHEMA)
 
-    def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", CHUNK_BYTES):
-            text_no, feature, value = model.features(batch["text"])
-            sparse, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(model.buckets), np.int32)
-            indices, values = (list_array(pa.array(part), text_no, len(batch)) for part in (feature, value))
-            vectors = pa.record_batch({"type": sparse, "size": size, "indices": indices, "values": values})
-            yield pa.record_batch({"label": batch["toxic"], "features": vectors.to_struct_array()}).cast(schema)
+def _document_counts(blocks: DataFrame) -> np.ndarray:
+    """For each bucket, how many toxic and how many clean examples have an n-gram in it."""
 
-    return examples.mapInArrow(to_vectors, _EXAMPLE_SCHEMA)
+    def count(own: Iterator[SimpleNamespace]) -> np.ndarray:
+        counts = np.zeros((N_BUCKETS, 2), np.int32)
+        for block in own:
+            cells = 2 * block.places + np.repeat(1 - block.toxic, block.n_entries)
+            counts[block.buckets] += np.bincount(cells, minlength=2 * len(block.buckets)).reshape(-1, 2)
+        return counts.ravel()
 
+    return _sum_over_blocks(blocks, count).reshape(-1, 2).T
 
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length in turn, the text number and the bucket of every n-gram."""
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    in_word = (codes >= 0x80) | (codes - ord("a") < 26) | (codes - ord("0") < 10)
-    codes, text_no = np.where(in_word, codes, ord(" ")), owners(list(map(len, padded)))
-    hashes, unbroken = codes * _MULTIPLIER, np.ones(len(codes), bool)
-    for length in range(2, LONGEST_NGRAM + 1):
-        hashes = (hashes[:-1] + codes[length - 1 :]) * _MULTIPLIER
-        unbroken = unbroken[:-1] & (in_word[length - 2 : -1] if length > 2 else True)
-        if length >= SHORTEST_NGRAM:
-            starts = np.flatnonzero(unbroken)
-            yield text_no[starts], (hashes[starts] >> 64 - BUCKET_BITS).view(np.int64)
+
+def _log_loss(blocks: DataFrame, used: np.ndarray, scaled: np.ndarray, intercept: float) -> tuple[float, np.ndarray]:
+    """The summed loss, and its slopes: by the ``scaled`` weight of each ``used`` bucket, and last by the intercept."""
+    shared = blocks.sparkSession.sparkContext.broadcast((used, scaled.astype(np.float32)))
+
+    def measure(own: Iterator[SimpleNamespace]) -> np.ndarray:
+        (buckets, values), weights = shared.value, np.zeros(N_BUCKETS, np.float32)
+        weights[buckets], slopes, totals = values, np.zeros(N_BUCKETS), np.zeros(2)
+        for block in own:
+            strengths = _strength(block.occurrences)
+            sums = _sum_per_text(weights.take(block.buckets).take(block.places) * strengths, block.n_entries)
+            margins = sums / block.damping + intercept
+            errors = _probability(margins) - block.toxic
+            strengths *= np.repeat((errors / block.damping).astype(np.float32), block.n_entries)
+            slopes[block.buckets] += np.bincount(block.places, strengths)
+            totals += errors.sum(), (np.logaddexp(0, margins) - block.toxic * margins).sum()
+        return np.append(slopes[buckets], totals)
+
+    sums = _sum_over_blocks(blocks, measure)
+    shared.destroy()
+    return sums[-1], sums[:-1]
+
+
+def _sum_over_blocks(blocks: DataFrame, reduce: Callable[[Iterator[SimpleNamespace]], np.ndarray]) -> np.ndarray:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"part": [freeze(sums=reduce(_read_blocks(batches)))]})
+
+    return sum(thaw(part.as_buffer()).sums for part in blocks.mapInArrow(partial_sums, "part binary").toArrow()["part"])
+
+
+def _sum_per_text(values: np.ndarray, n_entries: np.ndarray) -> np.ndarray:
+    sums, has_any = np.zeros(len(n_entries)), n_entries > 0
+    sums[has_any] = np.add.reduceat(values, (np.cumsum(n_entries) - n_entries)[has_any])
+    return sums
+
+
+def _strength(occurrences: np.ndarray) -> np.ndarray:
+    return np.log2(np.add(occurrences, 1, dtype=np.float32))
+
+
+def _damping(texts: pa.Array) -> np.ndarray:
+    return np.sqrt(1 + pc.utf8_length(texts).to_numpy() / TYPICAL_LENGTH)
+
+
+def _probability(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))

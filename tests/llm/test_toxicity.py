@@ -1,15 +1,17 @@
 """The "insults" in this file are nonsense words, made up for the tests."""
 
 import random
+import re
+from collections import Counter
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratecast.llm import toxicity
 from ratecast.scratch import small_table
-from tests.llm import samples
+from tests.llm import brute_force, samples
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
 
@@ -49,11 +51,53 @@ def test_new_documents_with_new_forms_of_the_words_are_judged_right(spark, model
     assert kept == {doc_id for doc_id in range(500, 620) if not is_toxic(doc_id)}
 
 
-def test_a_feature_is_scaled_by_its_log_count_ratio(model):
-    _, _, values = model.features(pa.array(["__UBN__ 7ubn7 8ubn8"]))
-    share = sum("ubn" in text_of(doc_id) for doc_id in range(100, 400)) / 50
-    ratio = np.log((share + 2 / 300) / (2 / 300))
-    assert values == pytest.approx([ratio * np.log2(1 + 3) / np.sqrt(1 + 19 / toxicity.TYPICAL_LENGTH)])
+def plain_ngrams(text):
+    """The bucket of each n-gram whose inner characters are within a word, with its count."""
+    spaced, counts = re.sub(r"[^a-z0-9\x80-\U0010ffff]", " ", f" {(text or '').lower()} "), Counter()
+    for gram in (one for length in range(3, 7) for one in brute_force.windows(spaced, length)):
+        if " " not in gram[1:-1]:
+            counts[reduce(lambda value, char: (value + ord(char)) * 0x9E3779B97F4A7C15 % 2**64, gram, 0) >> 43] += 1
+    return counts
+
+
+def dense_classifier(texts, toxic):
+    """The buckets, their ratios and all texts' scores, after Newton's method on as many texts as there are labels."""
+    counts, n = list(map(plain_ngrams, texts)), len(toxic)
+    buckets = sorted(set().union(*counts[:n]))
+    matrix = np.array([[own[bucket] for bucket in buckets] for own in counts])
+    shares = [(matrix[:n][toxic == label] > 0).mean(axis=0) + toxicity.SMOOTHING / n for label in (1, 0)]
+    ratios, sizes = np.log(shares[0] / shares[1]), np.array([len(text or "") for text in texts])
+    values = ratios * np.log2(1 + matrix) / np.sqrt(1 + sizes / 2000)[:, None]
+    # The best weights lie in the span of the examples.
+    inputs = np.column_stack([values @ np.linalg.qr(values[:n].T).Q, np.ones(len(texts))])
+    weights, penalty = np.zeros(n + 1), np.diag([1.0] * n + [0.0])
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = inputs[:n].T * (scores * (1 - scores))[:n] @ inputs[:n] + penalty
+        weights -= np.linalg.solve(curvature, inputs[:n].T @ (scores[:n] - toxic) + penalty @ weights)
+    return buckets, ratios, scores
+
+
+def test_scores_equal_those_of_a_dense_classifier_with_every_ngram_as_a_feature(spark):
+    noise = ["".join(random.Random(no).choices("abcdefghijklmnopqrstuvwxyz7é -", k=300)) for no in range(30)]
+    texts = [f"{text_of(no)[:400]} {noise[no]}" for no in range(30)]
+    texts[1:4] = None, "?!", "la " * 300
+    toxic = np.array([is_toxic(no) for no in range(25)])
+    documents, labels = samples.documents(spark, enumerate(texts)), small_table(spark, enumerate(toxic), LABEL_SCHEMA)
+    model = toxicity.train_toxicity(documents, labels, tolerance=1e-8)
+
+    buckets, ratios, scores = dense_classifier(texts, toxic)
+    assert np.count_nonzero(model.weights) > 20_000
+    np.testing.assert_allclose(model.ratios[buckets], ratios, atol=1e-6)
+    found = sorted(documents.select("doc_id", model.score(F.col("text"))).collect())
+    np.testing.assert_allclose([score for _, score in found], scores, atol=5e-4)
+
+
+def test_a_score_that_ties_with_the_threshold_is_toxic(spark):
+    undecided = toxicity.ToxicityModel(*np.zeros((2, toxicity.N_BUCKETS), np.float32), intercept=0.0)
+    documents = samples.documents(spark, [(1, "anything")], 1)
+    assert documents.select(undecided.score(F.col("text"))).first()[0] == toxicity.THRESHOLD
+    assert [toxicity.drop_toxic(documents, undecided, limit).count() for limit in (0.5, 0.500001)] == [0, 1]
 
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model, odd_documents):
