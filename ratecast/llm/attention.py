@@ -1,20 +1,22 @@
-"""A one-layer causal self-attention network in NumPy, with its gradient. This runs inside a task.
+"""A one-layer causal self-attention network in NumPy, and its training step. This runs inside a task.
 
 For the token ``x[i]`` of a window, and the tokens ``x[j]`` up to it::
 
     attention[i, j] = softmax over j <= i of (embed[x[i]] @ query @ embed[x[j]] + by_distance[i - j])
-    mixture[i]      = softmax(embed[x[i]] @ direct + (attention[i] @ embed[x]) @ value + bias)
-    P(next token)   = mixture[i] @ emissions[next token]
+    classes[i]      = softmax(embed[x[i]] @ direct + (attention[i] @ embed[x]) @ value + bias)
+    P(next token)   = classes[i] @ emissions[next token]
 
 With a single head, the query and key projections multiply into the one matrix ``query``, and the value and output
-projections into ``value``. Each column of ``emissions`` is a softmax over the whole vocabulary. So the result is
-exactly normalised, and yet a token costs only as much as there are components to mix.
+projections into ``value``. The output is factored through soft classes: each column of ``emissions`` is a distribution
+over all ids. So the result is exactly normalised, and yet a token costs only as much as there are classes.
+
+The emissions are learned by online expectation maximisation (Liang and Klein, 2009), as each class's recent ``usage``
+of each id, and everything else by gradient. A step touches only the ids that it sees, however large the vocabulary.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -24,22 +26,28 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from ratecast.llm.batches import offsets_of, ranges
 
-FIRST_TOKENS_PER_STEP, TOKENS_PER_STEP = 128, 8192
-STEP_GROWTH = 300
-# Adam's rates of decay for the mean of the gradient and of its square.
-MOMENTUM, SQUARES_MOMENTUM = 0.8, 0.99
-# Logits are clipped to this size, which keeps their exponentials finite without finding the largest of each row.
-MAX_LOGIT = 30
+TOKENS_PER_BATCH = 4096
+# The rates of decay for the running means of a gradient and of its square.
+MOMENTUM, SQUARES_MOMENTUM = 0.8, 0.98
+# Logits up to this size have finite exponentials and products, which spares finding the largest of each row.
+SAFE_LOGIT = 30
+# An embedding is updated only when its id occurs, so it takes steps this many times as long as other weights.
+EMBED_PACE = 4
+# At first an id has this much of its usage in one class, so that the classes tell the frequent ids apart.
+HOME_SHARE = 0.3
+# This much of every class's probability is spread evenly, so that no id is impossible.
+EVEN_SHARE = 1e-3
 
 
 class _Forward(NamedTuple):
     """The ``probability`` of each scored token, and the values on the way to it that the gradient needs."""
 
     inputs: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
-    mixture: np.ndarray
+    classes: np.ndarray
     joint: np.ndarray
     total: np.ndarray
     probability: np.ndarray
@@ -47,79 +55,70 @@ class _Forward(NamedTuple):
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of the network. Its weights are one flat array, so that they can be summed and sent as such.
+    """The shape of the network. Its *state*, the optimizer's included, is one flat array that can be summed and sent.
 
-    Texts come as their ``tokens`` from 0 to ``n_symbols - 1`` and ``offsets``. Token 0 ends each text, and stands
-    in for what comes before its start. Scoring moves a ``window`` on by ``stride`` tokens at a time.
+    Texts come as their ``tokens`` from 0 to ``n_ids - 1`` and ``offsets``. The last id ends each text, and stands in
+    for what comes before its start. Scoring moves a ``window`` on by ``stride`` tokens at a time.
     """
 
-    n_symbols: int
-    width: int = 8
-    n_components: int = 16
+    n_ids: int
+    width: int = 16
+    n_classes: int = 32
     window: int = 16
     stride: int = 12
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.window or self.width % 2 or self.n_components % 2:
-            raise ValueError("the stride must be from 1 to the window, and the width and the components even")
+        if not 0 < self.stride <= self.window or self.width % 2 or self.n_classes % 2:
+            raise ValueError("the stride must be from 1 to the window, and the width and the classes even")
 
-    def first_weights(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights, under which every component is a disturbed copy of the token frequencies."""
+    def first_state(self, counts: np.ndarray, seed: int) -> np.ndarray:
+        """Random weights, and a usage that sums to 1 and shares out each id's count unevenly among the classes."""
         random = np.random.default_rng(seed)
-        weights = random.standard_normal(sum(map(math.prod, self._shapes.values())), np.float32) / self.width**0.5
-        parts = self._parts(weights)
+        state = np.zeros(sum(map(math.prod, self._state_shapes.values())), np.float32)
+        parts = self.parts(state)
+        for weights in (parts.embed, parts.dense):
+            weights[:] = random.standard_normal(weights.shape, np.float32) / self.width**0.5
         parts.by_distance[:] = -np.log1p(np.arange(self.window))
-        parts.emission_logits[:] = np.log(frequencies) + 0.5 * random.standard_normal(parts.emission_logits.shape)
-        return weights
-
-    def log_probabilities(self, weights: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        shares = random.random(parts.usage.shape, np.float32)
+        shares *= (1 - HOME_SHARE) / shares.sum(axis=1, keepdims=True)
+        shares[np.argsort(-counts, kind="stable"), np.arange(self.n_ids) % self.n_classes] += HOME_SHARE
+        parts.usage[:] = shares * (counts / counts.sum())[:, None]
+        return state
+
+    def parts(self, state: np.ndarray) -> SimpleNamespace:
+        """Views of the flat array, by name. ``dense`` is all the weights that do not belong to an id."""
+        parts = _views(state, self._state_shapes)
+        return SimpleNamespace(**parts, **_views(parts["dense"], self._dense_shapes))
+
+    def log_probabilities(self, state: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability.
 
         Windows overlap. Each scores only its last ``stride`` tokens, so every token is scored once, and none
         but the first of a text lacks context.
         """
-        parts = self._parts(weights)
-        emissions, (windows, is_real) = _emissions(parts), self._windows(tokens, offsets, self.stride)
-        batches = np.array_split(windows, math.ceil(len(windows) / max(TOKENS_PER_STEP // self.window, 1)))
-        scored = [self._forward(parts, emissions, batch, self.stride).probability for batch in batches]
+        parts, (ids, tokens) = self.parts(state), self.renumber(tokens)
+        tables = tables_of(parts, ids, _column_sums(parts.usage))
+        windows, is_real = self.windows(tokens, offsets, self.stride, start=len(ids) - 1)
+        batches = np.array_split(windows, math.ceil(len(windows) / max(TOKENS_PER_BATCH // self.window, 1)))
+        scored = [self._forward(tables, batch, self.stride).probability for batch in batches]
         return np.log(np.concatenate(scored)[is_real.ravel()])
 
-    def train(
-        self, weights: np.ndarray, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, seed: int, age: int = 0
-    ) -> int:
-        """Improve ``weights`` in place by Adam, seeing each token once. Returns the number of tokens.
-
-        Steps grow with the ``age`` of the weights, the tokens that they have learned from. Many small steps at
-        first get far more out of a small corpus.
-        """
-        random, optimizer, n_tokens = np.random.default_rng(seed), _Adam(weights, rate), 0
-        for tokens, offsets in texts:
-            windows, is_real = self._windows(tokens, offsets, self.window)
-            waiting, n_tokens = random.permutation(len(windows)), n_tokens + len(tokens)
-            while len(waiting):
-                step = min(FIRST_TOKENS_PER_STEP + age // STEP_GROWTH, TOKENS_PER_STEP)
-                chosen, waiting = np.split(waiting, [math.ceil(step / self.window)])
-                optimizer.climb(self.gradient(weights, windows[chosen], is_real[chosen]))
-                age += len(chosen) * self.window
-        return n_tokens
-
-    def gradient(self, weights: np.ndarray, windows: np.ndarray, is_real: np.ndarray) -> np.ndarray:
-        """The gradient of the summed log probability of the real tokens in some windows."""
-        parts, gradient = self._parts(weights), np.zeros_like(weights)
-        emissions, slopes = _emissions(parts), self._parts(gradient)
-        seen, real = self._forward(parts, emissions, windows, self.window), is_real.ravel()
+    def gradient(self, tables: SimpleNamespace, windows: np.ndarray, is_real: np.ndarray) -> SimpleNamespace:
+        """For the real tokens of some windows: their ``usage`` of the classes, and their log probability's gradient."""
+        seen, real = self._forward(tables, windows, self.window), is_real.ravel()
         inputs, attention, shape = seen.inputs, seen.attention, seen.inputs.shape
+        dense, embed, usage = map(np.zeros_like, (tables.dense, tables.embed, tables.emissions))
+        slopes = SimpleNamespace(dense=dense, embed=embed, usage=usage, **_views(dense, self._dense_shapes))
 
-        own, credit, logits = inputs.reshape(-1, self.width), seen.joint, seen.mixture
+        own, credit, logits = inputs.reshape(-1, self.width), seen.joint, seen.classes
         credit *= (real / (seen.probability * seen.total))[:, None]
-        _add_rows(used := np.zeros_like(emissions), windows[:, 1:], credit)
-        slopes.emission_logits[:] = (used - emissions * _column_sums(used)).T
+        _add_rows(usage, windows[:, 1:], credit)
         logits *= (real / -seen.total)[:, None]
         logits += credit
         slopes.bias[:], slopes.direct[:], slopes.value[:] = _column_sums(logits), own.T @ logits, seen.mixed.T @ logits
 
-        mixed = (logits @ parts.value.T).reshape(shape)
-        scores = mixed @ inputs.mT
+        mixed = (logits @ tables.value.T).reshape(shape)
+        scores = mixed @ seen.keys
         scores -= _row_sums(mixed * seen.mixed.reshape(shape))[..., None]
         scores *= attention
         by_pair = _column_sums(scores.reshape(len(scores), -1))
@@ -128,99 +127,120 @@ class Network:
         slopes.query[:] = own.T @ queries
         embedded = attention.mT @ mixed
         embedded += scores.mT @ seen.queries
-        embedded += (logits @ parts.direct.T).reshape(shape)
-        embedded += (queries @ parts.query.T).reshape(shape)
-        _add_rows(slopes.embed, windows[:, :-1], embedded)
-        return gradient
-
-    def _forward(self, parts: SimpleNamespace, emissions: np.ndarray, windows: np.ndarray, n_scored: int) -> _Forward:
-        """Score the last ``n_scored`` tokens of each window."""
-        inputs = parts.embed.take(windows[:, :-1], axis=0)
-        # What depends on one token alone is worked out per symbol, and looked up.
-        own = windows[:, -n_scored - 1 : -1].copy()
-        queries = (parts.embed @ parts.query).take(own, axis=0)
-        distances = self._distances(n_scored)
-        attention = _exponentiate(queries @ inputs.mT)
-        attention *= np.exp(parts.by_distance[distances]) * (distances >= 0)
-        attention *= 1 / _row_sums(attention)[..., None]
-        mixed = (attention @ inputs).reshape(-1, self.width)
-
-        logits = mixed @ parts.value
-        logits += (parts.embed @ parts.direct + parts.bias).take(own.ravel(), axis=0)
-        mixture = _exponentiate(logits)
-        total, joint = _row_sums(mixture), emissions.take(windows[:, -n_scored:].ravel(), axis=0)
-        joint *= mixture
-        return _Forward(inputs, queries, attention, mixed, mixture, joint, total, _row_sums(joint) / total)
-
-    def _windows(self, tokens: np.ndarray, offsets: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
+        embedded += (logits @ tables.direct.T).reshape(shape)
+        embedded += (queries @ tables.query.T).reshape(shape)
+        _add_rows(embed, windows[:, :-1], embedded)
+        return slopes
+
+    def renumber(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that occur, the end always among them, and each token's place in that list."""
+        occurs, places = np.zeros(self.n_ids, bool), np.empty(self.n_ids, np.intp)
+        occurs[tokens] = occurs[-1] = True
+        ids = np.flatnonzero(occurs)
+        places[ids] = np.arange(len(ids))
+        return ids, places[tokens]
+
+    def windows(self, tokens: np.ndarray, offsets: np.ndarray, stride: int, start: int) -> tuple[np.ndarray, ...]:
         """Rows of ``window + 1`` tokens that never mix texts, and which of the last ``stride`` in each are real."""
         lengths, lead = np.diff(offsets), self.window + 1 - stride
         n_windows = -(-lengths // stride)
         places = offsets_of(lead + n_windows * stride)
-        padded = np.zeros(places[-1], np.intp)
+        padded = np.full(places[-1], start, np.intp)
         padded[ranges(places[:-1] + lead, lengths)] = tokens
         done = ranges(np.zeros_like(n_windows), n_windows) * stride
         windows = sliding_window_view(padded, self.window + 1)[np.repeat(places[:-1], n_windows) + done]
         return windows, np.arange(stride) < (np.repeat(lengths, n_windows) - done)[:, None]
 
+    def _forward(self, tables: SimpleNamespace, windows: np.ndarray, n_scored: int) -> _Forward:
+        """Score the last ``n_scored`` tokens of each window."""
+        inputs, own = tables.embed.take(windows[:, :-1], axis=0), windows[:, -n_scored - 1 : -1].copy()
+        queries, distances = tables.queries.take(own, axis=0), self._distances(n_scored)
+        keys = np.ascontiguousarray(inputs.mT)
+        attention = _exponentiate(queries @ keys, np.where(distances < 0, -np.inf, tables.by_distance[distances]))
+        attention *= 1 / _row_sums(attention)[..., None]
+        mixed = (attention @ inputs).reshape(-1, self.width)
+
+        logits = mixed @ tables.value
+        logits += tables.logits.take(own.ravel(), axis=0)
+        classes = _exponentiate(logits)
+        total, joint = _row_sums(classes), tables.emissions.take(windows[:, -n_scored:].ravel(), axis=0)
+        joint *= classes
+        return _Forward(inputs, keys, queries, attention, mixed, classes, joint, total, _row_sums(joint) / total)
+
     def _distances(self, n_scored: int) -> np.ndarray:
         """How far each token of a window lies behind each of the last ones. The mask hides negative distances."""
         return np.arange(self.window - n_scored, self.window)[:, None] - np.arange(self.window)
 
     @property
-    def _shapes(self) -> dict[str, tuple[int, ...]]:
+    def _dense_shapes(self) -> dict[str, tuple[int, ...]]:
         return {
-            "embed": (self.n_symbols, self.width),
             "query": (self.width, self.width),
-            "direct": (self.width, self.n_components),
-            "value": (self.width, self.n_components),
-            "bias": (self.n_components,),
-            "emission_logits": (self.n_components, self.n_symbols),
+            "direct": (self.width, self.n_classes),
+            "value": (self.width, self.n_classes),
+            "bias": (self.n_classes,),
             "by_distance": (self.window,),
         }
 
-    def _parts(self, weights: np.ndarray) -> SimpleNamespace:
-        """Views of the flat array, by name."""
-        parts, start = {}, 0
-        for name, shape in self._shapes.items():
-            parts[name] = weights[start : start + math.prod(shape)].reshape(shape)
-            start += math.prod(shape)
-        return SimpleNamespace(**parts)
-
-
-class _Adam:
-    """Gradient ascent with a step size for each weight (Kingma and Ba, 2015)."""
-
-    def __init__(self, weights: np.ndarray, rate: float):
-        self._weights, self._rate, self._steps = weights, rate, 0
-        self._sums, self._squares = np.zeros_like(weights), np.zeros_like(weights)
-
-    def climb(self, gradient: np.ndarray) -> None:
-        self._steps += 1
-        # The constants keep the sums of unused weights from decaying into slow subnormal numbers.
-        self._sums = MOMENTUM * self._sums + gradient + 1e-20
-        self._squares = SQUARES_MOMENTUM * self._squares + np.square(gradient) + 1e-8
-        n_summed, n_squared = ((1 - decay**self._steps) / (1 - decay) for decay in (MOMENTUM, SQUARES_MOMENTUM))
-        self._weights += self._rate * math.sqrt(n_squared) / n_summed * self._sums / np.sqrt(self._squares)
-
-
-def _emissions(parts: SimpleNamespace) -> np.ndarray:
-    unscaled = _exponentiate(parts.emission_logits.copy())
-    return np.ascontiguousarray((unscaled / unscaled.sum(axis=1, keepdims=True)).T)
-
-
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """The exponential to within 3%, at a fifth of its cost (Schraudolph, 1999). ``logits`` is overwritten.
-
-    A scaled logit is read as the bits of a float, whose exponent field then does the work. Every softmax divides
-    by the sum of these very values, so its probabilities still add up to 1.
-    """
-    # Looking for logits that need clipping is cheaper than clipping.
-    if logits.max() > MAX_LOGIT or logits.min() < -MAX_LOGIT:
-        np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
-    logits *= 2**23 / math.log(2)
-    logits += 2**23 * (127 - 0.0437)
-    return logits.astype(np.int32).view(np.float32)
+    @property
+    def _state_shapes(self) -> dict[str, tuple[int, ...]]:
+        dense = (sum(map(math.prod, self._dense_shapes.values())),)
+        per_id = {"usage": self.n_classes, "embed": self.width, "embed_squares": 1}
+        shapes = {name: (self.n_ids, size) for name, size in per_id.items()}
+        return shapes | dict.fromkeys(("dense", "dense_means", "dense_squares"), dense)
+
+
+class Learner:
+    """Improves a state in place: the dense weights by Adam, and each embedding with a step size of its own."""
+
+    def __init__(self, network: Network, state: np.ndarray):
+        self._network, self._parts = network, network.parts(state)
+        self._totals = _column_sums(self._parts.usage)
+
+    def step(self, windows: np.ndarray, is_real: np.ndarray, rate: float, weight: float) -> None:
+        """Learn from some windows. Each of their tokens adds ``weight`` to the usage."""
+        parts, (ids, windows) = self._parts, self._network.renumber(windows)
+        tables = tables_of(parts, ids, self._totals)
+        slopes = self._network.gradient(tables, windows, is_real)
+        parts.usage[ids] = tables.usage + weight * slopes.usage
+        self._totals += weight * _column_sums(slopes.usage)
+
+        parts.dense_means += (1 - MOMENTUM) * (slopes.dense - parts.dense_means)
+        parts.dense_squares[:] = _mean_square(parts.dense_squares, np.square(slopes.dense))
+        parts.dense += rate * parts.dense_means / np.sqrt(parts.dense_squares)
+        squares = _row_sums(np.square(slopes.embed))[:, None] / self._network.width
+        parts.embed_squares[ids] = squares = _mean_square(parts.embed_squares[ids], squares)
+        parts.embed[ids] = tables.embed + slopes.embed * (EMBED_PACE * rate / np.sqrt(squares))
+
+
+def tables_of(parts: SimpleNamespace, ids: np.ndarray, totals: np.ndarray) -> SimpleNamespace:
+    """The weights with only the rows of some ids, and what depends on one id alone. ``totals`` is all usage."""
+    embed, usage = parts.embed.take(ids, axis=0), parts.usage.take(ids, axis=0)
+    emissions = usage * ((1 - EVEN_SHARE) / totals) + EVEN_SHARE / len(parts.usage)
+    derived = {"queries": embed @ parts.query, "logits": embed @ parts.direct + parts.bias, "emissions": emissions}
+    return SimpleNamespace(**vars(parts) | derived | {"embed": embed, "usage": usage})
+
+
+def _mean_square(so_far: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """A running mean that begins at its first value, and is never 0 from then on."""
+    return np.where(so_far > 0, SQUARES_MOMENTUM * (so_far - square), 0) + square + 1e-8
+
+
+def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:
+    views, start = {}, 0
+    for name, shape in shapes.items():
+        views[name] = flat[start : start + math.prod(shape)].reshape(shape)
+        start += math.prod(shape)
+    return views
+
+
+def _exponentiate(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
+    """In place, the exponential of ``logits + mask``, but for a factor per row that a softmax cancels."""
+    is_safe = logits.max() <= SAFE_LOGIT and logits.min() >= -SAFE_LOGIT
+    if mask is not None:
+        logits += mask
+    if not is_safe:
+        logits -= logits.max(axis=-1, keepdims=True)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

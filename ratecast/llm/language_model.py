@@ -1,12 +1,12 @@
 """The probability of whole texts under a small attention model (:mod:`ratecast.llm.attention`) of the corpus itself.
 
-Training reads every token of every training document once. The documents are dealt into shares that double in
-size. For each share in turn, all tasks start from the same weights and train on their own partitions, and Spark
-averages what they arrive at (McMahan et al., 2017). Only weights are shuffled or broadcast, and their number is
-fixed.
+Training reads every token of every training document once, in synchronous *rounds* that grow by half each time. In a
+round, several *lanes* start from the same weights and optimizer state, each learns from its own documents in a task,
+and Spark averages what they have changed (Stich, 2019). A hash of a document decides its round, its lane and its turn,
+and the corpus's size decides how many there are. So the model depends neither on the cluster nor on the partitioning.
 
-The network knows the most frequent subword ids one by one. All others are one symbol to it, and divide that
-symbol's probability by their counts in the training documents.
+Both the number of lanes and their length grow with the root of a round's size. The state that is broadcast has a
+fixed size, and a lane hands on only the parts of it that it has changed.
 """
 
 from __future__ import annotations
@@ -22,32 +22,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions.randomness import DEFAULT_SEED, bucket
+from ratecast.functions.randomness import DEFAULT_SEED, MAX_TICKET, bucket, ticket
 from ratecast.llm import unigrams
-from ratecast.llm.attention import Network
+from ratecast.llm.attention import Learner, Network
 from ratecast.llm.batches import chunked_udf, chunks
 from ratecast.llm.columns import document_key, text_of
 from ratecast.llm.subwords import TOKEN_CHUNK_BYTES, Subwords, Tokens
+from ratecast.operators.matrix import sum_each, to_matrix, to_vectors
 from ratecast.scratch import materialize
 
-NETWORK = Network(n_symbols=1024)
-LEARNING_RATE = 0.015
-N_SHARES = 5
+FIRST_ROUND_WORDS = 60_000
+ROUND_GROWTH = 1.5
+# A round of n times this many tokens has the root of n lanes.
+SINGLE_LANE_TOKENS = 150_000
+# Many small steps at first get far more out of a small corpus. The lanes' steps together grow with the tokens so far.
+FIRST_STEP_TOKENS, MAX_STEP_TOKENS, STEP_SHARE = 128, 8192, 1 / 300
+# The learning rate falls in a straight line over the corpus.
+FIRST_RATE, LAST_RATE = 0.012, 0.002
+# Usage fades with this power of the tokens so far, which are counted from a head start for the first guess.
+FORGETTING, HEAD_START_TOKENS = 16, 320_000
 
 _HELD_OUT = -1
+_ROUNDS_PER_FOLDER = 3
+_VALUES_PER_ROW = 32
+# Fading stops here, well above the slow subnormal numbers.
+_LEAST_USAGE = 1e-20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model that has learned from ``n_learned`` subwords.
-
-    For each subword id, ``symbols`` has its symbol and ``log_shares`` its part of that symbol's probability.
-    """
+    """A network's ``state`` after it has learned from ``n_learned`` subwords."""
 
     network: Network
-    weights: np.ndarray
-    symbols: np.ndarray
-    log_shares: np.ndarray
+    state: np.ndarray
     subwords: Subwords
     n_learned: int = 0
 
@@ -56,8 +63,8 @@ class LanguageModel:
 
         def log10_probability(packed: pa.Array) -> pa.Array:
             tokens, offsets = self.subwords.unpack(packed)
-            logs = self.network.log_probabilities(self.weights, self.symbols[tokens], offsets) + self.log_shares[tokens]
-            return pa.array(np.add.reduceat(logs, offsets[:-1]) / math.log(10))
+            logs = self.network.log_probabilities(self.state, tokens, offsets)
+            return pa.array(np.add.reduceat(logs.astype(float), offsets[:-1]) / math.log(10))
 
         return chunked_udf(log10_probability, "double")(ids)
 
@@ -66,40 +73,39 @@ def train_and_score(
     documents: DataFrame,
     subwords: Subwords,
     held_out: Column,
-    network: Network = NETWORK,
-    rate: float = LEARNING_RATE,
+    network: Network | None = None,
     seed: int = DEFAULT_SEED,
     max_broadcast_words: int = unigrams.MAX_BROADCAST_WORDS,
 ) -> tuple[LanguageModel, DataFrame]:
     """Train on the rows for which ``held_out`` is not true. Returns the model, and the scores of all the rows.
 
     The scores are ``doc_id``, ``held_out``, the columns of a baseline by word counts (:mod:`ratecast.llm.unigrams`),
-    ``score``, which is the model's log10 probability, and ``n_subwords``, the end included.
+    ``score``, which is the model's log10 probability, and ``n_subwords``, the end included. ``network`` may give
+    another shape than the standard one, over all the ids of ``subwords``.
 
-    A null or empty text is its end alone. A repeated row is learned from and scored each time. Without training
-    rows the model stays as it was drawn, about uniform. ``score`` varies a little with how the rows are partitioned.
+    A null or empty text is its end alone, and a text of any length is scored whole. A repeated row is learned from
+    and scored each time, in the same lane. Without training rows the model stays as it was drawn, about uniform. An
+    empty table gives no scores, and further columns matter only to ``held_out``.
     """
-    share = F.floor(F.log2(bucket("share", seed, 2**N_SHARES - 1, document_key()) + 1.5))
-    share = F.when(held_out, _HELD_OUT).otherwise(share).cast("int")
-    texts = documents.select(F.col("doc_id").cast("bigint"), share.alias("share"), text_of().alias("text"))
-    is_held_out = F.col("share") == _HELD_OUT
+    drawn, is_held_out = ticket("round", seed, document_key()).alias("ticket"), F.col("held_out")
+    columns = F.col("doc_id").cast("bigint"), held_out.eqNullSafe(True).alias("held_out"), text_of().alias("text")
+    texts = documents.select(*columns, drawn)
     word_counts = unigrams.count_words(texts.where(~is_held_out))
-    corpus = _store_corpus(texts, subwords, unigrams.most_frequent(word_counts, max_broadcast_words))
-
-    id_counts = _sum_over_tasks(corpus.where(~is_held_out), partial(_count_ids, subwords), subwords.size)
-    model = _untrained_model(id_counts + 1, subwords, network, seed)
-    for number in range(N_SHARES):
-        rows, train = corpus.where(F.col("share") == number), partial(_train, model, rate, seed + number)
-        *sums, n_tokens = _sum_over_tasks(rows, train, len(model.weights) + 1)
-        if n_tokens:
-            weights = (np.array(sums) / n_tokens).astype(np.float32)
-            model = replace(model, weights=weights, n_learned=model.n_learned + int(n_tokens))
-
-    n_subwords = (F.octet_length("ids") / np.dtype(subwords.id_type).itemsize).cast("bigint")
-    own = {"held_out": is_held_out, "score": model.log10_probability(F.col("ids")), "n_subwords": n_subwords}
+    texts = texts.withColumn("round", F.when(is_held_out, _HELD_OUT).otherwise(_round_of(word_counts.measures["n"])))
+    corpus = _store_corpus(texts, subwords, unigrams.frequent_words(word_counts, max_broadcast_words))
+    model = _train(corpus.where(F.col("folder") != _HELD_OUT), subwords, network or Network(subwords.size), seed)
+
+    own = corpus.select("row_id", "doc_id", is_held_out, model.log10_probability(corpus.ids).alias("score"), "n_ids")
     baseline = unigrams.complete_scores(corpus, word_counts)
-    scores = corpus.withColumns(own).select("row_id", "doc_id", *own).join(baseline, "row_id")
-    return model, scores.select("doc_id", "held_out", *baseline.drop("row_id").columns, "score", "n_subwords")
+    names = "doc_id", "held_out", *baseline.drop("row_id").columns, "score"
+    return model, own.join(baseline, "row_id").select(*names, F.col("n_ids").alias("n_subwords"))
+
+
+def _round_of(n_words: int | None) -> Column:
+    """The last round has the highest tickets, and each round ends where ``ROUND_GROWTH`` times as much is done."""
+    last = math.floor(math.log(max((n_words or 0) / FIRST_ROUND_WORDS, 1), ROUND_GROWTH))
+    from_last = F.ceil(F.log(ROUND_GROWTH, (F.col("ticket") + 1.0) / MAX_TICKET))
+    return F.greatest(last + from_last, F.lit(0)).cast("int")
 
 
 def _store_corpus(texts: DataFrame, subwords: Subwords, frequent_words: pa.Table) -> DataFrame:
@@ -117,43 +123,96 @@ def _store_corpus(texts: DataFrame, subwords: Subwords, frequent_words: pa.Table
             known = tokens.look_up(frequent.value)
             is_rare = known["ids"].is_null()
             ids = pc.replace_with_mask(known["ids"], is_rare, subwords.of_words(tokens.distinct.filter(is_rare)))
-            columns = {"doc_id": batch["doc_id"], "share": batch["share"], "ids": tokens.spell(ids)}
+            columns = {name: batch[name] for name in batch.column_names if name != "text"} | {"ids": tokens.spell(ids)}
             yield pa.record_batch(columns | unigrams.partial_scores(tokens, known["n"]))
 
-    encoded = texts.mapInArrow(encode, f"doc_id bigint, share int, ids binary, {unigrams.PARTIAL_SCORE_FIELDS}")
-    return materialize(encoded.withColumn("row_id", F.monotonically_increasing_id()), partition_by="share")
+    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, ids binary, {unigrams.PARTIAL_SCORE_FIELDS}"
+    added = {
+        "row_id": F.monotonically_increasing_id(),
+        "n_ids": F.floor(F.octet_length("ids") / np.dtype(subwords.id_type).itemsize),
+        "folder": F.floor(F.col("round") / _ROUNDS_PER_FOLDER),
+    }
+    return materialize(texts.mapInArrow(encode, schema).withColumns(added), partition_by="folder")
 
 
-def _untrained_model(counts: np.ndarray, subwords: Subwords, network: Network, seed: int) -> LanguageModel:
-    """The end id, which is the last, becomes symbol 0. The rare ids share the last symbol."""
-    network = replace(network, n_symbols=min(network.n_symbols, len(counts)))
-    symbols = np.zeros(len(counts), np.intp)
-    symbols[np.argsort(-counts[:-1], kind="stable")] = np.minimum(np.arange(1, len(counts)), network.n_symbols - 1)
-    totals = np.bincount(symbols, counts)
-    weights = network.first_weights(totals / totals.sum(), seed)
-    return LanguageModel(network, weights, symbols, np.log(counts / totals[symbols]), subwords)
+def _train(corpus: DataFrame, subwords: Subwords, network: Network, seed: int) -> LanguageModel:
+    counts = _sum_over_tasks(corpus, partial(_count_ids, subwords), subwords.size)
+    model = LanguageModel(network, network.first_state(counts + 1, seed), subwords)
+    sizes = dict(corpus.groupBy("round").sum("n_ids").collect())
+    for number in sorted(sizes):
+        rows = corpus.where((F.col("folder") == number // _ROUNDS_PER_FOLDER) & (F.col("round") == number))
+        model = _Round(model.n_learned, sizes[number], sum(sizes.values()), seed).run(model, rows)
+    return model
+
+
+@dataclass(frozen=True)
+class _Round:
+    """The training on ``n_tokens`` of ``n_in_all``, after ``n_before`` have been learned from."""
+
+    n_before: int
+    n_tokens: int
+    n_in_all: int
+    seed: int
+
+    @property
+    def n_lanes(self) -> int:
+        return math.ceil(math.sqrt(self.n_tokens / SINGLE_LANE_TOKENS))
+
+    def run(self, model: LanguageModel, rows: DataFrame) -> LanguageModel:
+        network, subwords, state = model.network, model.subwords, model.state.copy()
+        usage = network.parts(state).usage
+        np.maximum(usage * self._usage_until(self.n_before), _LEAST_USAGE, out=usage)
+        shared = rows.sparkSession.sparkContext.broadcast(state)
+
+        def weighted_change(packed: Iterator[pa.Array]) -> np.ndarray:
+            own = shared.value.copy()
+            n_tokens = self._learn(network, own, map(subwords.unpack, packed))
+            return np.append(own - shared.value, np.float32(1)) * n_tokens
+
+        lanes = rows.repartitionById(self.n_lanes, bucket("lane", self.seed, self.n_lanes, "ticket"))
+        sums = _sum_over_tasks(lanes.sortWithinPartitions("ticket"), weighted_change, len(state) + 1)
+        shared.destroy()
+        averaged = (state + sums[:-1] / sums[-1]).astype(np.float32)
+        return replace(model, state=averaged, n_learned=self.n_before + self.n_tokens)
+
+    def _learn(self, network: Network, state: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> int:
+        """One lane's work. Each of its tokens stands for one of every lane. Returns their number."""
+        random, learner, n_done = np.random.default_rng(self.seed), Learner(network, state), 0
+        for tokens, offsets in texts:
+            windows, is_real = network.windows(tokens, offsets, network.window, start=network.n_ids - 1)
+            waiting = random.permutation(len(windows))
+            while len(waiting):
+                age = self.n_before + min(n_done * self.n_lanes, self.n_tokens)
+                size = min(FIRST_STEP_TOKENS + STEP_SHARE * age / self.n_lanes, MAX_STEP_TOKENS)
+                chosen, waiting = np.split(waiting, [math.ceil(size / network.window)])
+                rate = FIRST_RATE + (LAST_RATE - FIRST_RATE) * age / self.n_in_all
+                weight = self.n_lanes * FORGETTING * self._usage_until(age) / (HEAD_START_TOKENS + age)
+                learner.step(windows[chosen], is_real[chosen], rate, weight)
+                n_done += int(np.count_nonzero(is_real[chosen]))
+        return n_done
+
+    def _usage_until(self, age: int) -> float:
+        """How much of the usage at the end of this round comes from the first ``age`` tokens."""
+        return ((HEAD_START_TOKENS + age) / (HEAD_START_TOKENS + self.n_before + self.n_tokens)) ** FORGETTING
 
 
 def _sum_over_tasks(rows: DataFrame, reduce: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
-    """Reduce each partition's ``ids`` to a vector, and add the vectors up element by element in a shuffle."""
+    """Reduce each partition's ``ids`` to a vector, and add the vectors up in a shuffle of their non-zero stretches."""
 
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = reduce(batch["ids"] for batch in chunks(batches, "ids"))
-        yield pa.record_batch({"place": np.flatnonzero(vector), "value": vector[vector != 0]})
+        matrix = np.pad(vector, (0, -size % _VALUES_PER_ROW)).reshape(-1, _VALUES_PER_ROW)
+        places = np.flatnonzero(matrix.any(axis=1))
+        yield pa.record_batch({"place": places, "part": to_vectors(matrix[places].astype(float))})
 
-    parts = rows.select("ids").mapInArrow(elements, "place bigint, value double")
-    sums = parts.groupBy("place").sum("value").toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
+    parts = rows.select("ids").mapInArrow(stretches, "place bigint, part array<double>")
+    sums = parts.groupBy("place").agg(sum_each([f"part[{i}]" for i in range(_VALUES_PER_ROW)]).alias("part")).toArrow()
+    total = np.zeros((math.ceil(size / _VALUES_PER_ROW), _VALUES_PER_ROW))
+    if len(sums):
+        total[sums["place"].to_numpy()] = to_matrix(sums["part"].combine_chunks())
+    return total.ravel()[:size]
 
 
 def _count_ids(subwords: Subwords, packed: Iterator[pa.Array]) -> np.ndarray:
     counts = (np.bincount(ids, minlength=subwords.size) for ids, _ in map(subwords.unpack, packed))
     return sum(counts, np.zeros(subwords.size))
-
-
-def _train(model: LanguageModel, rate: float, seed: int, packed: Iterator[pa.Array]) -> np.ndarray:
-    """The weights that one task arrives at and then a 1, all multiplied by the number of its tokens."""
-    weights = model.weights.copy()
-    texts = ((model.symbols[ids], offsets) for ids, offsets in map(model.subwords.unpack, packed))
-    n_tokens = model.network.train(weights, texts, rate, seed, model.n_learned)
-    return np.append(weights, 1).astype(np.float64) * n_tokens

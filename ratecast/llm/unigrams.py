@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.batches import chunks, list_array
+from ratecast.llm.columns import most_frequent
 from ratecast.llm.subwords import TOKEN_CHUNK_BYTES, Tokens
 from ratecast.operators.joins import Lookup, attach, measure_lookup
 from ratecast.scratch import materialize
@@ -33,13 +34,9 @@ def count_words(texts: DataFrame) -> Lookup:
     return measure_lookup(materialize(counts.groupBy("word").agg(F.sum("n").alias("n"))), "word", n=F.sum("n"))
 
 
-def most_frequent(counts: Lookup, most: int = MAX_BROADCAST_WORDS) -> pa.Table:
-    """At most ``most`` words, cut at a count that is read off a histogram, so that no task hands on more."""
-    short = counts.rows.where(F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES)
-    level = F.floor(4 * F.log2("n"))
-    levels = sorted(short.groupBy(level).count().collect(), reverse=True)
-    fitting = [number for (number, _), total in zip(levels, np.cumsum([n for _, n in levels])) if total <= most]
-    return short.where(level >= min(fitting, default=math.inf)).toArrow()
+def frequent_words(counts: Lookup, most: int = MAX_BROADCAST_WORDS) -> pa.Table:
+    """At most ``most`` words of bounded length, with their counts."""
+    return most_frequent(counts.rows.where(F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES), most)
 
 
 def partial_scores(tokens: Tokens, counts: pa.Array) -> dict[str, np.ndarray | pa.Array]:

@@ -1,17 +1,20 @@
 import math
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ratecast.llm import attention, language_model
-from ratecast.llm.attention import Network
-from ratecast.llm.queries import SUBWORD_RANKS
+from ratecast.llm.attention import Learner, Network
+from ratecast.llm.queries import SUBWORD_RANKS, language_model_scores
 from ratecast.llm.subwords import Subwords
 from tests.llm import brute_force, samples
+from tests.stops import failing_once
 
-SMALL = Network(n_symbols=7, width=4, n_components=6, window=5, stride=3)
+SMALL = Network(n_ids=7, width=4, n_classes=6, window=5, stride=3)
 
 
 @pytest.fixture(scope="module")
@@ -19,13 +22,36 @@ def subwords(spark):
     return Subwords(spark, SUBWORD_RANKS)
 
 
-def random_weights(network=SMALL):
-    return 2 * network.first_weights(np.full(network.n_symbols, 1 / network.n_symbols), seed=3).astype(np.float64)
+def random_state(scale=2):
+    return scale * SMALL.first_state(np.arange(1, 8), seed=3).astype(np.float64)
 
 
-def log_probabilities(*texts, network=SMALL):
-    offsets = np.cumsum([0, *map(len, texts)])
-    return network.log_probabilities(random_weights(network), np.concatenate(texts), offsets)
+def log_probabilities(*texts):
+    return SMALL.log_probabilities(random_state(), np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+
+
+def token_by_token(network, state, text):
+    """For each token, its joint probability with each class, from the tokens that its window reaches back to."""
+
+    def softmax(logits):
+        return np.exp(logits - np.logaddexp.reduce(logits))
+
+    weights, joints = network.parts(state.astype(np.float64)), []
+    emissions = (1 - attention.EVEN_SHARE) * weights.usage / weights.usage.sum(axis=0)
+    for place, token in enumerate(text):
+        reach = network.window - network.stride + 1 + place % network.stride
+        context = weights.embed[([network.n_ids - 1] * reach + text[:place])[-reach:][::-1]]
+        mixed = softmax(context @ (context[0] @ weights.query) + weights.by_distance[:reach]) @ context
+        classes = softmax(context[0] @ weights.direct + mixed @ weights.value + weights.bias)
+        joints.append(classes * (emissions[token] + attention.EVEN_SHARE / network.n_ids))
+    return np.array(joints)
+
+
+@pytest.mark.parametrize("scale", [2, 40])
+def test_batched_windows_score_as_a_plain_pass_does_even_with_huge_logits(scale):
+    text, state = [3, 1, 4, 1, 5, 2, 0, 0, 3, 5, 6], random_state(scale)
+    found = SMALL.log_probabilities(state, np.array(text), np.array([0, len(text)]))
+    np.testing.assert_allclose(found, np.log(token_by_token(SMALL, state, text).sum(axis=1)))
 
 
 def test_the_next_token_has_a_proper_distribution_and_no_say_in_earlier_ones():
@@ -44,39 +70,57 @@ def test_windows_overlap_but_never_reach_into_another_text():
     assert log_probabilities([3, 1, 6, 1, 5, 2, 6, 0])[6] == pytest.approx(alone[6], abs=1e-12)
 
 
-def test_the_fast_exponential_is_close_and_never_falls():
-    logits = np.linspace(-40, 40, 100_001, dtype=np.float32)
-    values = attention._exponentiate(logits.copy())
-    np.testing.assert_allclose(values, np.exp(np.clip(logits, -30, 30)), rtol=0.03)
-    assert (np.diff(values) >= 0).all()
-
-
-def test_the_gradient_matches_finite_differences(monkeypatch):
-    # The fast exponential has too few digits for differences this small.
-    monkeypatch.setattr(attention, "_exponentiate", np.exp)
-    network = Network(n_symbols=7, width=4, n_components=6, window=5, stride=5)
-    weights, tokens, offsets = random_weights(network), np.array([3, 1, 4, 1, 5, 2, 0]), np.array([0, 7])
-    windows = np.array([[0, 3, 1, 4, 1, 5], [5, 2, 0, 0, 0, 0]])
-    gradient = network.gradient(weights, windows, (np.arange(10) < 7).reshape(2, 5))
+def test_the_gradient_matches_finite_differences_and_the_usage_the_posteriors():
+    network, state, text = replace(SMALL, stride=5), random_state(), [3, 1, 4, 1, 5, 2, 6]
+    texts, parts = (np.array(text), np.array([0, 7])), network.parts(state)
+    tables = attention.tables_of(parts, np.arange(7), parts.usage.sum(axis=0))
+    found = network.gradient(tables, *network.windows(*texts, stride=5, start=6))
 
     def total(change):
-        return network.log_probabilities(weights + change, tokens, offsets).sum()
+        return network.log_probabilities(state + change, *texts).sum()
 
-    slopes = [(total(step) - total(-step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(gradient, slopes, atol=1e-6)
+    slopes = network.parts(np.array([(total(step) - total(-step)) / 2e-6 for step in 1e-6 * np.eye(len(state))]))
+    np.testing.assert_allclose(found.dense, slopes.dense, atol=1e-6)
+    np.testing.assert_allclose(found.embed, slopes.embed, atol=1e-6)
+    joints = token_by_token(network, state, text)
+    np.testing.assert_allclose(found.usage, np.eye(7)[text].T @ (joints / joints.sum(axis=1, keepdims=True)))
 
 
 def test_attention_learns_a_rule_that_the_previous_token_does_not_tell():
-    network, draw = Network(n_symbols=6), np.random.default_rng(1)
+    network, draw = Network(n_ids=50_000), np.random.default_rng(1)
     # Each text repeats one of four tokens, with token 1 between the repeats.
-    tokens = np.where(np.arange(32) % 2, 1, draw.integers(2, 6, (40_000, 1)))
+    tokens = np.where(np.arange(32) % 2, 1, 9_000 * draw.integers(2, 6, (20_000, 1)))
     texts = tokens.ravel(), np.arange(0, tokens.size + 1, 32)
-    weights = network.first_weights(np.full(6, 1 / 6), seed=1)
-    assert network.train(weights, [texts], rate=0.015, seed=1) == tokens.size
-    repeats = network.log_probabilities(weights, *texts).reshape(tokens.shape)[:, 2::2]
+    state = network.first_state(np.bincount(texts[0], minlength=network.n_ids) + 1, seed=1)
+    learner, windows = Learner(network, state), network.windows(*texts, network.window, start=network.n_ids - 1)
+    for batch in zip(*(np.array_split(part, 600) for part in windows)):
+        learner.step(*batch, language_model.FIRST_RATE, language_model.FORGETTING / language_model.HEAD_START_TOKENS)
+    repeats = network.log_probabilities(state, *texts).reshape(tokens.shape)[:, 2::2]
     assert np.exp(repeats.mean()) > 0.8
 
 
+def test_the_model_is_the_same_however_the_rows_are_partitioned_or_retried(spark, subwords, monkeypatch):
+    monkeypatch.setattr(language_model, "FIRST_ROUND_WORDS", 10_000)
+    monkeypatch.setattr(language_model, "SINGLE_LANE_TOKENS", 2_000)
+    texts = [(doc_id, samples.prose(doc_id, 200)) for doc_id in range(150)]
+    tables = [samples.documents(spark, texts, 1), samples.documents(spark, texts[::-1], 32)]
+    tables.append(failing_once(samples.documents(spark, texts, 4)))
+    runs = [language_model.train_and_score(table, subwords, F.col("doc_id") < 3) for table in tables]
+
+    model = runs[0][0]
+    ids = [brute_force.subword_ids(SUBWORD_RANKS, text) for _, text in texts[:3]]
+    expected = [np.log10(token_by_token(model.network, model.state, own).sum(axis=1)).sum() for own in ids]
+    for other, scores in runs:
+        np.testing.assert_allclose(other.state, model.state, rtol=1e-4, atol=1e-6)
+        assert [row.score for row in sorted(scores.where("held_out").collect())] == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_network_beats_the_word_counts_on_held_out_text(spark, given_dir):
+    scores = language_model_scores(spark, str(Path(given_dir).with_name("sf0.1")))
+    by_network, by_counts = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert by_network > by_counts
+
+
 def test_held_out_texts_in_the_learned_order_beat_the_same_words_shuffled(spark, subwords):
     def sentences(seed):
         draw, kinds = random.Random(seed), ["the a one", "red old small", "cat dog bird", "runs sleeps sings"]
@@ -85,7 +129,7 @@ def test_held_out_texts_in_the_learned_order_beat_the_same_words_shuffled(spark,
     texts = [(doc_id, " ".join(sentences(doc_id))) for doc_id in range(400)]
     texts += [(-1, " ".join(sentences("new"))), (-2, " ".join(random.Random(1).sample(sentences("new"), 2000)))]
     texts += [(-3, "zebra " * 2000)]
-    documents = samples.documents(spark, texts, 1)
+    documents = samples.documents(spark, texts, 5)
     model, scores = language_model.train_and_score(documents, subwords, F.col("doc_id") < 0)
     per_token = dict(scores.where("held_out").selectExpr("doc_id", "score / n_subwords").collect())
     assert per_token[-1] > math.log10(1 / 6) and per_token[-2] < math.log10(1 / 12) and per_token[-3] < -4
