@@ -1,36 +1,32 @@
 """Finding the passages of training documents that a benchmark also holds.
 
 The documents never move. Each task cuts its own into shards, builds an FM-index of each shard
-(:mod:`ratecast.llm.fm_index`), searches it for every window of the benchmark, and merges what they cover.
+(:mod:`ratecast.llm.fm_index`), searches it backwards for the windows of the benchmark, and merges what they cover.
 
-The benchmark is measured. A small one is broadcast; a larger one is stored in the shared folder and streamed
-past each index in blocks.
+The benchmark is encoded once (:mod:`ratecast.llm.benchmark`). What a shard still has to do for it is shared among
+more documents as it grows, because the shards grow with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.batches import Words, chunked_udf, chunks, covered, list_array, offsets_of, owners, ranges, runs
+from ratecast.llm.batches import Words, chunked_udf, covered, list_array, offsets_of, owners, ranges, runs
+from ratecast.llm.benchmark import Block, plain_words, share_benchmark
 from ratecast.llm.columns import carry, replace_spans, restore, text_of
 from ratecast.llm.fm_index import SEPARATOR, FMIndex
-from ratecast.llm.storage import open_file
-from ratecast.operators.joins import measure_lookup
-from ratecast.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
+# A shard is as large as the benchmark, but at least this size and at most four times as large.
 SHARD_BYTES = 2 << 20
 
-# Everything in ASCII but digits and lower-case letters separates words.
-_SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _OVERLAP_TYPE = "n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start bigint, end bigint>>"
 
 
@@ -47,6 +43,9 @@ def find_benchmark_overlap(
     items whose windows occur, as sorted strings; a repeated id is listed once and a null one not at all, though
     its hits count. A document is contaminated if any and at least ``percent`` of its words are hit, so a null or
     empty one never is.
+
+    A text of any length is searched whole. Repeated rows fare alike, an empty benchmark contaminates nothing, and
+    further columns are kept unless they are named like the added ones.
     """
     overlap = F.col("overlap")
     found = carry(documents, overlap=_overlap(benchmark, window_words))
@@ -78,31 +77,16 @@ def _is_contaminated(overlap: Column, percent: int) -> Column:
 def _overlap(benchmark: DataFrame, window_words: int) -> Column:
     if window_words < 1:
         raise ValueError(f"a window has at least one word, got {window_words}")
-    read_items = _share(benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")))
+    read_blocks, n_bytes = share_benchmark(benchmark, window_words)
 
     def benchmark_overlap(texts: pa.Array) -> pa.Array:
-        return _search_shard(texts, chunks(read_items(), "text"), window_words)
-
-    return chunked_udf(benchmark_overlap, _OVERLAP_TYPE, SHARD_BYTES)(text_of())
-
-
-def _share(items: DataFrame) -> Callable[[], Iterator[pa.RecordBatch]]:
-    """A function with which a task reads all the items."""
-    if measure_lookup(items, "item_id").fits_broadcast:
-        shared = items.sparkSession.sparkContext.broadcast(items.toArrow().combine_chunks())
-        return lambda: iter(shared.value.to_batches())
-    uris = materialize(items.hint("rebalance")).inputFiles()
-
-    def stream() -> Iterator[pa.RecordBatch]:
-        for uri in uris:
-            with open_file(uri) as file:
-                yield from pq.ParquetFile(file).iter_batches(4096, use_threads=False)
+        return _search_shard(texts, read_blocks())
 
-    return stream
+    return chunked_udf(benchmark_overlap, _OVERLAP_TYPE, min(max(n_bytes, SHARD_BYTES), 4 * SHARD_BYTES))(text_of())
 
 
-def _search_shard(texts: pa.Array, blocks: Iterator[pa.RecordBatch], window_words: int) -> pa.Array:
-    words = Words(pc.ascii_lower(texts), _SEPARATORS)
+def _search_shard(texts: pa.Array, blocks: Iterator[Block]) -> pa.Array:
+    words = plain_words(texts)
     encoded = words.values().dictionary_encode()
     symbols = np.insert(encoded.indices.to_numpy() + 1, words.offsets[1:], SEPARATOR)
     index, document_at = FMIndex(symbols), owners(words.counts + 1)
@@ -110,12 +94,12 @@ def _search_shard(texts: pa.Array, blocks: Iterator[pa.RecordBatch], window_word
     is_hit = np.zeros(len(symbols), bool)
     found_in, item_ids = [np.zeros(0, np.int64)], [pa.array([], pa.string())]
     for block in blocks:
-        first_rows, n_rows, lengths, phrase_of_window, item_of_window = _search(index, encoded, block, window_words)
+        first_rows, n_rows, lengths, phrase_of_window, item_of_window = _search(index, encoded, block)
         positions, phrase = index.locate(ranges(first_rows, n_rows)), owners(n_rows)
         is_hit |= covered(positions, positions + lengths[phrase], len(symbols))
         document, item = _pair_up((phrase, document_at[positions]), (phrase_of_window, item_of_window))
         found_in.append(document)
-        item_ids.append(block["item_id"].cast(pa.string()).take(item))
+        item_ids.append(block.item_ids.cast(pa.string()).take(item))
 
     found_in = np.concatenate(found_in)
     by_document = np.argsort(found_in)
@@ -128,16 +112,16 @@ def _search_shard(texts: pa.Array, blocks: Iterator[pa.RecordBatch], window_word
     return pa.record_batch(fields).to_struct_array()
 
 
-def _search(index: FMIndex, shard: pa.DictionaryArray, items: pa.RecordBatch, window_words: int) -> list[np.ndarray]:
+def _search(index: FMIndex, shard: pa.DictionaryArray, block: Block) -> list[np.ndarray]:
     """The distinct phrases that occur, as first row, rows and length; then each occurring window's phrase and item."""
-    words = Words(pc.ascii_lower(items["text"]), _SEPARATORS)
-    symbols = pc.index_in(words.values(), value_set=shard.dictionary).fill_null(SEPARATOR - 1).to_numpy() + 1
-    width = np.minimum(words.counts, window_words)
-    n_windows = np.where(width > 0, words.counts - width + 1, 0)
-    item = owners(n_windows)
-    first_rows, n_rows = index.search(symbols, ranges(words.offsets[:-1] + width, n_windows), width[item])
+    in_shard = pc.index_in(block.vocabulary, value_set=shard.dictionary).fill_null(SEPARATOR - 1).to_numpy() + 1
+    in_block = np.full(len(shard.dictionary) + 1, -1)
+    in_block[in_shard] = np.arange(len(in_shard))
+    stops, item = block.windows_ending_as(in_block[1:][shard.indices.to_numpy()])
+    first_rows, n_rows = index.search(in_shard[block.words], stops, block.widths[item])
     occurs = n_rows > 0
-    phrases, phrase = np.unique(np.stack([first_rows, n_rows, width[item]])[:, occurs], axis=1, return_inverse=True)
+    found = np.stack([first_rows, n_rows, block.widths[item]])[:, occurs]
+    phrases, phrase = np.unique(found, axis=1, return_inverse=True)
     return [*phrases, phrase.ravel(), item[occurs]]
 
 

@@ -31,12 +31,15 @@ class FMIndex:
         """The first row and the number of rows that begin with each phrase, found from its last symbol backwards.
 
         A phrase is the ``length`` symbols before a ``stop``. A word that the shard lacks is given as ``SEPARATOR``.
+        Consecutive phrases share their steps for as long as they end alike.
         """
-        bounds = np.tile([[0], [self._size]], len(stops))
+        bounds, going = np.tile([[0], [self._size]], len(stops)), np.arange(len(stops))
         for step in range(lengths.max(initial=0)):
-            going = np.flatnonzero((lengths > step) & (bounds[0] < bounds[1]))
+            going = going[(lengths[going] > step) & (bounds[0, going] < bounds[1, going])]
             symbol = symbols[stops[going] - 1 - step]
-            bounds[:, going] = self._before.sorted_rank(bounds[:, going], symbol) * (symbol != SEPARATOR)
+            is_new = (np.diff(bounds[0, going], prepend=-1) != 0) | (np.diff(symbol, prepend=-1) != 0)
+            ranks = self._before.sorted_rank(bounds[:, going[is_new]], symbol[is_new]) * (symbol[is_new] != SEPARATOR)
+            bounds[:, going] = ranks[:, np.cumsum(is_new) - 1]
         return bounds[0], bounds[1] - bounds[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

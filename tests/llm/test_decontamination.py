@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratecast.llm import decontamination
+from ratecast.llm.benchmark import Block
 from ratecast.llm.fm_index import FMIndex
 from ratecast.scratch import small_table
 from tests.llm import brute_force, samples
@@ -35,10 +37,10 @@ def test_the_index_locates_every_occurrence_and_no_other(symbols, phrase, sample
     assert sorted(index.locate(np.arange(first, first + count))) == starts
 
 
-@pytest.mark.parametrize("broadcast_limit, shard_bytes", [("10MB", 1 << 20), ("-1", 300)])
-def test_odd_rows_match_a_plain_search(spark, configure, monkeypatch, broadcast_limit, shard_bytes):
-    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.mark.parametrize("broadcast_limit, shard_bytes", [(10 << 20, 1 << 20), (0, 75)])
+def test_odd_rows_match_a_plain_search(spark, monkeypatch, broadcast_limit, shard_bytes):
+    monkeypatch.setattr("ratecast.llm.benchmark.MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr("ratecast.llm.benchmark.BLOCK_BYTES", shard_bytes)
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     asked = QUESTION.split()
     planted = [
@@ -73,3 +75,26 @@ def test_merged_spans_are_cut_out_of_the_original_text(spark):
 
 def test_an_empty_benchmark_contaminates_nothing(spark, odd_documents):
     assert decontamination.drop_contaminated(odd_documents, benchmark(spark, [])).count() == len(samples.odd_texts())
+
+
+def search_in_task(texts, items, width):
+    block = Block.of(pa.record_batch({"item_id": [name for name, _ in items], "text": [t for _, t in items]}), width)
+    return decontamination._search_shard(pa.array(texts), iter([block])).to_pylist()
+
+
+@settings(deadline=None, max_examples=300)
+@given(*[st.lists(st.text("ab c", max_size=30), min_size=1, max_size=5)] * 2, st.integers(1, 5))
+def test_no_window_is_lost_to_the_index_of_endings(texts, item_texts, width):
+    items = [(str(number), text) for number, text in enumerate(item_texts)]
+    for text, found in zip(texts, search_in_task(texts, items, width), strict=True):
+        n_words, hit, item_ids = brute_force.benchmark_overlap(text, items, width)
+        assert (found["n_words"], found["n_hit"], sorted(found["item_ids"])) == (n_words, len(hit), item_ids)
+
+
+def test_a_shard_searches_for_few_of_the_windows_of_a_large_benchmark(monkeypatch):
+    search, n_searched = FMIndex.search, []
+    monkeypatch.setattr(FMIndex, "search", lambda *given: n_searched.append(len(given[2])) or search(*given))
+    items = [(str(number), samples.prose(number, 112)) for number in range(1000)]
+    [found] = search_in_task([f"{samples.prose('other', 5000)} {items[7][1]}"], items, 13)
+    assert (found["n_hit"], found["item_ids"]) == (112, ["7"])
+    assert 100 <= sum(n_searched) < 200
