@@ -25,11 +25,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.metrics import total
 from ratecast.llm.batches import Words, binary_array, chunks, covered, offsets_of, owners, ranges, runs
 from ratecast.llm.columns import document_key, let, text_of
 from ratecast.operators.joins import HotKeys, Lookup, attach, measure_lookup
 from ratecast.scratch import Generations, materialize
-from ratecast.session import with_settings
+from ratecast.session import shuffle_partitions, with_settings
 
 WINDOW_WORDS = 35
 
@@ -46,7 +47,11 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
 
     A word goes, with the white space after it, if it lies in a window whose words also begin anywhere else in
     the input, even in the same document. Every occurrence goes, the first too, so repeated rows lose each other's
-    words. A text with fewer words than a window stays as it is, and a null one becomes empty.
+    words. A text with fewer words than a window stays as it is, and a null one becomes empty. A text of any length
+    is searched whole, an empty table gives no rows, and further columns are ignored.
+
+    While this function runs, the session deletes the shuffle files of every finished query, also of other threads.
+    Spark computes them again if such a query is run once more.
     """
     texts = _texts(documents)
     hot = HotKeys(texts)
@@ -74,7 +79,7 @@ def _find_spans(texts: DataFrame, hot: HotKeys, k: int) -> Lookup:
     with with_settings(texts.sparkSession, _FREE_SHUFFLES):
         anchored = store(texts.mapInArrow(partial(_minimizers, k), f"{_DOCUMENT}, first int, stop int, content bigint"))
         suspects = attach(texts, _recurring_spans(anchored), "inner", hot)
-        excerpts = suspects.mapInArrow(partial(_cut_excerpts, k), f"{_DOCUMENT}, origin int, text string")
+        excerpts = suspects.mapInArrow(partial(_cut_excerpts, k), f"{_DOCUMENT}, origin int, n_nodes int, text string")
         excerpts = store(excerpts.withColumn("excerpt_id", F.monotonically_increasing_id()))
         return _recurring_spans(store(_digest_paths(excerpts, _compact(excerpts, k), k)))
 
@@ -98,11 +103,14 @@ def _compact(excerpts: DataFrame, k: int) -> DataFrame:
     visits = excerpts.select("excerpt_id", "text").mapInArrow(partial(_visits, k), schema)
     branches = (F.min("context") != F.max("context")) | (F.min("context") == _END_OF_WALK)
     nodes = visits.groupBy("node").agg(F.count("*").alias("n"), branches.alias("branches"))
-    junctions = materialize(nodes.where((F.col("n") > 1) & F.col("branches")).drop("branches"))
-    junctions = measure_lookup(junctions, "node", n_visits=F.sum("n"))
-
-    hot = HotKeys(visits).use_counts(junctions, junctions.measures["n_visits"] or 0)
-    cuts = attach(visits.drop("context"), junctions.drop("n"), "left_semi", hot)
+    # The inner nodes of a common passage are no junctions, but they are as hot as its ends when visits are joined.
+    n_visits, is_junction = excerpts.agg(total("n_nodes")).first()[0], (F.col("n") > 1) & F.col("branches")
+    is_hot = F.col("n") > n_visits / (shuffle_partitions(excerpts.sparkSession) * HotKeys.SALTS_PER_PARTITION)
+    nodes = materialize(nodes.where(is_junction | is_hot))
+
+    hot = HotKeys(visits).use_counts(Lookup(nodes, "node", {}), n_visits)
+    junctions = measure_lookup(nodes.where(is_junction).select("node"), "node")
+    cuts = attach(visits.drop("context"), junctions, "left_semi", hot)
     return cuts.groupBy("excerpt_id").agg(F.sort_array(F.collect_list("position")).alias("cuts"))
 
 
@@ -155,6 +163,7 @@ def _cut_excerpts(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             {
                 "document": batch["document"].take(text_no),
                 "origin": (firsts - words.offsets[text_no]).astype(np.int32),
+                "n_nodes": (stops - firsts + 1).astype(np.int32),
                 "text": pa.array(list(words.phrases(firsts, stops + k - 1)), pa.binary()).view(pa.string()),
             }
         )

@@ -3,6 +3,8 @@ import random
 import pytest
 
 from ratecast.llm import substrings
+from ratecast.operators.joins import HotKeys
+from ratecast.scratch import materialize
 from tests.llm import brute_force, samples
 
 
@@ -50,3 +52,22 @@ def test_a_shared_passage_compacts_into_one_path_and_the_layout_stays(spark):
     assert sorted(substrings.repeated_spans(documents).collect()) == [(1, 2, 202), (2, 1, 201)]
     left = substrings.remove_repeated_passages(documents).select("doc_id", "text")
     assert dict(left.collect()) == {1: " one\ttwo three  four\n", 2: "five "}
+
+
+def test_every_node_of_a_passage_in_a_third_of_the_documents_is_spread(spark, configure, as_if_large, monkeypatch):
+    configure("spark.sql.adaptive.skewJoin.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "24")
+    salt, salted = HotKeys.salted, {}
+
+    def salt_and_keep(hot, rows, key):
+        salted[key] = materialize(salt(hot, rows, key))
+        return salted[key]
+
+    monkeypatch.setattr(HotKeys, "salted", salt_and_keep)
+    passage = samples.prose("passage", 45, 4000)
+    texts = [(number, f"a{number} {passage if number % 3 == 0 else ''} z{number}") for number in range(900)]
+    assert_matches_brute_force(samples.documents(spark, texts), texts, 35)
+
+    sizes = salted["node"].groupBy("node", "_salt").count().toPandas().groupby("node")["count"].agg(["sum", "max"])
+    shared = sizes[sizes["sum"] == 300]
+    assert len(shared) == 45 - 33 and shared["max"].max() < 300 / 4
