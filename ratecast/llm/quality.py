@@ -2,7 +2,8 @@
 
 What is normal differs by language and by source, and junk is often odd only in a combination of traits. Each
 document therefore becomes a vector of transformed statistics, and is held against a robust estimate of the mean
-and covariance of its language and source (:mod:`ratecast.llm.robust`).
+and covariance of its language and source (:mod:`ratecast.llm.robust`). Where those have too few documents, it is held
+against its whole language, and failing that against the whole corpus.
 
 The texts are read once and never shuffled. Everything here is a built-in column function.
 """
@@ -12,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.metrics import total
 from ratecast.llm.columns import WORD, let, text_of, words_of
 from ratecast.llm.robust import SUPPORT, CovarianceEstimator, chi_square_quantile
 from ratecast.operators.joins import HotKeys, Lookup, attach, store_lookup
-from ratecast.scratch import materialize, store_and_measure
+from ratecast.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -24,6 +26,7 @@ MIN_GROUP_SIZE = 50
 # The share of a normal distribution that would be kept. Real statistics have heavier tails.
 KEPT_QUANTILE = 0.9999
 
+STANDARDS = ("source", "language", "corpus")
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 STATISTICS = (*BASE_STATISTICS, "n_lines", "n_letters", "n_capitals")
 
@@ -80,42 +83,59 @@ def judge_quality(
     min_group_size: int = MIN_GROUP_SIZE,
     support: float = SUPPORT,
 ) -> DataFrame:
-    """Per row: ``doc_id``, the :func:`text_statistics`, ``base_failed``, ``kept`` and the squared ``distance``.
+    """Per row: ``doc_id``, the :func:`text_statistics`, ``base_failed``, ``kept``, the squared ``distance``
+    and the ``standard`` that it is measured from.
 
     A document fails the base rules if it has under ``MIN_WORDS`` words, as a null or empty one has, or if over
     ``MAX_REPEAT_PERCENT`` of them are repeated. It then has no distance and no part in any estimate. Any other
     is kept unless its distance exceeds the ``kept_quantile`` of a normal distribution's.
 
-    Null is a ``lang`` and a ``source`` like any other. The sources with fewer than ``min_group_size`` documents
-    of a language are pooled. If the pool is too small as well, its documents have no distance and are kept.
+    The estimate is that of the narrowest group with ``min_group_size`` documents that pass: the document's source
+    within its language, or all of its language. Otherwise it is that of the corpus, however small. ``standard`` says
+    which: ``source``, ``language`` or ``corpus``. Null is a ``lang`` and a ``source`` like any other.
+
+    A text of any length is measured whole, and a distance that ties with the limit is kept. Repeated rows each count
+    and fare alike. An empty table gives no rows, and further columns are ignored.
     """
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     lang, source = (F.col(name).cast("string") for name in ("lang", "source"))
-    origins = [F.xxhash64(F.to_json(F.array(*parts))) for parts in ([lang, source], [lang])]
-    counted = text_statistics(documents, "doc_id", origins[0].alias("group"), origins[1].alias("pool"))
-    counted, measured = store_and_measure(materialize, counted.withColumn("base_failed", base_failed), n=F.count("*"))
-
+    origins = dict(zip(STANDARDS, ([lang, source], [lang], []), strict=True))
+    groups = [F.xxhash64(F.to_json(F.array(F.lit(name), *parts))).alias(name) for name, parts in origins.items()]
+    counted = materialize(text_statistics(documents, "doc_id", *groups).withColumn("base_failed", base_failed))
     coordinates = {f"x{number}": F.expr(formula) for number, formula in enumerate(_COORDINATES)}
-    passed = counted.where(~F.col("base_failed"))
-    own = _large_groups(passed, min_group_size)
-    pooled = attach(passed, own, hot=HotKeys(passed).use_counts(own, measured["n"]))
-    group = F.when(F.isnull("n"), F.col("pool")).otherwise(F.col("group"))
-    vectors = materialize(pooled.withColumns({"group": group, **coordinates}).drop("n"))
+    passed = counted.where(~F.col("base_failed")).withColumns(coordinates)
+    chosen = _choose_standards(passed, min_group_size)
 
-    large = _large_groups(vectors, min_group_size)
+    # A document counts towards every estimate that is needed of a group that it belongs to.
+    needed = store_lookup(chosen.rows.select("group", F.col("size").alias("n")).distinct(), "group", n=total("n"))
+    members = passed.select(F.explode(F.array(*STANDARDS)).alias("group"), *coordinates)
+    members = materialize(attach(members, needed.select(), "left_semi"))
     estimator = CovarianceEstimator(list(_COORDINATES.values()), support)
-    hot = HotKeys(vectors).use_counts(large, measured["n"])
-    judged = estimator.with_distance(vectors, estimator.fit(vectors, large, hot), hot)
-
-    is_outlier = (F.col("distance") > chi_square_quantile(kept_quantile, len(coordinates))).eqNullSafe(True)
-    everything = judged.select(*counted.columns, "distance").union(counted.where("base_failed").selectExpr("*", "NULL"))
-    kept = (~F.col("base_failed") & ~is_outlier).alias("kept")
-    return everything.select("doc_id", *STATISTICS, "base_failed", kept, "distance")
-
-
-def _large_groups(rows: DataFrame, min_size: int) -> Lookup:
-    return store_lookup(rows.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= min_size), "group")
+    hot = HotKeys(members).use_counts(needed, needed.measures["n"])
+    estimates = estimator.fit(members, needed, hot)
+
+    by_source = HotKeys(passed).use_counts(chosen, chosen.measures["n"])
+    judged = estimator.with_distance(attach(passed, chosen, "inner", by_source), estimates, hot)
+    is_near = F.col("distance") <= chi_square_quantile(kept_quantile, len(coordinates))
+    shared = "doc_id", *STATISTICS, "base_failed"
+    failed = counted.where("base_failed").selectExpr(*shared, "false", "NULL", "NULL")
+    return judged.select(*shared, is_near.alias("kept"), "distance", "standard").union(failed)
+
+
+def _choose_standards(passed: DataFrame, min_size: int) -> Lookup:
+    """Per ``source``: its ``n`` documents, and the ``standard``, the ``group`` and the ``size`` of what judges them."""
+    n = F.col("n")
+    sources = store_lookup(passed.groupBy(*STANDARDS).agg(F.count("*").alias("n")), "source", n=total(n))
+    languages = store_lookup(sources.rows.groupBy("language").agg(F.sum(n).alias("n_in_language")), "language")
+    sizes = n, F.col("n_in_language"), F.lit(sources.measures["n"]).cast("bigint")
+    own, language, corpus = (
+        F.struct(F.lit(name).alias("standard"), F.col(name).alias("group"), size.alias("size"))
+        for name, size in zip(STANDARDS, sizes, strict=True)
+    )
+    choice = F.when(own["size"] >= min_size, own).when(language["size"] >= min_size, language).otherwise(corpus)
+    chosen = attach(sources.rows, languages, "inner").select("source", n, F.inline(F.array(choice)))
+    return store_lookup(chosen, "source", n=total(n))
 
 
 def _repeated_words(words: Column) -> Column:

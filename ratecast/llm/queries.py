@@ -124,7 +124,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it passes the base rules and is no outlier."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *BASE_STATISTICS, "base_failed", "kept", "distance")
+    return judged.select("doc_id", *BASE_STATISTICS, "base_failed", "kept", "distance", "standard")
 
 
 _WORDS_SQL = r"""

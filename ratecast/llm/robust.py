@@ -11,6 +11,7 @@ before the shuffle, and then takes bands from the nearest outwards; the last one
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from ratecast.operators.joins import HotKeys, Lookup, attach, store_lookup
 
+log = logging.getLogger(__name__)
+
 SUPPORT = 0.75
 REWEIGHTING_QUANTILE = 0.975
 BANDS_PER_DOUBLING = 16
@@ -55,6 +58,8 @@ class CovarianceEstimator:
         smallest = F.min(F.struct(*self._parameters)).alias("best")
         best = store_lookup(tried.rows.groupBy("trial.group").agg(smallest).select("group", "best.*"), "group")
         best = self._concentrate(vectors, best, hot, MAX_STEPS)
+        if (best.measures["gain"] or 0) >= LOG_DETERMINANT_TOLERANCE:
+            log.warning("a log determinant still fell by %.3f in step %d, the last", best.measures["gain"], MAX_STEPS)
         cutoff = chi_square_quantile(REWEIGHTING_QUANTILE, len(self.resolutions))
         near = self.with_distance(vectors, best, hot).where(F.col("distance") <= cutoff)
         return store_lookup(self._estimate(self._sum(near, "group"), REWEIGHTING_QUANTILE, "group"), "group")

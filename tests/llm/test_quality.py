@@ -60,21 +60,32 @@ def test_odd_rows_get_their_statistics_and_each_source_its_own_standard(spark):
     calm = [(100 + seed, samples.prose(seed, 150), "en", "calm", 0) for seed in range(80)]
     loud = [(200 + seed, shouted(seed), "en", None, 0) for seed in range(80)]
     scattered = [(300 + seed, samples.prose(seed, 150), None, f"site{seed}", 0) for seed in range(80)]
+    junk = " ".join(f"#{number}$%" for number in range(150))
     strays = [
         (400, shouted(400), "en", "calm", 0),
         (401, samples.prose(401, 150), "en", None, 0),
         (402, samples.prose(402, 150).replace(" ", "### "), None, "another site", 0),
-        (403, shouted(403), "rare", "calm", 0),
+        (403, junk, "rare", "calm", 0),
+        (404, junk, "en", "a source of one", 0),
+        (405, samples.prose(405, 150), "rare", "calm", 0),
+        (406, samples.prose(406, 150), "en", "another source of one", 0),
     ]
     odd = [(doc_id, text, "odd", "odd", None) for doc_id, text in samples.odd_texts()]
     edges = [(500, samples.prose(500, 49), "odd", "odd", 0), (501, samples.prose(500, 50), "odd", "odd", 0)]
     values = calm + loud + scattered + strays + odd + edges
     judged = judge_quality(samples.with_clashing_columns(small_table(spark, values, samples.DOCUMENT_SCHEMA)))
-    rows = judged.select("doc_id", *BASE_STATISTICS, "base_failed", "kept", "distance").collect()
+    rows = judged.select("doc_id", *BASE_STATISTICS, "base_failed", "kept", "distance", "standard").collect()
 
     counts = [(doc_id, *brute_force.text_statistics(text)) for doc_id, text, *_ in values]
     expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in counts]
     assert samples.in_any_order(row[:7] for row in rows) == samples.in_any_order(expected)
     assert not any(row.kept or row.distance for row in rows if row.base_failed)
-    assert {row.doc_id for row in rows if not row.kept and not row.base_failed} == {400, 401, 402}
-    assert [(row.kept, row.distance) for row in rows if row.doc_id == 403] == [(True, None)]
+    assert all(row.distance is not None for row in rows if not row.base_failed)
+    assert {row.doc_id for row in rows if not row.kept and not row.base_failed} == {400, 401, 402, 403, 404}
+    standards = [row.standard for doc_id in range(400, 407) for row in rows if row.doc_id == doc_id]
+    assert standards == ["source", "source", "language", "corpus", "language", "corpus", "language"]
+
+
+def test_a_corpus_of_one_document_is_its_own_standard(spark, as_if_large):
+    [row] = judge_quality(samples.documents(spark, [(1, samples.prose(1, 90))])).collect()
+    assert (row.kept, row.standard) == (True, "corpus") and row.distance == pytest.approx(0, abs=1e-9)
