@@ -4,14 +4,16 @@ Tokens are intervals of bytes. Those of both sides are sorted by their start, an
 reaches the furthest end so far. The two sides of a group spell the same bytes. Within it, every token but the first
 begins inside the latest token of the other side, and these overlaps are the *links*.
 
-Texts are aligned where they lie. Only the counts of linked pairs of ids are shuffled, summed in each task first. To
-score documents by them, a bounded number of the most frequent pairs is broadcast, which takes care of every hot one,
-and the links of all other pairs are joined. Texts are encoded again for that, as their ids would outweigh them.
+No group spans a place at which both tokenizers must cut, so texts are cut into *fragments* there, mostly words, and
+equal fragments are aligned once. Only the counts of fragments and of linked ids are shuffled, summed in each task
+first. To score documents, a bounded number of the most frequent of both is broadcast, which takes care of every hot
+one. A task encodes all other fragments itself, and the links of all other pairs of ids are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
 from typing import NamedTuple
@@ -23,15 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratecast.llm.batches import binary_array, chunks, list_array, offsets_of, owners, raw_bytes, slices
+from ratecast.errors import RatecastError
+from ratecast.llm.batches import binary_array, chunks, offsets_of, owners, raw_bytes, slices
 from ratecast.llm.columns import most_frequent
-from ratecast.llm.pieces import PieceModel, with_leading_space
-from ratecast.llm.tokenizing import CHUNK_BYTES, Vocabulary, tokenizer_path
+from ratecast.llm.pieces import PROBE, SPACE_MARK, PieceModel
+from ratecast.llm.tokenizing import Vocabulary, safe_cuts, tokenizer_path
 from ratecast.operators.joins import attach, measure_lookup
 from ratecast.scratch import materialize
+from ratecast.session import shuffle_partitions
 
-MAX_BROADCAST_PAIRS = 2_000_000
-TOKENS_PER_STEP = 1 << 16
+CHUNK_BYTES = 8 << 20
+# Of fragments, and of pairs of ids.
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_FRAGMENT_BYTES = 40
 
 # What can be asked for beside the counts. ``groups`` reads ``a1,a2|b1;a3|b2,b3``, in ids. ``links`` has the
 # places of two overlapping tokens in ``a_ids`` and ``b_ids``, from 0, and the bytes that they share.
@@ -49,36 +55,68 @@ _SEPARATORS = (",", "|", ";", "")
 
 
 class TokenizerPair:
-    """A byte-level ``.json`` tokenizer as A and a SentencePiece ``.model`` as B, which both see a leading space.
+    """A byte-level ``.json`` tokenizer as A and a SentencePiece ``.model`` as B. Neither may normalise text.
 
     Relative files are looked for in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``.
+    The methods run inside tasks.
     """
 
     def __init__(self, spark: SparkSession, a_file: str, b_file: str, folder: str | None = None):
         self._a, self._b = Vocabulary(spark, a_file, folder), PieceModel(spark, b_file, folder)
-        tables = _byte_level_tokens(tokenizer_path(a_file, folder)), self._b.token_bytes()
-        self._token_bytes = spark.sparkContext.broadcast([pa.array(table, pa.binary()) for table in tables])
+        whole = Tokenizer.from_file(tokenizer_path(a_file, folder))
+        tables = _byte_level_tokens(whole), self._b.token_bytes()
         numerals = [f"{number}{separator}" for number in range(max(map(len, tables))) for separator in _SEPARATORS]
+        self._token_bytes = spark.sparkContext.broadcast([pa.array(table, pa.binary()) for table in tables])
         self._numerals = spark.sparkContext.broadcast(pa.array(numerals))
 
-    def align(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
-        """Inside a task: the rows, a few at a time, each time with the alignment of their ``text``."""
+        data = np.frombuffer(PROBE.encode(), np.uint8)
+        cut = [part.tobytes().decode() for part in np.split(data, np.flatnonzero(safe_cuts(data)))]
+        ids, *of_parts = (whole.encode(text, add_special_tokens=False).ids for text in (PROBE, *cut))
+        if ids != sum(of_parts, []) or b"".join(tables[0][number] for number in ids) != PROBE.encode():
+            raise RatecastError(f"{a_file} is not a byte-level tokenizer that spells each word apart and exactly")
+
+    def cut(self, texts: pa.Array) -> Fragments:
+        data, text_offsets = raw_bytes(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        for part in slices(text_offsets, CHUNK_BYTES // 32):
+            start, stop = text_offsets[part.start], text_offsets[part.stop]
+            cuts[start : stop + 1] = safe_cuts(data[start:stop]) & self._b.encoder().safe_cuts(data[start:stop])
+        cuts[text_offsets] = True
+        cuts = np.flatnonzero(cuts)
+        encoded = binary_array(data, cuts).dictionary_encode()
+        return Fragments(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
+
+    def encode(self, fragments: pa.Array) -> pa.RecordBatch:
+        """Each ``fragment`` with its ``a_ids`` and its ``b_ids``."""
+        texts = fragments.view(pa.string())
+        ended, offsets = self._a.encode_chunk(texts)
+        a_ids = _lists(pa.array(np.delete(ended, offsets[1:] - 1), pa.int32()), offsets - np.arange(len(offsets)))
+        b_ids = pa.array(map(self._b.encoder().ids, texts.to_numpy(zero_copy_only=False)), a_ids.type)
+        return pa.record_batch({"fragment": fragments, "a_ids": a_ids, "b_ids": b_ids})
+
+    def align(self, encoded: pa.RecordBatch) -> Alignment:
+        """The alignment of what :meth:`encode` gives, with each fragment as a text."""
+        sides = []
+        for lists, token_bytes in zip((encoded["a_ids"], encoded["b_ids"]), self._token_bytes.value, strict=True):
+            ids, lengths = lists.flatten().to_numpy(), np.diff(raw_bytes(token_bytes)[1])
+            sides.append(Tokens(ids, lengths[ids], offsets_of(lists.value_lengths().to_numpy())))
+        return Alignment(*sides, self._numerals.value)
+
+    def align_texts(
+        self, batches: Iterable[pa.RecordBatch], known: pa.RecordBatch | None = None
+    ) -> Iterator[tuple[pa.RecordBatch, Fragments, Alignment]]:
+        """Some rows at a time, the fragments of their ``text``, and the alignment of the distinct ones."""
         for batch in chunks(batches, "text", CHUNK_BYTES):
-            a, b = self._encode(batch["text"])
-            for part in slices(a.offsets + b.offsets, TOKENS_PER_STEP):
-                yield batch[part], Alignment(a.of_texts(part), b.of_texts(part), self._numerals.value)
-
-    def _encode(self, texts: pa.Array) -> list[Tokens]:
-        """Both sides' tokens, of only those texts that both spell exactly."""
-        spaced = with_leading_space(texts)
-        ended, offsets = self._a.encode_chunk(spaced)
-        of_a = np.delete(ended, offsets[1:] - 1), offsets - np.arange(len(offsets))
-        sides, is_exact = [], np.ones(len(texts), bool)
-        for (ids, offsets), token_bytes in zip((of_a, self._b.encoder().ids(texts)), self._token_bytes.value):
-            spelled, bounds = raw_bytes(token_bytes.take(ids))
-            is_exact &= pc.equal(binary_array(spelled, bounds[offsets]), spaced).to_numpy(zero_copy_only=False)
-            sides.append(Tokens(ids, np.diff(bounds), offsets))
-        return [side.only(is_exact) for side in sides]
+            fragments = self.cut(batch["text"])
+            if known is None:
+                yield batch, fragments, self.align(self.encode(fragments.distinct))
+                continue
+            asked = pc.index_in(known["fragment"], value_set=fragments.distinct)
+            found = asked.drop_null().to_numpy()
+            missing = np.delete(np.arange(len(fragments.distinct)), found)
+            rest = self.encode(fragments.distinct.take(missing))
+            both = pa.concat_batches([known.filter(asked.is_valid()).cast(rest.schema), rest])
+            yield batch, fragments, self.align(both.take(np.argsort(np.append(found, missing))))
 
 
 class Tokens(NamedTuple):
@@ -88,14 +126,6 @@ class Tokens(NamedTuple):
     lengths: np.ndarray
     offsets: np.ndarray
 
-    def of_texts(self, part: slice) -> Tokens:
-        offsets = self.offsets[part.start : part.stop + 1]
-        return Tokens(self.ids[offsets[0] : offsets[-1]], self.lengths[offsets[0] : offsets[-1]], offsets - offsets[0])
-
-    def only(self, is_wanted: np.ndarray) -> Tokens:
-        kept = np.repeat(is_wanted, np.diff(self.offsets))
-        return Tokens(self.ids[kept], self.lengths[kept], offsets_of(np.diff(self.offsets) * is_wanted))
-
 
 class Alignment:
     """The groups and the links of two sides that cover the same texts without gaps. Each of ``DETAILS`` is a method.
@@ -123,23 +153,22 @@ class Alignment:
         """The two ids of each link, as one number."""
         return self._a.ids[self._linked_a].astype(np.int64) << _ID_BITS | self._b.ids[self._linked_b]
 
-    def columns(self, details: Sequence[str]) -> dict[str, np.ndarray | pa.Array]:
+    def counts(self) -> dict[str, np.ndarray]:
         offsets = self._a.offsets, self._b.offsets, self._group_offsets, self.link_offsets
-        counts = dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(np.diff, offsets)))
-        return counts | {name: getattr(self, name)() for name in details}
+        return dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(np.diff, offsets), strict=True))
 
     def a_ids(self) -> pa.Array:
-        return _per_text(pa.array(self._a.ids, pa.int32()), self._a.offsets)
+        return _lists(pa.array(self._a.ids, pa.int32()), self._a.offsets)
 
     def b_ids(self) -> pa.Array:
-        return _per_text(pa.array(self._b.ids, pa.int32()), self._b.offsets)
+        return _lists(pa.array(self._b.ids, pa.int32()), self._b.offsets)
 
     def links(self) -> pa.Array:
         text_no = owners(np.diff(self.link_offsets))
         ends = np.minimum(self._ends[self._linked_a], self._ends[len(self._a.ids) + self._linked_b])
         a, b = self._linked_a - self._a.offsets[text_no], self._linked_b - self._b.offsets[text_no]
         fields = [pa.array(values, pa.int32()) for values in (a, b, np.diff(ends, prepend=0))]
-        return _per_text(pa.StructArray.from_arrays(fields, ["a", "b", "n_bytes"]), self.link_offsets)
+        return _lists(pa.StructArray.from_arrays(fields, ["a", "b", "n_bytes"]), self.link_offsets)
 
     def groups(self) -> pa.Array:
         n_tokens, text_offsets = len(self._ends), self._a.offsets + self._b.offsets
@@ -154,66 +183,129 @@ class Alignment:
         return binary_array(data, bounds[text_offsets]).view(pa.string())
 
 
+@dataclass(frozen=True)
+class Fragments:
+    """Texts as ``numbers`` in a list of ``distinct`` fragments. Those of text ``t`` begin at ``offsets[t]``."""
+
+    distinct: pa.Array
+    numbers: np.ndarray
+    offsets: np.ndarray
+
+    def add_up(self, values: np.ndarray) -> np.ndarray:
+        """From a number per distinct fragment to their sum per text."""
+        return np.diff(offsets_of(values.take(self.numbers))[self.offsets])
+
+    def chain(self, lists: pa.Array) -> pa.Array:
+        """From a list per distinct fragment to one list per text."""
+        lengths = lists.value_lengths().to_numpy().take(self.numbers)
+        return _lists(lists.take(self.numbers[lengths > 0]).flatten(), offsets_of(lengths)[self.offsets])
+
+    def assemble(self, alignment: Alignment, details: Sequence[str]) -> dict[str, np.ndarray | pa.Array]:
+        """The counts and the details of the texts, from the alignment of the distinct fragments."""
+        builds = {
+            "a_ids": lambda: self.chain(alignment.a_ids()),
+            "b_ids": lambda: self.chain(alignment.b_ids()),
+            "groups": lambda: pc.binary_join(_lists(alignment.groups().take(self.numbers), self.offsets), ";"),
+            "links": lambda: self._links(alignment),
+        }
+        counts = {name: self.add_up(values) for name, values in alignment.counts().items()}
+        return counts | {name: builds[name]() for name in details}
+
+    def _links(self, alignment: Alignment) -> pa.Array:
+        """Places within a fragment become places within the text."""
+        links, counts = self.chain(alignment.links()), alignment.counts()
+        fields = dict(zip(("a", "b", "n_bytes"), links.values.flatten(), strict=True))
+        for side in "ab":
+            before = offsets_of(counts[f"n_{side}"][self.numbers])
+            shifts = before[:-1] - np.repeat(before[self.offsets[:-1]], np.diff(self.offsets))
+            fields[side] = pc.add(fields[side], np.repeat(shifts.astype(np.int32), counts["n_links"][self.numbers]))
+        return pa.ListArray.from_arrays(links.offsets, pa.record_batch(fields).to_struct_array())
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Two stored tables of how a corpus aligns.
+
+    ``fragments`` has each ``fragment`` with its count ``n``, its ``a_ids`` and its ``b_ids``. ``links`` has each linked
+    ``a_id`` and ``b_id`` with the number ``n`` of their links, and ``is_best`` for the pairs with the highest count of
+    their B id, ties included: a map from B's ids to A's.
+    """
+
+    tokenizers: TokenizerPair
+    fragments: DataFrame
+    links: DataFrame
+
+
 def align_tokens(documents: DataFrame, tokenizers: TokenizerPair, details: Sequence[str] = tuple(DETAILS)) -> DataFrame:
     """Per row: ``doc_id``, the numbers ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, and the chosen ``DETAILS``.
 
-    Special tokens' strings are ordinary text. A text has no tokens, and so zeros and empty details, if it is null,
-    empty or not UTF-8, or if either side does not spell it exactly. A text of any length is aligned whole. Repeated
-    rows each get their result, an empty table gives none, and further columns are ignored.
+    Both sides see a leading space, and special tokens' strings as ordinary text. A text has no tokens, and so zeros
+    and empty details, if it is null or empty or if a side would not spell it exactly: if it is not UTF-8, or has the
+    character that B reads as a space. A text of any length is aligned whole. Repeated rows each get their result, an
+    empty table gives none, and further columns are ignored.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, alignment in tokenizers.align(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **alignment.columns(details)})
+        for batch, fragments, alignment in tokenizers.align_texts(batches):
+            yield pa.record_batch({"doc_id": batch["doc_id"], **fragments.assemble(alignment, details)})
 
     return _texts(documents).mapInArrow(align, _schema(details))
 
 
-def count_links(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """A stored table of each linked ``a_id`` and ``b_id``, with ``n``, their links in all rows, repeated ones too.
+def learn_lexicon(documents: DataFrame, tokenizers: TokenizerPair) -> Lexicon:
+    """Count the links of all rows, as :func:`align_tokens` finds them. Each fragment is encoded once in all."""
 
-    ``is_best`` marks the pairs with the highest count of their B id, ties included: a map from B's ids to A's.
-    """
+    def count_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fragments in (tokenizers.cut(batch["text"]) for batch in chunks(batches, "text", 2 * CHUNK_BYTES)):
+            yield pa.record_batch({"fragment": fragments.distinct, "n": np.bincount(fragments.numbers)})
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", CHUNK_BYTES):
-            pairs = np.concatenate([alignment.pairs for _, alignment in tokenizers.align([batch])])
-            yield pa.record_batch(list(np.unique(pairs, return_counts=True)), names=["pair", "n"])
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "fragment"):
+            alignment = tokenizers.align(encoded := tokenizers.encode(batch["fragment"].cast(pa.binary())))
+            pairs = _lists(pa.array(alignment.pairs), alignment.link_offsets)
+            yield encoded.append_column("n", batch["n"]).append_column("pairs", pairs)
 
     pair, n = F.col("pair"), F.col("n")
-    counts = _texts(documents).select("text").mapInArrow(count_pairs, "pair bigint, n bigint")
+    counted = _texts(documents).select("text").mapInArrow(count_fragments, "fragment binary, n bigint")
+    # Fragments are little data and much work, so the number of tasks is fixed here and not by the bytes.
+    counted = counted.groupBy("fragment").agg(F.sum(n).alias("n")).repartition(shuffle_partitions(counted.sparkSession))
+    schema = "fragment binary, a_ids array<int>, b_ids array<int>, n bigint, pairs array<bigint>"
+    fragments = materialize(counted.mapInArrow(link, schema))
+
     ids = F.shiftright(pair, _ID_BITS).cast("int").alias("a_id"), (pair % 2**_ID_BITS).cast("int").alias("b_id")
-    counts = materialize(counts.groupBy(*ids).agg(F.sum(n).alias("n")))
+    links = materialize(fragments.select(F.explode("pairs").alias("pair"), n).groupBy(*ids).agg(F.sum(n).alias("n")))
     # B's vocabulary bounds this table.
-    highest = F.broadcast(counts.groupBy("b_id").agg(F.max(n).alias("highest")))
-    return materialize(counts.join(highest, "b_id").select("a_id", "b_id", n, (n == F.col("highest")).alias("is_best")))
+    highest = F.broadcast(links.groupBy("b_id").agg(F.max(n).alias("highest")))
+    links = links.join(highest, "b_id").select("a_id", "b_id", n, (n == F.col("highest")).alias("is_best"))
+    return Lexicon(tokenizers, fragments.drop("pairs"), materialize(links))
 
 
 def score_alignments(
     documents: DataFrame,
-    tokenizers: TokenizerPair,
-    link_counts: DataFrame,
+    lexicon: Lexicon,
     details: Sequence[str] = (),
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """:func:`align_tokens`, with how usual each row's links are by the :func:`count_links` of any corpus.
+    """:func:`align_tokens`, with how usual each row's links are by the lexicon of any corpus.
 
     ``count_sum`` adds up the counts of its links' pairs, and ``n_best`` counts its links of a best pair. A pair that
-    ``link_counts`` lacks adds to neither. The rows are stored on the way; ``condense`` may first replace their bulky
+    the lexicon lacks adds to neither. The rows are stored on the way; ``condense`` may first replace their bulky
     details with what the caller needs of them.
     """
+    short = lexicon.fragments.where(F.octet_length("fragment") <= MAX_BROADCAST_FRAGMENT_BYTES)
+    known = most_frequent(short, max_broadcast_rows).drop_columns("n").combine_chunks().to_batches()
     pair = F.shiftleft(F.col("a_id").cast("bigint"), _ID_BITS) + F.col("b_id")
-    counts = link_counts.select(pair.alias("pair"), "n", F.col("is_best").cast("tinyint"))
-    table = most_frequent(counts, max_broadcast_pairs).sort_by("pair")
+    counts = lexicon.links.select(pair.alias("pair"), "n", F.col("is_best").cast("bigint"))
+    table = most_frequent(counts, max_broadcast_rows).sort_by("pair")
     # A last entry that matches nothing answers for all the pairs that are not among them.
-    last = {"pair": np.iinfo(np.int64).max, "n": 0, "is_best": np.int8(0)}
-    frequent = documents.sparkSession.sparkContext.broadcast([np.append(table[name], last[name]) for name in last])
+    frequent = [np.append(column, last) for column, last in zip(table.columns, (2**63 - 1, 0, 0), strict=True)]
+    tokenizers, shared = lexicon.tokenizers, documents.sparkSession.sparkContext.broadcast((known, frequent))
 
     def align_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, alignment in tokenizers.align(batches):
-            scores = _frequent_scores(alignment, *frequent.value)
-            yield pa.record_batch({"doc_id": batch["doc_id"], **alignment.columns(details), **scores})
+        for batch, fragments, alignment in tokenizers.align_texts(batches, *shared.value[0]):
+            scores = _frequent_scores(fragments, alignment, *shared.value[1])
+            yield pa.record_batch({"doc_id": batch["doc_id"], **fragments.assemble(alignment, details), **scores})
 
     schema = f"{_schema(details)}, n_best bigint, count_sum bigint, _others array<bigint>"
     rows = condense(_texts(documents).mapInArrow(align_and_score, schema))
@@ -225,7 +317,7 @@ def score_alignments(
 
 
 def _frequent_scores(
-    alignment: Alignment, pairs: np.ndarray, counts: np.ndarray, is_best: np.ndarray
+    fragments: Fragments, alignment: Alignment, pairs: np.ndarray, counts: np.ndarray, is_best: np.ndarray
 ) -> dict[str, np.ndarray | pa.Array]:
     """Each text's sums over the links of the sorted ``pairs``, and the pairs of its other links."""
     encoded, offsets = pa.array(alignment.pairs).dictionary_encode(), alignment.link_offsets
@@ -234,15 +326,18 @@ def _frequent_scores(
     places = np.where(pairs[places] == distinct, places, -1)[encoded.indices.to_numpy()]
     others = np.flatnonzero(places < 0)
     return {
-        "n_best": np.diff(offsets_of(is_best[places])[offsets]),
-        "count_sum": np.diff(offsets_of(counts[places])[offsets]),
-        "_others": _per_text(pa.array(alignment.pairs[others]), np.searchsorted(others, offsets)),
+        "n_best": fragments.add_up(np.diff(offsets_of(is_best[places])[offsets])),
+        "count_sum": fragments.add_up(np.diff(offsets_of(counts[places])[offsets])),
+        "_others": fragments.chain(_lists(pa.array(alignment.pairs[others]), np.searchsorted(others, offsets))),
     }
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    text = F.coalesce(F.try_validate_utf8(F.col("text").cast("string")), F.lit(""))
-    return documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    """Each text after a space, or empty if it has no tokens."""
+    text = F.col("text").cast("string")
+    has_tokens = (text != "") & F.is_valid_utf8(text) & ~text.contains(SPACE_MARK)
+    spaced = F.when(has_tokens, F.concat(F.lit(" "), text)).otherwise("")
+    return documents.select(F.col("doc_id").cast("bigint"), spaced.alias("text"))
 
 
 def _schema(details: Sequence[str]) -> str:
@@ -251,14 +346,13 @@ def _schema(details: Sequence[str]) -> str:
     return ", ".join([_COUNTS, *[f"`{name}` {DETAILS[name]}" for name in details]])
 
 
-def _per_text(values: pa.Array, offsets: np.ndarray) -> pa.Array:
-    return list_array(values, owners(np.diff(offsets)), len(offsets) - 1)
+def _lists(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)
 
 
-def _byte_level_tokens(path: str) -> list[bytes]:
+def _byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
     """What each id stands for. A visible Latin-1 character is its own byte; the other bytes follow from U+0100 on."""
     stand_ins = count(0x100)
     byte_of = {chr(byte if chr(byte).isprintable() and byte != 0x20 else next(stand_ins)): byte for byte in range(256)}
-    tokenizer = Tokenizer.from_file(path)
     entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
     return [bytes(map(byte_of.get, entry)) if byte_of.keys() >= set(entry) else entry.encode() for entry in entries]

@@ -30,9 +30,9 @@ MAX_MEMO_BYTES = 48 << 20
 MAX_REMEMBERED_PAIRS = 1 << 18
 
 # How SentencePiece writes a space. It reads this character in a text as a space too.
-_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A model that normalises text, or that does not merge pairs, encodes this differently.
-_PROBE = "  It's  an unbelievable ﬁeld,\tisn't it?\r\n\n<s> x1 22 É é 梦 \N{CLAPPER BOARD}" + " " * 19
+PROBE = "  It's  an unbelievable ﬁeld,\tisn't it?\r\n\n<s> x1 22 É é 梦 \N{CLAPPER BOARD}" + " " * 19
 
 
 class PieceModel:
@@ -44,14 +44,14 @@ class PieceModel:
 
     def __init__(self, spark: SparkSession, file: str, folder: str | None = None):
         model = SentencePieceProcessor(model_file=tokenizer_path(file, folder))
-        texts = [model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in range(model.vocab_size())]
+        texts = [model.id_to_piece(number).replace(SPACE_MARK, " ") for number in range(model.vocab_size())]
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         pieces = {
             text: (number, model.get_score(number))
             for number, text in enumerate(texts)
             if not (model.is_byte(number) or model.is_control(number) or model.is_unknown(number))
         }
-        if PrefixEncoder(pieces, byte_ids).ids(pa.array([_PROBE]))[0].tolist() != model.encode(_PROBE):
+        if PrefixEncoder(pieces, byte_ids).ids(f" {PROBE}") != model.encode(PROBE):
             raise RatecastError(f"{file} is not a byte-pair model with byte fallback and without normalisation")
         self._shared = spark.sparkContext.broadcast({"definition": (pieces, byte_ids)})
 
@@ -82,32 +82,37 @@ class PrefixEncoder:
         self._is_cut[:, 0x80:0xC0] = False
         self._is_cut[tuple(zip(*{pair for text in pieces for pair in pairwise(text.encode())}))] = False
         self._stay_apart = lru_cache(MAX_REMEMBERED_PAIRS)(self._encodes_as_pair)
-        self._id_memo, self._step_memo = FragmentMemo(self._ids_of), FragmentMemo(self._steps_of)
+        self._memo = FragmentMemo(self._steps_of)
 
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, and the offsets of each text's. An empty text has none."""
-        spaced = pc.if_else(pc.equal(texts, ""), "", with_leading_space(texts))
-        data, offsets = self._by_fragment(spaced, self._id_memo)
-        return data.view(np.uint32), offsets // 4
+    def ids(self, fragment: str) -> list[int]:
+        """The ids of a fragment, or of a text with its leading space, by walking back through the last pieces."""
+        last, stop, ids = self._last_pieces(fragment.replace(SPACE_MARK, " ")), len(fragment), []
+        while piece := last[stop]:
+            ids += [self._ids[piece]] if piece in self._ids else [self._byte_ids[one] for one in piece.encode()[::-1]]
+            stop -= len(piece)
+        return ids[::-1]
+
+    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Flags the bytes at which a token must begin, and the end."""
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = self._is_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return cuts
 
     def prefix_counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens in the first 0, 1, 2, ... code points of each text, and the offsets of each text's counts."""
-        steps, offsets = self._by_fragment(with_leading_space(texts), self._step_memo)
+        spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
+        data, text_offsets = raw_bytes(pc.replace_substring(spaced, SPACE_MARK, " "))
+        cuts = self.safe_cuts(data)
+        cuts[text_offsets] = True
+        cuts = np.flatnonzero(cuts)
+        steps, offsets = raw_bytes(self._memo.answer(binary_array(data, cuts)))
+        offsets = offsets[np.searchsorted(cuts, text_offsets)]
         steps, firsts = steps.view(np.int8), offsets[:-1]
         counts = np.cumsum(steps, dtype=np.int32)
         counts -= np.repeat(counts[firsts] - steps[firsts], np.diff(offsets))
         counts[firsts] = 0
         return counts, offsets
 
-    def _by_fragment(self, texts: pa.Array, memo: FragmentMemo) -> tuple[np.ndarray, np.ndarray]:
-        data, text_offsets = raw_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
-        cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = self._is_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        cuts[text_offsets] = True
-        cuts = np.flatnonzero(cuts)
-        answers, offsets = raw_bytes(memo.answer(binary_array(data, cuts)))
-        return answers, offsets[np.searchsorted(cuts, text_offsets)]
-
     def _last_pieces(self, fragment: str) -> list[str]:
         """The last piece of every prefix's encoding. It is a single character if no longer one fits."""
         last, known, stay_apart = [""], self._ids, self._stay_apart
@@ -127,13 +132,6 @@ class PrefixEncoder:
             counts.append(counts[-len(piece)] + (1 if piece in self._ids else len(piece.encode())))
         return array("b", [after - before for before, after in pairwise(counts)]).tobytes()
 
-    def _ids_of(self, fragment: str) -> bytes:
-        last, stop, ids = self._last_pieces(fragment), len(fragment), []
-        while piece := last[stop]:
-            ids += [self._ids[piece]] if piece in self._ids else [self._byte_ids[one] for one in piece.encode()[::-1]]
-            stop -= len(piece)
-        return array("I", ids[::-1]).tobytes()
-
     def _encodes_as_pair(self, left: str, right: str) -> bool:
         """Whether merging, best score first and then leftmost, ends with ``right`` as its last piece."""
         parts = list(left + right)
@@ -166,8 +164,3 @@ class FragmentMemo:
         self._fragments = pa.concat_arrays([self._fragments, unseen])
         self._answers = pa.concat_arrays([self._answers, computed])
         return self._answers.take(entries).take(encoded.indices)
-
-
-def with_leading_space(texts: pa.Array) -> pa.Array:
-    """Each text after a space, which is how the model sees it."""
-    return pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")

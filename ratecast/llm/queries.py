@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm.alignment import TokenizerPair, count_links, score_alignments
+from ratecast.llm.alignment import TokenizerPair, learn_lexicon, score_alignments
 from ratecast.llm.columns import text_of, words_of
 from ratecast.llm.decontamination import find_benchmark_overlap
 from ratecast.llm.language_model import train_and_score
@@ -286,7 +286,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         return aligned.withColumn("groups_sha256", hashed).drop("groups")
 
     documents, tokenizers = read_table(spark, data_dir, "documents"), TokenizerPair(spark, BYTE_TOKENIZER, PIECE_MODEL)
-    return score_alignments(documents, tokenizers, count_links(documents, tokenizers), ["groups"], digest)
+    return score_alignments(documents, learn_lexicon(documents, tokenizers), ["groups"], digest)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ class FragmentEncoder:
         if self._fragments.nbytes + self._ids.nbytes + self._offsets.nbytes > MAX_CACHE_BYTES:
             self._forget()
         data, text_offsets = raw_bytes(texts)
-        cuts = _safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        cuts = safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)
         fragments = binary_array(data, cuts).dictionary_encode()
@@ -148,11 +148,11 @@ def _joinable(fragments: pa.Array) -> np.ndarray:
     """Which fragments have a safe cut at both ends if a divider stands on either side."""
     divider = _DIVIDER.encode()
     data, offsets = raw_bytes(pc.binary_join_element_wise(divider, fragments, divider, b""))
-    cuts = _safe_cuts(data)
+    cuts = safe_cuts(data)
     return cuts[offsets[:-1] + len(divider)] & cuts[offsets[1:] - len(divider)]
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def safe_cuts(data: np.ndarray) -> np.ndarray:
     """Flags the bytes at which a token must begin: white space after anything else, and a sign after a letter."""
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_sign = (data - np.uint8(ord("!")) < 15) | (data - np.uint8(ord(":")) < 7)

@@ -24,12 +24,18 @@ def documents(spark):
     return samples.with_clashing_columns(samples.documents(spark, TEXTS))
 
 
+@pytest.fixture(scope="module")
+def lexicon(documents, tokenizers):
+    return alignment.learn_lexicon(documents.where("doc_id IS DISTINCT FROM 22"), tokenizers)
+
+
 def test_groups_and_links_worked_out_by_hand():
     # The first text is ab|cd|e against a|bc|d|e, the second is empty, and the third is fg against f|g.
     a = Tokens(np.array([1, 2, 3, 4]), np.array([2, 2, 1, 2]), np.array([0, 3, 3, 4]))
     b = Tokens(np.array([5, 6, 7, 8, 9, 0]), np.array([1, 2, 1, 1, 1, 1]), np.array([0, 4, 4, 6]))
     numerals = pa.array([f"{number}{mark}" for number in range(10) for mark in (",", "|", ";", "")])
-    found = pa.table(Alignment(a, b, numerals).columns(["groups", "links"])).to_pydict()
+    aligned = Alignment(a, b, numerals)
+    found = pa.table(aligned.counts() | {"groups": aligned.groups(), "links": aligned.links()}).to_pydict()
     assert found["groups"] == ["1,2|5,6,7;3|8", "", "4|9,0"]
     assert (found["n_groups"], found["n_links"]) == ([2, 0, 1], [5, 0, 2])
     assert [(link["a"], link["b"]) for link in found["links"][0]] == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 3)]
@@ -49,15 +55,14 @@ def test_odd_rows_match_a_comparison_byte_by_byte(documents, tokenizers):
 
 def test_a_task_whose_texts_all_lack_tokens(spark, tokenizers):
     documents = spark.sql("SELECT posexplode(array(NULL, '', '▁', string(X'FF'))) AS (doc_id, text)")
-    counts = alignment.count_links(documents, tokenizers)
-    rows = alignment.score_alignments(documents, tokenizers, counts, tuple(alignment.DETAILS)).collect()
+    lexicon = alignment.learn_lexicon(documents, tokenizers)
+    rows = alignment.score_alignments(documents, lexicon, tuple(alignment.DETAILS)).collect()
     assert sorted(rows) == [(doc_id, 0, 0, 0, 0, [], [], "", [], 0, 0) for doc_id in range(4)]
 
 
-@pytest.mark.parametrize("max_broadcast_pairs", [0, 40, 100_000])
-def test_scores_are_exact_however_many_pairs_are_broadcast(documents, tokenizers, as_if_large, max_broadcast_pairs):
-    counts = alignment.count_links(documents.where("doc_id IS DISTINCT FROM 22"), tokenizers)
-    scored = alignment.score_alignments(documents, tokenizers, counts, max_broadcast_pairs=max_broadcast_pairs)
+@pytest.mark.parametrize("max_broadcast_rows", [0, 40, 100_000])
+def test_scores_are_exact_however_much_is_broadcast(documents, lexicon, as_if_large, max_broadcast_rows):
+    scored = alignment.score_alignments(documents, lexicon, max_broadcast_rows=max_broadcast_rows)
     aligned = [plain(text) for _, text in TEXTS]
     expected = [(doc_id, *scores) for (doc_id, _), scores in zip(TEXTS, brute_force.link_scores(aligned, aligned[:-1]))]
     found = scored.select("doc_id", "n_best", "count_sum").collect()
@@ -66,7 +71,7 @@ def test_scores_are_exact_however_many_pairs_are_broadcast(documents, tokenizers
 
 def test_pairs_that_tie_are_all_best(spark, tokenizers):
     # B cuts numbers into digits and A does not, so B's 1 is linked with each whole number.
-    counts = alignment.count_links(samples.documents(spark, [(1, "12 13 14"), (2, "12 13")]), tokenizers)
+    counts = alignment.learn_lexicon(samples.documents(spark, [(1, "12 13 14"), (2, "12 13")]), tokenizers).links
     rows = counts.where(counts.b_id == brute_force.piece_model(PIECE_MODEL).piece_to_id("1")).collect()
     found = {brute_force.tokenizer(BYTE_TOKENIZER).decode([row.a_id]): (row.n, row.is_best) for row in rows}
     assert found == {" 12": (2, True), " 13": (2, True), " 14": (1, False)}
