@@ -1,14 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but
-the last return the columns that they were given. Odd rows are treated as :mod:`ratecast.llm` describes.
+the last return the columns that they were given, further ones included, whatever their names. Every stage takes a
+text of any length whole, and gives an empty result for an empty table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.files import fingerprint
 from ratecast.llm.decontamination import drop_contaminated
 from ratecast.llm.packing import cut_into_pieces, pack
 from ratecast.llm.queries import WORD_TOKENIZER, read_table, standard_toxicity_model
@@ -16,31 +20,47 @@ from ratecast.llm.secrets import redact_secrets
 from ratecast.llm.simhash import drop_near_duplicates
 from ratecast.llm.tokenizing import Vocabulary
 from ratecast.llm.toxicity import drop_toxic
+from ratecast.plans.stages import Stages
 from ratecast.scratch import Generations, scratch_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, trained on the folder's labelled documents, rejects. Repeated rows fare alike."""
+    """Drop what the classifier, trained on the folder's labelled documents, rejects, a tie at 0.5 included.
+
+    A null or empty text is judged by the intercept alone. Repeated rows fare alike.
+    """
     return drop_toxic(docs, standard_toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. All texts without words are one such group."""
+    """Keep one row of each group of near duplicates. It has the smallest id; of repeated rows one stays.
+
+    All texts without words, null ones too, are one such group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Texts without words stay."""
+    """Drop the documents of which a twentieth or more is benchmark text. Repeated rows fare alike.
+
+    Null texts and those without words stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and correct ``n_chars`` where that changed the text. All rows stay."""
-    return redact_secrets(docs, scratch_folder(spark, "ledger"))
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Replace every secret by a marker, and correct ``n_chars`` where that changed the text.
+
+    All rows stay, repeated ones too, and a null text stays null. Texts that ``ledger_dir`` knows are not scanned again.
+    """
+    return redact_secrets(docs, ledger_dir or scratch_folder(spark, "ledger"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ``ids`` and its place in a sequence. An empty text is one id."""
+    """A row per piece of a document, with its token ``ids`` and its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows are each packed, and further columns are dropped.
+    """
     pieces = cut_into_pieces(docs, Vocabulary(spark, WORD_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack(pieces).select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
@@ -53,11 +73,27 @@ STAGES = [
     ("secret_scans", redact),
     ("best_fit_packing", pack_sequences),
 ]
-
-
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs, store = read_table(spark, sf_dir, "documents"), Generations()
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+# The input tables that a stage is the first to read.
+_FIRST_READS = {filter_toxicity: ("documents", "labels"), decontaminate: ("benchmark",)}
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
+
+    With a ``work_dir``, the results and the ledger of secret scans are kept there. A later run then begins at the
+    first stage that is unfinished or whose input tables have changed, and scans only texts that no run has scanned.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    if work_dir is None:
+        store = Generations()
+        for _, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir))
+        return docs
+
+    kept = Stages(spark, work_dir, {})
+    for name, stage in STAGES:
+        for table in _FIRST_READS.get(stage, ()):
+            kept = kept.having(**{table: fingerprint(spark, f"{sf_dir}/{table}.parquet")})
+        options = {"ledger_dir": f"{work_dir}/ledger"} if stage is redact else {}
+        docs = kept.table(name, partial(stage, spark, docs, sf_dir, **options))
     return docs
