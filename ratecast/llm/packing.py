@@ -36,7 +36,8 @@ def cut_into_pieces(
     """Encode each document, end it with ``end_id``, and cut it after every ``capacity`` ids.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, and ``ids`` as little-endian
-    uint32. A null or empty text is one piece, the end id.
+    uint32. A null or empty text is one piece, the end id. A text of any length is kept whole, and a repeated row is cut
+    each time. An empty table gives no pieces, and further columns are ignored.
     """
     encoded = documents.select("doc_id", vocabulary.encode(text_of(), end_id).alias("encoded"))
     last = (F.octet_length("encoded") / ID_BYTES).cast("bigint") - 1

@@ -67,7 +67,8 @@ def scan_secrets(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] = D
     ``versions`` needs only ``text``; its other columns, such as a path and a commit, say where that text is.
     ``findings`` is an array of ``kind``, ``start`` and the exclusive ``end`` in code points, ordered by start
     and then as the rules are. Findings of different kinds may overlap. A null or empty text has none, and
-    repeated rows each get theirs.
+    repeated rows each get theirs. A text of any length is scanned whole, an empty table stays empty, and columns
+    that are named like the two added ones are replaced.
     """
     joined = _with_findings(versions, ledger_dir, rules)
     return restore(joined, versions, blob_id=F.col("blob_id"), findings=F.col("findings"))

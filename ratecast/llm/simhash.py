@@ -1,12 +1,13 @@
 """Groups of near-duplicate documents, by 64-bit SimHash fingerprints (Charikar, 2002).
 
 Documents are linked if their fingerprints differ in few bits, and a group is all that links connect. No link is
-missed, and no step grows with the square of a group:
+missed, and copies of a fingerprint are never paired:
 
 1. Documents with the same fingerprint become one row.
 2. The bits are divided into bands. Close fingerprints agree on all bands but a few, so they share a bucket under
    some choice of bands (Manku, Jain and Das Sarma, 2007).
-3. A crowded bucket is cut into slices, and every two slices make a *cell*. Any other bucket is one cell.
+3. A crowded bucket is cut into slices, and every two slices make a *cell*. Any other bucket is one cell. The cells
+   of a bucket grow with the square of its different fingerprints, but each is small and they spread over all tasks.
 4. A task compares the fingerprints of each of its cells (:mod:`ratecast.llm.hamming`), and hands on just enough
    links to connect them.
 """
@@ -74,7 +75,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` of its group.
 
     Texts without words share the fingerprint zero, and so a group. ``component_id`` is null only if no document
-    of the group has an id.
+    of the group has an id. A text of any length counts whole, a bit that ties is 0, and repeated rows are each listed.
+    An empty table gives no rows, and further columns are ignored.
     """
     grouped = _group(documents, shingle_words, max_distance)
     return grouped.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

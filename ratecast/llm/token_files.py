@@ -45,7 +45,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
 
     Every document ends in ``end_id``, so a null or empty text is that id alone. Rows without a ``doc_id`` come
     first, rows that share one are ordered by a hash of their text, and a repeated row is written each time. No
-    documents give a manifest without shards.
+    documents give a manifest without shards. A text of any length is stored whole, and further columns are ignored.
     """
     spark, id_type = documents.sparkSession, vocabulary.narrowest_type(end_id)
     write = partial(_write_shard, claim_folder(spark, folder), vocabulary, end_id)

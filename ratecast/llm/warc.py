@@ -67,7 +67,7 @@ def write_warc(
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is a
     ``response``, and the others are ``revisit`` records that refer to it. A null id is the smallest, and rows
     that tie for the largest are all responses. Null html is empty, a null url is ``about:blank``, and line
-    ends in a url are percent-encoded.
+    ends in a url are percent-encoded. A page of any length is stored whole, and further columns are ignored.
     """
     spark = pages.sparkSession
     folder_uri = claim_folder(spark, folder)

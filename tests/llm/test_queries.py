@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
 import re
+import shutil
 import zlib
 from hashlib import sha256
 from pathlib import Path
@@ -14,8 +15,10 @@ import pytest
 import corpus_pipeline
 from ratecast import scratch
 from ratecast.llm import queries
+from ratecast.sources.outputs import Table
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force, samples
+from tests.stops import commits, rewritten_since, stopped_at
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 STATED_IN_SQL = {
@@ -171,3 +174,22 @@ def test_the_pipeline_packs_most_of_the_sample_tightly(spark, given_dir):
     pieces = corpus_pipeline.run(spark, given_dir).toPandas()
     assert 0.6 < pieces.doc_id.nunique() / len(texts_of(given_dir)) < 0.95
     assert pieces.sequence_id.nunique() <= pieces.length.sum() / 2048 + 2
+
+
+def test_a_stopped_pipeline_resumes_and_a_later_run_scans_only_new_texts(spark, empty_corpus, tmp_path):
+    data, work = shutil.copytree(empty_corpus, tmp_path / "data"), tmp_path / "work"
+
+    def run_on(n_documents):
+        if len(table(data, "documents")) != n_documents:
+            texts = [samples.prose(doc_id, 80) for doc_id in range(n_documents)]
+            pq.write_table(pa.table({"doc_id": range(n_documents), "text": texts}), data / "documents.parquet")
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(data), str(work)).collect())
+
+    with stopped_at("best_fit_packing"):
+        run_on(5)
+    before = commits(work)
+    assert run_on(5) == list(range(5)) and rewritten_since(before, work) == {"best_fit_packing"}
+
+    assert run_on(7) == list(range(7))
+    # The ledger gets a row for every scan of a text.
+    assert Table(spark, f"{work}/ledger").read().count() == 7
