@@ -73,6 +73,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "pca": taste.residual_pca,
     "predict-with-factors": taste.predict_with_factors,
     "predict-from-neighbors": taste.predict_from_neighbors,
+    "tune-neighbors": taste.tune_neighbors,
     "similar-movies": taste.find_similar_movies,
     "recommend": taste.recommend_movies,
     "recommend-by-taste": taste.recommend_by_taste,

@@ -171,7 +171,7 @@ def test_the_age_diagnostics_reuse_the_subsets_and_can_be_recomputed_from_them(s
 
     def assert_section(name, columns, expected):
         found = [[row[column] for column in ("place", *columns, "figure")] for row in result if row.section == name]
-        assert found == [pytest.approx([place, *row], rel=1e-6, abs=1e-9) for place, row in enumerate(expected, 1)]
+        assert found == [pytest.approx([place, *row], abs=1e-7) for place, row in enumerate(expected, 1)]
         others = {"user_id", "movie_id", "title", "rating", "n", "x0"} - set(columns)
         assert {row[column] for row in result if row.section == name for column in others} == {None}
 
