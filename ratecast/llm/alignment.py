@@ -34,7 +34,8 @@ from ratecast.operators.joins import attach, measure_lookup
 from ratecast.scratch import materialize
 from ratecast.session import shuffle_partitions
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
+STEP_BYTES = 1 << 17
 # Of fragments, and of pairs of ids.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FRAGMENT_BYTES = 40
@@ -78,7 +79,7 @@ class TokenizerPair:
     def cut(self, texts: pa.Array) -> Fragments:
         data, text_offsets = raw_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        for part in slices(text_offsets, CHUNK_BYTES // 32):
+        for part in slices(text_offsets, STEP_BYTES):
             start, stop = text_offsets[part.start], text_offsets[part.stop]
             cuts[start : stop + 1] = safe_cuts(data[start:stop]) & self._b.encoder().safe_cuts(data[start:stop])
         cuts[text_offsets] = True
@@ -91,8 +92,9 @@ class TokenizerPair:
         texts = fragments.view(pa.string())
         ended, offsets = self._a.encode_chunk(texts)
         a_ids = _lists(pa.array(np.delete(ended, offsets[1:] - 1), pa.int32()), offsets - np.arange(len(offsets)))
-        b_ids = pa.array(map(self._b.encoder().ids, texts.to_numpy(zero_copy_only=False)), a_ids.type)
-        return pa.record_batch({"fragment": fragments, "a_ids": a_ids, "b_ids": b_ids})
+        steps = (texts[part].to_numpy(zero_copy_only=False) for part in slices(raw_bytes(texts)[1], STEP_BYTES))
+        b_ids = pa.chunked_array([pa.array(self._b.ids(step), a_ids.type) for step in steps], a_ids.type)
+        return pa.record_batch({"fragment": fragments, "a_ids": a_ids, "b_ids": b_ids.combine_chunks()})
 
     def align(self, encoded: pa.RecordBatch) -> Alignment:
         """The alignment of what :meth:`encode` gives, with each fragment as a text."""

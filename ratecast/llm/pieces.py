@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache
 from itertools import pairwise
 
@@ -51,9 +51,16 @@ class PieceModel:
             for number, text in enumerate(texts)
             if not (model.is_byte(number) or model.is_control(number) or model.is_unknown(number))
         }
-        if PrefixEncoder(pieces, byte_ids).ids(f" {PROBE}") != model.encode(PROBE):
+        self._shared = spark.sparkContext.broadcast({"definition": (pieces, byte_ids), "processor": model})
+        expected = model.encode([PROBE[:length] for length in range(len(PROBE) + 1)])
+        counts = self.encoder().prefix_counts(pa.array([PROBE]))[0].tolist()
+        if counts != list(map(len, expected)) or self.ids([f" {PROBE}"]) != expected[-1:]:
             raise RatecastError(f"{file} is not a byte-pair model with byte fallback and without normalisation")
-        self._shared = spark.sparkContext.broadcast({"definition": (pieces, byte_ids)})
+
+    def ids(self, fragments: Iterable[str]) -> list[list[int]]:
+        """The ids of each fragment as it is. A line end goes first, to take the space that the model adds."""
+        encoded = self._shared.value["processor"].encode([f"\n{fragment}" for fragment in fragments], num_threads=1)
+        return [ids[2:] for ids in encoded]
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for in a text; nothing for a special token."""
@@ -66,17 +73,15 @@ class PieceModel:
         """Inside a task: the worker's own encoder, which lasts as long as the worker keeps the broadcast."""
         shared = self._shared.value
         if "encoder" not in shared:
-            shared["encoder"] = PrefixEncoder(*shared["definition"])
+            shared["encoder"] = PrefixEncoder({text: score for text, (_, score) in shared["definition"][0].items()})
         return shared["encoder"]
 
 
 class PrefixEncoder:
-    """Encodes valid texts without nulls. ``pieces`` has the id and the merge score of each piece's text."""
+    """Encodes all prefixes of valid texts without nulls. ``pieces`` has the merge score of each piece's text."""
 
-    def __init__(self, pieces: Mapping[str, tuple[int, float]], byte_ids: Sequence[int]):
-        self._ids = {text: number for text, (number, _) in pieces.items()}
-        self._scores = {text: score for text, (_, score) in pieces.items()}
-        self._byte_ids = byte_ids
+    def __init__(self, pieces: Mapping[str, float]):
+        self._scores = pieces
         self._longest = max(map(len, pieces))
         self._is_cut = np.ones((256, 256), bool)
         self._is_cut[:, 0x80:0xC0] = False
@@ -84,14 +89,6 @@ class PrefixEncoder:
         self._stay_apart = lru_cache(MAX_REMEMBERED_PAIRS)(self._encodes_as_pair)
         self._memo = FragmentMemo(self._steps_of)
 
-    def ids(self, fragment: str) -> list[int]:
-        """The ids of a fragment, or of a text with its leading space, by walking back through the last pieces."""
-        last, stop, ids = self._last_pieces(fragment.replace(SPACE_MARK, " ")), len(fragment), []
-        while piece := last[stop]:
-            ids += [self._ids[piece]] if piece in self._ids else [self._byte_ids[one] for one in piece.encode()[::-1]]
-            stop -= len(piece)
-        return ids[::-1]
-
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """Flags the bytes at which a token must begin, and the end."""
         cuts = np.ones(len(data) + 1, bool)
@@ -115,7 +112,7 @@ class PrefixEncoder:
 
     def _last_pieces(self, fragment: str) -> list[str]:
         """The last piece of every prefix's encoding. It is a single character if no longer one fits."""
-        last, known, stay_apart = [""], self._ids, self._stay_apart
+        last, known, stay_apart = [""], self._scores, self._stay_apart
         for stop in range(1, len(fragment) + 1):
             for start in range(max(stop - self._longest, 0), stop - 1):
                 if (piece := fragment[start:stop]) in known and stay_apart(last[start], piece):
@@ -129,7 +126,7 @@ class PrefixEncoder:
         """By how much each character changes the count. A character that is no piece costs a token per byte."""
         counts = [0]
         for piece in self._last_pieces(fragment)[1:]:
-            counts.append(counts[-len(piece)] + (1 if piece in self._ids else len(piece.encode())))
+            counts.append(counts[-len(piece)] + (1 if piece in self._scores else len(piece.encode())))
         return array("b", [after - before for before, after in pairwise(counts)]).tobytes()
 
     def _encodes_as_pair(self, left: str, right: str) -> bool:

@@ -41,7 +41,7 @@ def counted(spark, model):
 @given(st.lists(st.lists(st.sampled_from(SNIPPETS) | st.text(max_size=4), max_size=12).map("".join), min_size=1))
 def test_every_prefix_is_encoded_as_the_tokenizer_would(model, texts):
     assert model.encoder().prefix_counts(pa.array(texts))[0].tolist() == sum(map(plain_counts, texts), [])
-    assert all(model.encoder().ids(f" {text}") == encode(text) for text in texts if text)
+    assert all(model.ids([f" {text}"]) == [encode(text)] for text in texts if text)
 
 
 def test_all_pieces_of_the_vocabulary_run_together_with_a_memory_that_overflows(model, monkeypatch):
@@ -49,7 +49,7 @@ def test_all_pieces_of_the_vocabulary_run_together_with_a_memory_that_overflows(
     spelled = [token.decode(errors="replace") for token in model.token_bytes()]
     for start in range(40):
         text = "".join(spelled[start::40])
-        assert model.encoder().ids(f" {text}") == encode(text)
+        assert model.ids([f" {text}"]) == [encode(text)]
         assert model.encoder().prefix_counts(pa.array([text]))[0][-1] == len(encode(text))
 
 
@@ -98,6 +98,6 @@ def test_a_report_adds_up_what_each_budget_keeps_without_reading_a_text(counted)
 
 
 def test_a_model_that_encodes_otherwise_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(pieces.SentencePieceProcessor, "encode", lambda model, text: [0])
+    monkeypatch.setattr(pieces.SentencePieceProcessor, "encode", lambda model, texts, **_: [[0] for _ in texts])
     with pytest.raises(RatecastError, match="byte-pair"):
         pieces.PieceModel(spark, PIECE_MODEL)
