@@ -34,7 +34,8 @@ from ratecast.operators.joins import attach, measure_lookup
 from ratecast.scratch import materialize
 from ratecast.session import shuffle_partitions
 
-CHUNK_BYTES = 4 << 20
+# Counting fragments needs less memory than aligning them, and larger chunks hand on fewer counts.
+COUNTED_CHUNK_BYTES = 8 << 20
 STEP_BYTES = 1 << 17
 # Of fragments, and of pairs of ids.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -63,7 +64,7 @@ class TokenizerPair:
     """
 
     def __init__(self, spark: SparkSession, a_file: str, b_file: str, folder: str | None = None):
-        self._a, self._b = Vocabulary(spark, a_file, folder), PieceModel(spark, b_file, folder)
+        self._a, self._b = Vocabulary(spark, a_file, folder, remember=False), PieceModel(spark, b_file, folder)
         whole = Tokenizer.from_file(tokenizer_path(a_file, folder))
         tables = _byte_level_tokens(whole), self._b.token_bytes()
         numerals = [f"{number}{separator}" for number in range(max(map(len, tables))) for separator in _SEPARATORS]
@@ -108,7 +109,7 @@ class TokenizerPair:
         self, batches: Iterable[pa.RecordBatch], known: pa.RecordBatch | None = None
     ) -> Iterator[tuple[pa.RecordBatch, Fragments, Alignment]]:
         """Some rows at a time, the fragments of their ``text``, and the alignment of the distinct ones."""
-        for batch in chunks(batches, "text", CHUNK_BYTES):
+        for batch in chunks(batches, "text"):
             fragments = self.cut(batch["text"])
             if known is None:
                 yield batch, fragments, self.align(self.encode(fragments.distinct))
@@ -258,7 +259,7 @@ def learn_lexicon(documents: DataFrame, tokenizers: TokenizerPair) -> Lexicon:
     """Count the links of all rows, as :func:`align_tokens` finds them. Each fragment is encoded once in all."""
 
     def count_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fragments in (tokenizers.cut(batch["text"]) for batch in chunks(batches, "text", 2 * CHUNK_BYTES)):
+        for fragments in (tokenizers.cut(batch["text"]) for batch in chunks(batches, "text", COUNTED_CHUNK_BYTES)):
             yield pa.record_batch({"fragment": fragments.distinct, "n": np.bincount(fragments.numbers)})
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,10 +42,12 @@ class Vocabulary:
     """A tokenizer file, sent to the executors once. Special tokens' strings in a text are ordinary text.
 
     A relative ``file`` is looked for in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``.
+    A caller that seldom asks for the same words twice can spare the workers' memory with ``remember=False``.
     """
 
-    def __init__(self, spark: SparkSession, file: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, file: str, folder: str | None = None, remember: bool = True):
         tokenizer = Tokenizer.from_file(tokenizer_path(file, folder))
+        self._remember = remember
         self.size = max(tokenizer.get_vocab().values()) + 1
         # A worker keeps a broadcast value from task to task, and with it the encoder that it puts in there.
         self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
@@ -68,6 +70,8 @@ class Vocabulary:
         if "encoder" not in shared:
             shared["encoder"] = FragmentEncoder(shared["definition"])
         ids, offsets = shared["encoder"].encode(texts)
+        if not self._remember:
+            shared["encoder"].forget()
         return np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
 
@@ -81,17 +85,17 @@ class FragmentEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self.forget()
         self._divider_ids = self._ask([_DIVIDER])[0]
         probe = " ".join([_PROBE, *[token.content for token in self._tokenizer.get_added_tokens_decoder().values()]])
         self._may_cut = True
         self._may_cut = self.encode(pa.array([probe]))[0].tolist() == self._ask([probe])[0]
-        self._forget()
+        self.forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the offsets of each text's."""
         if self._fragments.nbytes + self._ids.nbytes + self._offsets.nbytes > MAX_CACHE_BYTES:
-            self._forget()
+            self.forget()
         data, text_offsets = raw_bytes(texts)
         cuts = safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         cuts[text_offsets] = True
@@ -139,7 +143,7 @@ class FragmentEncoder:
     def _ask(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._fragments = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
