@@ -77,6 +77,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "similar-movies": taste.find_similar_movies,
     "recommend": taste.recommend_movies,
     "recommend-by-taste": taste.recommend_by_taste,
+    "recommend-from-neighbors": taste.recommend_from_neighbors,
+    "compare-recommenders": taste.compare_recommenders,
     "stream-lines": tables.ingest_lines,
     "stream-latest-ratings": tables.track_latest_ratings,
     "stream-movie-effects": effects.track_movie_effects,
