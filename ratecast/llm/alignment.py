@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -319,6 +319,31 @@ def score_alignments(
     return rows.join(others, "_row", "left").withColumns(totals).drop("_row", "_others", "_n_best", "_count_sum")
 
 
+def transfer_values(links: Column, values: Column, source: str = "a") -> Column:
+    """From a number per token of side ``source``, such as a teacher's log probability, to one per token of the other.
+
+    ``links`` is that detail of :func:`align_tokens`. A token's number is shared out by the bytes of its links, so every
+    group keeps its sum. A row without exactly one number per token gives null, and a null number is passed on as NaN.
+    """
+    if source not in ("a", "b"):
+        raise ValueError(f"the source is side a or side b, got {source!r}")
+    target = "b" if source == "a" else "a"
+
+    def transfer(links: pa.Array, values: pa.Array) -> pa.Array:
+        n_links, n_values = (lists.value_lengths().fill_null(0).to_numpy() for lists in (links, values))
+        givers, takers, n_bytes = (links.flatten().field(name).to_numpy() for name in (source, target, "n_bytes"))
+        text_no, n_takers = owners(n_links), np.zeros(len(links), np.int32)
+        np.maximum.at(n_takers, text_no, takers + 1)
+        givers, offsets = givers + offsets_of(n_values)[text_no], offsets_of(n_takers)
+        per_byte = values.flatten().to_numpy(zero_copy_only=False) / np.bincount(givers, n_bytes)
+        taken = np.bincount(takers + offsets[text_no], per_byte[givers] * n_bytes)
+        return _lists(pa.array(taken, pa.float64()), offsets)
+
+    fits = F.array_size(values) == F.coalesce(F.array_max(links[source]) + 1, F.array_size(links))
+    usable = F.when(fits, links), F.when(fits, values.cast("array<double>"))
+    return F.when(fits, F.arrow_udf(transfer, "array<double>")(*usable))
+
+
 def _frequent_scores(
     fragments: Fragments, alignment: Alignment, pairs: np.ndarray, counts: np.ndarray, is_best: np.ndarray
 ) -> dict[str, np.ndarray | pa.Array]:

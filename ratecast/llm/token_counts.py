@@ -24,6 +24,7 @@ from ratecast.llm.pieces import PieceModel
 # A character is at most four tokens, so the counts of a block stay well within a byte of each other.
 BLOCK = 32
 CHUNK_BYTES = 4 << 20
+BUDGETS_PER_PASS = 16
 
 
 def with_prefix_counts(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -90,6 +91,23 @@ def budget_report(counted: DataFrame, budgets: Sequence[int], *by: str) -> DataF
     )
 
 
+def budget_for_total(counted: DataFrame, total_tokens: int) -> int:
+    """The largest budget at which :func:`truncate_to_budget` leaves at most ``total_tokens`` in all stored rows.
+
+    Only the longest texts pay for a smaller corpus in this way. If all fits, the budget is the longest text's count,
+    and without rows it is 0. A larger budget never keeps fewer tokens, so a few passes over the counts close in on it.
+    """
+    if total_tokens < 0:
+        raise ValueError(f"the total must be 0 or more, got {total_tokens}")
+    low, high = 0, counted.agg(F.max("n_tokens")).first()[0] or 0
+    while low < high:
+        budgets = range(high, low, (low - high) // BUDGETS_PER_PASS)
+        kept = budget_report(counted, budgets).select("budget", "kept_tokens").collect()
+        low = max((budget for budget, n in kept if n <= total_tokens), default=low)
+        high = min((budget - 1 for budget, n in kept if n > total_tokens), default=high)
+    return low
+
+
 def _n_chars(counts: Column) -> Column:
     return F.octet_length(counts["excess"]) - 1
 

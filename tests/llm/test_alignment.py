@@ -1,6 +1,9 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ratecast.llm import alignment
 from ratecast.llm.alignment import Alignment, Tokens
@@ -77,6 +80,34 @@ def test_pairs_that_tie_are_all_best(spark, tokenizers):
     assert found == {" 12": (2, True), " 13": (2, True), " 14": (1, False)}
 
 
+@pytest.mark.parametrize("source, giver, taker", [("a", 0, 1), ("b", 1, 0)])
+def test_values_move_to_the_other_side_by_shared_bytes(documents, tokenizers, source, giver, taker):
+    moved = alignment.transfer_values(F.col("links"), F.col(f"{source}_ids"), source)
+    rows = alignment.align_tokens(documents, tokenizers).select("a_ids", "b_ids", "links", moved).collect()
+    assert len(rows) == len(TEXTS)
+    for *ids, links, found in rows:
+        lengths, expected = Counter(), [0.0] * len(ids[taker])
+        for link in links:
+            lengths[link[giver]] += link.n_bytes
+        for link in links:
+            expected[link[taker]] += ids[giver][link[giver]] * link.n_bytes / lengths[link[giver]]
+        np.testing.assert_allclose(found, expected, strict=True)
+        assert sum(found) == pytest.approx(sum(ids[giver]))
+
+
+def test_values_that_do_not_fit_their_tokens(spark):
+    rows = spark.sql(
+        """SELECT array(named_struct('a', 0, 'b', 0, 'n_bytes', 1), named_struct('a', 0, 'b', 1, 'n_bytes', 3)) links,
+                  explode(array(NULL, array(), array(1, 2), array(8), array(NULL))) numbers"""
+    )
+    moved = alignment.transfer_values(F.col("links"), F.col("numbers"))
+    *found, unknown = [values for (values,) in rows.select(moved).collect()]
+    assert found == [None, None, None, [2, 6]] and np.isnan(unknown).tolist() == [True, True]
+    assert rows.where("size(numbers) = 2").select(moved).collect() == [(None,)]
+    with pytest.raises(ValueError, match="side"):
+        alignment.transfer_values(F.col("links"), F.col("numbers"), "c")
+
+
 def test_an_unknown_detail_is_refused(documents, tokenizers):
     with pytest.raises(ValueError, match="details"):
         alignment.align_tokens(documents, tokenizers, ["pairs"])

@@ -97,6 +97,20 @@ def test_a_report_adds_up_what_each_budget_keeps_without_reading_a_text(counted)
     assert "text" not in plan_of(report).partition("ReadSchema")[2].splitlines()[0]
 
 
+@pytest.mark.parametrize("total", [0, 150, 555, 10_000])
+def test_the_budget_for_a_whole_corpus_is_the_largest_of_all_that_fit(counted, total):
+    prefixes = [plain_counts(text) for text in TEXTS]
+    budgets = range(max(counts[-1] for counts in prefixes) + 1)
+    kept = [sum([n for n in counts if n <= budget][-1] for counts in prefixes) for budget in budgets]
+    assert token_counts.budget_for_total(counted, total) == max(budget for budget in budgets if kept[budget] <= total)
+
+
+def test_no_rows_need_no_budget_and_a_negative_total_is_refused(counted):
+    assert token_counts.budget_for_total(counted.limit(0), 100) == 0
+    with pytest.raises(ValueError, match="total"):
+        token_counts.budget_for_total(counted, -1)
+
+
 def test_a_model_that_encodes_otherwise_is_refused(spark, monkeypatch):
     monkeypatch.setattr(pieces.SentencePieceProcessor, "encode", lambda model, texts, **_: [[0] for _ in texts])
     with pytest.raises(RatecastError, match="byte-pair"):
