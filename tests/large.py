@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from types import SimpleNamespace
 from unittest.mock import patch
 
 from ratecast.session import with_settings
@@ -46,3 +47,16 @@ def treated_as_large(spark):
 
     with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching_plans(spark, check):
         yield
+
+
+@contextmanager
+def counting_shuffles(spark):
+    """Count the ``rows`` and ``bytes`` that the block shuffles, and the most ``memory`` per task of a stage."""
+    context, counted = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    store, first = context.statusStore(), context.dagScheduler().nextStageId()
+    yield counted
+    context.listenerBus().waitUntilEmpty()
+    stages = [store.lastStageAttempt(number) for number in range(first, context.dagScheduler().nextStageId())]
+    counted.rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    counted.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    counted.memory = max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages)
