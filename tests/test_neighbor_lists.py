@@ -6,13 +6,14 @@ from collections import Counter, defaultdict
 import pytest
 
 from ratecast.errors import RatecastError
-from ratecast.operators import list_quality
+from ratecast.operators import blocks, list_quality, neighbor_lists
 from ratecast.operators.effects import MOVIE, USER, fit
 from ratecast.operators.neighbor_lists import recommend_similar
 from ratecast.operators.recommend import recommend_popular
 from ratecast.operators.similarity import similar_pairs
 from ratecast.plans import taste
 from ratecast.scratch import materialize, small_table
+from tests.large import counting_shuffles
 from tests.samples import frame, random_ratings, rows_of
 from tests.stops import commits, rewritten_since
 
@@ -62,6 +63,25 @@ def test_lists_equal_scoring_the_whole_catalogue(learned, as_if_large, k, reach,
     assert Counter(row[0] for row in found if row[0] > 100) == {102: 3}
 
 
+def test_votes_may_be_counted_in_many_blocks_and_steps(learned, as_if_large, monkeypatch):
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 200)
+    monkeypatch.setattr(neighbor_lists, "VOTES_PER_STEP", 100)
+    found = sorted(rows_of(recommend_similar(*learned, 4, 5, 0.1)))
+    assert found == [pytest.approx(row, abs=1e-12) for row in every_pair_scored(*learned, 4, 5, 0.1)]
+
+
+def test_votes_are_not_shuffled(spark, as_if_large):
+    train = [(user, (user * 7 + no * 31) % 310, 1.0 + (user + no) % 5, 0) for user in range(900) for no in range(9)]
+    ratings = frame(spark, "ratings", train)
+    model = fit(ratings, factors=[MOVIE, USER])
+    cells = materialize(model.residual_cells(ratings, model.hot_keys(ratings)))
+    pairs = [(movie, (movie + gap) % 310, 5, 1 / gap) for movie in range(310) for gap in range(1, 21)]
+    pairs = small_table(spark, pairs, "movie_id bigint, similar_movie_id bigint, n_common bigint, similarity double")
+    with counting_shuffles(spark) as shuffled:
+        assert len(rows_of(recommend_similar(model, cells, pairs))) == 9000
+    assert shuffled.rows < 20 * len(train) / 3
+
+
 def test_popular_lists_hold_the_most_rated_unseen_movies(spark, learned, as_if_large):
     charts = sorted(Counter(row[1] for row in TRAIN).items(), key=lambda entry: (-entry[1], entry[0]))
     seen, expected = {row[:2] for row in TRAIN}, []
