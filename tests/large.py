@@ -1,7 +1,8 @@
 """Making small tables take the paths that large ones take."""
 
 import re
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -60,3 +61,13 @@ def counting_shuffles(spark):
     counted.rows = sum(stage.shuffleWriteRecords() for stage in stages)
     counted.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     counted.memory = max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages)
+
+
+def shuffle_files(spark):
+    """The size of each shuffle file that the local session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(folder).rglob("shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes

@@ -13,7 +13,7 @@ from ratecast.operators.recommend import recommend_popular
 from ratecast.operators.similarity import similar_pairs
 from ratecast.plans import taste
 from ratecast.scratch import materialize, small_table
-from tests.large import counting_shuffles
+from tests.large import counting_shuffles, shuffle_files
 from tests.samples import frame, random_ratings, rows_of
 from tests.stops import commits, rewritten_since
 
@@ -125,3 +125,11 @@ def test_senseless_settings_are_refused(spark, learned, awkward_dir, tmp_path):
         list_quality.score_lists(learned[1], learned[1], [0, 5])
     with pytest.raises(RatecastError, match="methods"):
         taste.compare_recommenders(spark, awkward_dir, str(tmp_path), ["newest"])
+
+
+def test_the_comparison_deletes_its_shuffle_files_as_it_goes(spark, as_if_large, given_dir, tmp_path):
+    before = shuffle_files(spark)
+    with counting_shuffles(spark) as shuffled:
+        taste.compare_recommenders(spark, given_dir, str(tmp_path), methods=["popular"])
+        n_left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert n_left < shuffled.bytes / 10
