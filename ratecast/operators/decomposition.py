@@ -8,18 +8,23 @@ eigenvectors within all vectors kept so far, and searches next in the direction
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.errors import NotConvergedError
+from ratecast.functions.metrics import total
 from ratecast.functions.randomness import DEFAULT_SEED, noise_vector
+from ratecast.operators.blocks import Block, UserBlocks, with_sums
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, fit
 from ratecast.operators.joins import Lookup, store_lookup
 from ratecast.operators.matrix import SparseMatrix, inner_products, sum_each, times
-from ratecast.scratch import Generations, checkpoint, small_table
+from ratecast.scratch import Generations, checkpoint, materialize, small_table, store_and_measure
+from ratecast.session import freeing_shuffles
 
 SINGULAR_VALUES = 10
 PRINCIPAL_AXES = 5
@@ -111,46 +116,52 @@ def _leading_eigenvectors(
     """Eigenvalues of AᵀA, largest first, and a table of movies whose ``vector`` holds the eigenvectors.
 
     The search ends once ``|AᵀAv - λv| <= tolerance * λ`` for every pair, which bounds the error of λ.
-    Per movie it holds the ``basis`` found so far, its ``image`` under AᵀA, and the next ``search`` vectors.
+    Per movie it holds the ``basis`` found so far and its ``image`` under AᵀA, and stores these once per step. The
+    eigenvectors and their errors, which are the next search vectors, are products of that with a small matrix.
     """
     value, no_vectors = F.col("value"), F.array().cast("array<double>")
     facts = {"n_users": F.count("*"), "sum": F.sum(value), "squares": F.sum(value * value)}
     columns = residuals.matrix.cells.groupBy("movie_id").agg(*[fact.alias(name) for name, fact in facts.items()])
-    block = width = count + SPARE_SEARCH_VECTORS
-    noise = noise_vector("search", seed, width, F.sqrt("n_users"), "movie_id")
-    state = store_lookup(columns.withColumns({"basis": no_vectors, "image": no_vectors, "search": noise}), "movie_id")
+    columns, measured = store_and_measure(materialize, columns, n_cells=total("n_users"))
     if not count:
-        return np.zeros(0), state.select(*facts, no_vectors.alias("vector"))
-
-    scratch = Generations()
-    for _ in range(MAX_STEPS):
-        product = _apply(residuals, state.select("search"), width, centred)
-        joined = state.rows.join(product, "movie_id")
-        vectors = {"basis": F.concat("basis", "search"), "image": F.concat("image", "product")}
-        grown = scratch(joined.withColumns(vectors).drop("search", "product"))
-
-        values, rotation = _best_in_span(inner_products(grown, F.col("basis"), F.concat("basis", "image")))
-        values, rotation = values[: 2 * block], rotation[:, : 2 * block]
-        width = min(block, len(values))
-        errors = sum_each([f"search[{j}] * search[{j}]" for j in range(count)])
-        state = store_lookup(_rotate(grown, values, rotation, width), "movie_id", errors=errors)
-
-        noise_level = max(RELATIVE_NOISE * values[0], ABSOLUTE_NOISE)
-        if np.all(np.sqrt(state.measures["errors"]) <= tolerance * values[:count] + noise_level):
-            found = state.rows.select("movie_id", *facts, F.slice("basis", 1, count).alias("vector"))
-            return np.where(values > noise_level, values, 0.0)[:count], store_lookup(found, "movie_id")
+        return np.zeros(0), store_lookup(columns.withColumn("vector", no_vectors), "movie_id")
+
+    block, scratch = count + SPARE_SEARCH_VECTORS, Generations()
+    search = columns.withColumn("vector", noise_vector("search", seed, block, F.sqrt("n_users"), "movie_id"))
+    state = search.withColumns({"basis": no_vectors, "image": no_vectors})
+    _, user_totals = _measure(search)
+    with freeing_shuffles(columns.sparkSession), UserBlocks(residuals.matrix.cells, measured["n_cells"]) as blocks:
+        for _ in range(MAX_STEPS):
+            means = user_totals / residuals.n_users if centred else np.zeros_like(user_totals)
+            product = blocks.there_and_back(search.select("movie_id", "vector"), _to_users, partial(_to_movies, means))
+            vectors = {"basis": F.concat("basis", "vector"), "image": F.concat("image", "sums")}
+            grown = scratch(with_sums(state, product).withColumns(vectors).drop("vector", "sums"))
+
+            values, rotation = _best_in_span(inner_products(grown, F.col("basis"), F.concat("basis", "image")))
+            values, rotation = values[: 2 * block], rotation[:, : 2 * block]
+            state, search = _rotate(grown, values, rotation, min(block, len(values)))
+            errors, user_totals = _measure(search)
+
+            noise_level = max(RELATIVE_NOISE * values[0], ABSOLUTE_NOISE)
+            if np.all(errors[:count] <= tolerance * values[:count] + noise_level):
+                found = grown.select("movie_id", *facts, times(F.col("basis"), rotation[:, :count]).alias("vector"))
+                return np.where(values > noise_level, values, 0.0)[:count], store_lookup(found, "movie_id")
     raise NotConvergedError(f"the leading {count} components did not settle in {MAX_STEPS} steps")
 
 
-def _apply(residuals: ResidualMatrix, search: Lookup, width: int, centred: bool) -> DataFrame:
-    """``product``: AᵀA times the search vectors. Centring A's columns equals centring the user-side result."""
-    matrix, slots = residuals.matrix, range(width)
-    per_user = matrix.gather(search, taste=sum_each([f"value * search[{j}]" for j in slots]))
-    users = store_lookup(per_user, "user_id", sums=sum_each([f"taste[{j}]" for j in slots]))
-    if centred:
-        means = F.lit([total / residuals.n_users for total in users.measures["sums"]])
-        users = users.select(F.zip_with("taste", means, lambda entry, mean: entry - mean).alias("taste"))
-    return matrix.gather(users, product=sum_each([f"value * taste[{j}]" for j in slots]))
+def _measure(search: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each search vector, and the sum over all users of A times it."""
+    products = inner_products(search, F.col("vector"), F.concat("vector", F.array("sum")))
+    return np.sqrt(np.diag(products)), products[:, -1]
+
+
+def _to_users(block: Block, search: np.ndarray) -> Iterator[np.ndarray]:
+    return (block.value * block.of_movies(column) for column in search.T)
+
+
+def _to_movies(means: np.ndarray, block: Block, tastes: np.ndarray) -> Iterator[np.ndarray]:
+    """Centring A's columns equals centring the user-side result."""
+    return (block.value * block.of_users(column - mean) for column, mean in zip(tastes.T, means))
 
 
 def _best_in_span(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,8 +176,11 @@ def _best_in_span(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[::-1], orthonormal @ vectors[:, ::-1]
 
 
-def _rotate(grown: DataFrame, values: np.ndarray, rotation: np.ndarray, width: int) -> DataFrame:
-    """Turn basis and image to the new eigenvectors, and make the errors of the first ``width`` the search."""
+def _rotate(grown: DataFrame, values: np.ndarray, rotation: np.ndarray, width: int) -> tuple[DataFrame, DataFrame]:
+    """Turn basis and image to the new eigenvectors, with the errors of the first ``width`` as the search ``vector``.
+
+    The second table has only the search, for those who need no more.
+    """
     zeros, kept = np.zeros_like(rotation), len(values)
     errors = np.vstack([-rotation * values, rotation])[:, :width]
     together = np.hstack([np.block([[rotation, zeros], [zeros, rotation]]), errors])
@@ -175,5 +189,6 @@ def _rotate(grown: DataFrame, values: np.ndarray, rotation: np.ndarray, width: i
         return F.slice("rotated", start + 1, length)
 
     rotated = grown.withColumn("rotated", times(F.concat("basis", "image"), together))
-    vectors = {"basis": part(0, kept), "image": part(kept, kept), "search": part(2 * kept, width)}
-    return rotated.withColumns(vectors).drop("rotated")
+    vectors = {"basis": part(0, kept), "image": part(kept, kept), "vector": part(2 * kept, width)}
+    search = grown.select("movie_id", "sum", times(F.concat("basis", "image"), errors).alias("vector"))
+    return rotated.withColumns(vectors).drop("rotated"), search

@@ -14,6 +14,7 @@ from ratecast.operators.joint_fit import fit_jointly
 from ratecast.plans import taste
 from ratecast.sources.outputs import Table
 from tests import brute_force
+from tests.large import counting_shuffles
 from tests.samples import frame, random_ratings, read_input, rows_of, write_inputs
 
 
@@ -98,6 +99,13 @@ def test_small_and_degenerate_matrices(spark, train):
     np.testing.assert_allclose(axes.T @ axes, np.eye(min(5, len(movies))), atol=1e-6)
 
 
+def test_the_search_for_eigenvectors_shuffles_no_row_per_user(spark, as_if_large):
+    residuals = decomposition.residual_matrix(frame(spark, "ratings", random_ratings(30_000, 20_000, 4)))
+    with counting_shuffles(spark) as shuffled:
+        decomposition.principal_axes(residuals)
+    assert shuffled.rows < residuals.n_users / 2
+
+
 def test_latent_factors_beat_the_baseline_on_held_out_ratings(spark, tmp_path):
     data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
     train = brute_force.valid(read_input(data_dir, "ratings"))
