@@ -8,15 +8,20 @@ two factors in turn does, and does not stall on a user and a movie who share ver
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.errors import NotConvergedError
 from ratecast.functions.metrics import double
+from ratecast.operators.blocks import Block, UserBlocks, with_sums
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, AdditiveModel, fit
 from ratecast.operators.joins import Lookup, store_lookup
-from ratecast.operators.matrix import SparseMatrix
 from ratecast.scratch import Generations, store_and_measure
+from ratecast.session import freeing_shuffles
 
 TOLERANCE = 5e-6
 MAX_STEPS = 200
@@ -30,44 +35,57 @@ def fit_jointly(
         raise ValueError("the joint fit is unique only with a positive penalty")
     start = fit(ratings, factors=[MOVIE], penalty=penalty)
     cells = ratings.withColumn("value", F.col("rating") - double(start.mu))
-    with SparseMatrix(cells, start.hot_keys(ratings)) as matrix:
-        movies = _settle_movies(matrix, start.tables[MOVIE], penalty, tolerance, max_steps)
-        users = _best_users(matrix, movies.select("b_i"), F.col("value") - F.col("b_i"), penalty)
+    with freeing_shuffles(ratings.sparkSession), UserBlocks(cells, start.n_rows) as blocks:
+        movies = _settle_movies(blocks, start.effects(MOVIE), penalty, tolerance, max_steps)
+        left, n = F.col("sums")[0], F.col("sums")[1].cast("bigint")
+        users = blocks.user_sums(_as_vector(movies.rows, "b_i"), _left_by_movies)
+        users = store_lookup(users.select("user_id", (left / (n + penalty)).alias("b_u"), n.alias("n")), "user_id")
     return AdditiveModel(start.mu, start.n_rows, float(penalty), {MOVIE: movies, USER: users})
 
 
-def _best_users(matrix: SparseMatrix, movies: Lookup, residual: Column, penalty: float) -> Lookup:
-    n = F.count("*")
-    return store_lookup(matrix.gather(movies, b_u=F.sum(residual) / (n + penalty), n=n), "user_id")
+def _as_vector(movies: DataFrame, column: str) -> DataFrame:
+    return movies.select("movie_id", F.array(column).alias("vector"))
+
+
+def _left_by_movies(block: Block, effects: np.ndarray) -> list[np.ndarray]:
+    return [block.value - block.of_movies(effects[:, 0]), np.ones(len(block.value))]
+
+
+def _left_by_users(penalty: float, block: Block, sums: np.ndarray) -> Iterator[np.ndarray]:
+    return (block.value - effect for effect in _user_effects(penalty, block, sums))
 
 
-def _settle_movies(matrix: SparseMatrix, start: Lookup, penalty: float, tolerance: float, max_steps: int) -> Lookup:
+def _movie_effects(block: Block, effects: np.ndarray) -> list[np.ndarray]:
+    return [block.of_movies(effects[:, 0]), np.ones(len(block.value))]
+
+
+def _user_effects(penalty: float, block: Block, sums: np.ndarray) -> list[np.ndarray]:
+    return [block.of_users(sums[:, 0] / (sums[:, 1] + penalty))]
+
+
+def _settle_movies(blocks: UserBlocks, start: DataFrame, penalty: float, tolerance: float, max_steps: int) -> Lookup:
     """Per movie, ``slope`` is how fast the loss falls with its effect, and ``bend`` how a step changes that."""
-    weight, value, user_effect = F.col("n") + penalty, F.col("value"), F.col("b_u")
+    weight, returned, scratch = F.col("n") + penalty, F.col("sums")[0], Generations()
     effect, slope, direction, bend = (F.col(name) for name in ("b_i", "slope", "direction", "bend"))
     # How far a refit of the movies alone would move an effect. It doubles as the preconditioned gradient.
     move = slope / weight
 
-    def there_and_back(movies: Lookup, sent: str, to_users: Column, to_movies: Column) -> DataFrame:
-        users = _best_users(matrix, movies.select(sent), to_users, penalty)
-        return movies.rows.join(matrix.gather(users.select(user_effect), sum=F.sum(to_movies)), "movie_id")
-
-    def store(movies: DataFrame, **columns: Column) -> Lookup:
-        rows = movies.withColumns(columns).select("movie_id", "n", effect, slope, direction)
-        return store_lookup(rows, "movie_id", energy=F.sum(slope * move), largest_move=F.max(F.abs(move)))
+    def measure(movies: DataFrame) -> tuple[float | None, float | None]:
+        return movies.agg(F.sum(slope * move), F.max(F.abs(move))).first()
 
-    summed = there_and_back(start, "b_i", value - effect, value - user_effect)
-    state = store(summed, slope=F.col("sum") - weight * effect, direction=F.lit(0.0))
-    steps, momentum, scratch = 0, 0.0, Generations()
-    while (largest_move := state.measures["largest_move"] or 0.0) > tolerance:
+    sums = blocks.there_and_back(_as_vector(start, "b_i"), _left_by_movies, partial(_left_by_users, penalty))
+    state = with_sums(start, sums).withColumns({"slope": returned - weight * effect, "direction": F.lit(0.0)})
+    state = scratch(state.drop("sums"))
+    steps, momentum, (energy, largest_move) = 0, 0.0, measure(state)
+    while (largest_move or 0.0) > tolerance:
         if steps == max_steps:
             raise NotConvergedError(f"an effect still moves by {largest_move:.3g} after {steps} steps")
-        aimed = state.select("n", effect, slope, (move + momentum * direction).alias("direction"))
-        bent = there_and_back(aimed, "direction", direction, user_effect)
-        bent = bent.withColumn("bend", weight * direction - F.col("sum"))
+        aimed = state.withColumn("direction", move + momentum * direction)
+        sums = blocks.there_and_back(_as_vector(aimed, "direction"), _movie_effects, partial(_user_effects, penalty))
+        bent = with_sums(aimed, sums).withColumn("bend", weight * direction - returned).drop("sums")
         bent, measured = store_and_measure(scratch, bent, curvature=F.sum(direction * bend))
-        energy = state.measures["energy"]
-        length = energy / measured["curvature"]
-        state = store(bent, b_i=effect + length * direction, slope=slope - length * bend)
-        steps, momentum = steps + 1, state.measures["energy"] / energy
-    return state.select(effect, "n")
+        length, before = energy / measured["curvature"], energy
+        state = bent.withColumns({"b_i": effect + length * direction, "slope": slope - length * bend}).drop("bend")
+        energy, largest_move = measure(state)
+        steps, momentum = steps + 1, energy / before
+    return store_lookup(state.select("movie_id", effect, "n"), "movie_id")

@@ -49,6 +49,13 @@ def test_the_joint_fit_does_not_stall_on_a_pair_with_a_third_of_the_rows(spark,
     assert effects == pytest.approx(ridge_solution(train), abs=2e-3)
 
 
+def test_the_steps_of_the_joint_fit_shuffle_no_row_per_user(spark, as_if_large):
+    ratings = frame(spark, "ratings", random_ratings(9000, 6000, 10))
+    with counting_shuffles(spark) as shuffled:
+        model = fit_jointly(ratings)
+    assert shuffled.rows < model.tables[USER].n_keys / 2
+
+
 def test_effects_that_do_not_settle_are_not_saved(spark, awkward_dir, tmp_path):
     with pytest.raises(NotConvergedError):
         taste.fit_joint_effects(spark, awkward_dir, str(tmp_path), max_steps=1)
