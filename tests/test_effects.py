@@ -1,11 +1,14 @@
 import pytest
 
+from ratecast.operators import blocks
+from ratecast.operators.catalogue import with_year_features
 from ratecast.operators.effects import AGE, ALL_FACTORS, MOVIE, USER, YEAR, factor_named, fit, fit_each
 from ratecast.queries import sql
+from ratecast.scratch import materialize
 from ratecast.sources.inputs import Inputs
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
-from tests.large import watching_plans
+from tests.large import counting_shuffles, watching_plans
 from tests.samples import frame, random_movies, random_ratings, rows_of, write_inputs
 
 MOVIES = [(1, "A (1995)", ""), (2, "B (1995)", ""), (3, "C (2000)", "")]
@@ -93,3 +96,21 @@ def test_factors_can_come_in_any_order(spark, as_if_large, awkward_dir, names):
 def test_unusable_settings_are_refused(spark, factors, penalty):
     with pytest.raises(ValueError):
         fit(frame(spark, "ratings", TRAIN), factors=factors, penalty=penalty)
+
+
+@pytest.mark.parametrize("later, dated", [((), False), (("age", "genres", "year"), False), (("year", "age"), True)])
+def test_many_ratings_are_fitted_in_blocks_to_the_same_effects(spark, as_if_large, monkeypatch, later, dated):
+    train = [*random_ratings(9000, 400, 8), (None, 1, 2.0, 0), (1, None, 4.0, None), *[(5, 2, 5.0, 0)] * 4000]
+    ratings, movies = frame(spark, "ratings", train), frame(spark, "movies", random_movies(7))
+    ratings = materialize(with_year_features(ratings, movies)) if dated else ratings
+    factors = [MOVIE, USER, *map(factor_named, later)]
+    joined = fit_each(ratings, movies, factors, [0, 4.75])
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 5000)
+    with counting_shuffles(spark) as shuffled:
+        in_blocks = fit_each(ratings, movies, factors, [0, 4.75])
+    assert shuffled.rows < len(train) / 4
+    for model, expected in zip(in_blocks, joined):
+        for factor in factors:
+            wanted = {row[0]: pytest.approx(row[1:], abs=1e-10) for row in rows_of(expected.effects(factor))}
+            assert {row[0]: row[1:] for row in rows_of(model.effects(factor))} == wanted
+            assert model.tables[factor].n_keys == len(wanted)
