@@ -6,6 +6,8 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
+from py4j.protocol import Py4JJavaError
+
 from ratecast.session import with_settings
 
 # Operators that pair all rows, or that call Python row by row.
@@ -57,7 +59,11 @@ def counting_shuffles(spark):
     store, first = context.statusStore(), context.dagScheduler().nextStageId()
     yield counted
     context.listenerBus().waitUntilEmpty()
-    stages = [store.lastStageAttempt(number) for number in range(first, context.dagScheduler().nextStageId())]
+    stages = []
+    for number in range(first, context.dagScheduler().nextStageId()):
+        # A long session forgets its skipped stages first, and those did no work.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(number))
     counted.rows = sum(stage.shuffleWriteRecords() for stage in stages)
     counted.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     counted.memory = max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages)
