@@ -97,7 +97,8 @@ class Network:
         but the first of a text lacks context.
         """
         parts, (ids, tokens) = self.parts(state), self.renumber(tokens)
-        tables = tables_of(parts, ids, _column_sums(parts.usage))
+        # In single precision the many rare ids would be lost from these sums.
+        tables = tables_of(parts, ids, parts.usage.sum(axis=0, dtype=np.float64).astype(state.dtype))
         windows, is_real = self.windows(tokens, offsets, self.stride, start=len(ids) - 1)
         batches = np.array_split(windows, math.ceil(len(windows) / max(TOKENS_PER_BATCH // self.window, 1)))
         scored = [self._forward(tables, batch, self.stride).probability for batch in batches]
