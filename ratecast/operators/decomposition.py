@@ -4,6 +4,9 @@ The residual matrix A has a row per user and a column per movie, and is zero whe
 decompositions need the leading eigenvectors of AᵀA, which is never formed. A block Krylov search with
 thick restarts finds them: each step multiplies a few search vectors by A and by Aᵀ, takes the best
 eigenvectors within all vectors kept so far, and searches next in the direction of their errors.
+
+For ratings that fill more than one block of users, the vectors travel and are kept as small whole numbers. The rounding
+counts against the same tolerance, and the result is worked out from an unrounded product.
 """
 
 from __future__ import annotations
@@ -19,10 +22,13 @@ from pyspark.sql import functions as F
 from ratecast.errors import NotConvergedError
 from ratecast.functions.metrics import total
 from ratecast.functions.randomness import DEFAULT_SEED, noise_vector
+from ratecast.operators import blocks as user_blocks
+from ratecast.operators import residual_blocks as tall
 from ratecast.operators.blocks import Block, UserBlocks, with_sums
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, fit
 from ratecast.operators.joins import Lookup, store_lookup
 from ratecast.operators.matrix import SparseMatrix, inner_products, sum_each, times
+from ratecast.operators.residual_blocks import PairSums, ResidualBlocks, to_users
 from ratecast.scratch import Generations, checkpoint, materialize, small_table, store_and_measure
 from ratecast.session import freeing_shuffles
 
@@ -38,6 +44,13 @@ MIN_INDEPENDENCE = 1e-8
 RELATIVE_NOISE = 1e-12
 ABSOLUTE_NOISE = 1e-18
 
+# The share of the tolerance that rounded products may use up.
+ROUNDING_SHARE = 0.2
+# The root mean square of the whole numbers in a search vector. It only gives a direction, so it can be coarse.
+SEARCH_RESOLUTION = 4
+# After this many steps a rounded search starts again from its best vectors, which bounds what it keeps per movie.
+MAX_KEPT_STEPS = 10
+
 
 @dataclass(frozen=True)
 class ResidualMatrix:
@@ -65,8 +78,11 @@ class PrincipalAxes:
     variances: DataFrame
 
 
-def residual_matrix(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> ResidualMatrix:
-    """Fit movie and user effects and take them out of the ratings."""
+def residual_matrix(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> ResidualMatrix | PairSums:
+    """Fit movie and user effects and take them out of the ratings. For many ratings, blocks of users finish that."""
+    has_long_ids = {(MOVIE.key, "bigint"), (USER.key, "bigint")} <= set(ratings.dtypes)
+    if has_long_ids and ratings.count() > user_blocks.CELLS_PER_BLOCK:
+        return PairSums.of(ratings, fit(ratings, factors=[MOVIE], penalty=penalty))
     model = fit(ratings, factors=[MOVIE, USER], penalty=penalty)
     hot = model.hot_keys(ratings)
     cells = model.residual_cells(ratings, hot)
@@ -74,29 +90,42 @@ def residual_matrix(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Res
 
 
 def singular_vectors(
-    residuals: ResidualMatrix, count: int = SINGULAR_VALUES, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED
+    residuals: ResidualMatrix | PairSums,
+    count: int = SINGULAR_VALUES,
+    tolerance: float = TOLERANCE,
+    seed: int = DEFAULT_SEED,
 ) -> SingularVectors:
     """The ``count`` largest singular values, each to a relative ``tolerance``, with their vectors.
 
     The user vector of a singular value 0 is arbitrary, and is given as zeros.
     """
-    count = min(count, residuals.n_users, residuals.n_movies)
-    with residuals.matrix as matrix:
-        squares, movies = _leading_eigenvectors(residuals, count, tolerance * (2 - tolerance), seed, centred=False)
+    count, tolerance = min(count, residuals.n_users, residuals.n_movies), tolerance * (2 - tolerance)
+    if isinstance(residuals, PairSums):
+        squares, movies, users = _rounded_eigenvectors(residuals, count, tolerance, seed, centred=False)
         values = np.sqrt(squares).tolist()
-        scaled = sum_each([f"value * vector[{j}] * {1 / value if value else 0.0}D" for j, value in enumerate(values)])
-        users = checkpoint(matrix.gather(movies.select("vector"), vector=scaled.cast("array<double>")))
+    else:
+        with residuals.matrix as matrix:
+            squares, movies = _leading_eigenvectors(residuals, count, tolerance, seed, centred=False)
+            values = np.sqrt(squares).tolist()
+            terms = [f"value * vector[{j}] * {1 / value if value else 0.0}D" for j, value in enumerate(values)]
+            users = checkpoint(matrix.gather(movies.select("vector"), vector=sum_each(terms).cast("array<double>")))
     listed = small_table(users.sparkSession, enumerate(values, start=1), "component int, singular_value double")
     return SingularVectors(listed, users, movies.select("vector").rows)
 
 
 def principal_axes(
-    residuals: ResidualMatrix, count: int = PRINCIPAL_AXES, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED
+    residuals: ResidualMatrix | PairSums,
+    count: int = PRINCIPAL_AXES,
+    tolerance: float = TOLERANCE,
+    seed: int = DEFAULT_SEED,
 ) -> PrincipalAxes:
     """The ``count`` axes along which users differ most. Columns are centred without making them dense."""
     count = min(count, residuals.n_movies)
-    with residuals.matrix:
-        squares, movies = _leading_eigenvectors(residuals, count, tolerance, seed, centred=True)
+    if isinstance(residuals, PairSums):
+        squares, movies, _ = _rounded_eigenvectors(residuals, count, tolerance, seed, centred=True)
+    else:
+        with residuals.matrix:
+            squares, movies = _leading_eigenvectors(residuals, count, tolerance, seed, centred=True)
     n_users = max(residuals.n_users, 1)
     spread = F.sum(F.col("squares") - F.col("sum") ** 2 / n_users)
     overall = movies.rows.agg(spread).first()[0]
@@ -133,7 +162,7 @@ def _leading_eigenvectors(
     with freeing_shuffles(columns.sparkSession), UserBlocks(residuals.matrix.cells, measured["n_cells"]) as blocks:
         for _ in range(MAX_STEPS):
             means = user_totals / residuals.n_users if centred else np.zeros_like(user_totals)
-            product = blocks.there_and_back(search.select("movie_id", "vector"), _to_users, partial(_to_movies, means))
+            product = blocks.there_and_back(search.select("movie_id", "vector"), to_users, partial(_to_movies, means))
             vectors = {"basis": F.concat("basis", "vector"), "image": F.concat("image", "sums")}
             grown = scratch(with_sums(state, product).withColumns(vectors).drop("vector", "sums"))
 
@@ -142,23 +171,89 @@ def _leading_eigenvectors(
             state, search = _rotate(grown, values, rotation, min(block, len(values)))
             errors, user_totals = _measure(search)
 
-            noise_level = max(RELATIVE_NOISE * values[0], ABSOLUTE_NOISE)
+            noise_level = _noise_level(values)
             if np.all(errors[:count] <= tolerance * values[:count] + noise_level):
                 found = grown.select("movie_id", *facts, times(F.col("basis"), rotation[:, :count]).alias("vector"))
                 return np.where(values > noise_level, values, 0.0)[:count], store_lookup(found, "movie_id")
     raise NotConvergedError(f"the leading {count} components did not settle in {MAX_STEPS} steps")
 
 
+def _rounded_eigenvectors(
+    residuals: PairSums, count: int, tolerance: float, seed: int, centred: bool
+) -> tuple[np.ndarray, Lookup, DataFrame | None]:
+    """The results of :func:`_leading_eigenvectors` and, unless ``centred``, each user's singular ``vector``."""
+    wanted = max(count, 1)
+    noise = noise_vector("search", seed, wanted + SPARE_SEARCH_VECTORS, F.sqrt(3 * F.col("n")), "movie_id")
+    with freeing_shuffles(residuals.pairs.sparkSession), ResidualBlocks(residuals) as blocks:
+        state = blocks.begin(F.transform(noise, lambda entry: F.rint(entry).cast("int")))
+        state, vectors = _rounded_search(blocks, state, residuals, wanted, tolerance, centred)
+        found = materialize(tall.search_along(state, vectors * residuals.n_movies**0.5 / (ROUNDING_SHARE * tolerance)))
+        state, users = materialize(tall.with_only(state, found)), blocks.user_sums(found, to_users)
+        users = users if centred else checkpoint(users)
+        projected = inner_products(users, F.col("sums"), F.col("sums"))
+
+    columns = np.eye(1 + len(projected))
+    totals, overlap = np.hsplit(tall.products(state, columns[:, 1:], columns), [1])
+    values, rotation = _best_in_span(np.hstack([overlap, projected - centred * totals @ totals.T / residuals.n_users]))
+    values, rotation = np.where(values > _noise_level(values), values, 0.0)[:count], rotation[:, :count]
+    movies = store_lookup(tall.movie_rows(state, columns[:, 1:] @ rotation), "movie_id")
+    vector = times(F.col("sums"), rotation * _inverse_roots(values)).alias("vector")
+    return values, movies, None if centred else users.select("user_id", vector)
+
+
+def _rounded_search(
+    blocks: ResidualBlocks, state: DataFrame, residuals: PairSums, count: int, tolerance: float, centred: bool
+) -> tuple[DataFrame, np.ndarray]:
+    """A state, and the weights that turn its matrix into eigenvectors whose errors and rounding fit the tolerance.
+
+    All search vectors and their images are kept as they were sent, and only small matrices of weights are rotated.
+    How coarse an image may be depends on the last wanted eigenvalue. The diagonal of AᵀA gives a first guess at that;
+    if it proves too high, the search starts again with finer units.
+    """
+    movies = tall.movie_rows(state, np.zeros((1, 1)))
+    trace, n_shares = movies.agg(F.sum("squares"), F.sum("n_blocks")).first()
+    guess = min(movies.select("squares").orderBy(F.desc("squares")).take(count))[0] / 2
+    allowed, length, width = tolerance * guess + ABSOLUTE_NOISE, residuals.model.n_rows**0.5, count + SPARE_SEARCH_VECTORS
+    block, first, search = width, state, state.drop("facts", "pieces")
+    states, searches, steps = Generations(), Generations(), []
+    for step in range(MAX_STEPS):
+        # A share is off by half a unit at most in the root mean square. The lower bound keeps all sums within 64 bits.
+        unit = length * max(2 * ROUNDING_SHARE * allowed / n_shares**0.5, trace / 2**58)
+        state = states(blocks.extend(state, search, unit, step))
+        steps.append(np.full(width, unit))
+
+        units, is_image = np.concatenate(steps), np.concatenate([np.repeat([False, True], len(own)) for own in steps])
+        sums, pieces = np.hsplit(np.eye(1 + len(is_image)), [1])
+        basis, image = pieces[:, ~is_image], pieces[:, is_image] * units
+        totals, products = np.hsplit(tall.products(state, basis, np.hstack([sums, basis, image])), [1])
+        if centred:
+            image -= sums @ totals.T / residuals.n_users
+            products[:, len(units) :] -= totals @ totals.T / residuals.n_users
+        values, rotation = (part[..., :block] for part in _best_in_span(products))
+        vectors, errors = basis @ rotation, image @ rotation - basis @ rotation * values
+        overlap = tall.products(state, errors, errors)
+
+        sizes, limits = np.sqrt(np.diag(overlap))[:count], tolerance * values[:count].clip(0) + _noise_level(values)
+        rounding = np.linalg.norm(units[:, None] * rotation[:, :count], axis=0) * n_shares**0.5 / 2
+        if np.all(sizes + rounding <= limits):
+            return state, vectors[:, :count]
+        is_too_coarse = np.any(rounding > limits / 2) and np.all(sizes <= limits + 2 * rounding)
+        starts_again = is_too_coarse or len(steps) == MAX_KEPT_STEPS
+        directions = vectors if starts_again else errors @ _orthonormal(overlap)
+        length, width = SEARCH_RESOLUTION * residuals.n_movies**0.5, directions.shape[1]
+        search = searches(tall.search_along(state, directions * length))
+        if starts_again:
+            state, steps, guess = first, [], 0.0
+        allowed = max(limits[-1], tolerance * guess)
+    raise NotConvergedError(f"the leading {count} components did not settle in {MAX_STEPS} steps")
+
+
 def _measure(search: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The length of each search vector, and the sum over all users of A times it."""
     products = inner_products(search, F.col("vector"), F.concat("vector", F.array("sum")))
     return np.sqrt(np.diag(products)), products[:, -1]
 
 
-def _to_users(block: Block, search: np.ndarray) -> Iterator[np.ndarray]:
-    return (block.value * block.of_movies(column) for column in search.T)
-
-
 def _to_movies(means: np.ndarray, block: Block, tastes: np.ndarray) -> Iterator[np.ndarray]:
     """Centring A's columns equals centring the user-side result."""
     return (block.value * block.of_users(column - mean) for column, mean in zip(tastes.T, means))
@@ -167,15 +262,28 @@ def _to_movies(means: np.ndarray, block: Block, tastes: np.ndarray) -> Iterator[
 def _best_in_span(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rayleigh-Ritz from ``[BᵀB | BᵀAᵀAB]``: eigenvalues, and the matrix that turns B into eigenvectors."""
     overlap, projected = np.hsplit(products, 2)
-    lengths = np.sqrt(np.diag(overlap))
-    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
-    spread, axes = np.linalg.eigh(overlap * np.outer(scale, scale))
-    independent = spread > MIN_INDEPENDENCE
-    orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(spread[independent])
+    orthonormal = _orthonormal(overlap)
     values, vectors = np.linalg.eigh(orthonormal.T @ (projected + projected.T) @ orthonormal / 2)
     return values[::-1], orthonormal @ vectors[:, ::-1]
 
 
+def _orthonormal(overlap: np.ndarray) -> np.ndarray:
+    """From ``BᵀB``, the matrix that turns B into an orthonormal basis of its span."""
+    scale = _inverse_roots(np.diag(overlap))
+    spread, axes = np.linalg.eigh(overlap * np.outer(scale, scale))
+    independent = spread > MIN_INDEPENDENCE
+    return scale[:, None] * axes[:, independent] / np.sqrt(spread[independent])
+
+
+def _inverse_roots(squares: np.ndarray) -> np.ndarray:
+    roots = np.sqrt(squares)
+    return np.divide(1, roots, out=np.zeros_like(roots), where=roots > 0)
+
+
+def _noise_level(values: np.ndarray) -> float:
+    return max(RELATIVE_NOISE * values[0], ABSOLUTE_NOISE)
+
+
 def _rotate(grown: DataFrame, values: np.ndarray, rotation: np.ndarray, width: int) -> tuple[DataFrame, DataFrame]:
     """Turn basis and image to the new eigenvectors, with the errors of the first ``width`` as the search ``vector``.
 
