@@ -10,11 +10,15 @@ change to them as well. Movies and users pass theirs on to the release year, as
 A popular movie that wrong clocks have dated in many years would pass a change to all its raters in each of them.
 Such a movie is restless: its effect is worked out per year like the mean, and its history is a single step. So a
 year that only a wrong clock has named costs about as much as its own ratings.
+
+Ratings that fill more than one block of users are not joined. The movies' yearly sums are brought to the blocks, where
+the changes reach the users without a shuffle. Only users who are too large for a block get a history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,13 +26,17 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.features import rating_year
 from ratecast.functions.metrics import total
+from ratecast.operators import blocks
 from ratecast.operators.catalogue import movie_traits
 from ratecast.operators.effects import DEFAULT_PENALTY, MOVIE, USER, YEAR, Factor, check_penalties
 from ratecast.operators.joins import HotKeys, Lookup, attach, store_lookup
+from ratecast.operators.replay import replay_years
 from ratecast.scratch import checkpoint, materialize, small_table, store_and_measure
 
 # Each is one more column in every sum. Any further ones are passed on like all other movies.
 MAX_RESTLESS_MOVIES = 24
+# A block holds its movies' histories beside its ratings.
+BLOCK_WEIGHT = 2
 
 _YEAR = "year_rated"
 
@@ -37,7 +45,7 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEF
     """Predict each year's ratings from all earlier years. Rows without a known time take no part."""
     check_penalties([penalty])
     dated = ratings.select(MOVIE.key, USER.key, "rating", rating_year(F.col("rated_at")).alias(_YEAR))
-    dated, residual = dated.where(F.isnotnull(_YEAR)), F.col("residual")
+    dated = dated.where(F.isnotnull(_YEAR))
     sums = dated.groupBy(MOVIE.key, _YEAR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
     sums, measured = store_and_measure(checkpoint, sums, n=total("n"))
     restless = _restless_movies(sums, measured["n"])
@@ -49,26 +57,72 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEF
         joined = attach(rows, histories.drop("n"), "inner", hot.use_counts(histories, measured["n"]))
         return joined.withColumn("found", F.array_position("years", F.col(_YEAR)).cast("int"))
 
-    movie_steps = _movie_steps(sums, restless, parts, penalty).join(movie_traits(movies, YEAR.key), MOVIE.key, "left")
+    traits = movie_traits(movies, YEAR.key)
+    movie_steps = _movie_steps(sums, restless, parts, penalty).join(traits, MOVIE.key, "left")
+    shares, to_join = [], dated
+    if measured["n"] > blocks.CELLS_PER_BLOCK and {(MOVIE.key, "bigint"), (USER.key, "bigint")} <= set(dated.dtypes):
+        yearly = _yearly_sums(sums, restless).join(traits, MOVIE.key, "left")
+        share, to_join = _users_in_blocks(dated, yearly, years, measured["n"], parts, penalty)
+        shares.append(share)
+    if to_join is not None:
+        shares.append(_users_by_joins(to_join, movie_steps, years, with_history, parts, penalty))
+    from_users, cells = (reduce(DataFrame.unionByName, tables) for tables in zip(*shares))
+    to_years = _left_by_movies(movie_steps, parts, penalty).union(from_users)
+    of_years = _histories(_steps(to_years, YEAR, parts, penalty), [YEAR.key], parts)
+
+    # The last effect is the same for all ratings of a release year, so it can be taken out of their sums.
+    cells = with_history(cells, of_years).join(years, _YEAR)
+    squared_error = F.sum(F.col("n") * (F.col("spread") + (F.col("mean") - _effect_before(parts)) ** 2))
+    rmse = F.sqrt(F.try_divide(squared_error, F.sum("n")))
+    scores = cells.groupBy(_YEAR, "n_train", "n_rows").agg(F.sum("n").alias("n_test"), rmse.alias("rmse"))
+    return scores.select(_YEAR, "n_train", "n_test", (F.col("n_rows") - F.col("n_test")).alias("n_cold"), "rmse")
+
+
+def _users_by_joins(
+    dated: DataFrame,
+    movie_steps: DataFrame,
+    years: DataFrame,
+    with_history: Callable[[DataFrame, Lookup], DataFrame],
+    parts: Sequence[str],
+    penalty: float,
+) -> tuple[DataFrame, DataFrame]:
+    """What these users pass on to the release years, and the moments of their residuals before that last effect."""
     by_movie = with_history(dated, _histories(movie_steps, [MOVIE.key, YEAR.key], parts, F.col("is_change")))
-    first = (F.col("rating") - F.col("mu") - _effect_before(parts)).alias("residual")
+    first, residual = (F.col("rating") - F.col("mu") - _effect_before(parts)).alias("residual"), F.col("residual")
     left = materialize(by_movie.join(years, _YEAR).select(USER.key, YEAR.key, _YEAR, first))
 
     own = {"n": F.lit(1), "level": F.col("rating"), "weight": F.lit(1)}
     to_users = _passed_on(by_movie.withColumn("count", F.lit(1)), USER, parts, own)
     of_users = _histories(_steps(to_users, USER, parts, penalty), [USER.key], parts)
     from_users = _passed_on(with_history(left.groupBy(USER.key, YEAR.key, _YEAR).count(), of_users), YEAR, parts, {})
-    to_years = _left_by_movies(movie_steps, parts, penalty).union(from_users)
-    of_years = _histories(_steps(to_years, YEAR, parts, penalty), [YEAR.key], parts)
 
-    # The last effect is the same for all ratings of a release year, so it can be taken out of their sums.
     cells = with_history(left, of_users).join(years, _YEAR).withColumn("residual", residual - _effect_before(parts))
     moments = F.count(residual).alias("n"), F.avg(residual).alias("mean"), F.var_pop(residual).alias("spread")
-    cells = with_history(cells.groupBy(YEAR.key, _YEAR).agg(*moments), of_years).join(years, _YEAR)
-    squared_error = F.sum(F.col("n") * (F.col("spread") + (F.col("mean") - _effect_before(parts)) ** 2))
-    rmse = F.sqrt(F.try_divide(squared_error, F.sum("n")))
-    scores = cells.groupBy(_YEAR, "n_train", "n_rows").agg(F.sum("n").alias("n_test"), rmse.alias("rmse"))
-    return scores.select(_YEAR, "n_train", "n_test", (F.col("n_rows") - F.col("n_test")).alias("n_cold"), "rmse")
+    return from_users, cells.groupBy(YEAR.key, _YEAR).agg(*moments)
+
+
+def _users_in_blocks(
+    dated: DataFrame, yearly_sums: DataFrame, years: DataFrame, n_ratings: int, parts: Sequence[str], penalty: float
+) -> tuple[tuple[DataFrame, DataFrame], DataFrame | None]:
+    """The tables of :func:`_users_by_joins` for the users who fit a block, and the ratings of any others."""
+    rating, year = F.col("rating").cast("double").alias("value"), F.col(_YEAR).cast("smallint").alias(_YEAR)
+    replay = partial(replay_years, dict(years.select(_YEAR, "multipliers").collect()), parts, float(penalty))
+    numbers = ", ".join(f"{name} double" for name in ("mean", "spread", *parts))
+    schema = f"{YEAR.key} {dict(yearly_sums.dtypes)[YEAR.key]}, {_YEAR} int, n bigint, {numbers}"
+    with blocks.UserBlocks(dated.select(USER.key, MOVIE.key, rating, year), n_ratings, [_YEAR], BLOCK_WEIGHT) as dealt:
+        found = materialize(dealt.visit(yearly_sums, replay, schema))
+    from_users = found.select(YEAR.key, _YEAR, F.lit(0).alias("n"), *parts)
+    return (from_users, found.drop(*parts)), dealt.rows_of_split_users(dated)
+
+
+def _yearly_sums(sums: DataFrame, restless: Sequence[int]) -> DataFrame:
+    """Per movie: its ``years`` with their ``n`` and ``stars``. A restless one has its first, and an ``own_part``."""
+    numbers = [F.when(F.col(MOVIE.key) == movie, number) for number, movie in enumerate(restless, start=2)]
+    own_part = F.coalesce(*numbers, F.lit(None).cast("int"))
+    entries = F.sort_array(F.collect_list(F.struct(F.col(_YEAR).cast("smallint").alias("years"), "n", "stars")))
+    listed = sums.repartition(MOVIE.key).groupBy(MOVIE.key).agg(entries.alias("entries"))
+    listed = listed.withColumn("entries", F.when(own_part > 0, F.slice("entries", 1, 1)).otherwise(F.col("entries")))
+    return listed.select(MOVIE.key, "entries.years", "entries.n", "entries.stars", own_part.alias("own_part"))
 
 
 def _restless_movies(sums: DataFrame, n_ratings: int) -> list[int]:

@@ -213,8 +213,9 @@ def _rounded_search(
     movies = tall.movie_rows(state, np.zeros((1, 1)))
     trace, n_shares = movies.agg(F.sum("squares"), F.sum("n_blocks")).first()
     guess = min(movies.select("squares").orderBy(F.desc("squares")).take(count))[0] / 2
-    allowed, length, width = tolerance * guess + ABSOLUTE_NOISE, residuals.model.n_rows**0.5, count + SPARE_SEARCH_VECTORS
-    block, first, search = width, state, state.drop("facts", "pieces")
+    allowed, length = tolerance * guess + ABSOLUTE_NOISE, residuals.model.n_rows**0.5
+    block = width = count + SPARE_SEARCH_VECTORS
+    first, search = state, state.drop("facts", "pieces")
     states, searches, steps = Generations(), Generations(), []
     for step in range(MAX_STEPS):
         # A share is off by half a unit at most in the root mean square. The lower bound keeps all sums within 64 bits.

@@ -87,7 +87,7 @@ class ResidualBlocks(UserBlocks):
     def visit(
         self, movies: DataFrame, work: Callable[[Block, pa.Table], Iterator[pa.RecordBatch]], schema: StructType | str
     ) -> DataFrame:
-        """Apply ``work`` to each block and its movies' rows, whose ``vector`` is the state's ``search`` if it has one."""
+        """Apply ``work`` to each block and its movies' rows, whose ``vector`` is the state's ``search``, if any."""
         add_up, penalty = self._add_up_users, self._model.penalty
 
         def send(routes: pa.Table, shard: pa.Table) -> Iterator[pa.RecordBatch]:

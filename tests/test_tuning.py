@@ -9,7 +9,7 @@ from ratecast.queries import tuning as queries
 from ratecast.scratch import small_table
 from ratecast.sources.outputs import Table
 from tests import brute_force
-from tests.large import watching_plans
+from tests.large import counting_shuffles, watching_plans
 from tests.samples import HUGE_ID, frame, random_movies, random_ratings, read_input, rows_of
 
 CANDIDATES = [(), (2.0,), (0.0, 7.0), (1.0, 0.0, 3.0), (0.0, 0.0, 0.0, 0.0), (4.0, 3.0, 2.0, 1.0)]
@@ -133,3 +133,23 @@ def test_future_years_on_popular_movies_are_not_passed_to_their_raters(spark, mo
     assert found == separate_fits(clean + strays, movies, penalty)
     # With room for only one of the two movies, the other takes the long way to the same result.
     assert (n_rows < 1.5 * run(clean)[1]) == (most_restless > 1)
+
+
+@pytest.mark.parametrize("penalty", [4.75, 0])
+def test_a_backtest_in_blocks_equals_separate_fits_with_a_split_user_and_restless_movies(spark, monkeypatch, penalty):
+    monkeypatch.setattr("ratecast.operators.blocks.CELLS_PER_BLOCK", 1500)
+    monkeypatch.setattr("ratecast.operators.joins.HotKeys.SAMPLE_FRACTION", 1.0)
+    heavy = [(7, *row[1:]) for row in random_ratings(600, 5, 34, seed=2)]
+    strays = [(1 + no, 1 + no % 2, 1.0 + no % 5, 2_000_000_000 + no * 40_000_000) for no in range(250)]
+    ratings, movies = random_ratings(1500, 300, 30) + heavy + strays, random_movies(26)
+    found = backtest_by_year(frame(spark, "ratings", ratings), frame(spark, "movies", movies), penalty)
+    assert sorted(rows_of(found)) == separate_fits(ratings, movies, penalty)
+
+
+def test_a_large_backtest_shuffles_no_row_per_rating_or_user(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("ratecast.operators.blocks.CELLS_PER_BLOCK", 10_000)
+    ratings, movies = random_ratings(30_000, 20_000, 6), random_movies(5)
+    with counting_shuffles(spark) as shuffled:
+        found = rows_of(backtest_by_year(frame(spark, "ratings", ratings), frame(spark, "movies", movies)))
+    assert sorted(found) == separate_fits(ratings, movies)
+    assert shuffled.rows < len(ratings) / 3
