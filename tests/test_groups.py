@@ -1,5 +1,6 @@
 """Steps that shuffle large rating tables in parcels give the rows that Spark's own shuffles give."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from ratecast.operators import blocks, groups, tuning
 from ratecast.operators.effects import MOVIE, USER, fit
 from ratecast.operators.evaluation import Evaluator
 from ratecast.operators.joins import HotKeys
+from ratecast.operators.splits import train_test_split
 from tests import brute_force
 from tests.large import counting_shuffles
 from tests.samples import frame, random_movies, random_ratings, rows_of
@@ -51,3 +53,8 @@ def test_a_fit_of_many_ratings_shuffles_them_once(spark, as_if_large, monkeypatc
         effects = fit(frame(spark, "ratings", ratings), factors=[MOVIE, USER], penalty=1).effects(USER)
     assert dict(rows_of(effects, "user_id", "b_u")) == pytest.approx(brute_force.Model(ratings, [1, 1]).effects[1])
     assert shuffled.bytes < 12 * len(ratings)
+
+
+def test_a_split_of_many_ratings(spark, as_if_large, monkeypatch):
+    plain, grouped = both_ways(spark, monkeypatch, lambda: train_test_split(frame(spark, "ratings", RATINGS + GAPS)))
+    assert Counter(grouped) == Counter(plain)
