@@ -14,6 +14,7 @@ from ratecast.functions.randomness import DEFAULT_SEED
 from ratecast.operators import splits
 from ratecast.operators.catalogue import with_year_features
 from ratecast.operators.cold_start import restore_cold_rows
+from ratecast.operators.groups import Groups
 from ratecast.operators.quality import count_faults, unusable_ratings
 from ratecast.operators.splits import HOLDOUT_SHARE
 from ratecast.schemas import PAIR_COLUMNS, RATING_COLUMNS
@@ -64,7 +65,9 @@ def prepare_datasets(
         if any(n_cold):
             raise IntegrityError(f"{sum(n_cold)} users and movies would be scored without occurring in training")
 
-    rows = with_year_features(splits.nested_split(inputs.valid("ratings"), share, seed), inputs.table("movies"))
+    ratings = inputs.valid("ratings")
+    by_movie = Groups(ratings, "movie_id", ratings.count())
+    rows = with_year_features(splits.nested_split(ratings, share, seed), inputs.table("movies"), groups=by_movie)
     rows = rows.select(*RATING_COLUMNS, "year_released", "year_rated", "restored", "subset")
     return Table(spark, f"{output_dir}/subsets").replace(rows, {"share": share, "seed": seed}, "subset", verify=check)
 

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from ratecast.operators import blocks, groups, tuning
+from ratecast.operators.catalogue import with_year_features
 from ratecast.operators.effects import MOVIE, USER, fit
 from ratecast.operators.evaluation import Evaluator
 from ratecast.operators.joins import HotKeys
@@ -58,3 +59,13 @@ def test_a_fit_of_many_ratings_shuffles_them_once(spark, as_if_large, monkeypatc
 def test_a_split_of_many_ratings(spark, as_if_large, monkeypatch):
     plain, grouped = both_ways(spark, monkeypatch, lambda: train_test_split(frame(spark, "ratings", RATINGS + GAPS)))
     assert Counter(grouped) == Counter(plain)
+
+
+def test_year_features_of_many_ratings(spark, as_if_large, monkeypatch):
+    ratings, movies = frame(spark, "ratings", RATINGS + GAPS), frame(spark, "movies", random_movies(15))
+
+    def run():
+        return with_year_features(ratings, movies, "title", groups=groups.Groups(ratings, "movie_id", len(RATINGS)))
+
+    plain, grouped = both_ways(spark, monkeypatch, run)
+    assert Counter(grouped) == Counter(plain)
