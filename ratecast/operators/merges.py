@@ -7,20 +7,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.schemas import PAIR_COLUMNS
+from ratecast.operators.groups import Groups, first_of_each
+from ratecast.schemas import PAIR_COLUMNS, RATING_COLUMNS
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per user and movie. The latest time wins, an unknown one being earliest, then the highest rating."""
+def latest_ratings(ratings: DataFrame, n_rows: int = 0) -> DataFrame:
+    """One row per user and movie. The latest time wins, an unknown one being earliest, then the highest rating.
+
+    If ``n_rows`` says that they are many, the winners are chosen in groups of users, which spares sorts that spill.
+    """
+    if n_rows and (groups := Groups(ratings, "user_id", n_rows)).are_needed:
+        return groups.reduce(ratings.select(*RATING_COLUMNS), PAIR_COLUMNS, _latest_in_task)
     winners = ratings.groupBy(*PAIR_COLUMNS).agg(F.max(F.struct("rated_at", "rating")).alias("winner"))
     return winners.select(*PAIR_COLUMNS, "winner.rating", "winner.rated_at")
 
 
+def _latest_in_task(ratings: pa.Table) -> pa.Table:
+    """As in Spark's order, NaN is the highest rating and null the lowest."""
+    ranks = pa.table({"time": ratings["rated_at"], "is_nan": pc.is_nan(ratings["rating"]), "stars": ratings["rating"]})
+    best_first = pc.sort_indices(ranks, [(name, "descending") for name in ranks.column_names])
+    return first_of_each(ratings.take(best_first), list(PAIR_COLUMNS))
+
+
 def latest_with_outcome(ratings: DataFrame) -> DataFrame:
     """:func:`latest_ratings` for rows with an ``outcome``: stored ones ``unchanged``, new ones ``inserted``.
 

@@ -53,8 +53,13 @@ def promote_model(
 
     events, is_early = inputs.valid("rating_feed"), F.col("received_at") < F.lit(moment)
     received, movies = events.where(is_early).select(*RATING_COLUMNS), inputs.table("movies")
+
+    def merge_received() -> DataFrame:
+        together = current.read(old_ratings).unionByName(received)
+        return latest_ratings(together, together.count())
+
     saved = stages.model("saved_model", partial(load_model, in_use, old_model))
-    ratings = stages.table("candidate_ratings", lambda: latest_ratings(current.read(old_ratings).unionByName(received)))
+    ratings = stages.table("candidate_ratings", merge_received)
     candidate = stages.model("candidate_model", partial(fit, ratings, movies, list(saved.tables), saved.penalty))
     compare = partial(_compare, {SAVED: saved, CANDIDATE: candidate}, events.where(~is_early), ratings, movies)
     scores = stages.table("scores", compare)

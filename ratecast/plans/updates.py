@@ -82,7 +82,8 @@ def saved_state(inputs: Inputs, folder: str) -> tuple[KeyedTable, Table]:
     """A folder's ``current_ratings`` and ``model``. Whichever is absent is first made from the stored ratings."""
     current, saved = current_ratings(inputs.spark, folder), Table(inputs.spark, f"{folder}/model")
     if not current.latest():
-        current.upsert(inputs.valid("ratings"))
+        stored = inputs.valid("ratings")
+        current.append(latest_ratings(stored, stored.count()))
     if not saved.latest():
         _refit_if_stale(inputs, folder, current, saved)
     return current, saved

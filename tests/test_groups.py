@@ -10,6 +10,7 @@ from ratecast.operators.catalogue import with_year_features
 from ratecast.operators.effects import MOVIE, USER, fit
 from ratecast.operators.evaluation import Evaluator
 from ratecast.operators.joins import HotKeys
+from ratecast.operators.merges import latest_ratings
 from ratecast.operators.splits import train_test_split
 from tests import brute_force
 from tests.large import counting_shuffles
@@ -69,3 +70,10 @@ def test_year_features_of_many_ratings(spark, as_if_large, monkeypatch):
 
     plain, grouped = both_ways(spark, monkeypatch, run)
     assert Counter(grouped) == Counter(plain)
+
+
+def test_the_latest_of_many_ratings(spark, as_if_large, monkeypatch):
+    ties = [(80, movie, stars, 5) for movie, own in enumerate([(2.0, float("nan")), (None, 2.0)]) for stars in own]
+    rows = RATINGS + GAPS + ties + random_ratings(15_000, 9000, 9000, seed=3)
+    plain, grouped = both_ways(spark, monkeypatch, lambda: latest_ratings(frame(spark, "ratings", rows), len(rows)))
+    assert Counter(map(repr, grouped)) == Counter(map(repr, plain))
