@@ -12,6 +12,8 @@ from ratecast.operators.evaluation import Evaluator
 from ratecast.operators.joins import HotKeys
 from ratecast.operators.merges import latest_ratings
 from ratecast.operators.splits import train_test_split
+from ratecast.scratch import materialize
+from ratecast.sources.outputs import Table
 from tests import brute_force
 from tests.large import counting_shuffles
 from tests.samples import frame, random_movies, random_ratings, rows_of
@@ -77,3 +79,14 @@ def test_the_latest_of_many_ratings(spark, as_if_large, monkeypatch):
     rows = RATINGS + GAPS + ties + random_ratings(15_000, 9000, 9000, seed=3)
     plain, grouped = both_ways(spark, monkeypatch, lambda: latest_ratings(frame(spark, "ratings", rows), len(rows)))
     assert Counter(map(repr, grouped)) == Counter(map(repr, plain))
+
+
+def test_ratings_are_stored_with_zstd_unless_the_session_names_a_codec(spark, configure, tmp_path):
+    def codecs(rows):
+        stored = materialize(rows), Table(spark, str(tmp_path)).replace(rows)
+        return {name.split(".")[-2] for table in stored for name in table.inputFiles()}
+
+    assert codecs(frame(spark, "ratings", GAPS)) == {"zstd"}
+    assert codecs(frame(spark, "movies", random_movies(3))) == {"snappy"}
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    assert codecs(frame(spark, "ratings", GAPS)) == {"snappy"}
