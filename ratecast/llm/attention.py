@@ -39,11 +39,21 @@ HOME_SHARE = 0.3
 EVEN_SHARE = 1e-3
 
 
+class _Mask(NamedTuple):
+    """What is ``added`` to the attention's logits, which is minus infinity for later tokens.
+
+    The exponential of that is slow. So a ``floor`` lifts only those logits to 0, and ``factors`` then clear them.
+    """
+
+    added: np.ndarray
+    floor: np.ndarray
+    factors: np.ndarray
+
+
 class _Forward(NamedTuple):
     """The ``probability`` of each scored token, and the values on the way to it that the gradient needs."""
 
     inputs: np.ndarray
-    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
@@ -101,12 +111,13 @@ class Network:
         tables = tables_of(parts, ids, parts.usage.sum(axis=0, dtype=np.float64).astype(state.dtype))
         windows, is_real = self.windows(tokens, offsets, self.stride, start=len(ids) - 1)
         batches = np.array_split(windows, math.ceil(len(windows) / max(TOKENS_PER_BATCH // self.window, 1)))
-        scored = [self._forward(tables, batch, self.stride).probability for batch in batches]
+        mask = self._mask(tables, self.stride)
+        scored = [self._forward(tables, batch, mask).probability for batch in batches]
         return np.log(np.concatenate(scored)[is_real.ravel()])
 
     def gradient(self, tables: SimpleNamespace, windows: np.ndarray, is_real: np.ndarray) -> SimpleNamespace:
         """For the real tokens of some windows: their ``usage`` of the classes, and their log probability's gradient."""
-        seen, real = self._forward(tables, windows, self.window), is_real.ravel()
+        seen, real = self._forward(tables, windows, self._mask(tables, self.window)), is_real.ravel()
         inputs, attention, shape = seen.inputs, seen.attention, seen.inputs.shape
         dense, embed, usage = map(np.zeros_like, (tables.dense, tables.embed, tables.emissions))
         slopes = SimpleNamespace(dense=dense, embed=embed, usage=usage, **_views(dense, self._dense_shapes))
@@ -119,7 +130,7 @@ class Network:
         slopes.bias[:], slopes.direct[:], slopes.value[:] = _column_sums(logits), own.T @ logits, seen.mixed.T @ logits
 
         mixed = (logits @ tables.value.T).reshape(shape)
-        scores = mixed @ seen.keys
+        scores = mixed @ inputs.mT
         scores -= _row_sums(mixed * seen.mixed.reshape(shape))[..., None]
         scores *= attention
         by_pair = _column_sums(scores.reshape(len(scores), -1))
@@ -135,29 +146,29 @@ class Network:
 
     def renumber(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids that occur, the end always among them, and each token's place in that list."""
-        occurs, places = np.zeros(self.n_ids, bool), np.empty(self.n_ids, np.intp)
+        tokens, occurs, places = tokens.astype(np.intp), np.zeros(self.n_ids, bool), np.empty(self.n_ids, np.intp)
         occurs[tokens] = occurs[-1] = True
         ids = np.flatnonzero(occurs)
         places[ids] = np.arange(len(ids))
-        return ids, places[tokens]
+        return ids, places.take(tokens)
 
     def windows(self, tokens: np.ndarray, offsets: np.ndarray, stride: int, start: int) -> tuple[np.ndarray, ...]:
         """Rows of ``window + 1`` tokens that never mix texts, and which of the last ``stride`` in each are real."""
         lengths, lead = np.diff(offsets), self.window + 1 - stride
         n_windows = -(-lengths // stride)
         places = offsets_of(lead + n_windows * stride)
-        padded = np.full(places[-1], start, np.intp)
-        padded[ranges(places[:-1] + lead, lengths)] = tokens
+        gaps = np.diff(places[:-1] + lead - offsets[:-1], prepend=0, append=places[-1] - offsets[-1])
+        padded = np.insert(tokens, np.repeat(offsets, gaps), start)
         done = ranges(np.zeros_like(n_windows), n_windows) * stride
         windows = sliding_window_view(padded, self.window + 1)[np.repeat(places[:-1], n_windows) + done]
         return windows, np.arange(stride) < (np.repeat(lengths, n_windows) - done)[:, None]
 
-    def _forward(self, tables: SimpleNamespace, windows: np.ndarray, n_scored: int) -> _Forward:
-        """Score the last ``n_scored`` tokens of each window."""
+    def _forward(self, tables: SimpleNamespace, windows: np.ndarray, mask: _Mask) -> _Forward:
+        """Score the last tokens of each window, one for each row of the mask."""
+        n_scored = len(mask.added)
         inputs, own = tables.embed.take(windows[:, :-1], axis=0), windows[:, -n_scored - 1 : -1].copy()
-        queries, distances = tables.queries.take(own, axis=0), self._distances(n_scored)
-        keys = np.ascontiguousarray(inputs.mT)
-        attention = _exponentiate(queries @ keys, np.where(distances < 0, -np.inf, tables.by_distance[distances]))
+        queries = tables.queries.take(own, axis=0)
+        attention = _exponentiate(queries @ inputs.mT, mask)
         attention *= 1 / _row_sums(attention)[..., None]
         mixed = (attention @ inputs).reshape(-1, self.width)
 
@@ -166,7 +177,13 @@ class Network:
         classes = _exponentiate(logits)
         total, joint = _row_sums(classes), tables.emissions.take(windows[:, -n_scored:].ravel(), axis=0)
         joint *= classes
-        return _Forward(inputs, keys, queries, attention, mixed, classes, joint, total, _row_sums(joint) / total)
+        return _Forward(inputs, queries, attention, mixed, classes, joint, total, _row_sums(joint) / total)
+
+    def _mask(self, tables: SimpleNamespace, n_scored: int) -> _Mask:
+        distances, dtype = self._distances(n_scored), tables.by_distance.dtype
+        is_seen = distances >= 0
+        added = np.where(is_seen, tables.by_distance[distances], -np.inf)
+        return _Mask(added, np.where(is_seen, dtype.type(-np.inf), 0), is_seen.astype(dtype))
 
     def _distances(self, n_scored: int) -> np.ndarray:
         """How far each token of a window lies behind each of the last ones. The mask hides negative distances."""
@@ -202,15 +219,16 @@ class Learner:
         parts, (ids, windows) = self._parts, self._network.renumber(windows)
         tables = tables_of(parts, ids, self._totals)
         slopes = self._network.gradient(tables, windows, is_real)
-        parts.usage[ids] = tables.usage + weight * slopes.usage
+        _put_rows(parts.usage, ids, tables.usage + weight * slopes.usage)
         self._totals += weight * _column_sums(slopes.usage)
 
         parts.dense_means += (1 - MOMENTUM) * (slopes.dense - parts.dense_means)
         parts.dense_squares[:] = _mean_square(parts.dense_squares, np.square(slopes.dense))
         parts.dense += rate * parts.dense_means / np.sqrt(parts.dense_squares)
         squares = _row_sums(np.square(slopes.embed))[:, None] / self._network.width
-        parts.embed_squares[ids] = squares = _mean_square(parts.embed_squares[ids], squares)
-        parts.embed[ids] = tables.embed + slopes.embed * (EMBED_PACE * rate / np.sqrt(squares))
+        squares = _mean_square(parts.embed_squares.take(ids, axis=0), squares)
+        _put_rows(parts.embed_squares, ids, squares)
+        _put_rows(parts.embed, ids, tables.embed + slopes.embed * (EMBED_PACE * rate / np.sqrt(squares)))
 
 
 def tables_of(parts: SimpleNamespace, ids: np.ndarray, totals: np.ndarray) -> SimpleNamespace:
@@ -234,14 +252,31 @@ def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> dict[str, np
     return views
 
 
-def _exponentiate(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """In place, the exponential of ``logits + mask``, but for a factor per row that a softmax cancels."""
+def _exponentiate(logits: np.ndarray, mask: _Mask | None = None) -> np.ndarray:
+    """In place, the exponential of the masked ``logits``, but for a factor per row that a softmax cancels."""
     is_safe = logits.max() <= SAFE_LOGIT and logits.min() >= -SAFE_LOGIT
     if mask is not None:
-        logits += mask
+        logits += mask.added
     if not is_safe:
-        logits -= logits.max(axis=-1, keepdims=True)
-    return np.exp(logits, out=logits)
+        logits -= _row_maxima(logits)[..., None]
+    if mask is None:
+        return np.exp(logits, out=logits)
+    np.exp(np.maximum(logits, mask.floor, out=logits), out=logits)
+    return np.multiply(logits, mask.factors, out=logits)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, with each row copied as one item."""
+    whole = np.dtype((np.void, table.shape[1] * table.itemsize))
+    table.view(whole).put(rows, values.astype(table.dtype, copy=False).view(whole))
+
+
+def _row_maxima(values: np.ndarray) -> np.ndarray:
+    """By halving all rows at once, because NumPy's own maximum is slow along a short axis."""
+    flat, size = values.ravel(), values.shape[-1]
+    while size % 2 == 0:
+        flat, size = np.maximum(flat[::2], flat[1::2]), size // 2
+    return (flat if size == 1 else flat.reshape(-1, size).max(axis=1)).reshape(values.shape[:-1])
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

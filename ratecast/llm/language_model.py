@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.randomness import DEFAULT_SEED, MAX_TICKET, bucket, ticket
-from ratecast.llm import unigrams
+from ratecast.llm import unigrams, word_lists
 from ratecast.llm.attention import Learner, Network
-from ratecast.llm.batches import chunked_udf, chunks
+from ratecast.llm.batches import chunked_udf, chunks, freeze, thaw
 from ratecast.llm.columns import document_key, text_of
-from ratecast.llm.subwords import TOKEN_CHUNK_BYTES, Subwords, Tokens
+from ratecast.llm.subwords import Subwords, spell
 from ratecast.operators.matrix import sum_each, to_matrix, to_vectors
-from ratecast.scratch import materialize
+from ratecast.scratch import materialize, store_and_measure
+from ratecast.session import freeing_shuffles
 
 FIRST_ROUND_WORDS = 60_000
 ROUND_GROWTH = 1.5
@@ -42,7 +43,8 @@ FIRST_RATE, LAST_RATE = 0.012, 0.002
 # Usage fades with this power of the tokens so far, which are counted from a head start for the first guess.
 FORGETTING, HEAD_START_TOKENS = 16, 320_000
 
-_HELD_OUT = -1
+# The folders of the held-out texts, and of one row of totals for each task.
+_HELD_OUT, _TOTALS = -1, -2
 _ROUNDS_PER_FOLDER = 3
 _VALUES_PER_ROW = 32
 # Fading stops here, well above the slow subnormal numbers.
@@ -75,7 +77,7 @@ def train_and_score(
     held_out: Column,
     network: Network | None = None,
     seed: int = DEFAULT_SEED,
-    max_broadcast_words: int = unigrams.MAX_BROADCAST_WORDS,
+    max_broadcast_words: int = word_lists.MAX_BROADCAST_WORDS,
 ) -> tuple[LanguageModel, DataFrame]:
     """Train on the rows for which ``held_out`` is not true. Returns the model, and the scores of all the rows.
 
@@ -87,61 +89,77 @@ def train_and_score(
     and scored each time, in the same lane. Without training rows the model stays as it was drawn, about uniform. An
     empty table gives no scores, and further columns matter only to ``held_out``.
     """
-    drawn, is_held_out = ticket("round", seed, document_key()).alias("ticket"), F.col("held_out")
     columns = F.col("doc_id").cast("bigint"), held_out.eqNullSafe(True).alias("held_out"), text_of().alias("text")
-    texts = documents.select(*columns, drawn)
-    word_counts = unigrams.count_words(texts.where(~is_held_out))
-    texts = texts.withColumn("round", F.when(is_held_out, _HELD_OUT).otherwise(_round_of(word_counts.measures["n"])))
-    corpus = _store_corpus(texts, subwords, unigrams.frequent_words(word_counts, max_broadcast_words))
-    model = _train(corpus.where(F.col("folder") != _HELD_OUT), subwords, network or Network(subwords.size), seed)
+    words = word_lists.list_words(documents.select(*columns, ticket("round", seed, document_key()).alias("ticket")))
+    corpus = _store_corpus(words, subwords, max_broadcast_words)
+    model = _train(corpus, subwords, network or Network(subwords.size), seed)
 
-    own = corpus.select("row_id", "doc_id", is_held_out, model.log10_probability(corpus.ids).alias("score"), "n_ids")
-    baseline = unigrams.complete_scores(corpus, word_counts)
-    names = "doc_id", "held_out", *baseline.drop("row_id").columns, "score"
-    return model, own.join(baseline, "row_id").select(*names, F.col("n_ids").alias("n_subwords"))
+    baseline = unigrams.complete_scores(words.n_train, corpus.n_kinds)
+    score = model.log10_probability(F.col("ids")).alias("score")
+    return model, corpus.texts.select("doc_id", "held_out", *baseline, score, F.col("n_ids").alias("n_subwords"))
 
 
-def _round_of(n_words: int | None) -> Column:
+@dataclass(frozen=True)
+class _Corpus:
+    """The stored ``texts``. The training ones have these ``id_counts``, kinds of words, and subwords in each round."""
+
+    texts: DataFrame
+    id_counts: np.ndarray
+    n_kinds: int
+    sizes: list[int]
+
+
+def _round_of(last: int) -> Column:
     """The last round has the highest tickets, and each round ends where ``ROUND_GROWTH`` times as much is done."""
-    last = math.floor(math.log(max((n_words or 0) / FIRST_ROUND_WORDS, 1), ROUND_GROWTH))
     from_last = F.ceil(F.log(ROUND_GROWTH, (F.col("ticket") + 1.0) / MAX_TICKET))
     return F.greatest(last + from_last, F.lit(0)).cast("int")
 
 
-def _store_corpus(texts: DataFrame, subwords: Subwords, frequent_words: pa.Table) -> DataFrame:
-    """The texts are split into words once, for their subword ``ids`` and for the baseline.
-
-    The frequent words come with their subwords as well as their counts, so tasks encode only the others.
-    """
-    words, counts = (column.combine_chunks() for column in frequent_words.columns)
-    table = pa.record_batch({"word": words, "n": counts, "ids": subwords.of_words(words)})
-    frequent = texts.sparkSession.sparkContext.broadcast(table)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", TOKEN_CHUNK_BYTES):
-            tokens = Tokens(batch["text"])
-            known = tokens.look_up(frequent.value)
-            is_rare = known["ids"].is_null()
-            ids = pc.replace_with_mask(known["ids"], is_rare, subwords.of_words(tokens.distinct.filter(is_rare)))
-            columns = {name: batch[name] for name in batch.column_names if name != "text"} | {"ids": tokens.spell(ids)}
-            yield pa.record_batch(columns | unigrams.partial_scores(tokens, known["n"]))
-
-    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, ids binary, {unigrams.PARTIAL_SCORE_FIELDS}"
+def _store_corpus(words: word_lists.WordLists, subwords: Subwords, max_broadcast_words: int) -> _Corpus:
+    """Store each text's subword ``ids`` with its sums for the baseline, and take the totals in the same pass."""
+    own = f"doc_id bigint, held_out boolean, ticket bigint, ids binary, {unigrams.PARTIAL_SCORE_FIELDS}"
+    schema = f"{own}, n_kinds bigint, id_counts binary"
+    rows = words.map_chunks(partial(_encode, subwords), schema, subwords.of_words, max_broadcast_words)
+    last = math.floor(math.log(max(words.n_train / FIRST_ROUND_WORDS, 1), ROUND_GROWTH))
+    number = F.when(F.col("held_out"), _HELD_OUT).otherwise(_round_of(last))
     added = {
-        "row_id": F.monotonically_increasing_id(),
+        "round": number,
         "n_ids": F.floor(F.octet_length("ids") / np.dtype(subwords.id_type).itemsize),
-        "folder": F.floor(F.col("round") / _ROUNDS_PER_FOLDER),
+        "folder": F.when(F.isnull("ids"), _TOTALS).otherwise(F.floor(number / _ROUNDS_PER_FOLDER)),
     }
-    return materialize(texts.mapInArrow(encode, schema).withColumns(added), partition_by="folder")
-
-
-def _train(corpus: DataFrame, subwords: Subwords, network: Network, seed: int) -> LanguageModel:
-    counts = _sum_over_tasks(corpus, partial(_count_ids, subwords), subwords.size)
-    model = LanguageModel(network, network.first_state(counts + 1, seed), subwords)
-    sizes = dict(corpus.groupBy("round").sum("n_ids").collect())
-    for number in sorted(sizes):
-        rows = corpus.where((F.col("folder") == number // _ROUNDS_PER_FOLDER) & (F.col("round") == number))
-        model = _Round(model.n_learned, sizes[number], sum(sizes.values()), seed).run(model, rows)
+    sizes = {f"round_{n}": F.sum(F.when(F.col("round") == n, F.col("n_ids"))) for n in range(last + 1)}
+    with freeing_shuffles(rows.sparkSession):
+        store = partial(materialize, partition_by="folder")
+        stored, sums = store_and_measure(store, rows.withColumns(added), n_kinds=F.sum("n_kinds"), **sizes)
+
+    is_totals = F.col("folder") == _TOTALS
+    counts = _sum_over_tasks(stored.where(is_totals), "id_counts", partial(_add_counts, subwords.size), subwords.size)
+    return _Corpus(stored.where(~is_totals), counts, sums["n_kinds"] or 0, [sums[name] or 0 for name in sizes])
+
+
+def _encode(subwords: Subwords, answered: Iterator[word_lists.Chunk]) -> Iterator[pa.RecordBatch]:
+    """A row for each text, and then one that has only the totals of them all."""
+    counts, n_kinds, rows = np.zeros(subwords.size, np.int64), 0, None
+    for chunk in answered:
+        log_counts, n_kinds = np.log10(chunk.counts + 1), n_kinds + chunk.n_kinds
+        for texts in chunk.texts:
+            ids, nulls = spell(texts["numbers"], chunk.spellings), partial(pa.nulls, len(texts))
+            training, _ = subwords.unpack(ids.filter(pc.invert(texts["held_out"])))
+            counts += np.bincount(training, minlength=subwords.size)
+            columns = {name: texts[name] for name in ("doc_id", "held_out", "ticket")} | {"ids": ids}
+            columns |= unigrams.partial_scores(texts["numbers"], log_counts)
+            rows = pa.record_batch(columns | {"n_kinds": nulls(pa.int64()), "id_counts": nulls(pa.binary())})
+            yield rows
+    if rows is not None:
+        yield pa.RecordBatch.from_pylist([{"n_kinds": n_kinds, "id_counts": freeze(n=counts)}], rows.schema)
+
+
+def _train(corpus: _Corpus, subwords: Subwords, network: Network, seed: int) -> LanguageModel:
+    model = LanguageModel(network, network.first_state(corpus.id_counts + 1, seed), subwords)
+    for number, size in enumerate(corpus.sizes):
+        if size:
+            rows = corpus.texts.where((F.col("folder") == number // _ROUNDS_PER_FOLDER) & (F.col("round") == number))
+            model = _Round(model.n_learned, size, sum(corpus.sizes), seed).run(model, rows)
     return model
 
 
@@ -165,12 +183,14 @@ class _Round:
         shared = rows.sparkSession.sparkContext.broadcast(state)
 
         def weighted_change(packed: Iterator[pa.Array]) -> np.ndarray:
-            own = shared.value.copy()
-            n_tokens = self._learn(network, own, map(subwords.unpack, packed))
-            return np.append(own - shared.value, np.float32(1)) * n_tokens
+            change = np.append(shared.value, np.float32(1))
+            n_tokens = self._learn(network, change[:-1], map(subwords.unpack, packed))
+            change[:-1] -= shared.value
+            change *= n_tokens
+            return change
 
         lanes = rows.repartitionById(self.n_lanes, bucket("lane", self.seed, self.n_lanes, "ticket"))
-        sums = _sum_over_tasks(lanes.sortWithinPartitions("ticket"), weighted_change, len(state) + 1)
+        sums = _sum_over_tasks(lanes.sortWithinPartitions("ticket"), "ids", weighted_change, len(state) + 1)
         shared.destroy()
         averaged = (state + sums[:-1] / sums[-1]).astype(np.float32)
         return replace(model, state=averaged, n_learned=self.n_before + self.n_tokens)
@@ -184,11 +204,13 @@ class _Round:
             while len(waiting):
                 age = self.n_before + min(n_done * self.n_lanes, self.n_tokens)
                 size = min(FIRST_STEP_TOKENS + STEP_SHARE * age / self.n_lanes, MAX_STEP_TOKENS)
-                chosen, waiting = np.split(waiting, [math.ceil(size / network.window)])
+                n_windows = math.ceil(size / network.window)
+                chosen, waiting = waiting[:n_windows], waiting[n_windows:]
                 rate = FIRST_RATE + (LAST_RATE - FIRST_RATE) * age / self.n_in_all
                 weight = self.n_lanes * FORGETTING * self._usage_until(age) / (HEAD_START_TOKENS + age)
-                learner.step(windows[chosen], is_real[chosen], rate, weight)
-                n_done += int(np.count_nonzero(is_real[chosen]))
+                real = is_real.take(chosen, axis=0)
+                learner.step(windows.take(chosen, axis=0), real, rate, weight)
+                n_done += int(np.count_nonzero(real))
         return n_done
 
     def _usage_until(self, age: int) -> float:
@@ -196,16 +218,18 @@ class _Round:
         return ((HEAD_START_TOKENS + age) / (HEAD_START_TOKENS + self.n_before + self.n_tokens)) ** FORGETTING
 
 
-def _sum_over_tasks(rows: DataFrame, reduce: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
-    """Reduce each partition's ``ids`` to a vector, and add the vectors up in a shuffle of their non-zero stretches."""
+def _sum_over_tasks(
+    rows: DataFrame, column: str, reduce: Callable[[Iterator[pa.Array]], np.ndarray], size: int
+) -> np.ndarray:
+    """Reduce each partition's binaries to a vector, and add the vectors up in a shuffle of their non-zero stretches."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = reduce(batch["ids"] for batch in chunks(batches, "ids"))
+        vector = reduce(batch[column] for batch in chunks(batches, column))
         matrix = np.pad(vector, (0, -size % _VALUES_PER_ROW)).reshape(-1, _VALUES_PER_ROW)
         places = np.flatnonzero(matrix.any(axis=1))
         yield pa.record_batch({"place": places, "part": to_vectors(matrix[places].astype(float))})
 
-    parts = rows.select("ids").mapInArrow(stretches, "place bigint, part array<double>")
+    parts = rows.select(column).mapInArrow(stretches, "place bigint, part array<double>")
     sums = parts.groupBy("place").agg(sum_each([f"part[{i}]" for i in range(_VALUES_PER_ROW)]).alias("part")).toArrow()
     total = np.zeros((math.ceil(size / _VALUES_PER_ROW), _VALUES_PER_ROW))
     if len(sums):
@@ -213,6 +237,5 @@ def _sum_over_tasks(rows: DataFrame, reduce: Callable[[Iterator[pa.Array]], np.n
     return total.ravel()[:size]
 
 
-def _count_ids(subwords: Subwords, packed: Iterator[pa.Array]) -> np.ndarray:
-    counts = (np.bincount(ids, minlength=subwords.size) for ids, _ in map(subwords.unpack, packed))
-    return sum(counts, np.zeros(subwords.size))
+def _add_counts(size: int, frozen: Iterator[pa.Array]) -> np.ndarray:
+    return sum((thaw(counts.as_buffer()).n for part in frozen for counts in part), np.zeros(size))

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm.batches import CHUNK_BYTES, Words, binary_array, chunked_udf, offsets_of, raw_bytes, slices
+from ratecast.llm.batches import CHUNK_BYTES, binary_array, chunked_udf, offsets_of, raw_bytes, slices
 from ratecast.llm.tokenizing import tokenizer_path
 
 # Work is done once per different word of a chunk, so chunks are larger here than elsewhere.
@@ -22,34 +22,27 @@ TOKEN_CHUNK_BYTES = 8 << 20
 _RUNS = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 
 
-class Tokens:
-    """The words and then the end of each of some texts, as ``numbers`` in a list of the ``distinct`` ones.
+def number_tokens(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The different tokens of some texts, and the words and then the end of each text as numbers in that list.
 
-    The end is the last of that list. It is empty, which no word is. Text ``t`` begins at ``offsets[t]``.
+    The end is the empty token, which no word is.
     """
+    parts = []
+    for part in slices(raw_bytes(texts)[1], CHUNK_BYTES // 8):
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts[part])).cast(pa.string())
+        # Splitting gives one empty token for an empty text, and one after a closing space.
+        closed = pc.binary_join_element_wise(trimmed, "", pc.if_else(pc.equal(trimmed, ""), "", " "))
+        parts.append(pc.ascii_split_whitespace(closed))
+    encoded = pa.chunked_array([part.values.view(pa.binary()) for part in parts]).dictionary_encode().chunks
+    offsets = offsets_of(np.concatenate([part.value_lengths() for part in parts]))
+    numbers = pa.concat_arrays([part.indices for part in encoded])
+    return encoded[-1].dictionary, pa.ListArray.from_arrays(offsets, numbers)
 
-    def __init__(self, texts: pa.Array):
-        values, counts = [], []
-        for part in slices(raw_bytes(texts)[1], CHUNK_BYTES // 8):
-            words = Words(pc.ascii_lower(texts[part]))
-            values.append(words.values())
-            counts.append(words.counts)
-        encoded, counts = pa.concat_arrays([*values, pa.array([b""])]).dictionary_encode(), np.concatenate(counts)
-        self.distinct = encoded.dictionary
-        self.numbers = np.insert(encoded.indices.to_numpy()[:-1], np.cumsum(counts), len(self.distinct) - 1)
-        self.offsets = offsets_of(counts + 1)
-
-    def look_up(self, table: pa.RecordBatch) -> pa.RecordBatch:
-        """For each distinct token, the row of a table that has it as its ``word``, or else nulls."""
-        asked = pc.index_in(table["word"], value_set=self.distinct).fill_null(-1).to_numpy()
-        found, rows = np.flatnonzero(asked >= 0), np.full(len(self.distinct), -1)
-        rows[asked[found]] = found
-        return table.take(pa.array(rows, mask=rows < 0))
-
-    def spell(self, binaries: pa.Array) -> pa.Array:
-        """Each text as one binary, from a binary for each distinct token."""
-        data, offsets = raw_bytes(binaries.take(self.numbers))
-        return binary_array(data, offsets[self.offsets])
+
+def spell(numbers: pa.ListArray, binaries: pa.Array) -> pa.Array:
+    """Each text as one binary, from what :func:`number_tokens` gives and a binary for each different token."""
+    data, offsets = raw_bytes(binaries.take(numbers.values))
+    return binary_array(data, offsets[numbers.offsets.to_numpy()])
 
 
 class Subwords:
@@ -71,8 +64,8 @@ class Subwords:
         """The ids of a text, packed into a binary. A null or empty text is its end alone."""
 
         def subword_ids(texts: pa.Array) -> pa.Array:
-            tokens = Tokens(texts)
-            return tokens.spell(self.of_words(tokens.distinct))
+            words, numbers = number_tokens(texts)
+            return spell(numbers, self.of_words(words))
 
         return chunked_udf(subword_ids, "binary", TOKEN_CHUNK_BYTES)(F.coalesce(text, F.lit("")))
 
@@ -91,4 +84,4 @@ class Subwords:
     def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the offsets of each text's."""
         data, offsets = raw_bytes(packed)
-        return data.view(self.id_type).astype(np.intp), offsets // np.dtype(self.id_type).itemsize
+        return data.view(self.id_type), offsets // np.dtype(self.id_type).itemsize

@@ -1,80 +1,40 @@
 """The probability of whole texts by their words' counts in the corpus, with add-one smoothing.
 
 A token that training has ``c`` times among ``N`` tokens of ``V`` kinds has the probability ``(c + 1) / (N + V + 1)``.
-
-The vocabulary grows with the corpus, so it stays a table. Its most frequent words, a fixed number of bounded
-length, are broadcast, and they account for most tokens and for every hot one. Only the other tokens are joined.
+The counts are exact, and come from :mod:`ratecast.llm.word_lists`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratecast.llm.batches import chunks, list_array
-from ratecast.llm.columns import most_frequent
-from ratecast.llm.subwords import TOKEN_CHUNK_BYTES, Tokens
-from ratecast.operators.joins import Lookup, attach, measure_lookup
-from ratecast.scratch import materialize
-
-MAX_BROADCAST_WORDS = 750_000
-MAX_BROADCAST_WORD_BYTES = 40
-
-PARTIAL_SCORE_FIELDS = "n_tokens bigint, n_frequent bigint, frequent_logs double, others array<binary>"
-
+from ratecast.llm.batches import offsets_of
 
-def count_words(texts: DataFrame) -> Lookup:
-    """How often the rows' ``text`` has each ``word``, as ``n``. A repeated row is counted each time."""
-    counts = texts.select("text").mapInArrow(_count_tokens, "word binary, n bigint")
-    return measure_lookup(materialize(counts.groupBy("word").agg(F.sum("n").alias("n"))), "word", n=F.sum("n"))
+PARTIAL_SCORE_FIELDS = "n_tokens bigint, n_known bigint, log_counts double"
 
 
-def frequent_words(counts: Lookup, most: int = MAX_BROADCAST_WORDS) -> pa.Table:
-    """At most ``most`` words of bounded length, with their counts."""
-    return most_frequent(counts.rows.where(F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES), most)
+def partial_scores(numbers: pa.ListArray, log_counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Inside a task: each text's number of tokens, of those with ``c > 0``, and its sum of log10(c + 1).
 
-
-def partial_scores(tokens: Tokens, counts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-    """Inside a task: each text's sum of log10(c + 1) over its frequent tokens, and a list of its ``others``.
-
-    ``counts`` has the count of each distinct token that is frequent, and null for the others.
+    The texts are ``numbers`` in a list of tokens, for which ``log_counts`` has that logarithm.
     """
-    logs, n_tokens = np.log10(counts.fill_null(0).to_numpy() + 1)[tokens.numbers], np.diff(tokens.offsets)
-    others = np.flatnonzero(logs == 0)
-    text_no = np.searchsorted(tokens.offsets, others, "right") - 1
-    return {
-        "n_tokens": n_tokens,
-        "n_frequent": n_tokens - np.bincount(text_no, minlength=len(n_tokens)),
-        "frequent_logs": np.add.reduceat(logs, tokens.offsets[:-1]),
-        "others": list_array(tokens.distinct.take(tokens.numbers[others]), text_no, len(n_tokens)),
-    }
+    n_tokens = numbers.value_lengths().to_numpy().astype(np.int64)
+    logs, offsets = log_counts.take(numbers.flatten().to_numpy()), offsets_of(n_tokens)
+    n_unknown = np.diff(np.searchsorted(np.flatnonzero(logs == 0), offsets))
+    return {"n_tokens": n_tokens, "n_known": n_tokens - n_unknown, "log_counts": np.add.reduceat(logs, offsets[:-1])}
 
 
-def complete_scores(stored: DataFrame, counts: Lookup) -> DataFrame:
-    """From stored :func:`partial_scores` with a unique ``row_id`` to the scores of the whole texts.
+def complete_scores(n_train: int, n_kinds: int) -> list[Column]:
+    """From the columns of :func:`partial_scores` to the scores of the whole texts.
 
-    Columns: ``row_id``, ``n_tokens``, ``n_known`` (those with ``c > 0``), ``train_tokens`` (``N``) and
-    ``base_score``, the sum of the tokens' log10 probabilities.
+    Columns: ``n_tokens``, ``n_known``, ``train_tokens`` (``N``) and ``base_score``, the sum of the tokens' log10
+    probabilities.
     """
-    known = attach(stored.select("row_id", F.explode("others").alias("word")), counts, "inner")
-    rare = known.groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
-    n_train = counts.measures["n"] or 0
-    log_total = F.col("n_tokens") * math.log10(n_train + counts.n_keys + 1)
-    return stored.join(rare, "row_id", "left").fillna(0, ["n_rare", "rare_logs"]).select(
-        "row_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
-        F.lit(n_train).cast("bigint").alias("train_tokens"),
-        (F.col("frequent_logs") + F.col("rare_logs") - log_total).alias("base_score"),
-    )
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text", 2 * TOKEN_CHUNK_BYTES):
-        tokens = Tokens(batch["text"])
-        yield pa.record_batch({"word": tokens.distinct, "n": np.bincount(tokens.numbers)})
+    score = F.col("log_counts") - F.col("n_tokens") * math.log10(n_train + n_kinds + 1)
+    train_tokens = F.lit(n_train).cast("bigint")
+    return [F.col("n_tokens"), F.col("n_known"), train_tokens.alias("train_tokens"), score.alias("base_score")]

@@ -11,6 +11,7 @@ from ratecast.llm import attention, language_model
 from ratecast.llm.attention import Learner, Network
 from ratecast.llm.queries import SUBWORD_RANKS, language_model_scores
 from ratecast.llm.subwords import Subwords
+from tests.large import counting_shuffles
 from tests.llm import brute_force, samples
 from tests.stops import failing_once
 
@@ -54,6 +55,14 @@ def test_batched_windows_score_as_a_plain_pass_does_even_with_huge_logits(scale)
     np.testing.assert_allclose(found, np.log(token_by_token(SMALL, state, text).sum(axis=1)))
 
 
+@pytest.mark.parametrize(("scale", "far_away"), [(2, -1), (8, -1), (8, -120)])
+def test_single_precision_survives_logits_whose_exponentials_overflow_or_vanish(scale, far_away):
+    text, state = np.random.default_rng(0).integers(0, 7, 300), random_state(scale).astype(np.float32)
+    SMALL.parts(state).by_distance[-1] = far_away
+    found = SMALL.log_probabilities(state, text, np.array([0, len(text)]))
+    np.testing.assert_allclose(found, np.log(token_by_token(SMALL, state, text.tolist()).sum(axis=1)), atol=1e-4)
+
+
 def test_the_next_token_has_a_proper_distribution_and_no_say_in_earlier_ones():
     context = [3, 1, 4, 1, 5, 2, 6]
     logs = np.array([log_probabilities([*context, token]) for token in range(7)])
@@ -160,6 +169,36 @@ def test_word_counts_are_exact_however_many_are_broadcast(odd_documents, subword
     assert samples.in_any_order(found) == samples.in_any_order(expected)
 
 
+@pytest.mark.parametrize("max_broadcast_words", [0, 100_000])
+def test_words_are_counted_and_spelled_across_many_chunks(odd_documents, subwords, configure, max_broadcast_words):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    arguments = odd_documents, subwords, F.col("doc_id") == 9
+    _, scored = language_model.train_and_score(*arguments, max_broadcast_words=max_broadcast_words)
+    doc_ids, texts = zip(*samples.odd_texts())
+    scores = brute_force.unigram_scores(texts, [text for doc_id, text in samples.odd_texts() if doc_id != 9])
+    lengths = [len(brute_force.subword_ids(SUBWORD_RANKS, text)) for text in texts]
+    expected = [(doc_id, *row[:3], round(row[3], 5), n) for doc_id, row, n in zip(doc_ids, scores, lengths)]
+    found = [(row.doc_id, *row[2:5], round(row.base_score, 5), row.n_subwords) for row in scored.collect()]
+    assert samples.in_any_order(found) == samples.in_any_order(expected)
+
+
+def test_texts_are_read_once_and_no_shuffle_has_a_row_per_word(spark, subwords):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    texts = [(doc_id, " ".join(f"{5000 * doc_id + n:b}" for n in range(5000))) for doc_id in range(10)]
+    documents = samples.documents(spark, texts)
+    with counting_shuffles(spark) as shuffled:
+        arguments = documents.mapInArrow(counted, documents.schema), subwords, F.col("doc_id") == 0
+        scores = language_model.train_and_score(*arguments, max_broadcast_words=0)[1].collect()
+    assert sorted(row.n_known for row in scores) == [1] + [5001] * 9
+    assert n_read.value == 10 and shuffled.rows < 5000
+
+
 def test_subwords_are_those_of_each_word_alone(odd_documents, subwords):
     for text, ids in odd_documents.select("text", subwords.encode(F.col("text"))).collect():
         assert np.frombuffer(ids, "<u2").tolist() == brute_force.subword_ids(SUBWORD_RANKS, text)
